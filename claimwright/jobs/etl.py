@@ -20,7 +20,7 @@ from claimwright.operators import events
 from claimwright.operators.cleaning import rejected_claims
 from claimwright.operators.curation import curate_claims, curate_partial_claims
 from claimwright.operators.quality import run_metrics
-from claimwright.plans.staging import run_together
+from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import write_table
 from claimwright.sources.folders import open_folder
 from claimwright.sources.tables import read_table
@@ -72,13 +72,13 @@ def run_folder_etl(spark: SparkSession, input_dir: str, output_dir: str, context
 def run_partial_file_etl(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Curate the files that lack required fields; those without dates are written unpartitioned."""
     rows, files = read_table(spark, input_dir, "claim_rows"), read_table(spark, input_dir, "claim_files")
-    curated = curate_partial_claims(rows, files).persist()
+    curated = materialize(curate_partial_claims(rows, files))
     is_flat = F.col("layout") == "flat"
-    try:
-        partitioned = write_table(curated.where(~is_flat), f"{output_dir}/processed/partial_claims", SERVICE_MONTH)
-        flat = write_table(curated.where(is_flat), f"{output_dir}/processed/undated_claims")
-    finally:
-        curated.unpersist()
+    partitioned, flat = run_together(
+        spark,
+        partial(write_table, curated.where(~is_flat), f"{output_dir}/processed/partial_claims", SERVICE_MONTH),
+        partial(write_table, curated.where(is_flat), f"{output_dir}/processed/undated_claims"),
+    )
     return partitioned.unionByName(flat)
 
 

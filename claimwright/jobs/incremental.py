@@ -11,7 +11,7 @@ from claimwright.context import RunContext
 from claimwright.fields import ARRIVAL_ORDER, OBJECT_KEY, SERVICE_MONTH
 from claimwright.jobs.outputs import CLAIMS, SUMMARIES
 from claimwright.operators.curation import CURATED_SCHEMA, curate_claims
-from claimwright.operators.intake import admitted_files
+from claimwright.operators.intake import admitted_files, rows_of_files
 from claimwright.plans.skew import Transform, lookup_join
 from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import BATCH_ID, read_stored, write_batch, write_table
@@ -22,6 +22,7 @@ from claimwright.sources.tables import read_table
 LOAD, SKIP, RETIRE = "load", "skip", "retire"
 
 _PLAN_SCHEMA = "bucket_name string, object_key string, arrived_at timestamp, file_id bigint, action string"
+_CLAIMS_SCHEMA = f"{CURATED_SCHEMA}, {BATCH_ID} int"
 _PARTITIONS = (*SERVICE_MONTH, BATCH_ID)
 
 
@@ -51,7 +52,7 @@ class IncrementalEtl:
         self.spark = spark
         self.output_dir = output_dir
         self.context = context
-        self.claims = PartitionedTable(spark, f"{output_dir}/{CLAIMS}", f"{CURATED_SCHEMA}, {BATCH_ID} int", _PARTITIONS)
+        self.claims = PartitionedTable(spark, f"{output_dir}/{CLAIMS}", _CLAIMS_SCHEMA, _PARTITIONS)
         self._bookmark = f"{output_dir}/bookmark"
 
     def run(self, files: DataFrame, rows: DataFrame) -> None:
@@ -81,7 +82,7 @@ class IncrementalEtl:
         plan = read_stored(self.spark, self._entry(run, "plan"), _PLAN_SCHEMA)
         thinned = self._retire(plan.where(F.col("action") == RETIRE), self._entry(run, "thinned_partitions"))
         loading = plan.where(F.col("action") == LOAD)
-        curated = curate_claims(rows.join(loading, "file_id", "left_semi"), loading, self.context)
+        curated = curate_claims(rows_of_files(rows, loading), loading, self.context)
         write_batch(curated, self.claims.path, run, SERVICE_MONTH)
 
         stored = self.claims.read()

@@ -12,9 +12,10 @@ from claimwright.jobs.etl import write_claims, write_summaries
 from claimwright.jobs.outputs import QUARANTINE, REPORTS, record_events
 from claimwright.operators import events
 from claimwright.operators.curation import curate_claims
-from claimwright.operators.intake import ERROR, SKIPPED, admitted_files, reject_reason
+from claimwright.operators.intake import ERROR, SKIPPED, admitted_files, reject_reason, rows_of_files
 from claimwright.operators.reports import file_reports
 from claimwright.operators.runs import SUCCEEDED
+from claimwright.plans.skew import lookup_join
 from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import write_json, write_table
 from claimwright.sources.tables import read_table
@@ -44,7 +45,8 @@ class Gate:
             {SKIPPED: reject_reason().isNotNull(), ERROR: F.col("header_fields").isNull(), LOADED: F.col("is_valid")},
             QUARANTINED,
         )
-        return cls(materialize(files.join(verdicts, "file_id", "left").withColumn("outcome", outcome)), reports, context)
+        judged = files.join(verdicts, "file_id", "left").withColumn("outcome", outcome)
+        return cls(materialize(judged), reports, context)
 
     def with_outcome(self, *outcomes: str) -> DataFrame:
         return self.files.where(F.col("outcome").isin(*outcomes))
@@ -52,7 +54,7 @@ class Gate:
     def curated(self, rows: DataFrame) -> DataFrame:
         """The curated claims of the files that passed."""
         loaded = self.with_outcome(LOADED)
-        return curate_claims(rows.join(loaded, "file_id", "left_semi"), loaded, self.context)
+        return curate_claims(rows_of_files(rows, loaded), loaded, self.context)
 
     def events(self) -> DataFrame:
         """The validation result of each admitted file, and a status update for each loaded one."""
@@ -73,7 +75,7 @@ def run_validated_ingest(spark: SparkSession, input_dir: str, output_dir: str, c
     reports = write_json(file_reports(admitted_files(files), rows, context), f"{output_dir}/{REPORTS}")
     gate = Gate.decide(files, reports, context)
 
-    held = rows.join(gate.with_outcome(QUARANTINED).select("file_id", "report_key"), "file_id")
+    held = lookup_join(rows, gate.with_outcome(QUARANTINED).select("file_id", "report_key"), ["file_id"], "inner")
     claims, quarantine = run_together(
         spark,
         lambda: write_claims(gate.curated(rows), output_dir),

@@ -13,6 +13,7 @@ from claimwright.jobs.outputs import CLAIMS
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
 from claimwright.operators.patients import erasure_requests
+from claimwright.plans.skew import splittable_join
 from claimwright.plans.staging import materialize
 from claimwright.sinks.files import append_new, append_rows
 from claimwright.sinks.partitioned import Partition, PartitionedTable, partition_label
@@ -84,14 +85,13 @@ def erase_patients(table: PartitionedTable, feed: DataFrame, audit_path: str, co
     table.recover()
     requests = materialize(erasure_requests(feed))
     erased = materialize(
-        table.read()
-        .join(requests, "patient_id", "left_semi")
+        splittable_join(table.read(), requests, ["patient_id"], "left_semi")
         .groupBy(*table.partition_by)
         .agg(F.count("*").alias("erased_records"), F.count_distinct("patient_id").alias("erased_patients"))
     )
     append_new(erased.withColumn("erased_at", F.lit(context.as_of)), audit_path, [*erased.columns, "erased_at"])
     affected = table.partitions_of(erased)
-    table.rewrite(affected, table.read(affected).join(requests, "patient_id", "left_anti"))
+    table.rewrite(affected, splittable_join(table.read(affected), requests, ["patient_id"], "left_anti"))
 
     remaining = (
         table.read()

@@ -10,7 +10,7 @@ from claimwright.jobs.outputs import record_events
 from claimwright.operators import events, quality, runs
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
-from claimwright.operators.intake import with_version_at
+from claimwright.operators.intake import rows_of_files, with_version_at
 from claimwright.operators.summaries import daily_summary
 from claimwright.plans.skew import last_per_key, lookup_join
 from claimwright.plans.staging import materialize
@@ -34,8 +34,8 @@ def run_post_processing(spark: SparkSession, input_dir: str, output_dir: str, co
     succeeded = materialize(runs.summarize_runs(statuses).where(F.col("outcome") == runs.SUCCEEDED))
     completed = materialize(with_version_at(succeeded, runs.admitted_versions(files), ["input_file"], "first_seen"))
 
-    processed = completed.select("file_id").distinct()
-    files, rows = (table.join(processed, "file_id", "left_semi") for table in (files, rows))
+    files = materialize(files.join(completed.select("file_id").distinct(), "file_id", "left_semi"))
+    rows = rows_of_files(rows, files)
     claims = classify_claims(clean_claims(rows))
     acceptance = quality.acceptance_checks(files, rows, context.today).select("file_id", "accepted", "failed_checks")
     assessments = quality.run_metrics(files, rows, claims, context.today).join(acceptance, "file_id", "left")
@@ -59,7 +59,7 @@ def run_post_processing(spark: SparkSession, input_dir: str, output_dir: str, co
 
     published = reports.where(F.col("disposition") == "published")
     versions = runs.admitted_versions(files).join(published.select("file_id").distinct(), "file_id", "left_semi")
-    current = claims.join(last_per_key(versions, ["input_file"], ARRIVAL_ORDER), "file_id", "left_semi")
+    current = rows_of_files(claims, last_per_key(versions, ["input_file"], ARRIVAL_ORDER))
     write_table(daily_summary(current), f"{output_dir}/analytics/daily_summary")
 
     members = ["run_id", "input_file", "output_records", "quality_score", "accepted"]

@@ -9,7 +9,7 @@ from claimwright.functions.identifiers import report_key
 from claimwright.functions.logic import first_label, look_up
 from claimwright.jobs.outputs import REPORTS, record_events
 from claimwright.operators import events
-from claimwright.operators.intake import resolve_requests, with_version_at
+from claimwright.operators.intake import resolve_requests, rows_of_files, with_version_at
 from claimwright.operators.reports import examine_files, file_reports, report_columns
 from claimwright.operators.row_rules import standard_rules
 from claimwright.operators.verdicts import FAILED, PASSED
@@ -42,12 +42,8 @@ def run_requested_validation(spark: SparkSession, input_dir: str, output_dir: st
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
     resolved = materialize(resolve_requests(read_table(spark, input_dir, "validation_requests")))
     requests = materialize(with_version_at(resolved, files, OBJECT_KEY, "sent_at").drop(*OBJECT_KEY))
-    wanted = requests.select("file_id").distinct()
-    examined = examine_files(
-        files.join(wanted, "file_id", "left_semi"),
-        rows.join(wanted, "file_id", "left_semi"),
-        standard_rules(context.today),
-    )
+    wanted = files.join(requests.select("file_id").distinct(), "file_id", "left_semi")
+    examined = examine_files(wanted, rows_of_files(rows, wanted), standard_rules(context.today))
     answered = lookup_join(requests, examined, ["file_id"])
 
     sent_at, verdict = F.col("sent_at"), F.col("overall_status")
@@ -68,10 +64,10 @@ def run_requested_validation(spark: SparkSession, input_dir: str, output_dir: st
         events.validation_outcomes(reports, subject, sent_at, context.environment),
         events.errors(unanswered, "data_validation", subject, sent_at, context.environment),
     )
-    event_type = first_label({"validation_success": verdict == PASSED, "validation_failure": verdict == FAILED}, "error")
+    by_verdict = {"validation_success": verdict == PASSED, "validation_failure": verdict == FAILED}
     answers = answered.select(
         *subject,
-        *events.route_columns(event_type),
+        *events.route_columns(first_label(by_verdict, "error")),
         "total_records",
         "error_records",
         F.when(verdict.isNotNull(), report_key(sent_at, F.col("object_key"))).alias("report_key"),

@@ -43,7 +43,8 @@ def provider_anomaly_scores(claims: DataFrame, history: DataFrame, today: date,
     z_scores = {}
     for name, least_spread in SIGNALS.items():
         q1, median, q3 = (F.col(f"{name}_quartiles")[position] for position in range(3))
-        z_scores[f"{name}_z"] = evidence * (F.col(name) - median) / F.greatest((q3 - q1) / _IQR_SIGMAS, F.lit(least_spread))
+        spread = F.greatest((q3 - q1) / _IQR_SIGMAS, F.lit(least_spread))
+        z_scores[f"{name}_z"] = evidence * (F.col(name) - median) / spread
 
     score = F.sqrt(reduce(add, (F.pow(F.greatest(name, F.lit(0.0)), 2) for name in z_scores)))
     scored = (

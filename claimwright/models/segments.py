@@ -46,7 +46,8 @@ def segment_providers(profiles: DataFrame, max_passes: int = 50, settled: float
 def segment_summary(assigned: DataFrame, *more: Column) -> DataFrame:
     """Each segment's number of ``providers`` and its ``mean_profile``."""
     means = [F.avg(F.col("profile")[position]) for position in range(len(ALL_DIAGNOSIS_CATEGORIES))]
-    return assigned.groupBy("segment").agg(F.count("*").alias("providers"), F.array(*means).alias("mean_profile"), *more)
+    mean_profile = F.array(*means).alias("mean_profile")
+    return assigned.groupBy("segment").agg(F.count("*").alias("providers"), mean_profile, *more)
 
 
 def _distances(centres: dict[int, Centre]) -> Column:

@@ -9,7 +9,7 @@ from claimwright.fields import LOAD_ORDER
 from claimwright.functions.logic import first_label
 from claimwright.functions.parsing import TOTAL_TYPE, standard_id
 from claimwright.operators.versions import first_versions
-from claimwright.plans.skew import first_per_key, hash_first, lookup_join
+from claimwright.plans.skew import first_per_key, lookup_join
 from claimwright.plans.staging import materialize
 
 SERVICE = ("patient_id", "provider_id", "service_date", "procedure_code")
@@ -28,21 +28,19 @@ _TILE_FILES = 256
 
 def cross_file_duplicates(claims: DataFrame) -> DataFrame:
     """The claim ids that occur in several files, as a copy, an update or a conflict."""
-    extremes = [
-        (f"{kind}_{end}", extreme, F.struct(*fields))
-        for kind, fields in DIFFERENCES.items()
-        for end, extreme in (("low", F.min), ("high", F.max))
-    ]
-    per_claim = claims.groupBy(*hash_first(["claim_id"])).agg(
+
+    def differ(fields: tuple[str, ...]) -> Column:
+        # A 64-bit hash stands in for the values. Hashing skips nulls, so their places are hashed too.
+        values = F.xxhash64(*fields, *map(F.isnull, fields))
+        return F.min(values) != F.max(values)
+
+    per_claim = claims.groupBy("claim_id").agg(
         F.count_distinct("file_id").alias("file_count"),
         F.count("*").alias("records"),
+        first_label({kind: differ(fields) for kind, fields in DIFFERENCES.items()}, "copy").alias("kind"),
         (F.sum("amount") - F.max("amount")).cast(TOTAL_TYPE).alias("excess_amount"),
-        *(extreme(values).alias(name) for name, extreme, values in extremes),
-    )
-    kind = first_label({kind: F.col(f"{kind}_low") != F.col(f"{kind}_high") for kind in DIFFERENCES}, "copy")
-    return per_claim.where(F.col("file_count") > 1).select(
-        "claim_id", "file_count", "records", kind.alias("kind"), "excess_amount"
     )
+    return per_claim.where(F.col("file_count") > 1)
 
 
 def duplicate_billing_suspects(claims: DataFrame) -> DataFrame:
@@ -94,7 +92,8 @@ def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
     # An id that only one set has can be in no intersection. Most ids are like that.
     spread = elements.groupBy("claim_id").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
     rarity = F.col("sets") * _RARITY_STEPS + F.pmod(F.xxhash64("claim_id"), F.lit(_RARITY_STEPS))
-    shared = materialize(lookup_join(elements, spread.select("claim_id", rarity.alias("rarity")), ["claim_id"], "inner"))
+    rarities = spread.select("claim_id", rarity.alias("rarity"))
+    shared = materialize(lookup_join(elements, rarities, ["claim_id"], "inner"))
 
     # The rarest id that two similar sets share leaves enough commoner ones in both to reach the threshold.
     commoner_first = Window.partitionBy("set_id").orderBy(F.desc("rarity"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimwright.fields import ARRIVAL_ORDER, CLAIM_FIELDS, OPTIONAL_FIELDS
 from claimwright.functions.logic import holds
 from claimwright.plans.ordered import OrderedGroups, along_timeline
+from claimwright.plans.skew import lookup_join
 
 MISSING_FIELDS = "missing_fields"
 
@@ -16,14 +17,19 @@ def readable_files(files: DataFrame) -> DataFrame:
     return opened.withColumn("header_fields", F.array_compact("header_fields"))
 
 
+def missing_fields() -> Column:
+    """The required fields that a file's header lacks, in their standard order."""
+    return F.array_except(F.lit(list(CLAIM_FIELDS)), "header_fields")
+
+
 def check_schemas(files: DataFrame) -> DataFrame:
     """Compare each readable file's header, by exact name, with the required fields."""
     return readable_files(files).withColumns(
         {
             "field_count": F.size("header_fields"),
-            MISSING_FIELDS: _missing_fields(),
+            MISSING_FIELDS: missing_fields(),
             "extra_fields": F.filter("header_fields", lambda name: ~name.isin(*CLAIM_FIELDS)),
-            "schema_valid": F.size(_missing_fields()) == 0,
+            "schema_valid": F.size(missing_fields()) == 0,
         }
     )
 
@@ -34,7 +40,7 @@ def mark_missing_fields(rows: DataFrame, files: DataFrame, how: str = "left") ->
     Only the few incomplete files enter the join, and ``how="inner"`` keeps only their rows.
     """
     incomplete = check_schemas(files).where(~F.col("schema_valid")).select("file_id", MISSING_FIELDS)
-    return rows.join(incomplete, "file_id", how)
+    return lookup_join(rows, incomplete, ["file_id"], how)
 
 
 def header_lacks(field: str) -> Column:
@@ -64,7 +70,7 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 def field_usage(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per field name of opened deliveries: the files that have it, when, and how often it is filled."""
-    names = files.select("arrived_at", F.explode(F.array_distinct(F.array_compact("header_fields"))).alias("field_name"))
+    names = readable_files(files).withColumn("field_name", F.explode(F.array_distinct("header_fields")))
     seen = names.groupBy("field_name").agg(
         F.count("*").alias("uploads"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
     )
@@ -75,7 +81,3 @@ def field_usage(files: DataFrame, rows: DataFrame) -> DataFrame:
     return seen.join(counts, "field_name", "left").select(
         *seen.columns, filled.alias("filled_records"), (rows.agg(F.count("*")).scalar() - filled).alias("null_records")
     )
-
-
-def _missing_fields() -> Column:
-    return F.array_except(F.lit(list(CLAIM_FIELDS)), "header_fields")

@@ -9,6 +9,7 @@ from claimwright.fields import ARRIVAL_ORDER, OBJECT_KEY
 from claimwright.functions.identifiers import OBJECT_SCHEME, job_id, object_uri
 from claimwright.functions.logic import first_label, holds
 from claimwright.plans.ordered import as_of_join
+from claimwright.plans.skew import lookup_join
 from claimwright.sources.payloads import read_members
 
 # What makes an object a claim file: its suffix, its size in bytes and a word in its key.
@@ -52,6 +53,11 @@ def admitted_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("object_key").isNotNull() & reject_reason().isNull())
 
 
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Only the rows that belong to the given files."""
+    return lookup_join(rows, files.select("file_id"), ["file_id"], "left_semi")
+
+
 def target_partitions(size_bytes: Column) -> Column:
     """The suggested number of partitions for a file of this size."""
     steps = (F.when(size_bytes > size, count) for size, count in PARTITIONS_ABOVE_BYTES.items())

@@ -12,8 +12,10 @@ from claimwright.fields import CLAIM_FIELDS, KEY_FIELDS
 from claimwright.functions.logic import all_labels, mean_of, named, percent
 from claimwright.functions.times import HOUR, seconds_between
 from claimwright.operators.headers import MISSING_FIELDS, check_schemas, header_lacks
-from claimwright.operators.row_rules import ERROR, HIGH_AMOUNT, any_finding, standard_rules, with_parsed_values
+from claimwright.operators.row_rules import HIGH_AMOUNT, count_findings, standard_rules
 from claimwright.operators.tallies import tally_files
+from claimwright.plans.skew import splittable_join
+from claimwright.plans.staging import materialize
 
 VERY_OLD_DAYS = 2_555
 
@@ -99,25 +101,32 @@ def acceptance_checks(
     files: DataFrame, rows: DataFrame, today: date, criteria: AcceptanceCriteria = AcceptanceCriteria()
 ) -> DataFrame:
     """Hold the raw records of each readable file against the acceptance criteria."""
-    listing = check_schemas(files).select("file_id", "arrived_at", MISSING_FIELDS)
-    tallies = tally_files(
-        with_parsed_values(rows.join(listing, "file_id")),
-        filled_values=F.sum(reduce(add, (F.col(name).isNotNull().cast("int") for name in CLAIM_FIELDS))),
-        valid_rows=F.count_if(~any_finding(standard_rules(today), ERROR)),
-        timely_rows=F.count_if(seconds_between("arrived_at", "loaded_at") <= criteria.max_hours * HOUR),
-        rows_without_id_field=F.count_if(header_lacks("claim_id")),
+    listing = materialize(check_schemas(files).select("file_id", "arrived_at", MISSING_FIELDS))
+    landings = materialize(rows.groupBy("file_id", "loaded_at").count())
+    late = (
+        splittable_join(landings, listing, ["file_id"], "inner")
+        .where(seconds_between("arrived_at", "loaded_at") > criteria.max_hours * HOUR)
+        .groupBy("file_id")
+        .agg(F.sum("count").alias("late_rows"))
+    )
+    tallies = (
+        tally_files(rows, filled_values=F.sum(reduce(add, (F.isnotnull(name).cast("int") for name in CLAIM_FIELDS))))
+        .join(listing, "file_id")
+        .join(count_findings(rows, files, standard_rules(today)), "file_id", "left")
+        .join(late, "file_id", "left")
+        .fillna(0, ["error_records", "late_rows"])
     )
     records = F.col("total_records")
     completeness = percent(F.col("filled_values"), records * len(CLAIM_FIELDS))
-    accuracy = percent(F.col("valid_rows"), records)
-    duplicates = F.when(F.col("rows_without_id_field") > 0, 0.0).otherwise(percent(F.col("repeated_id_rows"), records))
-    timeliness = percent(F.col("timely_rows"), records)
+    accuracy = percent(records - F.col("error_records"), records)
+    duplicates = F.when(header_lacks("claim_id"), 0.0).otherwise(percent(F.col("repeated_id_rows"), records))
+    timeliness = percent(records - F.col("late_rows"), records)
     failed = all_labels(
         {
             "completeness": completeness < criteria.min_completeness,
             "accuracy": accuracy < criteria.min_accuracy,
             "duplicates": duplicates > criteria.max_duplicates,
-            "timeliness": F.col("timely_rows") < records,
+            "timeliness": F.col("late_rows") > 0,
         }
     )
     score = (

@@ -11,7 +11,7 @@ from claimwright.functions.identifiers import object_uri, report_id, report_key
 from claimwright.functions.logic import named
 from claimwright.functions.times import iso_text
 from claimwright.operators.row_rules import ERROR, WARNING, RowRule, first_findings, standard_rules
-from claimwright.operators.verdicts import PASSED, judge_files
+from claimwright.operators.verdicts import PASSED, add_verdicts, check_business_rules
 
 # The names under which reports list the business rules.
 RULES_CHECKED = ["duplicate_claims", "valid_status", "amount_ranges"]
@@ -25,15 +25,15 @@ def file_reports(files: DataFrame, rows: DataFrame, context: RunContext) -> Data
 
 def examine_files(files: DataFrame, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Each readable file's verdict, with its first findings in the arrays ``errors`` and ``warnings``."""
-    lists = {"errors": ERROR, "warnings": WARNING}
-
-    def findings(name: str) -> Column:
-        entry = F.struct(F.col("row_no").alias("row"), F.col("messages").alias(name))
-        return F.sort_array(F.collect_list(F.when(F.col("kind") == lists[name], entry))).alias(name)
-
-    listed = first_findings(rows, files, rules).groupBy("file_id").agg(*map(findings, lists))
-    examined = judge_files(files, rows, rules).join(listed, "file_id", "left")
-    return examined.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    per_file = {}
+    for kind in (ERROR, WARNING):
+        of_kind = F.col("kind") == kind
+        entry = F.struct(F.col("row_no").alias("row"), F.col("messages").alias(f"{kind}s"))
+        per_file[f"{kind}s"] = F.sort_array(F.collect_list(F.when(of_kind, entry)))
+        per_file[f"{kind}_records"] = F.max(F.when(of_kind, F.col("total_findings")))
+    findings = first_findings(rows, files, rules).groupBy("file_id").agg(*named(per_file))
+    examined = add_verdicts(check_business_rules(files, rows), findings)
+    return examined.withColumns({name: F.coalesce(name, F.array()) for name in ("errors", "warnings")})
 
 
 def report_columns(generated_at: Column, environment: str) -> list[Column]:

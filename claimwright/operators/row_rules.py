@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
 from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.fields import CLAIM_FIELDS, ROW_KEY
-from claimwright.functions.logic import all_labels, holds, percent
+from claimwright.functions.logic import all_labels, holds, named, percent
 from claimwright.functions.parsing import dollars, is_above, is_positive, matches_wholly, parse_date, parse_number
 from claimwright.functions.times import utc_date
-from claimwright.operators.headers import header_lacks, mark_missing_fields
+from claimwright.operators.headers import MISSING_FIELDS, header_lacks, mark_missing_fields, missing_fields
 from claimwright.plans.staging import evaluate_once, materialize
 
 ERROR, WARNING = "error", "warning"
@@ -46,11 +46,12 @@ class RowRule:
     detail: Column | None = None
     severity: str = ERROR
 
-    @property
+    @cached_property
     def fires(self) -> Column:
+        """Whether the rule applies to a row and is violated; never null."""
         return holds(self.violated) & ~header_lacks(self.field)
 
-    @property
+    @cached_property
     def message(self) -> Column:
         """The finding's text where the rule fires, else null."""
         text = F.lit(self.name) if self.detail is None else F.concat(F.lit(f"{self.name}: "), self.detail)
@@ -84,20 +85,21 @@ def with_parsed_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def prepare_rows(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Add everything that rules look at besides the raw fields."""
-    return with_parsed_values(mark_missing_fields(rows, files))
+def suspect_rows(rows: DataFrame, files: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """The rows that violate some rule, ready to be judged. Sound rows never meet the file listing."""
+    violating = with_parsed_values(rows).where(reduce(or_, (rule.violated for rule in rules), F.lit(False)))
+    return mark_missing_fields(violating, files)
 
 
 def any_finding(rules: Sequence[RowRule], severity: str) -> Column:
-    """Whether a prepared row breaks any rule of this severity. No message is built."""
+    """Whether a row breaks any rule of this severity. No message is built."""
     return reduce(or_, (rule.fires for rule in rules if rule.severity == severity), F.lit(False))
 
 
 def validate_rows(rows: DataFrame, files: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """Every record's errors and warnings as text. A record with only warnings is valid."""
     error_count = reduce(add, (rule.fires.cast("int") for rule in rules if rule.severity == ERROR), F.lit(0))
-    judged = prepare_rows(rows, files).select(
+    judged = with_parsed_values(mark_missing_fields(rows, files)).select(
         *ROW_KEY,
         F.concat_ws(MESSAGE_SEPARATOR, *_messages(rules, ERROR)).alias("errors"),
         F.concat_ws(MESSAGE_SEPARATOR, *_messages(rules, WARNING)).alias("warnings"),
@@ -106,6 +108,12 @@ def validate_rows(rows: DataFrame, files: DataFrame, rules: Sequence[RowRule]) -
     return judged.withColumn("is_valid", F.col("error_count") == 0)
 
 
+def count_findings(rows: DataFrame, files: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """``error_records`` and ``warning_records`` of the files that may have any."""
+    counts = [F.count_if(any_finding(rules, kind)).alias(f"{kind}_records") for kind in (ERROR, WARNING)]
+    return suspect_rows(rows, files, rules).groupBy("file_id").agg(*counts)
+
+
 def first_findings(
     rows: DataFrame, files: DataFrame, rules: Sequence[RowRule], listed: int = LISTED_FINDINGS
 ) -> DataFrame:
@@ -114,7 +122,7 @@ def first_findings(
     messages = F.when(F.col("kind") == ERROR, F.array(*_messages(rules, ERROR))).otherwise(
         F.array(*_messages(rules, WARNING))
     )
-    flagged = prepare_rows(rows, files).withColumn("kind", F.explode(kinds))
+    flagged = suspect_rows(rows, files, rules).withColumn("kind", F.explode(kinds))
     findings = materialize(flagged.select(*ROW_KEY, "kind", F.array_compact(messages).alias("messages")))
 
     totals = findings.groupBy("file_id", "kind").agg(F.count("*").alias("total_findings"))
@@ -129,24 +137,21 @@ def first_findings(
 def rule_failure_trend(rows: DataFrame, files: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
     """How many rows and files of each sender break each rule, per month of arrival."""
     errors = [rule for rule in rules if rule.severity == ERROR]
-    counts = [f"rule_{position}" for position in range(len(errors))]
-    per_file = (
-        prepare_rows(rows, files)
-        .groupBy("file_id")
-        .agg(F.count("*").alias("rows"), *(F.count_if(rule.fires).alias(n) for rule, n in zip(errors, counts)))
-    )
-    per_rule = [
-        F.struct(
+    counts = {f"rule_{position}": F.count_if(rule.violated) for position, rule in enumerate(errors)}
+    per_file = with_parsed_values(rows).groupBy("file_id").agg(F.count("*").alias("rows"), *named(counts))
+
+    def failures(rule: RowRule, count: str) -> Column:
+        failing = F.when(header_lacks(rule.field), 0).otherwise(F.col(count))
+        return F.struct(
             F.lit(rule.name).alias("rule_name"),
-            F.sum(count).alias("failing_rows"),
-            F.count_if(F.col(count) > 0).alias("failing_files"),
+            F.sum(failing).alias("failing_rows"),
+            F.count_if(failing > 0).alias("failing_files"),
         )
-        for rule, count in zip(errors, counts)
-    ]
+
     return (
-        per_file.join(files, "file_id")
+        per_file.join(files.withColumn(MISSING_FIELDS, missing_fields()), "file_id")
         .groupBy("bucket_name", F.trunc(utc_date("arrived_at"), "month").alias("arrival_month"))
-        .agg(F.array(*per_rule).alias("rules"), F.sum("rows").alias("total_rows"))
+        .agg(F.array(*map(failures, errors, counts)).alias("rules"), F.sum("rows").alias("total_rows"))
         .select("bucket_name", "arrival_month", F.inline("rules"), "total_rows")
         .where(F.col("failing_rows") > 0)
         .withColumn("failure_pct", percent(F.col("failing_rows"), F.col("total_rows")))

@@ -149,7 +149,8 @@ def run_backlog(latencies: DataFrame, as_of: datetime) -> DataFrame:
         .groupBy("block")
         .agg(
             F.min("first_hour").alias("first_hour"),
-            *(F.sum(F.when(is_later, F.col(unit)).otherwise(0)).alias(f"opening_{unit}") for unit in ("files", "bytes")),
+            F.sum(F.when(is_later, F.col("files"))).alias("opening_files"),
+            F.sum(F.when(is_later, F.col("bytes"))).alias("opening_bytes"),
         )
     )
     block_start = F.col("block") * _BLOCK_HOURS

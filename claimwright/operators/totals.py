@@ -47,14 +47,14 @@ def rolling_patient_risk(claims: DataFrame, days: int = 90) -> DataFrame:
 
     Claims are summed per day first, so a patient's window holds at most one row per calendar day.
     """
-    daily = claims.groupBy("patient_id", "service_date").agg(F.count("*").alias("claims"), F.sum("amount").alias("amount"))
+    daily = claims.groupBy("patient_id", "service_date").agg(*named(patient_totals()))
     by_day = Window.partitionBy("patient_id").orderBy(F.unix_date("service_date"))
     trailing = by_day.rangeBetween(1 - days, 0)
     windows = daily.select(
         "patient_id",
         "service_date",
-        F.sum("claims").over(trailing).alias("window_claims"),
-        F.sum("amount").over(trailing).cast(TOTAL_TYPE).alias("window_amount"),
+        F.sum("patient_total_claims").over(trailing).alias("window_claims"),
+        F.sum("patient_total_amount").over(trailing).cast(TOTAL_TYPE).alias("window_amount"),
     )
     scored = windows.withColumn("risk_score", risk_tier(F.col("window_claims"), F.col("window_amount")))
     return scored.withColumn("previous_risk_score", F.lag("risk_score").over(by_day))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.fields import ARRIVAL_ORDER, OBJECT_KEY
@@ -10,10 +10,10 @@ from claimwright.functions.logic import all_labels, holds, percent
 from claimwright.functions.parsing import is_above, parse_number
 from claimwright.functions.times import HOUR, seconds_between
 from claimwright.operators.headers import MISSING_FIELDS, check_schemas
-from claimwright.operators.row_rules import ERROR, WARNING, RowRule, any_finding, prepare_rows
+from claimwright.operators.row_rules import RowRule, count_findings
 from claimwright.operators.tallies import tally_files
 from claimwright.plans.ordered import OrderedGroups, along_timeline
-from claimwright.plans.staging import materialize
+from claimwright.plans.staging import evaluate_once, materialize
 
 PASSED, FAILED = "PASSED", "FAILED"
 
@@ -37,17 +37,34 @@ BUSINESS_RULES = {
 
 def check_business_rules(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Count each readable file's repeated ids, unknown statuses and amounts over the limit."""
-    return _tally_rules(files, rows.withColumn("parsed_amount", parse_number(F.col("amount"))))
+    amount = F.col("amount")
+    tallies = tally_files(
+        evaluate_once(rows, {"number": parse_number(amount)}),
+        invalid_status_rows=F.count_if(~holds(F.col("status").isin(*KNOWN_STATUSES))),
+        large_amount_rows=F.count_if(is_above(amount, F.col("number"), PROCEDURE_AMOUNT_LIMIT)),
+    ).withColumnRenamed("repeated_id_rows", "duplicate_rows")
+
+    counts = {name: F.coalesce(name, F.lit(0)) for name in ("total_records", *BUSINESS_RULES)}
+    violations = []
+    for name, (needed, message) in BUSINESS_RULES.items():
+        counts[name] = F.when(F.arrays_overlap(MISSING_FIELDS, F.lit(needed)), 0).otherwise(counts[name])
+        violations.append(F.when(counts[name] > 0, F.format_string(message, counts[name])))
+    return (
+        check_schemas(files)
+        .join(tallies.drop("repeated_ids"), "file_id", "left")
+        .withColumns({**counts, "violations": F.array_compact(F.array(*violations))})
+        .withColumn("rules_valid", F.size("violations") == 0)
+    )
 
 
 def judge_files(files: DataFrame, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
-    """Add the three checks, the verdict and recommendations to each readable file, in one pass."""
-    tallied = _tally_rules(
-        files,
-        prepare_rows(rows, files),
-        error_records=F.count_if(any_finding(rules, ERROR)),
-        warning_records=F.count_if(any_finding(rules, WARNING)),
-    )
+    """Add the three checks, the verdict and recommendations to each readable file."""
+    return add_verdicts(check_business_rules(files, rows), count_findings(rows, files, rules))
+
+
+def add_verdicts(checked: DataFrame, findings: DataFrame) -> DataFrame:
+    """Judge the files of ``check_business_rules``, given their numbers of error and warning records."""
+    tallied = checked.join(findings, "file_id", "left").fillna(0, ["error_records", "warning_records"])
     error_rate = F.coalesce(percent(F.col("error_records"), F.col("total_records")), F.lit(0.0))
     quality_valid = error_rate <= MAX_ERROR_RATE
     passes = F.col("schema_valid") & quality_valid & F.col("rules_valid")
@@ -86,22 +103,3 @@ def failed_file_resolution(verdicts: DataFrame) -> DataFrame:
         (F.col("later") - F.coalesce(F.col("fix.later") + 1, F.lit(0))).alias("failed_retries"),
         F.col("total_records").alias("held_records"),
     )
-
-
-def _tally_rules(files: DataFrame, rows: DataFrame, **counters: Column) -> DataFrame:
-    tallies = tally_files(
-        rows,
-        invalid_status_rows=F.count_if(~holds(F.col("status").isin(*KNOWN_STATUSES))),
-        large_amount_rows=F.count_if(is_above(F.col("amount"), F.col("parsed_amount"), PROCEDURE_AMOUNT_LIMIT)),
-        **counters,
-    )
-    tallies = tallies.withColumnRenamed("repeated_id_rows", "duplicate_rows").drop("repeated_ids")
-    per_file = check_schemas(files).join(tallies, "file_id", "left")
-
-    counts = {name: F.coalesce(name, F.lit(0)) for name in tallies.columns if name != "file_id"}
-    violations = []
-    for name, (needed, message) in BUSINESS_RULES.items():
-        counts[name] = F.when(F.arrays_overlap(MISSING_FIELDS, F.lit(needed)), 0).otherwise(counts[name])
-        violations.append(F.when(counts[name] > 0, F.format_string(message, counts[name])))
-    judged = per_file.withColumns({**counts, "violations": F.array_compact(F.array(*violations))})
-    return judged.withColumn("rules_valid", F.size("violations") == 0)

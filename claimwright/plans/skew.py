@@ -40,13 +40,23 @@ def by_group_size(
 
 
 def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach one computed row per key to rows whose keys may be hot.
+    """Join rows whose keys may be hot to one computed row per key.
 
-    Adaptive execution cannot split a skewed join whose other side comes straight out of an
-    aggregation. Staging that side first lets Spark broadcast it if its measured size allows, and
-    spread a hot key over many tasks if not.
+    That side is staged first. Spark then knows its size and broadcasts it only if it is small;
+    otherwise adaptive execution splits the hot keys, which it cannot do for a side that comes
+    straight out of an aggregation.
     """
-    return rows.join(materialize(per_key), list(keys), how)
+    return splittable_join(rows, materialize(per_key), keys, how)
+
+
+def splittable_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup_join`` for a side that is already read from storage.
+
+    Spark leaves a skewed join unsplit if the next step reuses its partitioning. Joining on a hash as
+    well rules that out, and speeds up the sort.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, stored))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -59,15 +69,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return _one_per_key(F.max_by, rows, keys, order, totals)
 
 
-def hash_first(keys: Sequence[str]) -> list[Column]:
-    """Grouping columns that sort fast.
-
-    Spark orders rows by the first eight bytes of the first column before it looks further, and ids
-    like CLM000000123 all agree there. A leading hash changes no group but tells them apart at once.
-    """
-    return [F.xxhash64(*keys), *map(F.col, keys)]
-
-
 def _one_per_key(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,
@@ -75,7 +76,9 @@ def _one_per_key(
     order: Sequence[str],
     totals: dict[str, Column],
 ) -> DataFrame:
-    # An aggregate, unlike a ranking window, reduces a hot key in every task before the shuffle.
+    """An aggregate, unlike a ranking window, reduces a hot key in every task before the shuffle."""
     values = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*hash_first(keys)).agg(pick(values, F.struct(*order)).alias("_row"), *named(totals))
-    return picked.select(*keys, "_row.*", *totals)
+    # Spark sorts by the first eight bytes of the first column before it looks further, and ids like
+    # CLM000000123 all agree there. A leading hash changes no group but tells them apart at once.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys)
+    return groups.agg(pick(values, F.struct(*order)).alias("_row"), *named(totals)).select(*keys, "_row.*", *totals)

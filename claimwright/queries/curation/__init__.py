@@ -13,7 +13,7 @@ from claimwright.jobs import etl, maintenance
 from claimwright.jobs.incremental import run_incremental_etl
 from claimwright.jobs.post_processing import run_post_processing
 from claimwright.jobs.warehouse import run_warehouse_load
-from claimwright.operators import cleaning, enrichment, totals, versions
+from claimwright.operators import enrichment, totals, versions
 from claimwright.plans.staging import work_folder
 from claimwright.queries.common import DEFAULT_CONTEXT, DEFAULT_CUTOVER, read_claims
 from claimwright.sources.tables import read_table

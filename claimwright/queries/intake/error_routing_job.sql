@@ -10,6 +10,8 @@ WITH messages AS (
     FROM messages
 )
 SELECT message_id,
-    unnest(['email', 'sms', 'pager'][1:CASE alert_level WHEN 'critical' THEN 3 WHEN 'high' THEN 2 ELSE 1 END]) AS channel,
+    unnest(
+        ['email', 'sms', 'pager'][1:CASE alert_level WHEN 'critical' THEN 3 WHEN 'high' THEN 2 ELSE 1 END]
+    ) AS channel,
     event_type, error_type, alert_level, next_action
 FROM graded

@@ -11,6 +11,7 @@ SELECT failed.file_id, failed.bucket_name, failed.object_key,
     failed.total_records AS held_records
 FROM versions AS failed
 LEFT JOIN versions AS later
-    ON later.bucket_name = failed.bucket_name AND later.object_key = failed.object_key AND later.version > failed.version
+    ON later.bucket_name = failed.bucket_name AND later.object_key = failed.object_key
+    AND later.version > failed.version
 WHERE failed.overall_status = 'FAILED'
 GROUP BY ALL

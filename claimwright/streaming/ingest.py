@@ -1,7 +1,6 @@
 """Curate files as they arrive. A file is one row of the stream, so it always lies within one batch."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from claimwright.fields import SERVICE_MONTH
 from claimwright.jobs.ingest import QUARANTINED, Gate, loaded_totals
 from claimwright.jobs.outputs import CLAIMS, EVENTS, QUARANTINE, REPORTS
 from claimwright.operators.curation import CURATED_SCHEMA, curate_claims
-from claimwright.operators.intake import ERROR, admitted_files, reject_reason
+from claimwright.operators.intake import ERROR, admitted_files, reject_reason, rows_of_files
 from claimwright.operators.reports import file_reports
 from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import BATCH_ID, read_stored, write_batch, write_json
@@ -44,7 +43,7 @@ class ClaimsIngest(StreamJob):
         files = materialize(batch)
         # The range reaches the Parquet scan, which then skips the row groups of other deliveries.
         lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        rows = self.read_rows().where(F.col("file_id").between(lowest, highest)).join(files, "file_id", "left_semi")
+        rows = rows_of_files(self.read_rows().where(F.col("file_id").between(lowest, highest)), files)
         write_batch(curate_claims(rows, files, self.context), f"{self.output_dir}/{CLAIMS}", batch_id, SERVICE_MONTH)
 
 
@@ -74,11 +73,12 @@ class ValidatedIngest(StreamJob):
             file_reports(opened.files, opened.rows, self.context), f"{self.output_dir}/{REPORTS}/{BATCH_ID}={batch_id}"
         )
         gate = Gate.decide(opened.files, reports, self.context)
-        held = gate.with_outcome(QUARANTINED, ERROR).select(F.col("file_id").alias("upload_id"), "outcome", "report_key")
+        held = gate.with_outcome(QUARANTINED, ERROR).withColumnRenamed("file_id", "upload_id")
+        outcomes = gate.files.select("file_id", "outcome", "total_records", "error_records")
         run_together(
             self.spark,
             lambda: append(gate.curated(opened.rows), CLAIMS, *SERVICE_MONTH),
-            partial(append, uploads.join(held, "upload_id"), QUARANTINE),
-            partial(append, gate.events(), EVENTS),
-            partial(append, gate.files.select("file_id", "outcome", "total_records", "error_records"), "ingest_outcomes"),
+            lambda: append(uploads.join(held.select("upload_id", "outcome", "report_key"), "upload_id"), QUARANTINE),
+            lambda: append(gate.events(), EVENTS),
+            lambda: append(outcomes, "ingest_outcomes"),
         )

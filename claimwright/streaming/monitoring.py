@@ -86,7 +86,8 @@ class AlarmMonitor(StreamJob):
     """
 
     inputs = ("metric_points",)
-    BIN_SCHEMA = "deployment string, alarm string, bin bigint, samples bigint, total decimal(28,2), maximum decimal(18,2)"
+    BIN_SCHEMA = """
+        deployment string, alarm string, bin bigint, samples bigint, total decimal(28,2), maximum decimal(18,2)"""
     STATE_SCHEMA = """
         deployment string, alarm string, bin_start timestamp,
         previous_state string, alarm_state string, statistic double"""

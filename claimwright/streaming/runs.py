@@ -67,7 +67,8 @@ class RunStatus(StreamJob):
     """Keep every run's start, end and outcome. A late start never reopens a finished run."""
 
     inputs = ("topic_messages",)
-    SCHEMA = "run_id string, input_file string, outcome string, started_at timestamp, ended_at timestamp, messages bigint"
+    SCHEMA = """
+        run_id string, input_file string, outcome string, started_at timestamp, ended_at timestamp, messages bigint"""
 
     @cached_property
     def table(self) -> KeyedTable:
