@@ -16,6 +16,7 @@ from claimwright.operators.verdicts import FAILED, PASSED
 from claimwright.plans.skew import lookup_join
 from claimwright.plans.staging import materialize
 from claimwright.sinks.files import write_json, write_table
+from claimwright.sources.folders import open_folder
 from claimwright.sources.tables import read_table
 
 # Why a request can go unanswered.
@@ -29,6 +30,16 @@ REQUEST_ERRORS = {
 def run_file_validation(spark: SparkSession, input_dir: str, output_dir: str, context: RunContext) -> DataFrame:
     """Validate every delivered file and return the stored JSON reports."""
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
+    return _validate(files, rows, output_dir, context)
+
+
+def run_folder_validation(spark: SparkSession, input_dir: str, output_dir: str, context: RunContext) -> DataFrame:
+    """Validate a folder of CSV, JSON, Parquet and Avro files and return the stored JSON reports."""
+    deliveries = open_folder(spark, input_dir)
+    return _validate(deliveries.files, deliveries.rows, output_dir, context)
+
+
+def _validate(files: DataFrame, rows: DataFrame, output_dir: str, context: RunContext) -> DataFrame:
     reports = write_json(file_reports(files, rows, context), f"{output_dir}/{REPORTS}")
     record_events(output_dir, events.file_outcomes(reports, files, context))
     return reports

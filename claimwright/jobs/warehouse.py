@@ -1,6 +1,5 @@
 """Keep warehouse tables current: the version of each claim, and the history of each provider."""
 
-import re
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from claimwright.fields import CLAIM_FIELDS, ROW_KEY
 from claimwright.operators import providers
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
-from claimwright.plans.skew import last_per_key
+from claimwright.plans.skew import last_per_key, lookup_join
 from claimwright.sinks.files import append_new, write_table
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.sources.tables import SCHEMAS, read_table
@@ -34,16 +33,15 @@ def run_warehouse_load(
 ) -> DataFrame:
     """Upsert the clean records that were loaded in a period into a named table of current claims."""
     rows = read_table(spark, input_dir, "claim_rows").where(_within("loaded_at", since, before))
-    period = "_".join("open" if bound is None else str(bound.timestamp()) for bound in (since, before))
-    return ClaimWarehouse(spark, table, f"{output_dir}/warehouse/{table}").load(clean_claims(rows), load_id=period)
+    return ClaimWarehouse(spark, table, f"{output_dir}/warehouse/{table}").load(rows)
 
 
 class ClaimWarehouse:
     """A catalog table with the current version of each claim, over plain Parquet.
 
-    A load writes the next version of the table beside the current one and then points the catalog
-    at it, so readers never see half a load. Each version's folder is named after its load, which
-    is how a repeated load is recognized.
+    A load writes the next edition of the table beside the current one and then points the catalog
+    at it, so readers never see half a load. Its last write lists the rows that it took in. Those
+    are skipped from then on, however later loads repeat or overlap this one.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str) -> None:
@@ -51,26 +49,22 @@ class ClaimWarehouse:
         self.name = name
         self.location = storage.qualified(spark, location)
 
-    def load(self, claims: DataFrame, load_id: str) -> DataFrame:
-        """Insert new claims and update known ones. Different loads must not share rows."""
-        if not re.fullmatch(r"[\w.-]+", load_id):
-            raise ValueError(f"A load id may only hold letters, digits, '_', '.' and '-': {load_id!r}")
-        versions = self._versions()
-        if load_id not in (version.partition("-")[2] for version in versions):
-            stored = self.spark.read.schema(WAREHOUSE_SCHEMA).parquet(*map(self._folder, versions[-1:]))
-            number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-            versions.append(f"{number:06d}-{load_id}")
-            write_table(_merge_load(stored, claims), self._folder(versions[-1]))
-        self._publish(self._folder(versions[-1]))
+    def load(self, rows: DataFrame) -> DataFrame:
+        """Clean raw records, insert the new claims among them and update the known ones."""
+        editions = [f"{self.location}/{name}" for name in storage.subfolders(self.spark, self.location)]
+        editions = [edition for edition in editions if storage.is_committed(self.spark, f"{edition}/loaded_rows")]
+        if editions:
+            loaded = self.spark.read.parquet(*(f"{edition}/loaded_rows" for edition in editions))
+            # Only the keys are compared at large; the repeats are mostly few enough to broadcast.
+            rows = lookup_join(rows, rows.select(*ROW_KEY).join(loaded, list(ROW_KEY)), ROW_KEY, "left_anti")
+        if not editions or not rows.isEmpty():
+            stored = self.spark.read.schema(WAREHOUSE_SCHEMA).parquet(*(f"{last}/claims" for last in editions[-1:]))
+            editions.append(f"{self.location}/edition-{len(editions):06d}")
+            write_table(_merge_load(stored, clean_claims(rows)), f"{editions[-1]}/claims")
+            write_table(rows.select(*ROW_KEY), f"{editions[-1]}/loaded_rows")
+        self._publish(f"{editions[-1]}/claims")
         return self.spark.table(self.name)
 
-    def _versions(self) -> list[str]:
-        names = storage.subfolders(self.spark, self.location)
-        return [name for name in names if storage.is_committed(self.spark, self._folder(name))]
-
-    def _folder(self, version: str) -> str:
-        return f"{self.location}/{version}"
-
     def _publish(self, folder: str) -> None:
         if not self.spark.catalog.tableExists(self.name):
             self.spark.catalog.createTable(self.name, folder, "parquet", StructType.fromDDL(WAREHOUSE_SCHEMA))

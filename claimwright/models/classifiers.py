@@ -17,6 +17,9 @@ from claimwright.plans.staging import materialize
 DENIAL_CATEGORIES = ("procedure_code", "provider_id", "diagnosis_category", "amount_category", "payer_code")
 RISK_HORIZON = timedelta(days=90)
 
+# The features of a patient, taken on a log scale. One with a small factor needs more evidence to count.
+RISK_FEATURES = {"claims": 2.0, "recent_claims": 0.1, "amount": 0.1}
+
 
 def is_denied() -> Column:
     """True for a denied claim, false for an approved one, and null while it is undecided."""
@@ -55,12 +58,11 @@ def predict_raised_risk(claims: DataFrame, cutoff: date) -> DataFrame:
     The model learns from the last horizon that had fully passed by then. ``raised_risk`` shows what
     the given claims say really happened, and has no bearing on the probability.
     """
-    features = ["log_claims", "log_recent_claims", "log_amount"]
     stands = {"training": cutoff - RISK_HORIZON, "scoring": cutoff}
     patients = materialize(
         claims.groupBy("patient_id").agg(*(_standing(day).alias(name) for name, day in stands.items()))
     )
-    assemble = VectorAssembler(inputCols=features, outputCol="features").transform
+    assemble = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features").transform
     training, scoring = (
         assemble(patients.select("patient_id", f"{name}.*").where(F.col("past_claims") > 0)) for name in stands
     )
@@ -68,8 +70,10 @@ def predict_raised_risk(claims: DataFrame, cutoff: date) -> DataFrame:
     examples, raised = training.agg(F.count("*"), F.count_if("raised_risk")).first()
     if 0 < raised < examples:
         # More claims or more spend never lower a risk; the bound keeps a small sample from saying so.
-        never_negative = Matrices.dense(1, len(features), [0.0] * len(features))
-        regression = LogisticRegression(regParam=1 / examples, lowerBoundsOnCoefficients=never_negative, tol=1e-4)
+        never_negative = Matrices.dense(1, len(RISK_FEATURES), [0.0] * len(RISK_FEATURES))
+        regression = LogisticRegression(
+            regParam=1 / examples, standardization=False, lowerBoundsOnCoefficients=never_negative, tol=1e-4
+        )
         model = regression.fit(training.withColumn("label", F.col("raised_risk").cast("double")))
         scored = model.transform(scoring).withColumn("risk_probability", _positive_probability())
     else:
@@ -83,11 +87,14 @@ def _standing(day: date) -> Column:
     served, amount = F.col("service_date"), F.col("amount")
     past = served < day
     ahead = (served >= day) & (served < day + RISK_HORIZON)
+    measures = {
+        "claims": F.count_if(past),
+        "recent_claims": F.count_if(past & (served >= day - RISK_HORIZON)),
+        "amount": F.sum(F.when(past, amount).otherwise(0)),
+    }
     return F.struct(
         F.count_if(past).alias("past_claims"),
-        F.log1p(F.count_if(past)).alias("log_claims"),
-        F.log1p(F.count_if(past & (served >= day - RISK_HORIZON))).alias("log_recent_claims"),
-        F.log1p(F.sum(F.when(past, amount).otherwise(0))).alias("log_amount"),
+        *((F.log1p(measures[name]) * scale).alias(name) for name, scale in RISK_FEATURES.items()),
         (risk_tier(F.count_if(ahead), F.sum(F.when(ahead, amount))) != LOW_RISK).alias("raised_risk"),
     )
 

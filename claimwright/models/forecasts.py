@@ -2,37 +2,65 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.plans.staging import materialize
 
+# The weights that the newest week may get in a category's level.
+SMOOTHING_CHOICES = [0.15, 0.25, 0.4, 0.6, 0.8, 1.0]
+WEEKDAY_HISTORY_WEEKS = 12
 
-def forecast_volume(
-    claims: DataFrame, start: date, days: int = 28, history_weeks: int = 12, decay: float = 0.75
-) -> DataFrame:
+
+def forecast_volume(claims: DataFrame, start: date, days: int = 28, history_weeks: int = 26) -> DataFrame:
     """Forecast each category's claims per day from ``start``, beside the count that really came.
 
-    The forecast is a category's weekly level times the weekday's share of all claims. Both are
-    averages over the whole weeks before ``start``, each week weighing ``decay`` times the next.
+    The forecast is the category's weekly level times the weekday's share of recent claims. The level
+    is an exponentially smoothed weekly count, with the smoothing that would have predicted the
+    history best. Claims are counted per day first, so the fit itself works on little data.
     """
     daily = materialize(claims.groupBy("diagnosis_category", "service_date").agg(F.count("*").alias("actual_claims")))
     weeks_back = F.floor((F.datediff(F.lit(start), "service_date") - 1) / 7)
-    weight = F.pow(F.lit(decay), weeks_back) / sum(decay**week for week in range(history_weeks))
-    weighted = F.sum(F.when(weeks_back < history_weeks, F.col("actual_claims") * weight).otherwise(0.0))
+    history = daily.where(F.col("service_date") < start).withColumn("weeks_back", weeks_back)
 
-    history = daily.where(F.col("service_date") < start)
-    levels = history.groupBy("diagnosis_category").agg(weighted.alias("per_week"))
-    weekdays = history.groupBy(F.weekday("service_date").alias("weekday")).agg(weighted.alias("per_weekday"))
-    share = F.coalesce(F.try_divide("per_weekday", history.agg(weighted).scalar()), F.lit(0.0))
+    recent = history.where(F.col("weeks_back") < WEEKDAY_HISTORY_WEEKS)
+    weekdays = recent.groupBy(F.weekday("service_date").alias("weekday")).agg(F.sum("actual_claims").alias("claims"))
+    share = F.coalesce(F.col("claims") / recent.agg(F.sum("actual_claims")).scalar(), F.lit(0.0))
     return (
-        levels.withColumn("service_date", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
+        _weekly_levels(history, history_weeks)
+        .withColumn("service_date", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
         .join(weekdays, F.weekday("service_date") == F.col("weekday"), "left")
         .join(daily, ["diagnosis_category", "service_date"], "left")
         .select(
             "diagnosis_category",
             "service_date",
             F.coalesce("actual_claims", F.lit(0)).alias("actual_claims"),
-            (F.col("per_week") * share).alias("forecast_claims"),
+            (F.col("level") * share).alias("forecast_claims"),
         )
     )
+
+
+def _weekly_levels(history: DataFrame, weeks: int) -> DataFrame:
+    """Each category's ``level`` under the smoothing with the least error over all categories."""
+
+    def learn(state: Column, count: Column) -> Column:
+        # Smoothing begins at the first week with claims.
+        level = F.when(state["level"] > 0, state["level"]).otherwise(count)
+        miss = count - level
+        return F.struct((level + F.col("weight") * miss).alias("level"), (state["error"] + F.abs(miss)).alias("error"))
+
+    weekly = history.groupBy("diagnosis_category", "weeks_back").agg(F.sum("actual_claims").alias("claims"))
+    by_week = F.map_from_entries(F.collect_list(F.when(F.col("weeks_back") < weeks, F.struct("weeks_back", "claims"))))
+    oldest_first = F.transform(
+        F.sequence(F.lit(weeks - 1), F.lit(0)), lambda week: F.coalesce(F.try_element_at("by_week", week), F.lit(0))
+    )
+    fit = F.aggregate(oldest_first, F.struct(F.lit(0.0).alias("level"), F.lit(0.0).alias("error")), learn)
+    fits = (
+        weekly.groupBy("diagnosis_category")
+        .agg(by_week.alias("by_week"))
+        .withColumn("weight", F.explode(F.lit(SMOOTHING_CHOICES)))
+        .withColumn("fit", fit)
+    )
+    errors = fits.groupBy("weight").agg(F.sum("fit.error").alias("error"))
+    best = errors.agg(F.min_by("weight", F.struct("error", "weight"))).scalar()
+    return fits.where(F.col("weight") == best).select("diagnosis_category", "fit.level")

@@ -15,6 +15,9 @@ from claimwright.operators.headers import MISSING_FIELDS, header_lacks, mark_mis
 ETL_VERSION = "1.0"
 DATA_SOURCE = "healthcare_claims"
 
+# Patients are scored only where all of these were delivered.
+RISK_FIELDS = ("patient_id", "amount", "diagnosis_code")
+
 CURATED_COLUMNS = {
     "file_id": "bigint",
     "row_no": "bigint",
@@ -54,21 +57,24 @@ CURATED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in CURATED_
 def curate_claims(rows: DataFrame, files: DataFrame, context: RunContext) -> DataFrame:
     """Clean, enrich, risk-score and stamp the records of many files at once.
 
-    Provider and patient totals cover one file each. Columns of ``rows`` beyond the standard ones
-    pass through, except for ``loaded_at``.
+    Provider and patient totals cover one file each. A step that needs a column which ``rows`` lacks
+    is skipped, and columns beyond the standard ones pass through, except for ``loaded_at``.
     """
+    per_id, scores = {}, {}
+    if {"provider_id", "amount"} <= set(rows.columns):
+        per_id["provider_id"] = totals.provider_totals()
+        scores["provider_avg_amount"] = totals.provider_average()
+    if set(RISK_FIELDS) <= set(rows.columns):
+        per_id["patient_id"] = totals.patient_totals()
+        scores["risk_score"] = totals.patient_risk()
+
     sources = files.select("file_id", object_uri().alias("source_file"))
-    scored = totals.add_totals_within(
-        clean_claims(rows),
-        ["file_id"],
-        {"provider_id": totals.provider_totals(), "patient_id": totals.patient_totals()},
-        sized_by=rows,
-        then=lambda part: part.join(sources, "file_id", "left"),
+    counted = totals.add_totals_within(
+        clean_claims(rows), ["file_id"], per_id, sized_by=rows, then=lambda part: part.join(sources, "file_id", "left")
     )
-    stamped = enrich_claims(scored, context.today).withColumns(
+    stamped = enrich_claims(counted, context.today).withColumns(
         {
-            "provider_avg_amount": totals.provider_average(),
-            "risk_score": totals.patient_risk(),
+            **scores,
             "processed_date": F.lit(context.as_of),
             "job_run_id": file_run_id(context),
             "is_summary": F.lit(False),
@@ -99,7 +105,7 @@ def curate_partial_claims(rows: DataFrame, files: DataFrame) -> DataFrame:
     derived = {
         name: _unless_lacking(derive(F.col(source)), source) for name, (source, derive) in DERIVED_COLUMNS.items()
     }
-    derived["risk_score"] = _unless_lacking(totals.patient_risk(), "patient_id", "amount", "diagnosis_code")
+    derived["risk_score"] = _unless_lacking(totals.patient_risk(), *RISK_FIELDS)
     derived["layout"] = F.when(header_lacks("service_date"), "flat").otherwise("partitioned")
     return scored.withColumns(derived).drop(MISSING_FIELDS, *totals.patient_totals())
 

@@ -11,6 +11,9 @@ from claimwright.plans.staging import materialize
 MAX_GROUP_ROWS_SETTING = "spark.claimwright.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+# Up to this many crowded groups are picked out by a filter, and more than that by a join.
+MAX_LISTED_GROUPS = 10_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -31,11 +34,15 @@ def by_group_size(
     # group the long way.
     group = F.xxhash64(*keys)
     sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("_group")).count()
-    crowded_groups = materialize(sizes.where(F.col("count") > limit).select("_group"))
-    if crowded_groups.isEmpty():
+    crowded_groups = sizes.where(F.col("count") > limit).select("_group")
+    listed = [row[0] for row in crowded_groups.take(MAX_LISTED_GROUPS + 1)]
+    if not listed:
         return ordinary(rows)
-    small = rows.join(crowded_groups, group == F.col("_group"), "left_anti")
-    large = rows.join(crowded_groups, group == F.col("_group"), "left_semi")
+    if len(listed) <= MAX_LISTED_GROUPS:
+        small, large = rows.where(~group.isin(listed)), rows.where(group.isin(listed))
+    else:
+        staged = materialize(crowded_groups)
+        small, large = (rows.join(staged, group == F.col("_group"), how) for how in ("left_anti", "left_semi"))
     return ordinary(small).unionByName(crowded(large))
 
 

@@ -44,9 +44,9 @@ def patient_risk_prediction(spark: SparkSession, data_dir: str, cutoff: date = R
     return classifiers.predict_raised_risk(claims, cutoff)
 
 
-def claim_volume_forecast(spark: SparkSession, data_dir: str, start: date = TRAINING_END) -> DataFrame:
-    """Forecast and actual claims per diagnosis category for four weeks."""
-    return forecast_volume(read_current_claims(spark, data_dir, "service_date", "diagnosis_code"), start)
+def claim_volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
+    """Forecast and actual claims per diagnosis category for four weeks from the cutoff."""
+    return forecast_volume(read_current_claims(spark, data_dir, "service_date", "diagnosis_code"), cutoff)
 
 
 def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:

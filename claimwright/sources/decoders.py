@@ -7,6 +7,7 @@ Spark's readers take paths, not bytes held in a column, and its JSON functions r
 import csv
 import io
 import json
+import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_ROW = 0
 _BATCH_ROWS = 20_000
+# The csv module would end a line at a lone carriage return. No decoded text holds this code point.
+_RETURN_STAND_IN = chr(0xD800)
 
 
 @dataclass
@@ -34,13 +37,14 @@ class Sheet:
 
 def decode_csv(body: bytes) -> Sheet:
     """UTF-8 text under a header line. Empty and missing fields are null; surplus ones are ignored."""
-    csv.field_size_limit(2**31 - 1)
-    lines = (line for line in csv.reader(io.StringIO(body.decode("utf-8-sig"), newline="")) if line)
-    columns = [[value or None for value in column] for column in zip_longest(*_cut_to_first(lines))]
-    if not columns:
+    lines = _csv_lines(body.decode("utf-8-sig"))
+    names = next(lines, None)
+    if names is None:
         raise ValueError("the file has no header")
+    records = [line[: len(names)] for line in lines]
+    columns = [[value or None for value in column] for column in zip_longest(names, *records)]
     header = [column[0] for column in columns]
-    return Sheet(header, _first_by_name(header, (column[1:] for column in columns)), len(columns[0]) - 1)
+    return Sheet(header, _first_by_name(header, (column[1:] for column in columns)), len(records))
 
 
 def decode_json(body: bytes) -> Sheet:
@@ -93,7 +97,7 @@ def decode_files(
                 raise ValueError("unsupported file format")
             sheet = DECODERS[file["file_format"]](file["body"])
             file["header_fields"] = sheet.header
-        except (ValueError, RecursionError, OSError, csv.Error, pa.ArrowException) as error:
+        except (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException) as error:
             if isinstance(error, MemoryError):
                 raise
             sheet = Sheet([], {}, 0)
@@ -109,9 +113,13 @@ def decode_files(
     yield from drain()
 
 
-def _cut_to_first(lines: Iterator[list[str]]) -> list[list[str]]:
-    header = next(lines, [])
-    return [header, *(line[: len(header)] for line in lines)]
+def _csv_lines(text: str) -> Iterator[list[str]]:
+    csv.field_size_limit(2**31 - 1)
+    text, lone_returns = re.subn(r"\r(?!\n)", _RETURN_STAND_IN, text)
+    lines = filter(None, csv.reader(io.StringIO(text, newline="")))
+    if lone_returns:
+        return ([value.replace(_RETURN_STAND_IN, "\r") for value in line] for line in lines)
+    return lines
 
 
 def _first_by_name(names: Sequence[str | None], columns: Iterable[Sequence]) -> dict[str, Sequence]:
@@ -131,6 +139,9 @@ def _json_text(value: object) -> str | None:
 
 
 def _arrow_text(column: pa.ChunkedArray) -> list[str | None]:
+    if pa.types.is_decimal(column.type) and column.type.scale > 6:
+        # Arrow would write the smallest of these with an exponent.
+        return [None if value is None else f"{value:f}" for value in column.to_pylist()]
     try:
         return column.cast(pa.string()).to_pylist()
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):

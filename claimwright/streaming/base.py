@@ -1,7 +1,10 @@
 """What all streaming jobs share: where they write, how they are triggered and how they resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -11,18 +14,23 @@ from claimwright.plans.staging import work_scope
 from claimwright.sinks.keyed import KeyedTable
 
 
+@dataclass
 class StreamJob(ABC):
     """One or more streaming queries that write below ``output_dir`` and save their progress there.
 
     A job takes streaming DataFrames with the columns of its ``inputs`` tables, from any source.
+    ``clock`` is a fixed context or, for a job that keeps running, a function that gives the current one.
     """
 
-    inputs: tuple[str, ...]
+    inputs: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, output_dir: str, context: RunContext) -> None:
-        self.spark = spark
-        self.output_dir = output_dir
-        self.context = context
+    spark: SparkSession
+    output_dir: str
+    clock: RunContext | Callable[[], RunContext]
+
+    @property
+    def context(self) -> RunContext:
+        return self.clock() if callable(self.clock) else self.clock
 
     @abstractmethod
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
@@ -35,10 +43,11 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch at every ``interval``, or without one until the available input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**trigger).start()
-            for name, writer in self.writers(*streams).items()
-        ]
+        with _state_partitions_for_local_runs(self.spark):
+            return [
+                writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**trigger).start()
+                for name, writer in self.writers(*streams).items()
+            ]
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has come in since the last stop, and stop again."""
@@ -60,3 +69,19 @@ class StreamJob(ABC):
     def _per_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
         """Hand each batch, or the groups of an aggregation that it changed, to ``handle``."""
         return stream.writeStream.outputMode("update").foreachBatch(work_scope()(handle))
+
+
+@contextmanager
+def _state_partitions_for_local_runs(spark: SparkSession) -> Iterator[None]:
+    """Start queries on one machine with no more state partitions than cores.
+
+    Every partition commits files in every batch, and adaptive execution cannot merge them.
+    """
+    setting, spark_context = "spark.sql.shuffle.partitions", spark.sparkContext
+    configured = spark.conf.get(setting)
+    if spark_context.master.startswith("local"):
+        spark.conf.set(setting, min(int(configured), spark_context.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

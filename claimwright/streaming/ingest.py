@@ -1,12 +1,12 @@
 """Curate files as they arrive. A file is one row of the stream, so it always lies within one batch."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimwright.context import RunContext
 from claimwright.fields import SERVICE_MONTH
 from claimwright.jobs.ingest import QUARANTINED, Gate, loaded_totals
 from claimwright.jobs.outputs import CLAIMS, EVENTS, QUARANTINE, REPORTS
@@ -19,6 +19,7 @@ from claimwright.sources.uploads import open_uploads
 from claimwright.streaming.base import StreamJob
 
 
+@dataclass
 class ClaimsIngest(StreamJob):
     """Curate each admitted file of a stream of arrivals, without validation, and append its claims.
 
@@ -27,11 +28,7 @@ class ClaimsIngest(StreamJob):
 
     inputs = ("claim_files",)
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, context: RunContext, read_rows: Callable[[], DataFrame]
-    ) -> None:
-        super().__init__(spark, output_dir, context)
-        self.read_rows = read_rows
+    read_rows: Callable[[], DataFrame]
 
     def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
         return {"claims": self._per_batch(admitted_files(files), self._ingest)}
@@ -69,10 +66,9 @@ class ValidatedIngest(StreamJob):
             write_batch(frame, f"{self.output_dir}/{folder}", batch_id, partition_by)
 
         opened = open_uploads(uploads, only=reject_reason().isNull())
-        reports = write_json(
-            file_reports(opened.files, opened.rows, self.context), f"{self.output_dir}/{REPORTS}/{BATCH_ID}={batch_id}"
-        )
-        gate = Gate.decide(opened.files, reports, self.context)
+        context, reports_path = self.context, f"{self.output_dir}/{REPORTS}/{BATCH_ID}={batch_id}"
+        reports = write_json(file_reports(opened.files, opened.rows, context), reports_path)
+        gate = Gate.decide(opened.files, reports, context)
         held = gate.with_outcome(QUARANTINED, ERROR).withColumnRenamed("file_id", "upload_id")
         outcomes = gate.files.select("file_id", "outcome", "total_records", "error_records")
         run_together(

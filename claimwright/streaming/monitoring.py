@@ -1,13 +1,14 @@
 """Log metrics and alarms that are kept up to date as records and points stream in."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimwright.context import RunContext
 from claimwright.jobs.outputs import record_events
 from claimwright.operators import logs
 from claimwright.operators.alarms import (
@@ -33,6 +34,7 @@ def is_late(allowed_delay: timedelta) -> Column:
     return F.unix_micros("received_at") - F.unix_micros("ts") > allowed_delay // timedelta(microseconds=1)
 
 
+@dataclass
 class LogMetrics(StreamJob):
     """Keep the five-minute series of the log-derived metrics, open bins included.
 
@@ -44,18 +46,12 @@ class LogMetrics(StreamJob):
     inputs = ("log_records",)
     SCHEMA = "deployment string, metric string, bin_start timestamp, samples bigint, total double, maximum double"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        context: RunContext,
-        allowed_delay: timedelta = ALLOWED_DELAY,
-        max_disorder: str | None = None,
-    ) -> None:
-        super().__init__(spark, output_dir, context)
-        self.allowed_delay = allowed_delay
-        self.max_disorder = max_disorder
-        self.series = self._table("log_metric_series", self.SCHEMA, ["deployment", "metric", "bin_start"])
+    allowed_delay: timedelta = ALLOWED_DELAY
+    max_disorder: str | None = None
+
+    @cached_property
+    def series(self) -> KeyedTable:
+        return self._table("log_metric_series", self.SCHEMA, ["deployment", "metric", "bin_start"])
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         late = is_late(self.allowed_delay)
@@ -77,12 +73,14 @@ class LogMetrics(StreamJob):
         _add_to_bins(self.series, logs.metric_series(points), batch_id)
 
 
+@dataclass
 class AlarmMonitor(StreamJob):
     """Evaluate alarms as their bins close, and record one alert per entry into ALARM.
 
     A bin closes when no point for it can still be on time. After each batch, every series is
     evaluated from where it was left, or from the earliest bin that the batch changed. Without input
     there are no batches, so call ``evaluate_until`` on a timer, between runs, to notice silence.
+    ``until`` ends the evaluation at that instant, as a backfill needs.
     """
 
     inputs = ("metric_points",)
@@ -92,22 +90,17 @@ class AlarmMonitor(StreamJob):
         deployment string, alarm string, bin_start timestamp,
         previous_state string, alarm_state string, statistic double"""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        context: RunContext,
-        alarms: Sequence[Alarm] = STANDARD_ALARMS,
-        allowed_delay: timedelta = ALLOWED_DELAY,
-        until: datetime | None = None,
-    ) -> None:
-        """``until`` ends the evaluation at that instant, as a backfill needs."""
-        super().__init__(spark, output_dir, context)
-        self.alarms = alarms
-        self.allowed_delay = allowed_delay
-        self.until = until
-        self.bins = self._table("alarm_bins", self.BIN_SCHEMA, [*SERIES, "bin"])
-        self.states = self._table("alarm_states", self.STATE_SCHEMA, [*SERIES, "bin_start"])
+    alarms: Sequence[Alarm] = STANDARD_ALARMS
+    allowed_delay: timedelta = ALLOWED_DELAY
+    until: datetime | None = None
+
+    @cached_property
+    def bins(self) -> KeyedTable:
+        return self._table("alarm_bins", self.BIN_SCHEMA, [*SERIES, "bin"])
+
+    @cached_property
+    def states(self) -> KeyedTable:
+        return self._table("alarm_states", self.STATE_SCHEMA, [*SERIES, "bin_start"])
 
     def writers(self, points: DataFrame) -> dict[str, DataStreamWriter]:
         on_time = points.where(~is_late(self.allowed_delay))
@@ -145,9 +138,12 @@ class AlarmMonitor(StreamJob):
                 F.greatest(F.max("done"), last_bin).alias("to_bin"),
             )
         )
-        states = evaluate_spans(self.bins.read(), spans, self.alarms)
+        # One bound per alarm, which reaches the scan of the stored bins.
+        lookback, needed = max(alarm.periods for alarm in self.alarms), F.lit(False)
+        for name, from_bin in spans.groupBy("alarm").agg(F.min("from_bin")).collect():
+            needed |= (F.col("alarm") == name) & (F.col("bin") >= from_bin - lookback)
+        states = materialize(evaluate_spans(self.bins.read().where(needed), spans, self.alarms))
         # Alerts go first: once the states are stored, a restart would not look at these bins again.
-        states = materialize(states)
         record_events(self.output_dir, alert_events(states, self.context.environment))
         self.states.upsert(states, self.states.next_batch_id())
 

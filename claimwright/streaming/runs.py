@@ -119,22 +119,11 @@ class UnstartedArrivals(StreamJob):
     def _match(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
         is_start, slot = F.col("event_id").isNull(), bin_number("sent_at", FIVE_MINUTES)
-        new_starts = batch.where(is_start).groupBy("input_file", slot.alias("slot"))
-        starts_path = f"{self.output_dir}/run_starts"
-        write_batch(
-            new_starts.agg(F.min("sent_at").alias("first_start"), F.max("sent_at").alias("last_start")),
-            starts_path,
-            batch_id,
-        )
-
-        # Each slot's starts are looked at from that slot and from the one before it.
-        starts = read_stored(self.spark, starts_path, self.START_SCHEMA)
-        seen_from = starts.withColumn("from_slot", F.explode(F.array("slot", F.col("slot") - 1)))
-        is_own = F.col("from_slot") == F.col("slot")
-        nearby = seen_from.groupBy("input_file", "from_slot").agg(
-            F.max(F.when(is_own, F.col("last_start"))).alias("last_own"),
-            F.min(F.when(~is_own, F.col("first_start"))).alias("first_next"),
-        )
+        slots = batch.where(is_start).groupBy("input_file", slot.alias("slot"))
+        extremes = slots.agg(F.min("sent_at").alias("first_start"), F.max("sent_at").alias("last_start"))
+        write_batch(extremes, f"{self.output_dir}/run_starts", batch_id)
+        # Earlier slots can serve no new arrival, and the waiting ones have been held against them.
+        nearby = self._nearby_starts(since_slot=batch.agg(F.min(slot)).first()[0])
 
         waiting = self._waiting(before=batch_id)
         open_arrivals = (
@@ -149,3 +138,17 @@ class UnstartedArrivals(StreamJob):
         checked = open_arrivals.join(nearby, ["input_file", "from_slot"], "left").withColumn("served", served)
         # Only news is stored: a new arrival that has to wait, or a listed one that has now been served.
         self.arrivals.upsert(checked.where(F.col("served") == F.col("listed")), batch_id)
+
+    def _nearby_starts(self, since_slot: int | None) -> DataFrame:
+        """Per file and slot, the last start in that slot and the first start in the next."""
+        starts = read_stored(self.spark, f"{self.output_dir}/run_starts", self.START_SCHEMA)
+        is_own = F.col("from_slot") == F.col("slot")
+        return (
+            starts.where(F.col("slot") >= since_slot)
+            .withColumn("from_slot", F.explode(F.array("slot", F.col("slot") - 1)))
+            .groupBy("input_file", "from_slot")
+            .agg(
+                F.max(F.when(is_own, F.col("last_start"))).alias("last_own"),
+                F.min(F.when(~is_own, F.col("first_start"))).alias("first_next"),
+            )
+        )
