@@ -1,9 +1,12 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import inheritable_thread_target
 
+from claimwright.plans.staging import work_scope
 from claimwright.queries import analytics, curation, intake, monitoring, parties, streams, validation
 from claimwright.queries.cross_checks import cross_check_sql
 from tests.compare import assert_same_rows, run_sql
@@ -42,20 +45,31 @@ def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
+@work_scope()
 def check(spark, query, data_dir):
     expected = run_sql(cross_check_sql(query.__name__), data_dir)
     assert_same_rows(query(spark, data_dir), expected)
     return expected.num_rows
 
 
-@each(QUERIES)
-def test_on_odd_rows(spark, odd_dir, query):
-    assert check(spark, query, odd_dir) > 0
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The outcomes of all selected checks. Each leaves most cores idle, so they run side by side."""
+    selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (case["query"], case["tables"]): pool.submit(
+                inheritable_thread_target(spark)(check), spark, case["query"], request.getfixturevalue(case["tables"])
+            )
+            for case in selected
+        }
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 @each(QUERIES)
-def test_on_sample_tables(spark, sample_dir, query):
-    check(spark, query, sample_dir)
+def test_same_rows(checks, query, tables):
+    rows = checks[query, tables].result()
+    assert rows > 0 or tables == "sample_dir"
 
 
 @each(SIZE_AWARE)
