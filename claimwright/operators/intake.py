@@ -114,6 +114,19 @@ def plan_runs(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_arrivals(files: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Admitted files that storage lists but never announced, or announced but does not list.
+
+    No run starts for the first kind, and the run for the second kind finds nothing to read.
+    """
+    version = [*OBJECT_KEY, "size_bytes"]
+    listed = files.select(*version, F.col("arrived_at").alias("seen_at"), F.lit(True).alias("listed"))
+    sightings = admitted_files(listed.union(arrivals.select(*version, "sent_at", F.lit(False))))
+    finding = first_label({"never_announced": F.bool_and("listed"), "never_listed": ~F.bool_or("listed")})
+    compared = sightings.groupBy(*version).agg(F.min("seen_at").alias("first_seen"), finding.alias("finding"))
+    return compared.where(F.col("finding").isNotNull())
+
+
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """The object that each validation request names, directly or in a wrapped status message."""
     outer = read_members(requests.distinct(), "payload", bucket="bucket", key="key", message="Records[0].Sns.Message")

@@ -65,7 +65,6 @@ def profile_files(claims: DataFrame, today: date) -> DataFrame:
         "file_id",
         "total_records",
         *named(completeness),
-        *((records - F.col(f"{name}_filled")).alias(f"{name}_nulls") for name in KEY_FIELDS),
         "duplicate_claims",
         "negative_amounts",
         "high_amounts",
@@ -76,6 +75,15 @@ def profile_files(claims: DataFrame, today: date) -> DataFrame:
     )
 
 
+def key_completeness(claims: DataFrame) -> DataFrame:
+    """The null count and the completeness in percent of each key field, per file of typed claims."""
+    counts = claims.groupBy("file_id").agg(F.count("*").alias("records"), *(F.count(n).alias(n) for n in KEY_FIELDS))
+    records, filled = F.col("records"), F.col("filled")
+    return counts.unpivot(["file_id", "records"], list(KEY_FIELDS), "field", "filled").select(
+        "file_id", "field", (records - filled).alias("null_count"), percent(filled, records).alias("completeness_rate")
+    )
+
+
 def run_metrics(files: DataFrame, rows: DataFrame, claims: DataFrame, today: date) -> DataFrame:
     """Records in and out, profile and score for every file that is listed or has raw ``rows``."""
     seen = files.select("file_id", F.lit(0).alias("records")).union(rows.select("file_id", F.lit(1)))

@@ -18,6 +18,7 @@ from claimwright.sources.payloads import read_members
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 RUN_TIMEOUT = timedelta(hours=48)
 LATENCY_TARGET_SECONDS = DAY
+MAX_RETRIES = 2
 
 # The hourly backlog is accumulated in blocks of this many hours.
 _BLOCK_HOURS = 4_096
@@ -133,6 +134,13 @@ def end_to_end_latency(files: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
+def retry_queue(latencies: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """The current files whose runs have only ever failed: to be retried, or to be reviewed by hand."""
+    stuck = F.col("completed_at").isNull() & F.col("superseded_at").isNull() & (F.col("failed_runs") > 0)
+    next_step = F.when(F.col("failed_runs") > max_retries, "manual_review").otherwise("retry")
+    return latencies.where(stuck).select("file_id", "arrived_at", "failed_runs", next_step.alias("next_step"))
+
+
 def run_backlog(latencies: DataFrame, as_of: datetime) -> DataFrame:
     """Hour by hour, the files that arrive, leave and still wait, and the most that waited at once."""
     last_hour = bin_number(F.lit(as_of - timedelta(microseconds=1)), HOUR)

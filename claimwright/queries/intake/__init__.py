@@ -24,6 +24,12 @@ def admit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("file_id", "admitted", "reject_reason", "watched")
 
 
+def reconcile_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The admitted files on which the storage listing and the notifications disagree."""
+    arrivals = intake.flatten_arrivals(read_table(spark, data_dir, "arrival_events"))
+    return intake.reconcile_arrivals(read_table(spark, data_dir, "claim_files"), arrivals)
+
+
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket and key that each validation request names."""
     return intake.resolve_requests(read_table(spark, data_dir, "validation_requests")).drop("sent_at")
@@ -62,6 +68,12 @@ def read_parquet_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_uploads(spark, data_dir, "parquet")
 
 
+def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that cannot be read, each with the type and the text of its error."""
+    opened = open_uploads(read_table(spark, data_dir, "claim_uploads"))
+    return opened.unreadable.withColumnRenamed("file_id", "upload_id")
+
+
 def merge_upload_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the uploads in one table and return how each field name is used."""
     return run_schema_merge(spark, data_dir, work_folder(spark, "schema-merge"))

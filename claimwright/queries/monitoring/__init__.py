@@ -52,6 +52,11 @@ def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.error_signatures(read_table(spark, data_dir, "log_records"))
 
 
+def log_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single point of a custom metric that each log record emits."""
+    return logs.metric_points(read_table(spark, data_dir, "log_records")).distinct()
+
+
 def log_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the three custom metrics from the logs and return their stored five-minute series."""
     return run_log_metrics(spark, data_dir, work_folder(spark, "log-metrics"))
@@ -93,6 +98,11 @@ def end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latencies(spark, data_dir).drop("size_bytes")
 
 
+def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose runs have all failed, and whether they have a retry left."""
+    return runs.retry_queue(_latencies(spark, data_dir))
+
+
 def run_backlog(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Hour by hour, the admitted files and bytes that still wait for a successful run."""
     return runs.run_backlog(_latencies(spark, data_dir), context.as_of)

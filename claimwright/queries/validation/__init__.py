@@ -86,6 +86,11 @@ def raw_quality_scores(spark: SparkSession, data_dir: str, context: RunContext =
     )
 
 
+def key_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each key field of each file is, before any row is dropped."""
+    return quality.key_completeness(type_claims(read_table(spark, data_dir, "claim_rows")))
+
+
 def acceptance_checks(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Each file against the thresholds for completeness, accuracy, duplicates and timeliness."""
     return quality.acceptance_checks(*read_deliveries(spark, data_dir), context.today)

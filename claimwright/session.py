@@ -6,6 +6,8 @@ from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
+    # Recording the Python call site of every column slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

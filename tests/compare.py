@@ -30,6 +30,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text, with what adaptive execution made of it if the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 

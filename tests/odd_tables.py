@@ -9,6 +9,7 @@ from tests.builders import AS_OF, ago, announcement, claim, file, header_without
 
 KEYS = ["claims/a.csv", "claims/b c.JSON", "raw/Healthcare/ü.txt", "claims/d.csv.gz", "misc/e.csv"]
 BROKEN_JSON = [None, "", "null", "[]", '"text"', '{"Records": [', '{"bucket": "b", "key": "k"} and more', "{'a': 1}"]
+FAILED_ATTEMPTS = (0, 2, 3)
 PATIENTS = [f"PAT{number:06d}" for number in range(40)]
 PROVIDERS = [f"PRV{number:06d}" for number in range(14)]
 DAYS = [date(2023, 12, 3) + timedelta(offset) for offset in (0, 1, 28, 29, 89, 90, 91, 120, 121, 150, 151, 181, 182)]
@@ -89,7 +90,8 @@ def _claim_rows(random: Random) -> list[dict]:
 def _claim_files(random: Random) -> list[dict]:
     headers = [header_without(name) for name in CLAIM_FIELDS] + [None, [], ["STATUS", "x", None, "x", "amount"]]
     complete = [list(CLAIM_FIELDS), [*reversed(CLAIM_FIELDS)], [*CLAIM_FIELDS, None], [*CLAIM_FIELDS, "note"]]
-    return [
+    never_done = [file(40 + attempts, object_key=f"claims/fails-{attempts}.csv") for attempts in FAILED_ATTEMPTS]
+    return never_done + [
         file(
             file_id,
             bucket_name=random.choice(["clinic", "clinic", "clinic", "lab"]),
@@ -133,6 +135,11 @@ def _topic_messages(random: Random) -> list[dict]:
         status(n, random.choice(INSTANTS), random.choice(run_ids), random.choice(states), random.choice([*KEYS, None]))
         for n in range(140)
     ]
+    messages += [
+        status(150 + 10 * attempts + n, ago(days=1), f"try-{attempts}-{n}", "FAILED", f"claims/fails-{attempts}.csv")
+        for attempts in FAILED_ATTEMPTS
+        for n in range(attempts)
+    ]
     errors = [
         json.dumps({"event_type": event_type, "error_type": error_type})
         for event_type in ("error", "etl_job_failed", None)

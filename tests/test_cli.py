@@ -12,7 +12,8 @@ def folder(spark, tmp_path, monkeypatch):
 
 
 def test_a_job_takes_its_folders_environment_and_time(spark, folder, out):
-    cli.main(["job", "claims-etl", "--input", folder, "--output", out, "--environment", "prod", "--as-of", "2024-03-19"])
+    options = ["--environment", "prod", "--as-of", "2024-03-19"]
+    cli.main(["job", "claims-etl", "--input", folder, "--output", out, *options])
     assert rows_of(spark.read.parquet(f"{out}/processed/claims"), "days_since_service") == [(10,)]
     assert '"environment":"prod"' in read_events(spark, out).first().payload
 

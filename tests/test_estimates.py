@@ -25,7 +25,9 @@ def test_patient_estimates_are_close(spark, data_dir):
     sql = f"""
         SELECT label, category, count(*) AS claims, count(DISTINCT patient_id) AS patients
         FROM ({CLAIMS}), unnest([diagnosis_category, 'All']) AS c(category), unnest([
-            strftime(service_date, '%Y-%m'), strftime(service_date, '%Y-Q') || service_quarter, strftime(service_date, '%Y')
+            strftime(service_date, '%Y-%m'),
+            strftime(service_date, '%Y-Q') || service_quarter,
+            strftime(service_date, '%Y')
         ]) AS p(label)
         GROUP BY ALL ORDER BY ALL"""
     exact = [tuple(row.values()) for row in run_sql(sql, data_dir).to_pylist()]

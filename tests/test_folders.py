@@ -69,7 +69,8 @@ def test_split_reading_equals_whole_reading(spark, folder, configure):
 
 def test_each_avro_file_is_read_by_its_own_schema(spark, tmp_path):
     text = pa.table({"claim_id": ["A", None, ""], "amount": ["abc", " 1", None]})
-    typed = pa.table({"amount": [Decimal("87.50")], "service_date": [date(2024, 1, 5)], "procedure_code": [100], "x": [1]})
+    record = {"amount": Decimal("87.50"), "service_date": date(2024, 1, 5), "procedure_code": 100, "x": 1}
+    typed = pa.Table.from_pylist([record])
     bodies = {name: avro_body(spark, tmp_path / name, table) for name, table in {"text": text, "typed": typed}.items()}
     bodies |= {"again": bodies["text"], "cut": bodies["text"][:-5], "junk": b"not a container"}
     (tmp_path / "in").mkdir()

@@ -71,7 +71,8 @@ def test_a_failure_of_the_main_job_is_recorded_and_raised(spark, tmp_path, out):
     with pytest.raises(AnalysisException):
         etl.run_claims_etl(spark, str(tmp_path / "nowhere"), out, CONTEXT)
     (event,) = events_in(spark, out)
-    assert (event["event_type"], event["error_type"], event["environment"]) == ("etl_job_failed", "AnalysisException", "test")
+    assert (event["event_type"], event["error_type"]) == ("etl_job_failed", "AnalysisException")
+    assert event["environment"] == "test"
 
 
 def test_the_trigger_announces_each_start_and_error_once(spark, tmp_path, out):
@@ -177,7 +178,8 @@ def test_a_back_dated_provider_change_revives_a_record_that_changed_nothing(spar
         facts = {"provider_id": "prv1 ", "effective_date": month and date(2024, month, 1), "specialty": specialty}
         return {"change_id": change_id, "received_at": ago(days=days_ago)} | facts
 
-    feed = [change(1, 9, 1, "general"), change(2, 9, 3, "general"), change(3, 1, 2, "oncology"), change(4, 1, None, "x")]
+    feed = [change(1, 9, 1, "general"), change(2, 9, 3, "general")]
+    feed += [change(3, 1, 2, "oncology"), change(4, 1, None, "undated")]
     folder = write_tables(tmp_path / "in", provider_feed=feed)
     assert warehouse.run_provider_load(spark, folder, out, before=ago(days=5)).count() == 1
     for _ in range(2):

@@ -75,9 +75,10 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, current):
     forecast = predictions.claim_volume_forecast(spark, data_dir).toPandas()
     counts = current.groupby(["diagnosis_category", "service_date"]).size()
     cells = list(zip(forecast.diagnosis_category, forecast.service_date))
-    last_week = [counts.get((kind, TRAINING_END + timedelta((day - TRAINING_END).days % 7 - 7)), 0) for kind, day in cells]
+    naive = [counts.get((kind, day - timedelta(weeks=(day - TRAINING_END).days // 7 + 1)), 0) for kind, day in cells]
     assert len(cells) == 10 * 28 and list(forecast.actual_claims) == [counts.get(cell, 0) for cell in cells]
-    assert (forecast.forecast_claims - forecast.actual_claims).abs().sum() < (forecast.actual_claims - last_week).abs().sum()
+    actual = forecast.actual_claims
+    assert (actual - forecast.forecast_claims).abs().sum() < (actual - naive).abs().sum()
 
 
 def test_segments_improve_on_the_commonest_category(spark, data_dir):
@@ -119,8 +120,10 @@ def test_what_is_predicted_has_no_bearing_on_the_prediction(spark, tmp_path, que
     ]
     results = []
     for name, (amount, status, day) in {"calm": ("110", "approved", "04"), "wild": ("990", "denied", "05")}.items():
-        future = [claim(n, 2, patient_id="P7", service_date=f"2024-03-{day}", amount=amount, status=status) for n in range(9)]
-        results.append(rows_of(query(spark, write_tables(tmp_path / name, claim_rows=past + future)), *keys, prediction))
+        outcome = {"service_date": f"2024-03-{day}", "amount": amount, "status": status}
+        future = [claim(n, 2, patient_id="P7", **outcome) for n in range(9)]
+        folder = write_tables(tmp_path / name, claim_rows=past + future)
+        results.append(rows_of(query(spark, folder), *keys, prediction))
     assert results[0] and [row[-1] for row in results[0]] == pytest.approx([row[-1] for row in results[1]])
 
 

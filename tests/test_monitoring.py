@@ -79,7 +79,8 @@ def test_bands_flag_a_spike_and_a_slump_that_no_threshold_would(spark):
     points = series("Invocations", "trigger", values, seconds=3_600) + series("Errors", None, [0] * 20, seconds=3_600)
     bands = metrics.anomaly_bands(frame(spark, "metric_points", points))
     flagged = bands.where(F.col("verdict").isin("high", "low"))
-    assert by_key(flagged, "bin_start", "verdict") == {ago(hours=30): "high", ago(hours=29): "high", ago(hours=10): "low"}
+    expected_flags = {ago(hours=30): "high", ago(hours=29): "high", ago(hours=10): "low"}
+    assert by_key(flagged, "bin_start", "verdict") == expected_flags
     assert bands.where(F.col("verdict") == "learning").count() == 2 * 12
 
     for bin_start, expected in rows_of(bands.where("metric = 'Invocations'").dropna(), "bin_start", "expected"):

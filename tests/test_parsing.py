@@ -41,7 +41,8 @@ def test_amounts(spark):
         "0" * 50 + "1.00": "1.00",
         "0.00" + "4" + "9" * 60: "0.00",
     }
-    unreadable = [None, "", ".", "1e", "abc", "NaN", "Infinity", "1d", "0x10", "1,200", "$5", "１２", "99999999.995", "1e999"]
+    unreadable = [None, "", ".", "1e", "abc", "NaN", "Infinity", "1d", "0x10", "1,200", "$5", "１２"]
+    unreadable += ["99999999.995", "1e999"]
     expected = {text: Decimal(cents) for text, cents in readable.items()} | dict.fromkeys(unreadable)
     assert evaluate(spark, parsing.parse_amount, expected) == expected
 

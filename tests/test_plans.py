@@ -12,6 +12,7 @@ from claimwright.plans.graphs import connected_components, follow_parents
 from claimwright.plans.ordered import OrderedGroups, as_of_join
 from claimwright.plans.staging import materialize, run_together, work_scope
 from tests.builders import ago, by_key, rows_of
+from tests.compare import physical_plan
 
 
 def table(spark, columns, rows):
@@ -69,10 +70,12 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997))
-    joined = skew.lookup_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum("id"), F.max("count"))
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997)
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
+    sized = skew.lookup_join(rows, rows.groupBy("key").count(), ["key"])
+    joined = sized.groupBy("key").agg(F.sum("id"), F.max("count"))
     assert len(joined.collect()) == 997
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in physical_plan(joined)
 
 
 def test_components_of_long_chains_loops_and_a_hub(spark):

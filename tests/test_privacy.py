@@ -76,4 +76,5 @@ def test_the_sanitized_copy_links_up_like_the_original(spark, odd_dir):
     for row in both:
         assert row["service_month"] == row["service_date"].replace(day=1)
         assert all(row[name] == row[f"{name}_original"] for name in ("diagnosis_category", "amount", "status"))
-    assert not {"claim_id", "patient_id", "provider_id", "service_date", "diagnosis_code", "note"} & set(copy.column_names)
+    identifying = {"claim_id", "patient_id", "provider_id", "service_date", "diagnosis_code", "note"}
+    assert identifying.isdisjoint(copy.column_names)

@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark import inheritable_thread_target
 from claimwright.plans.staging import work_scope
 from claimwright.queries import analytics, curation, intake, monitoring, parties, streams, validation
 from claimwright.queries.cross_checks import cross_check_sql
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 QUERIES = [
     getattr(module, path.stem)
@@ -40,6 +41,9 @@ CALENDAR_AWARE = [
     monitoring.volume_per_hour,
 ]
 
+# Joins of all rows with all rows, Python per row, and windows without a partition.
+UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
+
 
 def each(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
@@ -48,7 +52,9 @@ def each(queries):
 @work_scope()
 def check(spark, query, data_dir):
     expected = run_sql(cross_check_sql(query.__name__), data_dir)
-    assert_same_rows(query(spark, data_dir), expected)
+    result = query(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))
     return expected.num_rows
 
 

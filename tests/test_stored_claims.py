@@ -70,7 +70,7 @@ def test_erasure_leaves_no_trace_in_any_file_even_after_a_stop(spark, tmp_path,
         claim(4, patient_id=" "),
     ]
     wishes = [(" gone", True), ("GONE", False), ("STAYS", None), (" ", True)]
-    feed = [{"record_id": n, "patient_id": patient, "erase_requested": wish} for n, (patient, wish) in enumerate(wishes)]
+    feed = [{"record_id": n, "patient_id": who, "erase_requested": wish} for n, (who, wish) in enumerate(wishes)]
     folder = write_tables(tmp_path / "in", patient_feed=feed)
     maintenance.append_clean_claims(frame(spark, "claim_rows", rows), out)
 

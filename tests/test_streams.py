@@ -92,7 +92,8 @@ def test_each_announced_file_starts_once_and_broken_records_are_kept(spark, odd_
     starts = [json.loads(row.payload) for row in read_events(spark, out).collect()]
     files = [(f"s3://{bucket}/{key}", size) for bucket, key, size in rows_of(job.result(), *job.FILE)]
     assert sorted((start["input_file"], start["file_size"]) for start in starts) == files
-    broken = f"SELECT event_id, record_no, sent_at, problem FROM ({cross_check_sql('flatten_arrivals')}) WHERE problem > ''"
+    arrivals = cross_check_sql("flatten_arrivals")
+    broken = f"SELECT event_id, record_no, sent_at, problem FROM ({arrivals}) WHERE problem IS NOT NULL"
     assert_same_rows(spark.read.parquet(f"{out}/broken_arrivals"), run_sql(broken, odd_dir))
 
 
@@ -130,7 +131,8 @@ def test_an_alert_waits_for_its_bin_to_close_and_is_not_repeated(spark, inbox, o
 
 def test_a_start_that_is_delivered_late_still_serves(spark, inbox, out):
     job = UnstartedArrivals(spark, out, CONTEXT)
-    feed(job, inbox, arrival_events=[notification(n, ago(days=9, seconds=n), announcement()) for n in (-1, 0, 300, 301)])
+    arrivals = [notification(n, ago(days=9, seconds=n), announcement()) for n in (-1, 0, 300, 301)]
+    feed(job, inbox, arrival_events=arrivals)
     assert job.result().count() == 4
     feed(job, inbox, topic_messages=[status(1, ago(days=9), "run", "STARTED")])
     assert rows_of(job.result(), "event_id") == [(-1,), (301,)]

@@ -20,6 +20,8 @@ from claimwright.sources.uploads import open_uploads
 from tests.builders import claim, csv_body, file, frame, parquet_body, rows_of, upload, write_tables
 from tests.compare import assert_same_rows, run_sql
 
+CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,]*)),')
+
 
 def test_csv_values_stay_as_written():
     body = '\ufeffa,b,a,\r\n\r\n" x,""y""\nz",007,ignored,,surplus\n\nNA\n"",C:\\n\rx'.encode()
@@ -94,7 +96,7 @@ def read_plainly(key: str, body: bytes) -> tuple[list[str], list[dict]]:
     if suffix not in ("csv", "txt"):
         raise ValueError(suffix)
     header, *lines = [
-        [(inside.replace('""', '"') or bare or None) for inside, bare in re.findall(r'(?:"((?:[^"]|"")*)"|([^,]*)),', row)]
+        [(inside.replace('""', '"') or bare or None) for inside, bare in CSV_FIELD.findall(row)]
         for row in (f"{line}," for line in re.findall(r'(?:"[^"]*"|[^"\r\n])+', text))
     ]
     return header, [dict(reversed(list(zip(header, line)))) for line in lines]
@@ -120,11 +122,15 @@ def opened_dir(spark, opened, tmp_path_factory):
 
 
 def test_the_three_readers_agree_with_the_simple_one(spark, sample_dir, opened_dir):
-    csv, json_, parquet = (
-        read(spark, sample_dir) for read in (intake.read_csv_claims, intake.read_json_claims, intake.read_parquet_claims)
-    )
+    readers = (intake.read_csv_claims, intake.read_json_claims, intake.read_parquet_claims)
+    records = pa.concat_tables(read(spark, sample_dir).toArrow() for read in readers)
     sql = f"SELECT file_id AS upload_id, row_no, {', '.join(CLAIM_FIELDS)} FROM claim_rows"
-    assert_same_rows(csv.union(json_).union(parquet), run_sql(sql, opened_dir))
+    assert_same_rows(records, run_sql(sql, opened_dir))
+
+
+def test_the_same_uploads_are_unreadable_to_both_readers(spark, sample_dir, opened):
+    unreadable = sorted((listed["file_id"],) for listed in opened[0] if listed["header_fields"] is None)
+    assert unreadable and rows_of(intake.unreadable_uploads(spark, sample_dir).dropna(), "upload_id") == unreadable
 
 
 def test_field_usage(spark, sample_dir, opened):
@@ -138,7 +144,8 @@ def test_field_usage(spark, sample_dir, opened):
 
 
 def test_names_that_differ_in_case_are_different_fields(spark, tmp_path):
-    uploads = [upload(1, "a.csv", b"status,STATUS\nx,\n"), upload(2, "b.json", b'{"STATUS": 1}'), upload(3, "c.txt", b"z")]
+    bodies = {"a.csv": b"status,STATUS\nx,\n", "b.json": b'{"STATUS": 1}', "c.txt": b"z"}
+    uploads = [upload(n, key, body) for n, (key, body) in enumerate(bodies.items())]
     usage = intake.merge_upload_schemas(spark, write_tables(tmp_path, claim_uploads=uploads))
     assert rows_of(usage, "field_name", "uploads", "filled_records", "null_records") == [
         ("STATUS", 2, 1, 1),

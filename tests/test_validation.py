@@ -144,7 +144,8 @@ def test_the_score_of_a_flawed_file_before_and_after_cleaning(spark):
     metrics = quality.run_metrics(files, rows, clean_claims(rows), TODAY)
     columns = ("file_id", "input_records", "output_records", "duplicate_claims", "future_dates", "quality_score")
     assert rows_of(metrics, *columns) == [(1, 5, 3, 1, 1, 70.0), (2, 0, 0, 0, 0, 0.0)]
-    assert rows_of(quality.profile_files(type_claims(rows), TODAY), "claim_id_nulls", "quality_score") == [(1, 50.0)]
+    raw_profile = quality.profile_files(type_claims(rows), TODAY)
+    assert rows_of(raw_profile, "claim_id_completeness", "quality_score") == [(80.0, 50.0)]
 
 
 def test_incompleteness_costs_only_below_the_target(spark):
