@@ -106,6 +106,7 @@ OPTIONS = {
     "start": ("--start", instant, "first instant of the period"),
     "end": ("--end", instant, "last instant of the period"),
     "table": ("--table", str, "name of the catalog table"),
+    "buckets": ("--buckets", int, "number of buckets of a new table"),
     "profile_path": ("--profile", str, "TOML file with the rule set"),
     "salt": ("--salt", str, "text that determines the draw"),
     "key": ("--key-file", file_bytes, "file with the 32 bytes of the AES key"),

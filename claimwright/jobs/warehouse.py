@@ -1,5 +1,6 @@
 """Keep warehouse tables current: the version of each claim, and the history of each provider."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwright import storage
-from claimwright.fields import CLAIM_FIELDS, ROW_KEY
+from claimwright.fields import CLAIM_FIELDS, LOAD_ORDER, ROW_KEY
 from claimwright.operators import providers
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
 from claimwright.plans.skew import last_per_key, lookup_join
+from claimwright.session import SHUFFLE_PARTITIONS
 from claimwright.sinks.files import append_new, write_table
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.sources.tables import SCHEMAS, read_table
@@ -30,61 +32,85 @@ def run_warehouse_load(
     table: str = "current_claims",
     since: datetime | None = None,
     before: datetime | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert the clean records that were loaded in a period into a named table of current claims."""
     rows = read_table(spark, input_dir, "claim_rows").where(_within("loaded_at", since, before))
-    return ClaimWarehouse(spark, table, f"{output_dir}/warehouse/{table}").load(rows)
+    return ClaimWarehouse(spark, table, f"{output_dir}/warehouse/{table}", buckets).load(rows)
 
 
 class ClaimWarehouse:
     """A catalog table with the current version of each claim, over plain Parquet.
 
-    A load writes the next edition of the table beside the current one and then points the catalog
-    at it, so readers never see half a load. Its last write lists the rows that it took in. Those
-    are skipped from then on, however later loads repeat or overlap this one.
+    The table is bucketed by claim id, so a load shuffles only its own rows, never the stored ones.
+    It writes the next edition beside the current one and then points the catalog at it, so readers
+    never see half a load. Its last write lists the rows that it took in. Those are skipped from
+    then on, however later loads repeat or overlap this one.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None) -> None:
+        """The first load fixes the number of ``buckets``, by default at that of the shuffle partitions."""
         self.spark = spark
         self.name = name
-        self.location = storage.qualified(spark, location)
+        layouts = storage.subfolders(spark, location)
+        self.buckets = int(layouts[0].split("-")[0] if layouts else buckets or spark.conf.get(SHUFFLE_PARTITIONS))
+        self.location = storage.qualified(spark, f"{location}/{self.buckets}-buckets")
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Clean raw records, insert the new claims among them and update the known ones."""
-        editions = [f"{self.location}/{name}" for name in storage.subfolders(self.spark, self.location)]
-        editions = [edition for edition in editions if storage.is_committed(self.spark, f"{edition}/loaded_rows")]
-        if editions:
-            loaded = self.spark.read.parquet(*(f"{edition}/loaded_rows" for edition in editions))
-            # Only the keys are compared at large; the repeats are mostly few enough to broadcast.
-            rows = lookup_join(rows, rows.select(*ROW_KEY).join(loaded, list(ROW_KEY)), ROW_KEY, "left_anti")
-        if not editions or not rows.isEmpty():
-            stored = self.spark.read.schema(WAREHOUSE_SCHEMA).parquet(*(f"{last}/claims" for last in editions[-1:]))
-            editions.append(f"{self.location}/edition-{len(editions):06d}")
-            write_table(_merge_load(stored, clean_claims(rows)), f"{editions[-1]}/claims")
-            write_table(rows.select(*ROW_KEY), f"{editions[-1]}/loaded_rows")
-        self._publish(f"{editions[-1]}/claims")
+        folders = (f"{self.location}/{name}" for name in storage.subfolders(self.spark, self.location))
+        editions = [folder for folder in folders if storage.is_committed(self.spark, f"{folder}/loaded_rows")]
+        if not editions:
+            return self._write_edition(0, _summarize_load(rows, self.buckets), rows)
+
+        stored = self._publish(editions[-1])
+        loaded = self.spark.read.parquet(*(f"{edition}/loaded_rows" for edition in editions))
+        # Only the keys are compared at large; the repeats are mostly few enough to broadcast.
+        rows = lookup_join(rows, rows.select(*ROW_KEY).join(loaded, list(ROW_KEY)), ROW_KEY, "left_anti")
+        if rows.isEmpty():
+            return stored
+        return self._write_edition(len(editions), _merge(stored, _summarize_load(rows, self.buckets)), rows)
+
+    def _write_edition(self, number: int, claims: DataFrame, rows: DataFrame) -> DataFrame:
+        edition = f"{self.location}/edition-{number:06d}"
+        # Buckets can only be written through the catalog. Dropping an external table leaves its files.
+        interim = f"{self.name}_{uuid.uuid4().hex}"
+        writer = claims.write.bucketBy(self.buckets, "claim_id").option("path", f"{edition}/claims")
+        writer.saveAsTable(interim, "parquet", "overwrite")
+        self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": interim})
+        write_table(rows.select(*ROW_KEY), f"{edition}/loaded_rows")
+        return self._publish(edition)
+
+    def _publish(self, edition: str) -> DataFrame:
+        statement = (
+            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
+            if self.spark.catalog.tableExists(self.name)
+            else f"""CREATE TABLE IDENTIFIER(:name) ({WAREHOUSE_SCHEMA}) USING parquet
+                CLUSTERED BY (claim_id) INTO {self.buckets} BUCKETS LOCATION :folder"""
+        )
+        self.spark.sql(statement, {"name": self.name, "folder": f"{edition}/claims"})
         return self.spark.table(self.name)
 
-    def _publish(self, folder: str) -> None:
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.createTable(self.name, folder, "parquet", StructType.fromDDL(WAREHOUSE_SCHEMA))
-            return
-        self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": self.name, "folder": folder})
 
+def _summarize_load(rows: DataFrame, buckets: int) -> DataFrame:
+    """The warehouse rows that these raw records would give on their own, one bucket to a task."""
+    claims = clean_claims(rows).select(*CLAIM_FIELDS, *LOAD_ORDER)
+    latest = last_per_key(claims, ["claim_id"], LOAD_ORDER, first_loaded_at=F.min("loaded_at"), versions=F.count("*"))
+    classified = classify_claims(latest).withColumnRenamed("loaded_at", "last_loaded_at")
+    return classified.select(*StructType.fromDDL(WAREHOUSE_SCHEMA).names).repartition(buckets, "claim_id")
 
-def _merge_load(stored: DataFrame, claims: DataFrame) -> DataFrame:
-    columns = [*CLAIM_FIELDS, *ROW_KEY]
-    incoming = claims.select(
-        *columns,
-        F.col("loaded_at").alias("first_seen"),
-        F.col("loaded_at").alias("last_loaded_at"),
-        F.lit(1).cast("long").alias("rows"),
-    )
-    both = incoming.union(stored.select(*columns, "first_loaded_at", "last_loaded_at", "versions"))
-    current = last_per_key(
-        both, ["claim_id"], ["last_loaded_at", *ROW_KEY], first_loaded_at=F.min("first_seen"), versions=F.sum("rows")
+
+def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Take each claim's fields from the side that saw it last, and add up the history of both."""
+    order = ["last_loaded_at", *ROW_KEY]
+    version = F.struct(*order, *(name for name in stored.columns if name not in ("claim_id", *order)))
+    old, new = stored.select("claim_id", version.alias("old")), incoming.select("claim_id", version.alias("new"))
+    current = (
+        F.greatest("old", "new")
+        .withField("first_loaded_at", F.least("old.first_loaded_at", "new.first_loaded_at"))
+        .withField("versions", F.zeroifnull("old.versions") + F.zeroifnull("new.versions"))
     )
-    return classify_claims(current).select(*stored.columns)
+    return old.join(new, "claim_id", "full").select("claim_id", F.inline(F.array(current))).select(*stored.columns)
 
 
 def run_provider_load(

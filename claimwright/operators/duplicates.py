@@ -11,6 +11,7 @@ from claimwright.functions.parsing import TOTAL_TYPE, standard_id
 from claimwright.operators.versions import first_versions
 from claimwright.plans.skew import first_per_key, lookup_join
 from claimwright.plans.staging import materialize
+from claimwright.session import SHUFFLE_PARTITIONS
 
 SERVICE = ("patient_id", "provider_id", "service_date", "procedure_code")
 
@@ -139,7 +140,7 @@ def _unfold(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     return (
         set_pairs.join(own, "set_id")
         .join(others, "other_id")
-        .repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "set_id", "own_tile", "tile")
+        .repartition(int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "set_id", "own_tile", "tile")
         .withColumn("file_id", F.explode("own_files"))
         .withColumn("other_file", F.explode("other_files"))
         .where((F.col("set_id") != F.col("other_id")) | (F.col("file_id") < F.col("other_file")))

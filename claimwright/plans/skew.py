@@ -62,6 +62,8 @@ def splittable_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how
     Spark leaves a skewed join unsplit if the next step reuses its partitioning. Joining on a hash as
     well rules that out, and speeds up the sort.
     """
+    # Equal values hash alike only if their types are equal.
+    stored = stored.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, stored))
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.functions.logic import named
+from claimwright.session import is_local
 from claimwright.storage import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -85,7 +86,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     spark_context = spark.sparkContext
     if spark_context.getCheckpointDir() is None:
-        if not spark_context.master.startswith("local"):
+        if not is_local(spark_context):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         spark_context.setCheckpointDir(tempfile.mkdtemp(prefix="claimwright-"))
     return spark_context.getCheckpointDir()

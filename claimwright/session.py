@@ -1,38 +1,63 @@
 """Spark settings that suit the jobs in this package."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
-    # Recording the Python call site of every column slows down the building of large plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the legacy default, this type has statistics, so filters on times can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column slows down the building of large plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming state holds an entry per claim, far more than fits on the executors' heaps.
-CLUSTER_DEFAULTS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Adaptive execution merges shuffle partitions that are too small, but never splits an aggregation's.
+CLUSTER_INITIAL_PARTITIONS = 8_192
 
 
 def build_session(app_name: str = "claimwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and whatever ``spark-submit`` was given win over the defaults."""
     conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
     spark_context = SparkContext.getOrCreate(conf)
-    if spark_context.master.startswith("local"):
-        defaults = {**SQL_DEFAULTS, "spark.sql.shuffle.partitions": str(spark_context.defaultParallelism)}
-    else:
-        defaults = {**SQL_DEFAULTS, **CLUSTER_DEFAULTS}
     given = spark_context.getConf()
+    if is_local(spark_context):
+        defaults = {**DEFAULTS, SHUFFLE_PARTITIONS: str(spark_context.defaultParallelism)}
+    else:
+        initial = given.get(SHUFFLE_PARTITIONS, str(CLUSTER_INITIAL_PARTITIONS))
+        defaults = {
+            **DEFAULTS,
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": initial,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+        }
     unset = {name: value for name, value in defaults.items() if not given.contains(name)}
     return SparkSession.builder.config(map=unset).getOrCreate()
+
+
+def is_local(spark_context: SparkContext) -> bool:
+    """Whether everything runs on this machine."""
+    return spark_context.master.startswith("local")
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a running session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,9 +1,9 @@
 """What all streaming jobs share: where they write, how they are triggered and how they resume."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimwright.context import RunContext
 from claimwright.plans.staging import work_scope
+from claimwright.session import SHUFFLE_PARTITIONS, is_local, session_settings
 from claimwright.sinks.keyed import KeyedTable
 
+# State may hold an entry per claim, far more than fits on the executors' heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
+
 
 @dataclass
 class StreamJob(ABC):
@@ -43,7 +54,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch at every ``interval``, or without one until the available input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_partitions_for_local_runs(self.spark):
+        # A query copies the session's settings when it starts.
+        with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
             return [
                 writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(*streams).items()
@@ -71,17 +83,10 @@ class StreamJob(ABC):
         return stream.writeStream.outputMode("update").foreachBatch(work_scope()(handle))
 
 
-@contextmanager
-def _state_partitions_for_local_runs(spark: SparkSession) -> Iterator[None]:
-    """Start queries on one machine with no more state partitions than cores.
-
-    Every partition commits files in every batch, and adaptive execution cannot merge them.
-    """
-    setting, spark_context = "spark.sql.shuffle.partitions", spark.sparkContext
-    configured = spark.conf.get(setting)
-    if spark_context.master.startswith("local"):
-        spark.conf.set(setting, min(int(configured), spark_context.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, configured)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    if is_local(spark.sparkContext):
+        # Every state partition commits files in every batch, and adaptive execution cannot merge them.
+        partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
+    return settings

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from claimwright.plans.skew import MAX_GROUP_ROWS_SETTING
 from claimwright.plans.staging import work_scope
-from claimwright.session import build_session
+from claimwright.session import build_session, session_settings
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
@@ -22,7 +22,6 @@ def spark() -> SparkSession:
             # The inputs are tiny, so compiling costs more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "2",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -61,15 +60,8 @@ def out(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings until the end of the test."""
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before = spark.conf.get(name, None)
-            undo.callback(*((spark.conf.unset, name) if before is None else (spark.conf.set, name, before)))
-            spark.conf.set(name, value)
-
-    with ExitStack() as undo:
-        yield change
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture

@@ -21,12 +21,14 @@ from tests.builders import (
     by_key,
     claim,
     file,
+    frame,
     notification,
     point,
     rows_of,
     status,
     write_tables,
 )
+from tests.compare import physical_plan
 
 
 def events_in(spark, folder):
@@ -173,6 +175,17 @@ def test_warehouse_loads_may_repeat_overlap_and_stop(spark, tmp_path, out, monke
     assert load() == load() == [(None, ago(days=9), ago(days=7), 3)]
 
 
+def test_a_warehouse_load_does_not_shuffle_the_stored_claims(spark, out):
+    rows = frame(spark, "claim_rows", [claim(n) for n in range(50)])
+    warehouse.ClaimWarehouse(spark, "bucketed_in_test", out, buckets=5).load(rows.where("row_no < 25"))
+    spark.sql("DROP TABLE bucketed_in_test")
+    stored = warehouse.ClaimWarehouse(spark, "bucketed_in_test", out).load(rows)
+
+    assert (stored.count(), len(stored.inputFiles())) == (50, 5)
+    plan = physical_plan(warehouse._merge(stored, stored))
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+
+
 def test_a_back_dated_provider_change_revives_a_record_that_changed_nothing(spark, tmp_path, out):
     def change(change_id, days_ago, month, specialty):
         facts = {"provider_id": "prv1 ", "effective_date": month and date(2024, month, 1), "specialty": specialty}
