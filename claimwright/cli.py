@@ -37,6 +37,8 @@ from claimwright.streaming.ingest import ClaimsIngest, ValidatedIngest
 from claimwright.streaming.monitoring import AlarmMonitor, LogMetrics
 from claimwright.streaming.runs import ArrivalTrigger, RunStatus, UnstartedArrivals
 
+TICK_SECONDS = 60
+
 JOBS = {
     "claims-etl": run_claims_etl,
     "upload-etl": run_upload_etl,
@@ -150,6 +152,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--input", dest="input_dir", required=True, help="folder of growing input tables")
         command.add_argument("--output", dest="output_dir", required=True, help="folder for outputs and progress")
         command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute' (default: catch up)")
+        command.add_argument("--files-per-batch", type=int, help="the most new files of a table that one batch takes")
     return parser
 
 
@@ -179,9 +182,14 @@ def _run_stream(job_class: type[StreamJob], spark: SparkSession, arguments: argp
     extras = {"read_rows": read_rows} if job_class is ClaimsIngest else {}
     context = arguments.context if arguments.as_of else lambda: RunContext(datetime.now(UTC), arguments.environment)
     job = job_class(spark, arguments.output_dir, context, **extras)
-    sources = [stream_table(spark, arguments.input_dir, name) for name in job.inputs]
-    if arguments.every:
-        job.start(*sources, interval=arguments.every)
-        spark.streams.awaitAnyTermination()
-    else:
+    sources = [stream_table(spark, arguments.input_dir, name, arguments.files_per_batch) for name in job.inputs]
+    if not arguments.every:
         job.catch_up(*sources)
+        job.tick()
+        return
+    queries = job.start(*sources, interval=arguments.every)
+    while not spark.streams.awaitAnyTermination(TICK_SECONDS):
+        # While input is waiting, a lack of points is not yet silence.
+        if not any(query.status["isDataAvailable"] for query in queries):
+            with work_scope():
+                job.tick()

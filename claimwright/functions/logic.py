@@ -39,3 +39,17 @@ def percent(part: Column, whole: Column) -> Column:
 def mean_of(total: Column, count: Column) -> Column:
     """A mean from an exact total, so that it does not depend on the order of summing."""
     return F.try_divide(total.cast("double"), count)
+
+
+def to_thousandths(value: Column) -> Column:
+    """A double rounded to three decimals."""
+    return F.rint(value * 1_000) / 1_000
+
+
+def rounded_percentile(value: Column, share: float | list[float]) -> Column:
+    """An exact percentile, or several, of values rounded to three decimals.
+
+    For values of a small range, such as logarithms, the aggregate is a histogram of bounded size.
+    Unlike a sketch, it gives the same answer however the rows are partitioned.
+    """
+    return F.percentile(to_thousandths(value), share)

@@ -2,13 +2,14 @@
 
 import math
 from functools import partial
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.context import RunContext
 from claimwright.fields import CLAIM_FIELDS, ROW_KEY, SERVICE_MONTH
-from claimwright.functions.logic import look_up
 from claimwright.jobs.outputs import CLAIMS
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
@@ -16,7 +17,7 @@ from claimwright.operators.patients import erasure_requests
 from claimwright.plans.skew import splittable_join
 from claimwright.plans.staging import materialize
 from claimwright.sinks.files import append_new, append_rows
-from claimwright.sinks.partitioned import Partition, PartitionedTable, partition_label
+from claimwright.sinks.partitioned import Partition, PartitionedTable
 from claimwright.sources.tables import read_table
 
 TARGET_FILE_BYTES = 256 * 1_024**2
@@ -68,12 +69,17 @@ def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> D
 
 
 def _one_task_per_file(partition_by: list[str], wanted: dict[Partition, int], rows: DataFrame) -> DataFrame:
-    tasks, total = {}, 0
-    for partition, files in wanted.items():
-        tasks["/".join(map(str, partition))] = [total, files]
-        total += files
-    own = look_up(tasks, partition_label(partition_by))
-    return rows.repartitionById(total, (own[0] + F.pmod(F.xxhash64(*ROW_KEY), own[1])).cast("int"))
+    """Give each partition a range of tasks of its own, and deal its rows out evenly among them."""
+    first_tasks = [0, *accumulate(wanted.values())]
+    ranges = pa.Table.from_pylist(
+        [
+            dict(zip(partition_by, partition), first_task=first, tasks=files)
+            for (partition, files), first in zip(wanted.items(), first_tasks)
+        ]
+    )
+    task = (F.col("first_task") + F.pmod(F.xxhash64(*ROW_KEY), F.col("tasks"))).cast("int")
+    placed = rows.join(rows.sparkSession.createDataFrame(ranges), partition_by)
+    return placed.repartitionById(first_tasks[-1], task).select(*rows.columns)
 
 
 def erase_patients(table: PartitionedTable, feed: DataFrame, audit_path: str, context: RunContext) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwright.functions.logic import rounded_percentile
 from claimwright.plans.staging import materialize
 from claimwright.sinks.files import write_table
 
@@ -28,7 +29,7 @@ class AmountModel:
     def train(cls, claims: DataFrame, path: str) -> "AmountModel":
         """Fit the model to classified claims and save it."""
         examples = materialize(claims.select(*FACTORS, F.log("amount").alias("residual")))
-        median = F.percentile_approx("residual", 0.5)
+        median = rounded_percentile(F.col("residual"), 0.5)
         base = write_table(examples.agg(F.coalesce(median, F.lit(0.0)).alias("effect")), f"{path}/base")
         examples = examples.withColumn("residual", F.col("residual") - base.first().effect)
         for factor, half_weight in FACTORS.items():

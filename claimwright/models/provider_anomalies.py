@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.logic import first_label, named
+from claimwright.functions.logic import first_label, named, rounded_percentile, to_thousandths
 from claimwright.operators.duplicates import duplicate_billing_suspects
 from claimwright.operators.providers import UNKNOWN
 from claimwright.operators.versions import latest_versions
@@ -37,14 +37,14 @@ def provider_anomaly_scores(claims: DataFrame, history: DataFrame, today: date,
     """
     signals = materialize(_signals(claims, history, today).where(F.col("claim_count") >= min_claims))
     peers = signals.groupBy("specialty").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in SIGNALS)
+        *(rounded_percentile(F.col(name), [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in SIGNALS)
     )
     evidence = F.sqrt(F.col("claim_count") / (F.col("claim_count") + 2 * min_claims))
     z_scores = {}
     for name, least_spread in SIGNALS.items():
         q1, median, q3 = (F.col(f"{name}_quartiles")[position] for position in range(3))
         spread = F.greatest((q3 - q1) / _IQR_SIGMAS, F.lit(least_spread))
-        z_scores[f"{name}_z"] = evidence * (F.col(name) - median) / spread
+        z_scores[f"{name}_z"] = evidence * (to_thousandths(F.col(name)) - median) / spread
 
     score = F.sqrt(reduce(add, (F.pow(F.greatest(name, F.lit(0.0)), 2) for name in z_scores)))
     scored = (
@@ -78,7 +78,7 @@ def _signals(claims: DataFrame, history: DataFrame, today: date) -> DataFrame:
     )
     billed = current.join(specialties, "provider_id", "left").fillna({"specialty": UNKNOWN})
 
-    prices = current.groupBy("procedure_code").agg(F.percentile_approx("log_amount", 0.5).alias("usual"))
+    prices = current.groupBy("procedure_code").agg(rounded_percentile(F.col("log_amount"), 0.5).alias("usual"))
     volumes = materialize(billed.groupBy("specialty", "procedure_code").count())
     totals = volumes.groupBy("specialty").agg(F.sum("count").alias("total"))
     rarities = lookup_join(volumes, totals, ["specialty"]).select(
@@ -90,7 +90,7 @@ def _signals(claims: DataFrame, history: DataFrame, today: date) -> DataFrame:
         .groupBy("provider_id", "specialty")
         .agg(
             F.count("*").alias("claim_count"),
-            F.percentile_approx(F.col("log_amount") - F.col("usual"), 0.5).alias("price"),
+            rounded_percentile(F.col("log_amount") - F.col("usual"), 0.5).alias("price"),
             F.avg("rarity").alias("mix"),
         )
         .join(repeats, "provider_id", "left")

@@ -1,5 +1,7 @@
 """Type, filter and standardize raw claim records, and account for the ones that are dropped."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,16 @@ AMOUNT_CEILING = 1_000_000
 _PARSERS = {"service_date": parse_date, "amount": parse_amount}
 
 
+def translate_dialect(raw: DataFrame, date_formats: Sequence[str] = (), null_words: Sequence[str] = ()) -> DataFrame:
+    """Rewrite a sender's own habits ahead of validation or cleaning, which accept neither of them.
+
+    ``date_formats`` are Spark patterns such as MM/dd/yyyy, and ``null_words`` are texts such as NA.
+    """
+    blanked = raw.replace(list(null_words), None, [name for name in CLAIM_FIELDS if name in raw.columns])
+    days = (F.try_to_date("service_date", pattern).cast("string") for pattern in date_formats)
+    return blanked.withColumn("service_date", F.coalesce(*days, "service_date")) if date_formats else blanked
+
+
 def type_claims(raw: DataFrame) -> DataFrame:
     """Turn ``service_date`` into a date and ``amount`` into cents; unreadable values become null."""
     present = {name: parse for name, parse in _PARSERS.items() if name in raw.columns}

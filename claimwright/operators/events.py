@@ -18,6 +18,9 @@ from claimwright.operators.intake import STARTED
 
 PROCESSING_TOPIC, ERROR_TOPIC = "processing", "errors"
 
+# The member of a status update that tells one attempt from all others.
+RUN_ID_MEMBER = "glue_job_run_id"
+
 EVENT_SCHEMA = (
     "event_key string, event_type string, topic string, severity string, sent_at timestamp, payload string"
 )
@@ -79,6 +82,7 @@ def status_updates(
     stated = F.lit(status).alias("status")
     members = [
         job_id(sent_at, F.col("object_key")).alias("job_id"),
+        F.concat(F.lit("jr_"), F.sha2(F.to_json(F.struct(*subject)), 256)).alias(RUN_ID_MEMBER),
         stated,
         object_uri().alias("input_file"),
         F.col("size_bytes").alias("file_size"),

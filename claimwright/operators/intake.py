@@ -129,7 +129,7 @@ def reconcile_arrivals(files: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """The object that each validation request names, directly or in a wrapped status message."""
-    outer = read_members(requests.distinct(), "payload", bucket="bucket", key="key", message="Records[0].Sns.Message")
+    outer = read_members(requests, "payload", bucket="bucket", key="key", message="Records[0].Sns.Message")
     inner = read_members(outer.withColumn("wraps", F.col("message").isNotNull()), "message", address="input_file")
 
     addressed = holds(F.col("address").startswith(OBJECT_SCHEME))
@@ -153,7 +153,7 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         "origin",
         by_origin(0, "bucket").alias("bucket_name"),
         by_origin(1, "key").alias("object_key"),
-    )
+    ).distinct()
 
 
 def with_version_at(mentions: DataFrame, files: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

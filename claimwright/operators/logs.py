@@ -1,7 +1,7 @@
 """Errors, timings and volumes from log records.
 
 Records are delivered at least once. Each operator filters and narrows them first and only then
-removes the copies, so few rows, and hardly any message text, are shuffled.
+removes the copies, so that as little as possible is shuffled.
 """
 
 from datetime import datetime

@@ -17,6 +17,7 @@ from claimwright.operators.tallies import tally_files
 from claimwright.plans.skew import splittable_join
 from claimwright.plans.staging import materialize
 
+# Services further back than seven years of 365 days count as very old.
 VERY_OLD_DAYS = 2_555
 
 # Each of these counts costs its percentage of the records, up to this many points.

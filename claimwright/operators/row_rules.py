@@ -28,7 +28,10 @@ FIELD_PATTERNS = {
     "procedure_code": r"[0-9]{5}",
     "amount": r"[0-9]+\.[0-9]{2}",
 }
+
+# Amounts above this many dollars draw a warning.
 HIGH_AMOUNT = 100_000
+# How many rows with errors, and how many with warnings, a sender is shown per file.
 LISTED_FINDINGS = 100
 
 

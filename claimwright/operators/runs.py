@@ -9,6 +9,7 @@ from claimwright.fields import ARRIVAL_ORDER, OBJECT_KEY
 from claimwright.functions.identifiers import object_uri
 from claimwright.functions.logic import holds, percent
 from claimwright.functions.times import DAY, HOUR, bin_number, seconds_between, utc_date
+from claimwright.operators.events import RUN_ID_MEMBER
 from claimwright.operators.intake import STARTED, admitted_files, with_version_at
 from claimwright.plans.ordered import OrderedGroups, along_timeline
 from claimwright.plans.skew import lookup_join
@@ -33,7 +34,7 @@ def unparsable_messages(messages: DataFrame) -> DataFrame:
 def status_messages(messages: DataFrame) -> DataFrame:
     """The well-formed status updates among topic messages, redelivered ones included."""
     parsed = read_members(
-        messages, "payload", event_type="event_type", run_id="glue_job_run_id", status="status", input_file="input_file"
+        messages, "payload", event_type="event_type", run_id=RUN_ID_MEMBER, status="status", input_file="input_file"
     )
     updates = parsed.where(
         (F.col("event_type") == "job_status_update")

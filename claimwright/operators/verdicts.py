@@ -17,6 +17,7 @@ from claimwright.plans.staging import evaluate_once, materialize
 
 PASSED, FAILED = "PASSED", "FAILED"
 
+# The statuses that a claim may have, and the most dollars that one procedure may cost.
 KNOWN_STATUSES = ("submitted", "processed", "approved", "denied", "pending")
 PROCEDURE_AMOUNT_LIMIT = 50_000
 
@@ -34,6 +35,14 @@ BUSINESS_RULES = {
     ),
 }
 
+# What a report advises for each kind of finding.
+RECOMMENDATIONS = {
+    "schema": "Fix schema issues before reprocessing",
+    "errors": "Review data quality issues",
+    "rules": "Address business rule violations",
+    "warnings": "Review warnings for potential data issues",
+}
+
 
 def check_business_rules(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Count each readable file's repeated ids, unknown statuses and amounts over the limit."""
@@ -68,20 +77,19 @@ def add_verdicts(checked: DataFrame, findings: DataFrame) -> DataFrame:
     error_rate = F.coalesce(percent(F.col("error_records"), F.col("total_records")), F.lit(0.0))
     quality_valid = error_rate <= MAX_ERROR_RATE
     passes = F.col("schema_valid") & quality_valid & F.col("rules_valid")
+    causes = {
+        "schema": ~F.col("schema_valid"),
+        "errors": error_rate > NOTABLE_ERROR_RATE,
+        "rules": ~F.col("rules_valid"),
+        "warnings": F.col("warning_records") > 0,
+    }
     return tallied.withColumns(
         {
             "valid_records": F.col("total_records") - F.col("error_records"),
             "error_rate": error_rate,
             "quality_valid": quality_valid,
             "overall_status": F.when(passes, PASSED).otherwise(FAILED),
-            "recommendations": all_labels(
-                {
-                    "Fix schema issues before reprocessing": ~F.col("schema_valid"),
-                    "Review data quality issues": error_rate > NOTABLE_ERROR_RATE,
-                    "Address business rule violations": ~F.col("rules_valid"),
-                    "Review warnings for potential data issues": F.col("warning_records") > 0,
-                }
-            ),
+            "recommendations": all_labels({RECOMMENDATIONS[cause]: found for cause, found in causes.items()}),
         }
     )
 

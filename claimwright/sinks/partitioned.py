@@ -97,9 +97,5 @@ class PartitionedTable:
 
 def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
     """A predicate on partition columns alone, which Spark turns into partition pruning."""
-    return partition_label(columns).isin(["/".join(map(str, partition)) for partition in partitions])
-
-
-def partition_label(columns: Sequence[str]) -> Column:
-    """A row's partition values joined by slashes, like 2024/3."""
-    return F.concat_ws("/", *(F.col(name).cast("string") for name in columns))
+    label = F.concat_ws("/", *(F.col(name).cast("string") for name in columns))
+    return label.isin(["/".join(map(str, partition)) for partition in partitions])

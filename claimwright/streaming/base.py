@@ -51,6 +51,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main output as it stands now."""
 
+    def tick(self) -> None:
+        """Do what the mere passing of time calls for. Most jobs need nothing."""
+
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch at every ``interval``, or without one until the available input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -1,9 +1,10 @@
 """Log metrics and alarms that are kept up to date as records and points stream in."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,6 @@ from claimwright.operators.alarms import (
     bin_of,
     bin_points,
     evaluate_spans,
-    last_bin_before,
     transitions,
 )
 from claimwright.plans.staging import materialize, union_all
@@ -79,7 +79,7 @@ class AlarmMonitor(StreamJob):
 
     A bin closes when no point for it can still be on time. After each batch, every series is
     evaluated from where it was left, or from the earliest bin that the batch changed. Without input
-    there are no batches, so call ``evaluate_until`` on a timer, between runs, to notice silence.
+    there are no batches, so it takes a regular ``tick`` to notice that everything has gone silent.
     ``until`` ends the evaluation at that instant, as a backfill needs.
     """
 
@@ -93,6 +93,7 @@ class AlarmMonitor(StreamJob):
     alarms: Sequence[Alarm] = STANDARD_ALARMS
     allowed_delay: timedelta = ALLOWED_DELAY
     until: datetime | None = None
+    _writing: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @cached_property
     def bins(self) -> KeyedTable:
@@ -111,18 +112,23 @@ class AlarmMonitor(StreamJob):
         """Every change of state so far."""
         return transitions(self.states.read())
 
+    def tick(self) -> None:
+        self.evaluate_until(self.context.as_of - self.allowed_delay)
+
     def evaluate_until(self, instant: datetime) -> None:
-        """Evaluate all bins that start before the instant, whether or not points have come for them."""
-        self._evaluate(last_bin_before(instant, self.alarms), changed=self.bins.read(before=0))
+        """Evaluate all bins that have ended by the instant, whether or not points have come for them."""
+        with self._writing:
+            self._evaluate(instant, changed=self.bins.keys_seen().limit(0))
 
     def _add_points(self, points: DataFrame, batch_id: int) -> None:
-        changed = _add_to_bins(self.bins, bin_points(points, self.alarms), batch_id)
         newest = points.agg(F.unix_seconds(F.max("received_at"))).first()[0]
         if newest is not None:
-            settled = datetime.fromtimestamp(newest, UTC) - self.allowed_delay
-            self._evaluate(bin_of(F.lit(min(settled, self.until or settled)), self.alarms) - 1, changed)
+            with self._writing:
+                changed = _add_to_bins(self.bins, bin_points(points, self.alarms), batch_id)
+                self._evaluate(datetime.fromtimestamp(newest, UTC) - self.allowed_delay, changed)
 
-    def _evaluate(self, last_bin: Column, changed: DataFrame) -> None:
+    def _evaluate(self, instant: datetime, changed: DataFrame) -> None:
+        last_bin = bin_of(F.lit(min(instant, self.until or instant)), self.alarms) - 1
         # Bounds need no merging of versions: the keys of these tables never go away.
         marks = [
             self.bins.keys_seen().select(*SERIES, F.col("bin").alias("first_bin")),

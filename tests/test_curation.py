@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from claimwright.operators import summaries, totals, versions
-from claimwright.operators.cleaning import clean_claims, rejected_claims
+from claimwright.operators.cleaning import clean_claims, rejected_claims, translate_dialect
 from claimwright.operators.curation import CURATED_COLUMNS, curate_claims
 from claimwright.operators.enrichment import enrich_claims
 from tests.builders import CONTEXT, TODAY, ago, by_key, claim, claims_with, file, frame, rows_of
@@ -43,6 +43,14 @@ def test_every_record_is_kept_or_rejected_and_cleaning_twice_changes_nothing(spa
     assert_same_rows(clean_claims(clean_claims(raw)), clean_claims(raw))
 
 
+def test_a_senders_own_dates_and_null_words_can_be_translated(spark):
+    written = {"01/15/2024": "2024-01-15", "20240116": "2024-01-16", "13/45/2024": "13/45/2024", "NA": None}
+    raw = frame(spark, "claim_rows", claims_with("service_date", list(written)))
+    translated = translate_dialect(raw, ["MM/dd/yyyy", "yyyyMMdd"], ["NA"])
+    assert list(by_key(translated, "row_no", "service_date").values()) == list(written.values())
+    assert_same_rows(translate_dialect(raw), raw)
+
+
 def test_categories_and_bands(spark):
     codes = {"A1": "Infectious", "C": "Oncology", "E11.9": "Endocrine", "I10": "Circulatory", "J": "Respiratory"}
     codes |= {"K": "Digestive", "M": "Musculoskeletal", "N": "Genitourinary", "S": "Injury"}

@@ -129,6 +129,13 @@ def test_an_alert_waits_for_its_bin_to_close_and_is_not_repeated(spark, inbox, o
     assert rows_of(read_events(spark, out), "event_type", "sent_at") == [("alarm", ago(minutes=30))]
 
 
+def test_a_tick_notices_silence(spark, inbox, out):
+    job = AlarmMonitor(spark, out, CONTEXT)
+    feed(job, inbox, metric_points=[point("Invocations", "trigger", ago(hours=5), 50)])
+    job.tick()
+    assert rows_of(job.result(), "bin_start", "alarm_state") == [(ago(hours=4), "OK"), (ago(hours=3), "ALARM")]
+
+
 def test_a_start_that_is_delivered_late_still_serves(spark, inbox, out):
     job = UnstartedArrivals(spark, out, CONTEXT)
     arrivals = [notification(n, ago(days=9, seconds=n), announcement()) for n in (-1, 0, 300, 301)]
