@@ -33,6 +33,7 @@ from claimwright.session import build_session
 from claimwright.sources.tables import read_table, stream_table
 from claimwright.streaming.base import StreamJob
 from claimwright.streaming.claims import ClaimUpsert, DailySummary, PatientRisk
+from claimwright.streaming.dashboards import LogDashboard, MetricDashboard
 from claimwright.streaming.ingest import ClaimsIngest, ValidatedIngest
 from claimwright.streaming.monitoring import AlarmMonitor, LogMetrics
 from claimwright.streaming.runs import ArrivalTrigger, RunStatus, UnstartedArrivals
@@ -76,6 +77,8 @@ STREAMS = {
     "patient-risk": PatientRisk,
     "daily-summary": DailySummary,
     "log-metrics": LogMetrics,
+    "log-dashboard": LogDashboard,
+    "metric-dashboard": MetricDashboard,
     "alarms": AlarmMonitor,
 }
 
@@ -111,6 +114,8 @@ OPTIONS = {
     "buckets": ("--buckets", int, "number of buckets of a new table"),
     "profile_path": ("--profile", str, "TOML file with the rule set"),
     "salt": ("--salt", str, "text that determines the draw"),
+    "max_lateness": ("--max-lateness", str, "how long a bin stays open, e.g. '3 days'"),
+    "max_disorder": ("--max-disorder", str, "how long log ids are remembered, e.g. '1 hour' (default: for ever)"),
     "key": ("--key-file", file_bytes, "file with the 32 bytes of the AES key"),
     "new_key": ("--new-key-file", file_bytes, "file with the 32 bytes of the next AES key"),
     "secret": ("--secret-file", file_bytes, "file with the secret for tokens"),
@@ -121,7 +126,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("claimwright").setLevel(logging.INFO)
-    arguments.context = RunContext(arguments.as_of or datetime.now(UTC), arguments.environment)
+    arguments.clock = lambda: RunContext(arguments.as_of or datetime.now(UTC), arguments.environment)
+    arguments.context = arguments.clock()
     spark = build_session(f"claimwright {arguments.name}")
     with work_scope():
         arguments.run(spark, arguments)
@@ -148,9 +154,9 @@ def build_parser() -> argparse.ArgumentParser:
     for query, command in commands("query", "show or save the result of a query", QUERIES, _run_query).items():
         _add_options(command, query)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
-    for command in commands("stream", "run a streaming job", STREAMS, _run_stream).values():
+    for job_class, command in commands("stream", "run a streaming job", STREAMS, _run_stream).items():
+        _add_options(command, job_class)
         command.add_argument("--input", dest="input_dir", required=True, help="folder of growing input tables")
-        command.add_argument("--output", dest="output_dir", required=True, help="folder for outputs and progress")
         command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute' (default: catch up)")
         command.add_argument("--files-per-batch", type=int, help="the most new files of a table that one batch takes")
     return parser
@@ -165,6 +171,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 
 
 def _call(function: Callable, spark: SparkSession, arguments: argparse.Namespace):
+    """Call a job, a query or a stream's class with those of the arguments that it has parameters for."""
     given = {name: getattr(arguments, name, None) for name in inspect.signature(function).parameters}
     return function(spark, **{name: value for name, value in given.items() if value is not None})
 
@@ -178,10 +185,8 @@ def _run_query(query: Callable, spark: SparkSession, arguments: argparse.Namespa
 
 
 def _run_stream(job_class: type[StreamJob], spark: SparkSession, arguments: argparse.Namespace) -> None:
-    read_rows = partial(read_table, spark, arguments.input_dir, "claim_rows")
-    extras = {"read_rows": read_rows} if job_class is ClaimsIngest else {}
-    context = arguments.context if arguments.as_of else lambda: RunContext(datetime.now(UTC), arguments.environment)
-    job = job_class(spark, arguments.output_dir, context, **extras)
+    arguments.read_rows = partial(read_table, spark, arguments.input_dir, "claim_rows")
+    job = _call(job_class, spark, arguments)
     sources = [stream_table(spark, arguments.input_dir, name, arguments.files_per_batch) for name in job.inputs]
     if not arguments.every:
         job.catch_up(*sources)

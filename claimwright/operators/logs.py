@@ -9,8 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.functions.logic import percent
-from claimwright.functions.times import FIVE_MINUTES, HOUR, bin_start
+from claimwright.functions.logic import named, percent
+from claimwright.functions.times import FIVE_MINUTES, HOUR
+from claimwright.operators.metrics import aggregate_bins
 from claimwright.plans.staging import evaluate_once
 
 SOURCE = ("deployment", "component")
@@ -45,8 +46,7 @@ def recent_errors(logs: DataFrame, count: int = 100) -> DataFrame:
 
 def errors_per_bin(logs: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Error lines per source and time bin."""
-    binned = error_lines(logs, *SOURCE).groupBy(*SOURCE, bin_start("ts", seconds).alias("bin_start"))
-    return binned.agg(F.count("*").alias("error_lines"))
+    return aggregate_bins(error_lines(logs, *SOURCE), SOURCE, seconds, F.count("*").alias("error_lines"))
 
 
 def error_signatures(logs: DataFrame) -> DataFrame:
@@ -69,9 +69,7 @@ def error_signatures(logs: DataFrame) -> DataFrame:
 def duration_per_bin(logs: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Count, mean, longest and shortest duration of REPORT records per source and time bin."""
     reports = logs.where(F.col("record_type") == "REPORT").select("log_id", "ts", *SOURCE, "duration_ms").distinct()
-    return reports.groupBy(*SOURCE, bin_start("ts", seconds).alias("bin_start")).agg(
-        F.count("*").alias("reports"), *_spread("duration_ms", "ms")
-    )
+    return aggregate_bins(reports, SOURCE, seconds, F.count("*").alias("reports"), *_spread("duration_ms", "ms"))
 
 
 def duration_in_range(logs: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -94,22 +92,16 @@ def duration_in_range(logs: DataFrame, start: datetime, end: datetime) -> DataFr
 def volume_per_hour(logs: DataFrame, phrase: str = VOLUME_PHRASE) -> DataFrame:
     """The record counts that lines report, summed per source and hour."""
     captured = evaluate_once(logs, {"digits": _captured_number(phrase)})
-    return (
-        captured.where(F.length("digits").between(1, _MAX_COUNT_DIGITS))
-        .select("log_id", "ts", *SOURCE, F.col("digits").cast("long").alias("records"))
-        .distinct()
-        .groupBy(*SOURCE, bin_start("ts", HOUR).alias("hour_start"))
-        .agg(F.count("*").alias("log_lines"), F.sum("records").alias("records"))
-    )
+    counted = captured.where(F.length("digits") <= _MAX_COUNT_DIGITS).select("log_id", "ts", *SOURCE, "digits")
+    totals = [F.count("*").alias("log_lines"), F.sum(F.col("digits").cast("long")).alias("records")]
+    return aggregate_bins(counted.distinct(), SOURCE, HOUR, *totals).withColumnRenamed("bin_start", "hour_start")
 
 
 def runtime_per_bin(logs: DataFrame, seconds: int = FIVE_MINUTES, phrase: str = RUNTIME_PHRASE) -> DataFrame:
     """Count, mean, longest and shortest reported run time per source and time bin."""
     captured = evaluate_once(logs, {"seconds": _captured_number(phrase).try_cast("double")})
     timed = captured.where(F.col("seconds").isNotNull()).select("log_id", "ts", *SOURCE, "seconds").distinct()
-    return timed.groupBy(*SOURCE, bin_start("ts", seconds).alias("bin_start")).agg(
-        F.count("*").alias("runs"), *_spread("seconds", "seconds")
-    )
+    return aggregate_bins(timed, SOURCE, seconds, F.count("*").alias("runs"), *_spread("seconds", "seconds"))
 
 
 def metric_points(logs: DataFrame) -> DataFrame:
@@ -133,9 +125,8 @@ def metric_points(logs: DataFrame) -> DataFrame:
 
 def metric_series(points: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Number, total and maximum of distinct points per deployment, metric and time bin."""
-    return points.groupBy("deployment", "metric", bin_start("ts", seconds).alias("bin_start")).agg(
-        F.count("*").alias("samples"), F.sum("metric_value").alias("total"), F.max("metric_value").alias("maximum")
-    )
+    statistics = {"samples": F.count("*"), "total": F.sum("metric_value"), "maximum": F.max("metric_value")}
+    return aggregate_bins(points, ["deployment", "metric"], seconds, *named(statistics))
 
 
 def mask_ids(logs: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ Points are reduced to time bins before any window sees them, so a window holds a
 bin, however busy a deployment is.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwright.functions.logic import first_label, mean_of
@@ -17,21 +19,30 @@ DAILY_METRICS = ("BucketSizeBytes", "EstimatedCharges")
 TIMING_METRICS = ("Duration",)
 
 
+def aggregate_bins(rows: DataFrame, keys: Sequence[str], seconds: int, *aggregates: Column) -> DataFrame:
+    """Aggregate per key and UTC-aligned bin of ``ts``. A stream's watermark expires the old bins."""
+    binned = rows.groupBy(*keys, F.window("ts", f"{seconds} seconds")).agg(*aggregates)
+    return binned.withColumn("window", F.col("window.start")).withColumnRenamed("window", "bin_start")
+
+
 def metric_rollup(points: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Every statistic per series and time bin; the daily metrics are binned by day."""
     period = F.when(F.col("metric").isin(*DAILY_METRICS), DAY).otherwise(seconds)
+    measured = points.where(F.col("metric_value").isNotNull())
+    bins = measured.groupBy(*SERIES, bin_start("ts", period).alias("bin_start"), period.alias("period_seconds"))
+    return bins.agg(*bin_statistics())
+
+
+def bin_statistics() -> list[Column]:
+    """The aggregates that a dashboard series has in each bin."""
     value = F.col("metric_value")
-    return (
-        points.where(value.isNotNull())
-        .groupBy(*SERIES, bin_start("ts", period).alias("bin_start"), period.alias("period_seconds"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.sum(value).alias("total"),
-            F.min(value).alias("minimum"),
-            F.max(value).alias("maximum"),
-        )
-        .withColumn("average", mean_of(F.col("total"), F.col("samples")))
-    )
+    return [
+        F.count(value).alias("samples"),
+        F.sum(value).alias("total"),
+        F.min(value).alias("minimum"),
+        F.max(value).alias("maximum"),
+        mean_of(F.sum(value), F.count(value)).alias("average"),
+    ]
 
 
 def cost_rollup(points: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from claimwright.plans.staging import work_folder
 from claimwright.queries.common import DEFAULT_CONTEXT
 from claimwright.sources.tables import read_table
 from claimwright.streaming.claims import ClaimUpsert, DailySummary, PatientRisk
+from claimwright.streaming.dashboards import LogDashboard, MetricDashboard
 from claimwright.streaming.ingest import ClaimsIngest, ValidatedIngest
 from claimwright.streaming.monitoring import ALLOWED_DELAY, AlarmMonitor, LogMetrics
-from claimwright.streaming.replay import replay
+from claimwright.streaming.replay import lossless_lateness, replay
 from claimwright.streaming.runs import ArrivalTrigger, RunStatus, UnstartedArrivals
 
 
@@ -53,6 +54,18 @@ def stream_log_metrics(
     return replay(job, data_dir)
 
 
+def stream_log_dashboard(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Error counts, invocation times, volumes and run times per log source, one row per bin and figure."""
+    lateness = lossless_lateness(read_table(spark, data_dir, "log_records"))
+    return replay(LogDashboard(spark, work_folder(spark, "log-dashboard"), context, lateness), data_dir)
+
+
+def stream_metric_dashboard(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """The dashboard series of all metrics."""
+    lateness = lossless_lateness(read_table(spark, data_dir, "metric_points"))
+    return replay(MetricDashboard(spark, work_folder(spark, "metric-dashboard"), context, lateness), data_dir)
+
+
 def stream_alarm_transitions(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Every change of state of the standard alarms up to the reporting time."""
     job = AlarmMonitor(spark, work_folder(spark, "alarm-monitor"), context, until=context.as_of)

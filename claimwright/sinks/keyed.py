@@ -11,7 +11,7 @@ from claimwright.sinks.files import BATCH_ID, write_table
 
 
 class KeyedTable:
-    """A table with one current row per key, fed by numbered batches. Keys must not be null.
+    """A table with one current row per key, fed by numbered batches.
 
     A batch writes only its own rows, to ``changes/batch_id=<n>``, and the newest row of a key wins.
     After every ``snapshot_every`` batches the whole table is written to ``snapshots``, which bounds
@@ -57,8 +57,9 @@ class KeyedTable:
         changed = self._scan("changes", changes, matching)
         newest = last_per_key(changed, self.keys, [BATCH_ID]) if len(changes) > 1 else changed
         if snapshot:
-            unchanged = self._scan("snapshots", snapshot, matching).join(changed, self.keys, "left_anti")
-            newest = newest.unionByName(unchanged)
+            older = self._scan("snapshots", snapshot, matching)
+            replaced = [older[key].eqNullSafe(changed[key]) for key in self.keys]
+            newest = newest.unionByName(older.join(changed, replaced, "left_anti"))
         return newest.select(*self.columns)
 
     def _scan(self, kind: str, batch_ids: list[int], matching: DataFrame | None = None) -> DataFrame:

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimwright.jobs.outputs import read_events
+from claimwright.plans.staging import run_together, work_scope
 from claimwright.queries.cross_checks import cross_check_sql
 from claimwright.sources.tables import read_table, stream_table
 from claimwright.streaming.claims import ClaimUpsert, DailySummary, PatientRisk
+from claimwright.streaming.dashboards import MetricDashboard
 from claimwright.streaming.ingest import ClaimsIngest, ValidatedIngest
 from claimwright.streaming.monitoring import AlarmMonitor, LogMetrics
 from claimwright.streaming.runs import ArrivalTrigger, RunStatus, UnstartedArrivals
@@ -32,6 +34,18 @@ from tests.builders import (
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables
 
+STATEMENTS = {
+    ClaimsIngest: "stream_claims_ingest",
+    ClaimUpsert: "stream_claim_upsert",
+    PatientRisk: "stream_patient_risk",
+    DailySummary: "stream_daily_summary",
+    ArrivalTrigger: "stream_arrival_trigger",
+    RunStatus: "stream_run_status",
+    UnstartedArrivals: "stream_unstarted_arrivals",
+    LogMetrics: "stream_log_metrics",
+    AlarmMonitor: "stream_alarm_transitions",
+}
+
 
 @pytest.fixture
 def inbox(tmp_path):
@@ -52,72 +66,68 @@ def repeat_last_batch(job, inbox):
     job.catch_up(*(stream_table(job.spark, inbox, name) for name in job.inputs))
 
 
-def feed_in_disorder(job, inbox):
+def feed_in_disorder(job):
+    inbox = f"{job.output_dir}-inbox"
     tables = {name: Random(5).sample(rows, len(rows)) for name, rows in odd_tables().items()}
     for half in (0, 1):
         feed(job, inbox, **{name: rows[half::2] for name, rows in tables.items()})
     repeat_last_batch(job, inbox)
 
 
-def assert_matches(job, statement, data_dir):
-    expected = run_sql(cross_check_sql(statement), data_dir)
-    assert_same_rows(job.result().select(*expected.column_names), expected)
+@pytest.fixture(scope="module")
+def jobs(spark, odd_dir, tmp_path_factory):
+    """Each kind of job, after it has taken in the odd tables in disorder."""
+    options = {
+        ClaimsIngest: {"read_rows": partial(read_table, spark, odd_dir, "claim_rows")},
+        AlarmMonitor: {"until": AS_OF},
+    }
+    folder = tmp_path_factory.mktemp("streams")
+    fed = {kind: kind(spark, f"{folder}/{name}", CONTEXT, **options.get(kind, {})) for kind, name in STATEMENTS.items()}
+    with work_scope():
+        run_together(spark, *(partial(feed_in_disorder, job) for job in fed.values()))
+        fed[AlarmMonitor].evaluate_until(AS_OF)
+    return fed
 
 
-@pytest.mark.parametrize(
-    ("job_class", "statement"),
-    [
-        (ClaimUpsert, "stream_claim_upsert"),
-        (PatientRisk, "stream_patient_risk"),
-        (DailySummary, "stream_daily_summary"),
-        (UnstartedArrivals, "stream_unstarted_arrivals"),
-    ],
-)
-def test_order_and_restarts_do_not_matter(spark, odd_dir, inbox, out, job_class, statement):
-    job = job_class(spark, out, CONTEXT)
-    feed_in_disorder(job, inbox)
-    assert_matches(job, statement, odd_dir)
+def side_output(job, name):
+    return job.spark.read.parquet(f"{job.output_dir}/{name}")
 
 
-def test_each_file_is_ingested_once(spark, odd_dir, inbox, out):
-    job = ClaimsIngest(spark, out, lambda: CONTEXT, partial(read_table, spark, odd_dir, "claim_rows"))
-    feed_in_disorder(job, inbox)
-    assert_matches(job, "stream_claims_ingest", odd_dir)
+@pytest.mark.parametrize("kind", STATEMENTS)
+def test_order_and_restarts_do_not_matter(jobs, odd_dir, kind):
+    expected = run_sql(cross_check_sql(STATEMENTS[kind]), odd_dir)
+    assert_same_rows(jobs[kind].result().select(*expected.column_names), expected)
 
 
-def test_each_announced_file_starts_once_and_broken_records_are_kept(spark, odd_dir, inbox, out):
-    job = ArrivalTrigger(spark, out, CONTEXT)
-    feed_in_disorder(job, inbox)
-    assert_matches(job, "stream_arrival_trigger", odd_dir)
-    starts = [json.loads(row.payload) for row in read_events(spark, out).collect()]
+def test_each_announced_file_starts_once(spark, jobs):
+    job = jobs[ArrivalTrigger]
+    starts = [json.loads(row.payload) for row in read_events(spark, job.output_dir).collect()]
     files = [(f"s3://{bucket}/{key}", size) for bucket, key, size in rows_of(job.result(), *job.FILE)]
     assert sorted((start["input_file"], start["file_size"]) for start in starts) == files
+
+
+def test_broken_arrivals_are_set_aside(jobs, odd_dir):
     arrivals = cross_check_sql("flatten_arrivals")
     broken = f"SELECT event_id, record_no, sent_at, problem FROM ({arrivals}) WHERE problem IS NOT NULL"
-    assert_same_rows(spark.read.parquet(f"{out}/broken_arrivals"), run_sql(broken, odd_dir))
+    assert_same_rows(side_output(jobs[ArrivalTrigger], "broken_arrivals"), run_sql(broken, odd_dir))
 
 
-def test_run_status_sets_unparsable_messages_aside(spark, odd_dir, inbox, out):
-    job = RunStatus(spark, out, CONTEXT)
-    feed_in_disorder(job, inbox)
-    assert_matches(job, "stream_run_status", odd_dir)
+def test_unparsable_messages_are_set_aside(jobs, odd_dir):
     unparsable = "SELECT DISTINCT * FROM topic_messages WHERE json_valid(payload) IS NOT TRUE"
-    assert_same_rows(spark.read.parquet(f"{out}/unparsable_messages"), run_sql(unparsable, odd_dir))
+    assert_same_rows(side_output(jobs[RunStatus], "unparsable_messages"), run_sql(unparsable, odd_dir))
 
 
-def test_log_metrics_set_late_records_aside(spark, odd_dir, inbox, out):
-    job = LogMetrics(spark, out, CONTEXT)
-    feed_in_disorder(job, inbox)
-    assert_matches(job, "stream_log_metrics", odd_dir)
+def test_late_log_records_are_set_aside(jobs, odd_dir):
     late = "SELECT DISTINCT * FROM log_records WHERE received_at > ts + INTERVAL 10 MINUTES"
-    assert_same_rows(spark.read.parquet(f"{out}/late_log_records"), run_sql(late, odd_dir))
+    assert_same_rows(side_output(jobs[LogMetrics], "late_log_records"), run_sql(late, odd_dir))
 
 
-def test_points_out_of_order_correct_earlier_alarm_states(spark, odd_dir, inbox, out):
-    job = AlarmMonitor(spark, out, CONTEXT, until=AS_OF)
-    feed_in_disorder(job, inbox)
-    job.evaluate_until(AS_OF)
-    assert_matches(job, "stream_alarm_transitions", odd_dir)
+def test_a_dashboard_corrects_open_bins_and_leaves_closed_ones(spark, inbox, out):
+    job = MetricDashboard(spark, out, CONTEXT, max_lateness="1 hour")
+    points = [point("Errors", None, ago(minutes=minutes), 1) for minutes in (300, 30, 0)]
+    feed(job, inbox, metric_points=points)
+    feed(job, inbox, metric_points=points[:2])
+    assert rows_of(job.result(), "bin_start", "samples") == [(ago(minutes=300), 1), (ago(minutes=30), 2), (AS_OF, 1)]
 
 
 def test_an_alert_waits_for_its_bin_to_close_and_is_not_repeated(spark, inbox, out):
