@@ -6,6 +6,7 @@ from claimwright.fields import CLAIM_FIELDS, ROW_KEY
 from claimwright.operators import privacy
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.logs import mask_ids
+from claimwright.plans.skew import spread_over_cores
 from claimwright.sinks.files import write_table
 from claimwright.sources.tables import read_table
 from claimwright.storage import qualified
@@ -15,7 +16,7 @@ ENCRYPTED_CLAIMS = "encrypted_claims"
 
 def run_encryption(spark: SparkSession, input_dir: str, output_dir: str, key: bytes) -> DataFrame:
     """Store clean claims with their patient id, diagnosis and note encrypted."""
-    claims = clean_claims(read_table(spark, input_dir, "claim_rows")).select(*ROW_KEY, *CLAIM_FIELDS, "note")
+    claims = _clean_claims(spark, input_dir).select(*ROW_KEY, *CLAIM_FIELDS, "note")
     return write_table(privacy.encrypt_fields(claims, key), f"{output_dir}/{ENCRYPTED_CLAIMS}")
 
 
@@ -32,10 +33,14 @@ def run_key_rotation(spark: SparkSession, input_dir: str, output_dir: str, key:
 
 def run_claim_sanitizing(spark: SparkSession, input_dir: str, output_dir: str, secret: bytes) -> DataFrame:
     """Store a copy of the clean claims for staging, in which ids are hidden but still link up."""
-    claims = clean_claims(read_table(spark, input_dir, "claim_rows"))
+    claims = _clean_claims(spark, input_dir)
     return write_table(privacy.sanitize_claims(claims, secret), f"{output_dir}/sanitized_claims")
 
 
 def run_log_sanitizing(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Store a copy of the logs with all claim, patient and provider ids masked."""
     return write_table(mask_ids(read_table(spark, input_dir, "log_records")), f"{output_dir}/sanitized_logs")
+
+
+def _clean_claims(spark: SparkSession, input_dir: str) -> DataFrame:
+    return clean_claims(spread_over_cores(read_table(spark, input_dir, "claim_rows"), ROW_KEY))

@@ -13,7 +13,7 @@ from claimwright.operators import providers
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
 from claimwright.plans.skew import last_per_key, lookup_join
-from claimwright.session import SHUFFLE_PARTITIONS
+from claimwright.session import fixed_partitions
 from claimwright.sinks.files import append_new, write_table
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.sources.tables import SCHEMAS, read_table
@@ -53,7 +53,7 @@ class ClaimWarehouse:
         self.spark = spark
         self.name = name
         layouts = storage.subfolders(spark, location)
-        self.buckets = int(layouts[0].split("-")[0] if layouts else buckets or spark.conf.get(SHUFFLE_PARTITIONS))
+        self.buckets = int(layouts[0].removesuffix("-buckets")) if layouts else buckets or fixed_partitions(spark)
         self.location = storage.qualified(spark, f"{location}/{self.buckets}-buckets")
 
     def load(self, rows: DataFrame) -> DataFrame:

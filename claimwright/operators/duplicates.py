@@ -1,8 +1,6 @@
-"""Claims, services and whole files that were sent more than once."""
+"""Claims and services that were sent more than once."""
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.fields import LOAD_ORDER
@@ -11,7 +9,6 @@ from claimwright.functions.parsing import TOTAL_TYPE, standard_id
 from claimwright.operators.versions import first_versions
 from claimwright.plans.skew import first_per_key, lookup_join
 from claimwright.plans.staging import materialize
-from claimwright.session import SHUFFLE_PARTITIONS
 
 SERVICE = ("patient_id", "provider_id", "service_date", "procedure_code")
 
@@ -21,11 +18,6 @@ DIFFERENCES = {
     "update": ("diagnosis_code", "procedure_code", "amount", "status"),
 }
 
-# Equally common claim ids are ordered by a hash with this many values.
-_RARITY_STEPS = 64
-# Equal files are paired up in tiles of about this many.
-_TILE_FILES = 256
-
 
 def cross_file_duplicates(claims: DataFrame) -> DataFrame:
     """The claim ids that occur in several files, as a copy, an update or a conflict."""
@@ -63,91 +55,3 @@ def duplicate_billing_suspects(claims: DataFrame) -> DataFrame:
     return repeats.select(
         "claim_id", "provider_id", "original_claim_id", "amount", same_amount.alias("same_amount"), "group_size"
     )
-
-
-def near_duplicate_files(claims: DataFrame, threshold: Fraction = Fraction(4, 5), min_ids: int = 10) -> DataFrame:
-    """Every pair of files whose sets of claim ids reach a Jaccard similarity. None is missed.
-
-    Files with equal sets are folded into one before anything is compared, and unfolded only to
-    list the result. The remaining sets meet through their rarest ids alone (prefix filtering, as in
-    Bayardo, Ma and Srikant, 2007), so placeholder ids that occur everywhere pair nothing up.
-    """
-    ids = materialize(claims.select("file_id", "claim_id").distinct())
-    # Two 64-bit hashes of the whole set, which tasks can combine in any order.
-    content = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "claim_id")).alias(seed) for seed in ("a", "b")))
-    files = ids.groupBy("file_id").agg(F.count("*").alias("size"), content.alias("content"))
-    files = materialize(files.where(F.col("size") >= min_ids))
-    per_content = files.groupBy("content", "size").agg(F.min("file_id").alias("set_id"), F.count("*").alias("files"))
-    members = materialize(lookup_join(files, per_content, ["content", "size"]).drop("content"))
-
-    sets = members.where(F.col("file_id") == F.col("set_id")).drop("file_id")
-    elements = ids.withColumnRenamed("file_id", "set_id").join(sets.select("set_id", "size"), "set_id")
-    equal = sets.where(F.col("files") > 1).select("set_id", F.col("set_id").alias("other_id"), "size", F.lit(1.0))
-    return _unfold(_similar_sets(elements, threshold).union(equal), members)
-
-
-def _similar_sets(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
-
-    # An id that only one set has can be in no intersection. Most ids are like that.
-    spread = elements.groupBy("claim_id").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    rarity = F.col("sets") * _RARITY_STEPS + F.pmod(F.xxhash64("claim_id"), F.lit(_RARITY_STEPS))
-    rarities = spread.select("claim_id", rarity.alias("rarity"))
-    shared = materialize(lookup_join(elements, rarities, ["claim_id"], "inner"))
-
-    # The rarest id that two similar sets share leaves enough commoner ones in both to reach the threshold.
-    commoner_first = Window.partitionBy("set_id").orderBy(F.desc("rarity"))
-    cutoffs = (
-        shared.groupBy("set_id", "size", "rarity")
-        .count()
-        .withColumn("remaining", F.sum("count").over(commoner_first))
-        .where(reaches(F.col("remaining"), F.col("size")))
-        .groupBy("set_id")
-        .agg(F.max("rarity").alias("cutoff"))
-    )
-    rarest = lookup_join(shared, cutoffs, ["set_id"], "inner").where(F.col("rarity") <= F.col("cutoff"))
-    probes = rarest.select("claim_id", "set_id", "size")
-    comparable = reaches(F.least("size", "other_size"), F.greatest("size", "other_size"))
-    candidates = materialize(
-        probes.join(probes.toDF("claim_id", "other_id", "other_size"), "claim_id")
-        .where((F.col("set_id") < F.col("other_id")) & comparable)
-        .select("set_id", "other_id", (F.col("size") + F.col("other_size")).alias("both_sizes"))
-        .distinct()
-    )
-    overlaps = (
-        candidates.join(shared.select("set_id", "claim_id"), "set_id")
-        .join(shared.select(F.col("set_id").alias("other_id"), "claim_id"), ["other_id", "claim_id"])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_claims"))
-    )
-    union = F.col("both_sizes") - F.col("shared_claims")
-    return overlaps.where(reaches(F.col("shared_claims"), union)).select(
-        "set_id", "other_id", "shared_claims", (F.col("shared_claims") / union).alias("similarity")
-    )
-
-
-def _unfold(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn pairs of sets into pairs of files, tile by tile, so that many copies make many tasks."""
-    tiles = F.ceil(F.col("files") / _TILE_FILES)
-    tiled = members.select(
-        F.col("set_id").alias("other_id"),
-        F.pmod(F.xxhash64("file_id"), tiles).alias("tile"),
-        F.col("file_id").alias("other_file"),
-    )
-    others = tiled.groupBy("other_id", "tile").agg(F.collect_list("other_file").alias("other_files"))
-    own = others.toDF("set_id", "own_tile", "own_files")
-    return (
-        set_pairs.join(own, "set_id")
-        .join(others, "other_id")
-        .repartition(int(members.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "set_id", "own_tile", "tile")
-        .withColumn("file_id", F.explode("own_files"))
-        .withColumn("other_file", F.explode("other_files"))
-        .where((F.col("set_id") != F.col("other_id")) | (F.col("file_id") < F.col("other_file")))
-        .select(
-            F.least("file_id", "other_file").alias("file_id_a"),
-            F.greatest("file_id", "other_file").alias("file_id_b"),
-            "shared_claims",
-            "similarity",
-        )
-    )

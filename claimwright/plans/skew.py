@@ -68,6 +68,12 @@ def splittable_join(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how
     return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
+def spread_over_cores(scanned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ahead of costly work per row, share out a scan that has fewer splits than there are cores."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's first row in the given order, with any further aggregates of its rows."""
     return _one_per_key(F.min_by, rows, keys, order, totals)

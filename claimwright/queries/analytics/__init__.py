@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwright.context import RunContext
 from claimwright.fields import ROW_KEY
-from claimwright.operators import distributions, duplicates, summaries, totals
+from claimwright.operators import distributions, duplicates, similar_files, summaries, totals
 from claimwright.plans.staging import work_folder
 from claimwright.queries.common import DEFAULT_CONTEXT, read_claims, read_current_claims
 from claimwright.sinks.files import write_table
@@ -60,7 +60,7 @@ def duplicate_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of files that share at least 80% of their claim ids."""
-    return duplicates.near_duplicate_files(read_claims(spark, data_dir))
+    return similar_files.near_duplicate_files(read_claims(spark, data_dir))
 
 
 def procedure_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

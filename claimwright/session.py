@@ -47,6 +47,12 @@ def is_local(spark_context: SparkContext) -> bool:
     return spark_context.master.startswith("local")
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """A number of partitions for buckets, state and other work that adaptive execution cannot merge."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark.sparkContext) else configured
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a running session for the length of the block."""

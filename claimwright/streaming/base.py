@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimwright.context import RunContext
 from claimwright.plans.staging import work_scope
-from claimwright.session import SHUFFLE_PARTITIONS, is_local, session_settings
+from claimwright.session import SHUFFLE_PARTITIONS, fixed_partitions, session_settings
 from claimwright.sinks.keyed import KeyedTable
 
 # State may hold an entry per claim, far more than fits on the executors' heaps.
@@ -57,8 +57,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
         """Run a batch at every ``interval``, or without one until the available input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        # A query copies the session's settings when it starts.
-        with _STARTING, session_settings(self.spark, _state_settings(self.spark)):
+        with _STARTING, session_settings(self.spark, self._settings()):
             return [
                 writer.option("checkpointLocation", f"{self.output_dir}/progress/{name}").trigger(**trigger).start()
                 for name, writer in self.writers(*streams).items()
@@ -74,6 +73,11 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _settings(self) -> dict[str, str]:
+        """What the session is changed to for a moment, since a query copies its settings when it starts."""
+        unset = {name: value for name, value in STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
+        return {**unset, SHUFFLE_PARTITIONS: str(fixed_partitions(self.spark))}
+
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
 
@@ -84,12 +88,3 @@ class StreamJob(ABC):
     def _per_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
         """Hand each batch, or the groups of an aggregation that it changed, to ``handle``."""
         return stream.writeStream.outputMode("update").foreachBatch(work_scope()(handle))
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    settings = {name: value for name, value in STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
-    if is_local(spark.sparkContext):
-        # Every state partition commits files in every batch, and adaptive execution cannot merge them.
-        partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
-        settings[SHUFFLE_PARTITIONS] = str(partitions)
-    return settings

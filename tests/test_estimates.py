@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from claimwright.operators import duplicates
+from claimwright.operators import similar_files
 from claimwright.operators.distributions import audit_sample
 from claimwright.queries import analytics, curation
 from claimwright.queries.common import read_current_claims
@@ -56,11 +56,12 @@ def test_another_salt_draws_another_sample_of_the_same_weight(spark, sample_dir)
 
 
 def test_near_duplicates_equal_a_search_over_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(duplicates, "_TILE_FILES", 2)
+    monkeypatch.setattr(similar_files, "_TILE_FILES", 2)
+    monkeypatch.setattr(similar_files, "_SLICE_IDS", 150)
     random = Random(9)
     sets = []
     for family in range(12):
-        ids = [f"{family}-{n}" for n in range(random.randint(7, 40))]
+        ids = [f"{family}-{n}" for n in range(random.randint(7, 40) if family else 400)]
         for _ in range(7):
             kept = random.sample(ids, len(ids) - random.choice([0, 0, 1, 2, 4]))
             sets.append({*kept, *(f"own-{len(sets)}-{n}" for n in range(random.choice([0, 0, 1, 3]))), "NA", ""})
@@ -71,7 +72,7 @@ def test_near_duplicates_equal_a_search_over_all_pairs(spark, monkeypatch):
         if min(len(sets[a]), len(sets[b])) >= 10 and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
     ]
     assert {0.8, 1.0} <= {pair[3] for pair in expected}
-    assert rows_of(duplicates.near_duplicate_files(frame(spark, "claim_rows", rows))) == expected
+    assert rows_of(similar_files.near_duplicate_files(frame(spark, "claim_rows", rows))) == expected
 
 
 def test_the_compacted_table_holds_all_clean_claims(spark, odd_dir):
