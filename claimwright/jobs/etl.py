@@ -22,6 +22,7 @@ from claimwright.operators.curation import curate_claims, curate_partial_claims
 from claimwright.operators.quality import run_metrics
 from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import write_table
+from claimwright.sinks.partitioned import PartitionedTable
 from claimwright.sources.folders import open_folder
 from claimwright.sources.tables import read_table
 from claimwright.sources.uploads import Deliveries, open_uploads
@@ -91,7 +92,8 @@ def run_reject_export(spark: SparkSession, input_dir: str, output_dir: str) -> D
 def write_claims(curated: DataFrame, output_dir: str) -> DataFrame:
     """Replace the claims table, partitioned by service month if the claims have dates."""
     partition_by = [name for name in SERVICE_MONTH if name in curated.columns]
-    return write_table(curated, f"{output_dir}/{CLAIMS}", partition_by)
+    table = PartitionedTable(curated.sparkSession, f"{output_dir}/{CLAIMS}", curated.schema, partition_by)
+    return table.replace_all(curated)
 
 
 def write_summaries(claims: DataFrame, output_dir: str) -> None:

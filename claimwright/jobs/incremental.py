@@ -14,7 +14,7 @@ from claimwright.operators.curation import CURATED_SCHEMA, curate_claims
 from claimwright.operators.intake import admitted_files, rows_of_files
 from claimwright.plans.skew import Transform, lookup_join
 from claimwright.plans.staging import materialize, run_together
-from claimwright.sinks.files import BATCH_ID, read_stored, write_batch, write_table
+from claimwright.sinks.files import BATCH_ID, read_folders, read_stored, write_batch, write_table
 from claimwright.sinks.partitioned import Partition, PartitionedTable, in_partitions
 from claimwright.sources.tables import read_table
 
@@ -31,8 +31,8 @@ def run_incremental_etl(
 ) -> DataFrame:
     """Merge the admitted files that no earlier run has seen, and return the stored monthly summary.
 
-    A new version of an object replaces all rows of the earlier ones. ``before`` leaves the files
-    that arrived from then on to a later run.
+    A new version of an object replaces all rows of the earlier ones. A file is read only once, so
+    use ``before`` to leave recent arrivals, whose records may still be landing, to a later run.
     """
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
     job = IncrementalEtl(spark, output_dir, context)
@@ -64,7 +64,7 @@ class IncrementalEtl:
         if run and not storage.exists(self.spark, self._entry(run - 1, "_DONE")):
             self._carry_out(run - 1, rows)
 
-        plans = self.spark.read.schema(_PLAN_SCHEMA).parquet(*(self._entry(past, "plan") for past in range(run)))
+        plans = read_folders(self.spark, [self._entry(past, "plan") for past in range(run)], _PLAN_SCHEMA)
         new = admitted_files(files).join(plans, "file_id", "left_anti").select(*OBJECT_KEY, *ARRIVAL_ORDER)
         if not new.isEmpty():
             write_table(_plan(new, plans), self._entry(run, "plan"))
@@ -72,7 +72,7 @@ class IncrementalEtl:
 
     def summary_tables(self) -> list[PartitionedTable]:
         """The monthly and the provider summary."""
-        no_claims = self.spark.read.schema(CURATED_SCHEMA).parquet()
+        no_claims = read_folders(self.spark, [], CURATED_SCHEMA)
         return [
             PartitionedTable(self.spark, f"{self.output_dir}/{folder}", summarize(no_claims).schema, SERVICE_MONTH)
             for folder, summarize in SUMMARIES.items()
@@ -103,7 +103,7 @@ class IncrementalEtl:
         if retired.isEmpty():
             return set()
         if not storage.is_committed(self.spark, note):
-            write_table(self.claims.read().join(retired, "file_id", "left_semi").select(*_PARTITIONS).distinct(), note)
+            write_table(rows_of_files(self.claims.read(), retired).select(*_PARTITIONS).distinct(), note)
         partitions = self.claims.partitions_of(self.spark.read.parquet(note))
         self.claims.rewrite(partitions, self.claims.read(partitions).join(retired, "file_id", "left_anti"))
         return partitions

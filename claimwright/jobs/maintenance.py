@@ -38,6 +38,7 @@ def append_clean_claims(rows: DataFrame, output_dir: str) -> PartitionedTable:
     """Clean one load of raw records and add it, in files of its own, to a table of service months."""
     claims = classify_claims(clean_claims(rows)).select(*ROW_KEY, *CLAIM_FIELDS, *SERVICE_MONTH)
     table = PartitionedTable(rows.sparkSession, f"{output_dir}/{CLAIMS}", claims.schema, SERVICE_MONTH)
+    table.recover()
     append_rows(claims, table.path, SERVICE_MONTH)
     return table
 

@@ -24,6 +24,8 @@ SMALL_FILE_PARTITIONS = 10
 
 STARTED, SKIPPED, ERROR = "STARTED", "SKIPPED", "ERROR"
 
+_MAX_FILTERED_FILES = 200
+
 
 def reject_reason() -> Column:
     """The first admission rule that a row's ``object_key`` and ``size_bytes`` fail, or null."""
@@ -54,7 +56,14 @@ def admitted_files(files: DataFrame) -> DataFrame:
 
 
 def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """Only the rows that belong to the given files."""
+    """All rows that belong to the given files.
+
+    A few files, as in a stream's batch, become a filter, so that the scan skips the row groups of
+    all other deliveries. Many files are joined.
+    """
+    few = [row.file_id for row in files.select("file_id").take(_MAX_FILTERED_FILES + 1)]
+    if len(few) <= _MAX_FILTERED_FILES:
+        return rows.where(F.col("file_id").isin(few))
     return lookup_join(rows, files.select("file_id"), ["file_id"], "left_semi")
 
 

@@ -10,6 +10,9 @@ from claimwright import storage
 
 BATCH_ID = "batch_id"
 
+# Restarts tell finished writes by their marker file, which some platforms turn off by default.
+_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a Snappy Parquet table and return it as stored."""
@@ -49,13 +52,19 @@ def write_batch(frame: DataFrame, path: str, batch_id: int, partition_by: Sequen
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a Parquet table in its declared column order; it is empty until it is first written."""
+    return read_folders(spark, [path] if storage.exists(spark, path) else [], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str, **options: str) -> DataFrame:
+    """Read any number of Parquet folders, none included, as one table."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    paths = [path] if storage.exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    if not paths:
+        return spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema)))).limit(0)
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names)
 
 
 def _writer(frame: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrameWriter:
     if partition_by and rebalance:
         # Gathers a small partition into one file and spreads a large one over many tasks.
         frame = frame.hint("rebalance", *map(F.col, partition_by))
-    return frame.write.format("parquet").option("compression", "snappy").partitionBy(*partition_by)
+    return frame.write.format("parquet").options(**_WRITE_OPTIONS).partitionBy(*partition_by)

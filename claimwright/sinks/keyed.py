@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet, at a cost that follows the size of the change and not of the table."""
+"""Upserts on plain Parquet, which write the changed rows and not the whole table."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from claimwright import storage
 from claimwright.plans.skew import last_per_key
-from claimwright.sinks.files import BATCH_ID, write_table
+from claimwright.sinks.files import BATCH_ID, read_folders, write_table
 
 
 class KeyedTable:
@@ -63,10 +63,8 @@ class KeyedTable:
         return newest.select(*self.columns)
 
     def _scan(self, kind: str, batch_ids: list[int], matching: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {BATCH_ID} bigint")
-        if batch_ids:
-            reader = reader.option("basePath", f"{self.path}/{kind}")
-        rows = reader.parquet(*(self._folder(kind, batch_id) for batch_id in batch_ids))
+        folders = [self._folder(kind, batch_id) for batch_id in batch_ids]
+        rows = read_folders(self.spark, folders, f"{self.schema}, {BATCH_ID} bigint", basePath=f"{self.path}/{kind}")
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:

@@ -1,7 +1,7 @@
 """Rewrite some partitions of a Parquet table so that a stop at any point can be recovered from."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from claimwright.sinks.files import overwrite_partitions, read_stored, write_tab
 
 Partition = tuple[int, ...]
 
-_APPLIED_MARKER = "_APPLIED"
+_SETTLED_MARKER = "_SETTLED"
 _log = logging.getLogger(__name__)
 
 
@@ -76,19 +76,28 @@ class PartitionedTable:
         targets = F.explode(F.lit([list(partition) for partition in partitions]))
         write_table(self.spark.range(1, numPartitions=1).select(targets), f"{journal.path}/partitions")
         self.replace(partitions, saved, arrange)
-        storage.touch(self.spark, f"{journal.path}{_APPLIED_MARKER}")
+        storage.touch(self.spark, f"{journal.path}{_SETTLED_MARKER}")
         journal.remove()
 
     def recover(self) -> None:
         """Finish a stopped rewrite. Call this before reading the table in order to change it."""
+        for journal in self._pending_journals():
+            targets = self.spark.read.parquet(f"{journal}/partitions").collect()
+            self.replace([tuple(row[0]) for row in targets], self.spark.read.parquet(f"{journal}/rows"))
+            storage.touch(self.spark, f"{journal}{_SETTLED_MARKER}")
+
+    def replace_all(self, rows: DataFrame) -> DataFrame:
+        """Write the table anew and return it. A stopped rewrite of its old rows no longer applies."""
+        for journal in self._pending_journals():
+            storage.touch(self.spark, f"{journal}{_SETTLED_MARKER}")
+        return write_table(rows, self.path, self.partition_by)
+
+    def _pending_journals(self) -> Iterator[str]:
         for name in storage.subfolders(self.spark, self._journals):
             journal = f"{self._journals}/{name}"
-            applied = f"{journal}{_APPLIED_MARKER}"
-            complete = storage.is_committed(self.spark, f"{journal}/partitions")
-            if complete and not storage.exists(self.spark, applied):
-                targets = self.spark.read.parquet(f"{journal}/partitions").collect()
-                self.replace([tuple(row[0]) for row in targets], self.spark.read.parquet(f"{journal}/rows"))
-                storage.touch(self.spark, applied)
+            settled = storage.exists(self.spark, f"{journal}{_SETTLED_MARKER}")
+            if not settled and storage.is_committed(self.spark, f"{journal}/partitions"):
+                yield journal
             _log.warning("%s is left from a stopped run, may hold claim rows and can be removed", journal)
 
     def _folder(self, partition: Partition) -> str:

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ MAX_JSON_BYTES = 2**31 - 1
 AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
 _SOURCES = {"avro": AVRO_SOURCE, "parquet": "parquet"}
 _AVRO_MAGIC, _AVRO_SYNC_BYTES = "Obj\x01", 16
+_FINDINGS = pa.schema({"object_key": pa.string(), "header_fields": pa.list_(pa.string()), "error": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -68,10 +70,12 @@ def open_folder(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_
         ]
     )
     layouts = [*_csv_layouts(listed((kind == "csv") & ~is_small)), *_typed_layouts(typed)]
-    findings = spark.createDataFrame(
-        [(path, layout.header, layout.error) for layout in layouts for path in layout.paths],
-        "object_key string, header_fields array<string>, error string",
-    )
+    per_path = [
+        {"object_key": path, "header_fields": layout.header, "error": layout.error}
+        for layout in layouts
+        for path in layout.paths
+    ]
+    findings = spark.createDataFrame(pa.Table.from_pylist(per_path, _FINDINGS))
     unreadable = F.col("header_fields").isNull()
     errors = {
         "error_type": F.when(unreadable, "UnreadableFile"),
@@ -87,7 +91,7 @@ def open_folder(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_
 
 def _empty_files(objects: DataFrame) -> DataFrame:
     """Files without a single byte, which Spark lists but gives no row for."""
-    addresses = objects.sparkSession.createDataFrame([(uri,) for uri in objects.inputFiles()], "uri string")
+    addresses = objects.sparkSession.createDataFrame(pa.table({"uri": pa.array(objects.inputFiles(), pa.string())}))
     uri = F.regexp_replace("uri", r"\A(\w+):///", "$1:/")
     facts = {
         "file_id": F.xxhash64(uri),

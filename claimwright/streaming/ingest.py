@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimwright.fields import SERVICE_MONTH
@@ -38,9 +37,7 @@ class ClaimsIngest(StreamJob):
 
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
         files = materialize(batch)
-        # The range reaches the Parquet scan, which then skips the row groups of other deliveries.
-        lowest, highest = files.agg(F.min("file_id"), F.max("file_id")).first()
-        rows = rows_of_files(self.read_rows().where(F.col("file_id").between(lowest, highest)), files)
+        rows = rows_of_files(self.read_rows(), files)
         write_batch(curate_claims(rows, files, self.context), f"{self.output_dir}/{CLAIMS}", batch_id, SERVICE_MONTH)
 
 

@@ -131,3 +131,8 @@ def by_key(result: DataFrame, key: str, value: str) -> dict:
     pairs = rows_of(result, key, value)
     assert len(dict(pairs)) == len(pairs), f"{key} is not unique"
     return dict(pairs)
+
+
+def stop(*_: object) -> None:
+    """Stands in for a step of a job, to end the run there."""
+    raise RuntimeError("stopped")

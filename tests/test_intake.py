@@ -1,8 +1,10 @@
 import json
 
+import pytest
+
 from claimwright.operators import intake, runs
 from claimwright.sources.payloads import read_members
-from tests.builders import AS_OF, ago, announcement, by_key, file, frame, notification, rows_of, status
+from tests.builders import AS_OF, ago, announcement, by_key, claim, file, frame, notification, rows_of, status
 
 
 def test_admission_limits(spark):
@@ -41,6 +43,15 @@ def test_a_broken_record_leaves_its_neighbours_alone(spark):
     ]
 
 
+@pytest.mark.parametrize("wanted", [0, 3, 500])
+def test_the_rows_of_few_or_many_files(spark, wanted):
+    rows = frame(spark, "claim_rows", [claim(row_no, file_id) for file_id in range(600) for row_no in (1, 2)])
+    files = frame(spark, "claim_files", [file(file_id) for file_id in range(wanted)])
+    assert by_key(intake.rows_of_files(rows, files).groupBy("file_id").count(), "file_id", "count") == dict.fromkeys(
+        range(wanted), 2
+    )
+
+
 def test_repartition_by_size(spark):
     sizes = [10**8, 10**8 + 1, 10**9, 10**9 + 1]
     partitions = [intake.repartition_by_size(spark.range(1), size).rdd.getNumPartitions() for size in sizes]

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from claimwright.plans import skew
 from claimwright.plans.graphs import connected_components, follow_parents
 from claimwright.plans.ordered import OrderedGroups, as_of_join
-from claimwright.plans.staging import materialize, run_together, work_scope
+from claimwright.plans.staging import materialize, run_together, work_folder, work_scope
 from tests.builders import ago, by_key, rows_of
 from tests.compare import physical_plan
 
@@ -108,3 +109,9 @@ def test_a_scope_removes_only_its_own_work_folders(spark):
     assert outside.exists() and not any(folder.exists() for folder in inside)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert outside.parent == Path(shared.removeprefix("file:"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(cluster, "stage")

@@ -8,7 +8,7 @@ from claimwright.sinks import partitioned
 from claimwright.sinks.files import append_new, read_stored, write_batch, write_table
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.sinks.partitioned import PartitionedTable
-from tests.builders import rows_of
+from tests.builders import rows_of, stop
 
 SCHEMA = "key bigint, value string"
 
@@ -74,3 +74,14 @@ def test_a_rewrite_that_lost_a_partition_halfway_is_recovered_once(spark, out, m
     table.rewrite({(1,)}, table.read({(1,)}).withColumn("value", F.lit("newer")))
     table.recover()
     assert rows_of(table.read(), "value") == [("newer",), ("untouched",)]
+
+
+def test_a_full_refresh_supersedes_a_stopped_rewrite(spark, out, monkeypatch):
+    table = PartitionedTable(spark, out, SCHEMA, ["key"])
+    table.replace_all(pairs(spark, {1: "old"}))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(partitioned, "overwrite_partitions", stop)
+        table.rewrite({(1,)}, table.read())
+    table.replace_all(pairs(spark, {1: "new"}))
+    table.recover()
+    assert rows_of(table.read()) == [(1, "new")]

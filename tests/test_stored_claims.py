@@ -9,14 +9,10 @@ import pytest
 from claimwright.jobs import incremental, maintenance
 from claimwright.jobs.incremental import run_incremental_etl
 from claimwright.sinks import partitioned
-from tests.builders import CONTEXT, ago, claim, file, frame, rows_of, write_tables
+from tests.builders import CONTEXT, ago, claim, file, frame, rows_of, stop, write_tables
 from tests.compare import assert_same_rows
 
 
-def stop(*_):
-    raise RuntimeError("stopped")
-
-
 def listing(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
