@@ -62,10 +62,7 @@ def predict_raised_risk(claims: DataFrame, cutoff: date) -> DataFrame:
     patients = materialize(
         claims.groupBy("patient_id").agg(*(_standing(day).alias(name) for name, day in stands.items()))
     )
-    assemble = VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features").transform
-    training, scoring = (
-        assemble(patients.select("patient_id", f"{name}.*").where(F.col("past_claims") > 0)) for name in stands
-    )
+    training, scoring = (_with_features(patients.select("patient_id", f"{name}.*")) for name in stands)
 
     examples, raised = training.agg(F.count("*"), F.count_if("raised_risk")).first()
     if 0 < raised < examples:
@@ -99,5 +96,13 @@ def _standing(day: date) -> Column:
     )
 
 
+def _with_features(standings: DataFrame) -> DataFrame:
+    """Measure each known patient against the average one, since all histories lengthen with time."""
+    known = standings.where(F.col("past_claims") > 0)
+    means = known.agg(*map(F.avg, RISK_FEATURES)).first()
+    centred = known.withColumns({name: F.col(name) - (mean or 0.0) for name, mean in zip(RISK_FEATURES, means)})
+    return VectorAssembler(inputCols=list(RISK_FEATURES), outputCol="features").transform(centred)
+
+
 def _positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]

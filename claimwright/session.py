@@ -30,7 +30,11 @@ def build_session(app_name: str = "claimwright", settings: Mapping[str, str] | N
     spark_context = SparkContext.getOrCreate(conf)
     given = spark_context.getConf()
     if is_local(spark_context):
-        defaults = {**DEFAULTS, SHUFFLE_PARTITIONS: str(spark_context.defaultParallelism)}
+        defaults = {
+            **DEFAULTS,
+            SHUFFLE_PARTITIONS: str(spark_context.defaultParallelism),
+            "spark.sql.files.openCostInBytes": "1m",
+        }
     else:
         initial = given.get(SHUFFLE_PARTITIONS, str(CLUSTER_INITIAL_PARTITIONS))
         defaults = {

@@ -1,12 +1,14 @@
 """Compare Spark results with DuckDB's, or with each other, regardless of row order."""
 
 import math
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.plans.staging import run_together, work_scope
 from claimwright.sources.tables import SCHEMAS, table_path
 
 
@@ -21,6 +23,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).arrow().read_all()
 
 
+def run_queries(spark: SparkSession, data_dir: str, queries: Sequence[Callable]) -> dict[Callable, pa.Table]:
+    """Each query's result. On small tables one query leaves most cores idle, so they run side by side."""
+    with work_scope():
+        results = run_together(spark, *(lambda query=query: query(spark, data_dir).toArrow() for query in queries))
+    return dict(zip(queries, results))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree; only doubles may differ, in their last digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))

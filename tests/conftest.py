@@ -11,6 +11,9 @@ from claimwright.session import build_session, session_settings
 from tests.builders import write_tables
 from tests.odd_tables import odd_tables
 
+# The inputs are tiny, so thorough compiling costs more than it saves.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -19,8 +22,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # The inputs are tiny, so compiling costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "2",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -17,7 +17,15 @@ from claimwright.queries import predictions
 from claimwright.queries.cross_checks import cross_check_sql
 from claimwright.queries.predictions import RISK_CUTOFF, TRAINING_END
 from tests.builders import AS_OF, by_key, claim, claims_with, frame, rows_of, write_tables
-from tests.compare import run_sql
+from tests.compare import run_queries, run_sql
+
+# Each predicting query with its key columns and, last, its prediction.
+PREDICTED_COLUMNS = {
+    predictions.denial_prediction: ["claim_id", "denial_probability"],
+    predictions.expected_amount_model: ["claim_id", "expected_amount"],
+    predictions.patient_risk_prediction: ["patient_id", "risk_probability"],
+    predictions.claim_volume_forecast: ["diagnosis_category", "service_date", "forecast_claims"],
+}
 
 
 def area_under_roc(truth, score):
@@ -39,8 +47,14 @@ def current(data_dir):
     return run_sql(cross_check_sql("current_claims"), data_dir).to_pandas().astype({"amount": float})
 
 
-def test_denials_are_ranked_better_than_by_procedure_alone(spark, data_dir, current):
-    scored = predictions.denial_prediction(spark, data_dir).toPandas()
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    tables = run_queries(spark, data_dir, [*PREDICTED_COLUMNS, predictions.provider_segments])
+    return {query: table.to_pandas() for query, table in tables.items()}
+
+
+def test_denials_are_ranked_better_than_by_procedure_alone(results, current):
+    scored = results[predictions.denial_prediction]
     assert sorted(scored.claim_id) == sorted(current[current.service_date >= TRAINING_END].claim_id)
     assert scored.denial_probability.between(0, 1).all()
 
@@ -53,8 +67,8 @@ def test_denials_are_ranked_better_than_by_procedure_alone(spark, data_dir, curr
     assert decided.denial_probability.mean() == pytest.approx(decided.denied.mean(), abs=0.03)
 
 
-def test_amounts_are_predicted_better_than_by_the_procedure_median(spark, data_dir, current):
-    scored = predictions.expected_amount_model(spark, data_dir).drop("amount").toPandas().merge(current, on="claim_id")
+def test_amounts_are_predicted_better_than_by_the_procedure_median(results, current):
+    scored = results[predictions.expected_amount_model].drop(columns="amount").merge(current, on="claim_id")
     training = current[current.service_date < TRAINING_END]
     medians = training.groupby("procedure_code").amount.median()
     baseline = scored.procedure_code.map(medians).fillna(training.amount.median())
@@ -62,8 +76,8 @@ def test_amounts_are_predicted_better_than_by_the_procedure_median(spark, data_d
     assert np.log(scored.expected_amount / scored.amount).abs().mean() < np.log(baseline / scored.amount).abs().mean()
 
 
-def test_raised_risk_is_ranked_at_least_as_well_as_by_past_claims(spark, data_dir, current):
-    scored = predictions.patient_risk_prediction(spark, data_dir).toPandas().set_index("patient_id").sort_index()
+def test_raised_risk_is_ranked_at_least_as_well_as_by_past_claims(results, current):
+    scored = results[predictions.patient_risk_prediction].set_index("patient_id").sort_index()
     past = current[current.service_date < RISK_CUTOFF].groupby("patient_id").size()
     ahead = current[current.service_date.between(RISK_CUTOFF, RISK_CUTOFF + timedelta(89))].groupby("patient_id").amount
     raised = ((ahead.size() > 5) | (ahead.sum() > 20_000)).reindex(past.index, fill_value=False)
@@ -71,8 +85,8 @@ def test_raised_risk_is_ranked_at_least_as_well_as_by_past_claims(spark, data_di
     assert area_under_roc(raised, scored.risk_probability) >= area_under_roc(raised, past)
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, current):
-    forecast = predictions.claim_volume_forecast(spark, data_dir).toPandas()
+def test_the_forecast_beats_repeating_the_last_week(results, current):
+    forecast = results[predictions.claim_volume_forecast]
     counts = current.groupby(["diagnosis_category", "service_date"]).size()
     cells = list(zip(forecast.diagnosis_category, forecast.service_date))
     naive = [counts.get((kind, day - timedelta(weeks=(day - TRAINING_END).days // 7 + 1)), 0) for kind, day in cells]
@@ -81,11 +95,11 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir, current):
     assert (actual - forecast.forecast_claims).abs().sum() < (actual - naive).abs().sum()
 
 
-def test_segments_improve_on_the_commonest_category(spark, data_dir):
+def test_segments_improve_on_the_commonest_category(results, data_dir):
     claims = run_sql(cross_check_sql("classified_claims"), data_dir).to_pandas()
     counts = pd.crosstab(claims.provider_id, claims.diagnosis_category)
     profiles = counts[counts.sum(axis=1) >= 20].apply(lambda row: row / row.sum(), axis=1)
-    found = predictions.provider_segments(spark, data_dir).toPandas().set_index("provider_id").sort_index()
+    found = results[predictions.provider_segments].set_index("provider_id").sort_index()
 
     means = profiles.groupby(found.segment).mean().to_numpy()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2)
@@ -96,17 +110,7 @@ def test_segments_improve_on_the_commonest_category(spark, data_dir):
     assert (found.distance**2).sum() <= (obvious**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize(
-    ("query", "keys", "prediction"),
-    [
-        (predictions.denial_prediction, ["claim_id"], "denial_probability"),
-        (predictions.expected_amount_model, ["claim_id"], "expected_amount"),
-        (predictions.patient_risk_prediction, ["patient_id"], "risk_probability"),
-        (predictions.claim_volume_forecast, ["diagnosis_category", "service_date"], "forecast_claims"),
-    ],
-    ids=["denial", "amount", "risk", "volume"],
-)
-def test_what_is_predicted_has_no_bearing_on_the_prediction(spark, tmp_path, query, keys, prediction):
+def test_what_is_predicted_has_no_bearing_on_the_prediction(spark, tmp_path):
     random = Random(6)
     past = [
         claim(
@@ -123,8 +127,11 @@ def test_what_is_predicted_has_no_bearing_on_the_prediction(spark, tmp_path, que
         outcome = {"service_date": f"2024-03-{day}", "amount": amount, "status": status}
         future = [claim(n, 2, patient_id="P7", **outcome) for n in range(9)]
         folder = write_tables(tmp_path / name, claim_rows=past + future)
-        results.append(rows_of(query(spark, folder), *keys, prediction))
-    assert results[0] and [row[-1] for row in results[0]] == pytest.approx([row[-1] for row in results[1]])
+        results.append(run_queries(spark, folder, list(PREDICTED_COLUMNS)))
+
+    for query, (*keys, prediction) in PREDICTED_COLUMNS.items():
+        calm, wild = (list(tables[query].to_pandas().sort_values(keys)[prediction]) for tables in results)
+        assert calm and calm == pytest.approx(wild), prediction
 
 
 def test_a_saved_denial_model_scores_unseen_and_missing_codes(spark, out):

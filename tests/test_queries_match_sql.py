@@ -2,12 +2,13 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
 
-from claimwright.plans.staging import work_scope
+from claimwright.plans.staging import run_together, work_scope
 from claimwright.queries import analytics, curation, intake, monitoring, parties, streams, validation
 from claimwright.queries.cross_checks import cross_check_sql
 from tests.compare import assert_same_rows, physical_plan, run_sql
@@ -45,10 +46,6 @@ CALENDAR_AWARE = [
 UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
 
 
-def each(queries):
-    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
-
-
 @work_scope()
 def check(spark, query, data_dir):
     expected = run_sql(cross_check_sql(query.__name__), data_dir)
@@ -72,18 +69,16 @@ def checks(request, spark):
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
-@each(QUERIES)
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
 def test_same_rows(checks, query, tables):
     rows = checks[query, tables].result()
     assert rows > 0 or tables == "sample_dir"
 
 
-@each(SIZE_AWARE)
-def test_with_crowded_groups(spark, odd_dir, crowded, query):
-    check(spark, query, odd_dir)
+def test_with_crowded_groups(spark, odd_dir, crowded):
+    run_together(spark, *(partial(check, spark, query, odd_dir) for query in SIZE_AWARE))
 
 
-@each(CALENDAR_AWARE)
-def test_in_another_time_zone(spark, odd_dir, configure, query):
+def test_in_another_time_zone(spark, odd_dir, configure):
     configure({"spark.sql.session.timeZone": "America/St_Johns"})
-    check(spark, query, odd_dir)
+    run_together(spark, *(partial(check, spark, query, odd_dir) for query in CALENDAR_AWARE))

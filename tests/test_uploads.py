@@ -18,8 +18,9 @@ from claimwright.sources.decoders import Sheet, decode_csv, decode_json, decode_
 from claimwright.sources.tables import table_path
 from claimwright.sources.uploads import open_uploads
 from tests.builders import claim, csv_body, file, frame, parquet_body, rows_of, upload, write_tables
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, run_queries, run_sql
 
+READERS = (intake.read_csv_claims, intake.read_json_claims, intake.read_parquet_claims)
 CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,]*)),')
 
 
@@ -121,26 +122,31 @@ def opened_dir(spark, opened, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("opened"), claim_files=opened[0], claim_rows=opened[1])
 
 
-def test_the_three_readers_agree_with_the_simple_one(spark, sample_dir, opened_dir):
-    readers = (intake.read_csv_claims, intake.read_json_claims, intake.read_parquet_claims)
-    records = pa.concat_tables(read(spark, sample_dir).toArrow() for read in readers)
+@pytest.fixture(scope="module")
+def results(spark, sample_dir):
+    jobs = [intake.unreadable_uploads, intake.merge_upload_schemas, curation.upload_etl_job]
+    return run_queries(spark, sample_dir, [*READERS, *jobs, streams.stream_validated_ingest])
+
+
+def test_the_three_readers_agree_with_the_simple_one(results, opened_dir):
+    records = pa.concat_tables(results[reader] for reader in READERS)
     sql = f"SELECT file_id AS upload_id, row_no, {', '.join(CLAIM_FIELDS)} FROM claim_rows"
     assert_same_rows(records, run_sql(sql, opened_dir))
 
 
-def test_the_same_uploads_are_unreadable_to_both_readers(spark, sample_dir, opened):
-    unreadable = sorted((listed["file_id"],) for listed in opened[0] if listed["header_fields"] is None)
-    assert unreadable and rows_of(intake.unreadable_uploads(spark, sample_dir).dropna(), "upload_id") == unreadable
+def test_the_same_uploads_are_unreadable_to_both_readers(results, opened):
+    unreadable = sorted(listed["file_id"] for listed in opened[0] if listed["header_fields"] is None)
+    assert unreadable and sorted(results[intake.unreadable_uploads].drop_null()["upload_id"].to_pylist()) == unreadable
 
 
-def test_field_usage(spark, sample_dir, opened):
+def test_field_usage(spark, results, opened):
     files, rows = opened
     expected = []
     for name in sorted({name for listed in files for name in listed["header_fields"] or []}):
         arrivals = [listed["arrived_at"] for listed in files if name in (listed["header_fields"] or [])]
         filled = sum(row.get(name) is not None for row in rows)
         expected.append((name, len(arrivals), min(arrivals), max(arrivals), filled, len(rows) - filled))
-    assert rows_of(intake.merge_upload_schemas(spark, sample_dir)) == expected
+    assert rows_of(spark.createDataFrame(results[intake.merge_upload_schemas])) == expected
 
 
 def test_names_that_differ_in_case_are_different_fields(spark, tmp_path):
@@ -154,7 +160,7 @@ def test_names_that_differ_in_case_are_different_fields(spark, tmp_path):
     ]
 
 
-def test_the_upload_job_curates_like_the_main_job(spark, sample_dir, opened_dir):
+def test_the_upload_job_curates_like_the_main_job(results, opened_dir):
     sql = f"""
         WITH figures AS (
             SELECT file_id, input_records, output_records, coalesce(sum(amount), 0)::DECIMAL(20, 2) AS total_amount,
@@ -165,13 +171,13 @@ def test_the_upload_job_curates_like_the_main_job(spark, sample_dir, opened_dir)
         SELECT claim_files.file_id AS upload_id, 's3://' || bucket_name || '/' || object_key AS input_file,
             if(header_fields IS NULL, 'etl_job_failed', 'etl_job_completed') AS event_type, figures.* EXCLUDE (file_id)
         FROM claim_files LEFT JOIN figures ON figures.file_id = claim_files.file_id AND header_fields IS NOT NULL"""
-    assert_same_rows(curation.upload_etl_job(spark, sample_dir), run_sql(sql, opened_dir))
+    assert_same_rows(results[curation.upload_etl_job], run_sql(sql, opened_dir))
 
 
-def test_the_upload_stream_decides_like_the_gated_job(spark, sample_dir, opened_dir):
+def test_the_upload_stream_decides_like_the_gated_job(results, opened_dir):
     sql = f"""
         SELECT gated.file_id AS upload_id, outcome, total_records, error_records, loaded_records, loaded_amount
         FROM ({cross_check_sql("validated_ingest_job")}) AS gated
         LEFT JOIN ({cross_check_sql("file_validation_job")}) AS reports
             ON reports.file_id = gated.file_id AND outcome <> 'SKIPPED'"""
-    assert_same_rows(streams.stream_validated_ingest(spark, sample_dir), run_sql(sql, opened_dir))
+    assert_same_rows(results[streams.stream_validated_ingest], run_sql(sql, opened_dir))
