@@ -1,3 +1,4 @@
+-- Announced objects with the outcome of the admission rules.
 SELECT *, CASE
     WHEN problem IS NOT NULL THEN 'ERROR'
     WHEN regexp_matches(lower(object_key), '\.(csv|json|parquet|txt)$') AND size_bytes BETWEEN 1024 AND 10737418240

@@ -1,3 +1,4 @@
+-- Each well-formed status update once.
 WITH messages AS (
     SELECT DISTINCT message_id, sent_at, if(json_valid(payload), payload, '{}') AS body FROM topic_messages
 )
