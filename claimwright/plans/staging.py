@@ -24,10 +24,15 @@ _scoped_folders: ContextVar[list[ScratchFolder] | None] = ContextVar("scoped_fol
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new path inside the shared folder, which all executors see and which outlives them."""
+    return scratch_folder(spark, label).path
+
+
+def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
+    """A work folder that its maker can remove before the scope ends."""
     folder = ScratchFolder(spark, _shared_folder(spark), label)
     if (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
-    return folder.path
+    return folder
 
 
 @contextmanager
