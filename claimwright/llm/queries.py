@@ -1,17 +1,35 @@
-"""The corpus operators with their production settings, as functions of ``(spark, data_dir)``."""
+"""The corpus operators with their production settings, as functions of ``(spark, data_dir)``.
+
+Documents have no URL, so their source stands for the host, and their language for the path below it.
+"""
 
 import os
+from datetime import UTC, datetime
+from importlib.resources import files
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimwright.llm import warc
 from claimwright.llm.bpe import BytePairCodec
 from claimwright.llm.jaccard_join import JaccardJoin
+from claimwright.llm.line_dedup import drop_boilerplate_lines
+from claimwright.llm.mixing import Curriculum, weight_schedule
+from claimwright.llm.neighbours import NeighbourIndex
+from claimwright.llm.quality import QualityModel
+from claimwright.llm.staging import stage_result
 from claimwright.llm.substring_dedup import remove_repeated_passages
 from claimwright.llm.tables import read_table
+from claimwright.plans.staging import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+CAPTURED_AT = datetime(2024, 6, 1, tzinfo=UTC)
+# Weights by training position, with integrals of 5, 2 and 1: one that fades, one that peaks and one that grows.
+SCHEDULE_CYCLE = ({0: 7, 1: 3}, {0: 1, 0.5: 3, 1: 1}, {0: 0.5, 1: 1.5})
+
+# The result of line_dedup, restated for DuckDB.
+LINE_DEDUP_SQL = files(__package__).joinpath("line_dedup.sql").read_text(encoding="utf-8")
 
 
 def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
@@ -19,11 +37,32 @@ def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return BytePairCodec(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def standard_schedules(docs: DataFrame) -> DataFrame:
+    """Deal ``SCHEDULE_CYCLE`` out to the sources in the order of their names, null last."""
+    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SCHEDULE_CYCLE)
+    schedules = F.array(*map(weight_schedule, SCHEDULE_CYCLE))
+    return docs.select("source").distinct().withColumn("schedule", F.get(schedules, turn))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of five-word shingles, and its group of near duplicates at 80% similarity."""
     return JaccardJoin().groups(read_table(spark, data_dir, "documents"))
 
 
+def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes of each document, and at which positions."""
+    docs = read_table(spark, data_dir, "documents")
+    taken = (F.col("size") * F.size("positions")).alias("taken")
+    plan = Curriculum().plan(docs, standard_schedules(docs))
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that more than 1% of its source's documents have."""
+    cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents"), F.col("source"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word passages, and a digest of those it keeps."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -31,6 +70,12 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a model of the labelled ones, and whether to keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return QualityModel.fit(docs, read_table(spark, data_dir, "labels")).score(docs, F.col("source"), F.col("lang"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     codec = standard_codec(tokenizer_dir)
@@ -41,3 +86,31 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         }
     )
     return codec.decode(encoded).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a work folder, storing equal payloads once, and list what the archives hold."""
+
+    def page_id(record_id: str) -> Column:
+        return F.regexp_substr(record_id, F.lit(r"-?\d+(?=>$)")).cast("long")
+
+    def write_and_read() -> DataFrame:
+        pages, folder = read_table(spark, data_dir, "pages"), work_folder(spark, "archives")
+        records, chunks = warc.split_payloads(pages.select("page_id", "url", "html").toDF("record_no", "uri", "payload"))
+        warc.ArchiveWriter("pages", CAPTURED_AT).write(records, chunks, folder)
+        return warc.record_index(warc.read_chunks(spark, folder)).select(
+            page_id("record_id").alias("page_id"),
+            "payload_bytes",
+            "payload_digest",
+            "record_type",
+            page_id("refers_to").alias("refers_to"),
+            "digest_ok",
+        )
+
+    return stage_result(spark, write_and_read)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows with the largest inner product, for every embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return stage_result(spark, lambda: NeighbourIndex(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0)))

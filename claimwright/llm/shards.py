@@ -75,7 +75,8 @@ def join_shards(
     left: DataFrame, right: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str = BUNDLES
 ) -> DataFrame:
     """Call ``work(shard, left rows, right rows)`` for each shard that either side has."""
-    both = left.groupBy("shard").cogroup(right.groupBy("shard"))
+    # Where both sides come from one table, Spark prunes the right one's columns away unless they are named anew.
+    both = left.groupBy("shard").cogroup(right.toDF(*right.columns).groupBy("shard"))
     return both.applyInArrow(lambda key, ours, theirs: work(key[0].as_py(), ours, theirs), schema)
 
 

@@ -20,9 +20,7 @@ def stage(frame: DataFrame) -> DataFrame:
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and remove whatever it staged on the way."""
-    path = work_folder(spark, "result")
-    with work_scope():
-        return _store(build(), path)
+    return Rounds().stage_result(spark, build)
 
 
 class Rounds:
@@ -32,8 +30,12 @@ class Rounds:
         self._latest: ScratchFolder | None = None
 
     def stage(self, frame: DataFrame) -> DataFrame:
-        previous, self._latest = self._latest, scratch_folder(frame.sparkSession, "round")
-        stored = _store(frame, self._latest.path)
+        return self.stage_result(frame.sparkSession, lambda: frame)
+
+    def stage_result(self, spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+        previous, self._latest = self._latest, scratch_folder(spark, "result")
+        with work_scope():
+            stored = _store(build(), self._latest.path)
         if previous:
             previous.remove()
         return stored
