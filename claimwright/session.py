@@ -1,7 +1,9 @@
 """Spark settings that suit the jobs in this package."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
@@ -51,6 +53,14 @@ def is_local(spark_context: SparkContext) -> bool:
     return spark_context.master.startswith("local")
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package from where it lies. A cluster needs ``--py-files``."""
+    if is_local(spark.sparkContext):
+        environment, parent = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), parent]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def fixed_partitions(spark: SparkSession) -> int:
     """A number of partitions for buckets, state and other work that adaptive execution cannot merge."""
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
