@@ -10,7 +10,8 @@ from claimwright.functions.identifiers import OBJECT_SCHEME, job_id, object_uri
 from claimwright.functions.logic import first_label, holds
 from claimwright.plans.ordered import as_of_join
 from claimwright.plans.skew import lookup_join
-from claimwright.sources.payloads import read_members
+from claimwright.plans.staging import evaluate_once
+from claimwright.sources.payloads import parse_json, read_members
 
 # What makes an object a claim file: its suffix, its size in bytes and a word in its key.
 ADMITTED_SUFFIXES = ("csv", "json", "parquet", "txt")
@@ -67,16 +68,22 @@ def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return lookup_join(rows, files.select("file_id"), ["file_id"], "left_semi")
 
 
+def with_landed_records(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``records``: how many rows of each file have landed. Only their ``file_id`` is read."""
+    counts = rows.groupBy("file_id").agg(F.count("*").alias("records"))
+    return files.join(counts, "file_id", "left").fillna(0, "records")
+
+
 def target_partitions(size_bytes: Column) -> Column:
     """The suggested number of partitions for a file of this size."""
     steps = (F.when(size_bytes > size, count) for size, count in PARTITIONS_ABOVE_BYTES.items())
     return F.coalesce(*steps, F.lit(SMALL_FILE_PARTITIONS))
 
 
-def repartition_by_size(rows: DataFrame, size_bytes: int) -> DataFrame:
-    """Spread the records of a file that Spark could not split, such as one JSON document."""
+def repartition_by_size(rows: DataFrame, size_bytes: int, files: int = 1) -> DataFrame:
+    """Spread the records of files of about this size that could not be split, such as JSON documents."""
     steps = (count for size, count in PARTITIONS_ABOVE_BYTES.items() if size_bytes > size)
-    return rows.repartition(next(steps, SMALL_FILE_PARTITIONS))
+    return rows.repartition(files * next(steps, SMALL_FILE_PARTITIONS))
 
 
 def flatten_arrivals(events: DataFrame) -> DataFrame:
@@ -84,17 +91,19 @@ def flatten_arrivals(events: DataFrame) -> DataFrame:
 
     Redelivered events are not removed here, so this also runs on a stream without state.
     """
-    parsed = read_members(events, "payload", records=("Records", "array<variant>"))
+    parsed = read_members(events, "payload", records=("Records", "array<string>"))
     records = parsed.select("event_id", "sent_at", F.posexplode_outer("records").alias("position", "record"))
 
-    size = F.try_variant_get("record", "$.s3.object.size", "variant")
-    whole_size = size.try_cast("bigint")
-    announced = records.withColumns(
+    def storage_facts(size_type: str) -> Column:
+        return parse_json("record", f"s3 struct<bucket struct<name string>, object struct<key string, size {size_type}>>")
+
+    # A whole number may also be written like 2048.0, which only a double takes.
+    fractional = storage_facts("double")["s3"]["object"]["size"]
+    announced = evaluate_once(records, {"facts": storage_facts("bigint")}).withColumns(
         {
-            "bucket_name": F.try_variant_get("record", "$.s3.bucket.name", "string"),
-            "object_key": F.try_variant_get("record", "$.s3.object.key", "string"),
-            # The cast alone would also take "12", true and 1.5.
-            "size_bytes": F.when(F.to_json(size).try_cast("double") == whole_size, whole_size),
+            "bucket_name": F.col("facts.s3.bucket.name"),
+            "object_key": F.col("facts.s3.object.key"),
+            "size_bytes": F.coalesce("facts.s3.object.size", F.when(fractional % 1 == 0, fractional.try_cast("bigint"))),
         }
     )
     facts = [*OBJECT_KEY, "size_bytes"]
@@ -138,7 +147,9 @@ def reconcile_arrivals(files: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
     """The object that each validation request names, directly or in a wrapped status message."""
-    outer = read_members(requests, "payload", bucket="bucket", key="key", message="Records[0].Sns.Message")
+    outer = read_members(requests, "payload", bucket="bucket", key="key", message=("Records", "array<string>"))
+    first_record = parse_json(F.get("message", 0), "Sns struct<Message string>")
+    outer = evaluate_once(outer, {"message": first_record["Sns"]["Message"]})
     inner = read_members(outer.withColumn("wraps", F.col("message").isNotNull()), "message", address="input_file")
 
     addressed = holds(F.col("address").startswith(OBJECT_SCHEME))

@@ -1,7 +1,8 @@
-"""Decode one file body inside a task, with the standard parsers and without changing any value.
+"""Decode files inside a task, with the standard parsers and without changing any value.
 
-Spark's readers take paths, not bytes held in a column, and its JSON functions rewrite numbers
-(87.50 becomes 87.5), so this is the one place where records pass through Python.
+Spark's readers take paths, not bytes held in a column, rewrite JSON numbers (87.50 becomes 87.5) and
+fail a whole scan for one bad file. So each format has one parser here, for files of every size. It
+streams, holds a sheet of records at a time, and can read a CSV or Parquet file by ranges of bytes.
 """
 
 import csv
@@ -11,119 +12,219 @@ import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, zip_longest
+from itertools import chain, islice, zip_longest
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
 # Send this module along with the tasks, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_ROW = 0
-_BATCH_ROWS = 20_000
+WHOLE_FILE = range(2**62)
+SHEET_RECORDS = 10_000
+JSON_READ_CHARS = 1 << 20
 # The csv module would end a line at a lone carriage return. No decoded text holds this code point.
 _RETURN_STAND_IN = chr(0xD800)
+_JSON_CONTENT = re.compile(r"[^ \t\r\n]")
+
+
+class CutRecord(ValueError):
+    """A range of a CSV file ends inside quotes, so the next one did not begin at a record."""
 
 
 @dataclass
 class Sheet:
-    """A file's field names as written, and the text values under each distinct name."""
+    """The field names of a file as far as it was read, and the text values of some records under each name."""
 
     header: list[str | None]
-    columns: dict[str, Sequence[str | None]]
+    columns: dict[str, pa.StringArray]
     records: int
 
 
-def decode_csv(body: bytes) -> Sheet:
+def decode_csv(stream: BinaryIO, part: range = WHOLE_FILE) -> Iterator[Sheet]:
     """UTF-8 text under a header line. Empty and missing fields are null; surplus ones are ignored."""
-    lines = _csv_lines(body.decode("utf-8-sig"))
-    names = next(lines, None)
+    names = next(_csv_records(stream, WHOLE_FILE.stop), None)
     if names is None:
         raise ValueError("the file has no header")
-    records = [line[: len(names)] for line in lines]
-    columns = [[value or None for value in column] for column in zip_longest(names, *records)]
-    header = [column[0] for column in columns]
-    return Sheet(header, _first_by_name(header, (column[1:] for column in columns)), len(records))
-
-
-def decode_json(body: bytes) -> Sheet:
-    """One object or an array of objects. Numbers and booleans keep their written text."""
-    text = body.decode("utf-8-sig")
-    document = json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject_constant)
-    objects = document if isinstance(document, list) else [document]
-    if not all(isinstance(item, dict) for item in objects):
-        raise ValueError("the document is neither an object nor an array of objects")
-    if "\\u" in text:
+    if part.start > stream.tell():
+        stream.seek(part.start - 1)
+        stream.readline()
+    header = [name or None for name in names]
+    for records in _in_sheets(_csv_records(stream, part.stop)):
+        values = [pa.array(column[1:], pa.string()) for column in islice(zip_longest(names, *records), len(names))]
+        filled = (pc.if_else(pc.binary_length(column).cast(pa.bool_()), column, None) for column in values)
+        yield Sheet(header, _first_by_name(header, filled), len(records))
+
+
+def decode_json(stream: BinaryIO, part: range = WHOLE_FILE) -> Iterator[Sheet]:
+    """One object or an array of objects, always read whole. Numbers and booleans keep their written text."""
+    header = {}
+    for objects in _in_sheets(_JsonDocument(stream).objects()):
+        names = dict.fromkeys(chain.from_iterable(objects))
         # An escape may name half a character. Fail here, for this file alone, not for a whole batch.
-        json.dumps(objects, ensure_ascii=False).encode()
-    header = list(dict.fromkeys(chain.from_iterable(objects)))
-    columns = {name: [_json_text(item.get(name)) for item in objects] for name in header}
-    return Sheet(header, columns, len(objects))
+        "".join(names).encode()
+        header |= names
+        yield Sheet(list(header), {name: _json_texts([item.get(name) for item in objects]) for name in names}, len(objects))
 
 
-def decode_parquet(body: bytes) -> Sheet:
-    """A Parquet file with its own schema; typed values become text."""
-    table = pq.ParquetFile(pa.BufferReader(body)).read(use_threads=False)
-    header = table.column_names
-    return Sheet(header, _first_by_name(header, map(_arrow_text, table.columns)), table.num_rows)
+def decode_parquet(stream: BinaryIO, part: range = WHOLE_FILE) -> Iterator[Sheet]:
+    """A Parquet file with its own schema; typed values become text. A range gets its share of the row groups."""
+    size, file = stream.seek(0, io.SEEK_END), pq.ParquetFile(stream)
+    header = file.schema_arrow.names
+    yield Sheet(header, {}, 0)
+    for group in range(file.num_row_groups):
+        if group * size // file.num_row_groups in part:
+            for batch in file.iter_batches(SHEET_RECORDS, [group], use_threads=False):
+                yield Sheet(header, _first_by_name(header, map(_arrow_texts, batch.columns)), batch.num_rows)
 
 
 DECODERS = {"csv": decode_csv, "json": decode_json, "parquet": decode_parquet}
 
 
-def decode_files(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, fields: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Turn each file into one row about it, numbered ``FILE_ROW``, and one row per record.
+def open_file(uri: str) -> BinaryIO:
+    file_system, path = FileSystem.from_uri(uri)
+    return io.BufferedReader(file_system.open_input_file(path), 1 << 20)
 
-    ``fields`` get columns of their own and all other names go to the map ``extra_fields``.
-    """
-    pending: dict[str, list] = {name: [] for name in schema.names}
-
-    def add(rows: int, columns: dict) -> None:
-        for name, values in pending.items():
-            values.extend(columns.get(name) or [None] * rows)
-
-    def drain() -> list[pa.RecordBatch]:
-        table = pa.table(pending, schema=schema)
-        for values in pending.values():
-            values.clear()
-        return table.to_batches(_BATCH_ROWS)
-
-    for file in chain.from_iterable(batch.to_pylist() for batch in batches):
-        try:
-            if file["file_format"] not in DECODERS:
-                raise ValueError("unsupported file format")
-            sheet = DECODERS[file["file_format"]](file["body"])
-            file["header_fields"] = sheet.header
-        except (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException) as error:
-            if isinstance(error, MemoryError):
-                raise
-            sheet = Sheet([], {}, 0)
-            file.update(error_type=type(error).__name__, error_message=str(error))
-        add(1, {name: [value] for name, value in file.items()} | {"row_no": [FILE_ROW]})
-
-        known = {name: sheet.columns.pop(name, None) for name in fields}
-        extras = [list(zip(sheet.columns, values)) for values in zip(*sheet.columns.values())]
-        numbering = {"file_id": [file["file_id"]] * sheet.records, "row_no": range(1, sheet.records + 1)}
-        add(sheet.records, known | numbering | {"extra_fields": extras})
-        if len(pending["row_no"]) >= _BATCH_ROWS:
-            yield from drain()
-    yield from drain()
-
-
-def _csv_lines(text: str) -> Iterator[list[str]]:
-    csv.field_size_limit(2**31 - 1)
-    text, lone_returns = re.subn(r"\r(?!\n)", _RETURN_STAND_IN, text)
-    lines = filter(None, csv.reader(io.StringIO(text, newline="")))
-    if lone_returns:
-        return ([value.replace(_RETURN_STAND_IN, "\r") for value in line] for line in lines)
-    return lines
 
+def decode_files(batches: Iterable[pa.RecordBatch], schema: pa.Schema, fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Turn each input row into one row per record, and then one about the input, numbered ``FILE_ROW``.
 
-def _first_by_name(names: Sequence[str | None], columns: Iterable[Sequence]) -> dict[str, Sequence]:
-    bound: dict[str, Sequence] = {}
+    An input is a ``body``, or the bytes from ``begin`` to ``end`` of the file at ``uri``. A body that
+    fails gives no records; a range may have given some by then. ``fields`` get columns of their own,
+    and all other names go to the map ``extra_fields``.
+    """
+    for batch in batches:
+        waiting, size, files = [], 0, batch.to_pylist()
+        for file in files:
+            for records in _read(file, schema, fields):
+                waiting.append(records)
+                size += len(records)
+                if size >= SHEET_RECORDS:
+                    yield pa.concat_batches(waiting)
+                    waiting, size = [], 0
+        yield pa.concat_batches([*waiting, pa.RecordBatch.from_pylist(files, schema)])
+
+
+def _read(file: dict, schema: pa.Schema, fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The records of one input. Its header and number of records, or its error, are noted in ``file``."""
+    file.update(row_no=FILE_ROW, records=0)
+    try:
+        if file["file_format"] not in DECODERS:
+            raise ValueError("unsupported file format")
+        decode, held = DECODERS[file["file_format"]], "body" in file
+        with io.BytesIO(file["body"]) if held else open_file(file["uri"]) as stream:
+            for sheet in list(decode(stream)) if held else decode(stream, range(file["begin"], file["end"])):
+                if sheet.records:
+                    yield _record_batch(file, sheet, schema, fields)
+                file.update(header_fields=sheet.header, records=file["records"] + sheet.records)
+    except (ValueError, OverflowError, RecursionError, OSError, csv.Error, pa.ArrowException) as error:
+        if isinstance(error, MemoryError):
+            raise
+        file.update(header_fields=None, error_type=type(error).__name__, error_message=str(error))
+
+
+def _record_batch(file: dict, sheet: Sheet, schema: pa.Schema, fields: Sequence[str]) -> pa.RecordBatch:
+    count = sheet.records
+    columns = {name: sheet.columns[name] for name in fields if name in sheet.columns}
+    columns |= {name: np.full(count, file[name]) for name in ("file_id", "begin") if name in file}
+    columns["row_no"] = np.arange(1, count + 1) + file["records"]
+    if extras := {name: values for name, values in sheet.columns.items() if name not in fields}:
+        records, names = np.divmod(np.arange(count * len(extras)), len(extras))
+        offsets = np.arange(count + 1, dtype=np.int32) * len(extras)
+        values = pa.concat_arrays(list(extras.values())).take(names * count + records)
+        columns["extra_fields"] = pa.MapArray.from_arrays(offsets, pa.array(list(extras)).take(names), values)
+    arrays = [columns[field.name] if field.name in columns else pa.nulls(count, field.type) for field in schema]
+    return pa.record_batch(arrays, schema=schema)
+
+
+def _in_sheets(records: Iterator) -> Iterator[list]:
+    """Lists of records: at least one, even if it is empty."""
+    yield list(islice(records, SHEET_RECORDS))
+    while more := list(islice(records, SHEET_RECORDS)):
+        yield more
+
+
+def _csv_records(stream: BinaryIO, end: int) -> Iterator[list[str]]:
+    """The records in the lines that begin from the stream's position up to ``end``."""
+    cut_short = False
+
+    def lines() -> Iterator[str]:
+        nonlocal cut_short
+        position = stream.tell()
+        while position < end and (line := stream.readline()):
+            text = line.decode("utf-8" if position else "utf-8-sig")
+            position += len(line)
+            yield re.sub(r"\r(?!\n)", _RETURN_STAND_IN, text) if text.count("\r") > text.endswith("\r\n") else text
+        cut_short = bool(stream.read(1))
+
+    csv.field_size_limit(2**31 - 1)
+    for record in filter(None, csv.reader(lines())):
+        # The reader asks for a line beyond the last only if it is in the middle of a record.
+        if cut_short:
+            raise CutRecord("a quoted field runs past the end of the range")
+        has_returns = _RETURN_STAND_IN in "".join(record)
+        yield [value.replace(_RETURN_STAND_IN, "\r") for value in record] if has_returns else record
+
+
+class _JsonDocument:
+    """Hands the standard parser one element of the outer array at a time."""
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self._source = io.TextIOWrapper(stream, "utf-8-sig", newline="")
+        self._parser = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject_constant)
+        self._text, self._at = "", 0
+
+    def objects(self) -> Iterator[dict]:
+        if not self._skip("["):
+            yield self._object()
+        elif not self._skip("]"):
+            yield self._object()
+            while self._skip(","):
+                yield self._object()
+            if not self._skip("]"):
+                raise ValueError("the array is not closed")
+        if self._next_character():
+            raise ValueError("there is more after the document")
+
+    def _object(self) -> dict:
+        if self._next_character() != "{":
+            raise ValueError("the document is neither an object nor an array of objects")
+        while True:
+            try:
+                value, self._at = self._parser.raw_decode(self._text, self._at)
+                return value
+            except json.JSONDecodeError as error:
+                may_go_on = error.msg.startswith("Unterminated") or len(self._text) - error.pos < 16
+                if not may_go_on or not self._read_more():
+                    raise ValueError(error.msg) from None
+
+    def _skip(self, character: str) -> bool:
+        found = self._next_character() == character
+        self._at += found
+        return found
+
+    def _next_character(self) -> str:
+        while not (content := _JSON_CONTENT.search(self._text, self._at)):
+            self._at = len(self._text)
+            if not self._read_more():
+                return ""
+        self._at = content.start()
+        return content[0]
+
+    def _read_more(self) -> bool:
+        more = self._source.read(max(JSON_READ_CHARS, len(self._text) - self._at))
+        self._text, self._at = self._text[self._at :] + more, 0
+        return bool(more)
+
+
+def _first_by_name(names: Sequence[str | None], columns: Iterable[pa.Array]) -> dict[str, pa.Array]:
+    bound: dict[str, pa.Array] = {}
     for name, column in zip(names, columns):
         if name is not None:
             bound.setdefault(name, column)
@@ -134,15 +235,19 @@ def _reject_constant(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
 
 
-def _json_text(value: object) -> str | None:
-    return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+def _json_texts(values: list) -> pa.StringArray:
+    if not {str, type(None)} >= set(map(type, values)):
+        values = [v if v is None or isinstance(v, str) else json.dumps(v, ensure_ascii=False) for v in values]
+    return pa.array(values, pa.string())
 
 
-def _arrow_text(column: pa.ChunkedArray) -> list[str | None]:
+def _arrow_texts(column: pa.Array) -> pa.StringArray:
     if pa.types.is_decimal(column.type) and column.type.scale > 6:
         # Arrow would write the smallest of these with an exponent.
-        return [None if value is None else f"{value:f}" for value in column.to_pylist()]
+        return pa.array([None if value is None else f"{value:f}" for value in column.to_pylist()], pa.string())
     try:
-        return column.cast(pa.string()).to_pylist()
+        texts = column.cast(pa.string())
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
-        return [None if value is None else str(value) for value in column.to_pylist()]
+        return pa.array([None if value is None else str(value) for value in column.to_pylist()], pa.string())
+    texts.validate(full=True)
+    return texts

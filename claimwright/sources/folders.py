@@ -1,209 +1,96 @@
 """Open a folder of delivered CSV, JSON, Parquet and Avro files, each by its own header or schema.
 
-Small files are decoded whole, many to a task. Large CSV and Parquet files, and all Avro files, go
-through Spark's own readers, which split them across tasks, with one scan per distinct layout. Only
-paths and headers are collected, never records. A JSON document cannot be split.
+A file's size decides only how many tasks read it, never how it is parsed. A CSV file is cut at line
+ends, and each range checks that it ends outside quotes, which proves that the next one began at a
+record. The rare file that fails this is read again in one piece, as a JSON document always is. Tasks
+reach the files through PyArrow, so the folder must be one that all executors can open that way.
 """
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
-
-import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from claimwright.functions.logic import named
-from claimwright.plans.skew import lookup_join
-from claimwright.plans.staging import materialize, run_together, union_all
-from claimwright.sources.uploads import RECORD_COLUMNS, RECORD_FIELDS, Deliveries, file_format, open_uploads
+from claimwright.operators.intake import repartition_by_size
+from claimwright.plans.skew import splittable_join
+from claimwright.plans.staging import materialize, union_all
+from claimwright.sources.avro import decode_avro
+from claimwright.sources.decoders import FILE_ROW, WHOLE_FILE, CutRecord
+from claimwright.sources.listing import list_folder
+from claimwright.sources.uploads import FILE_COLUMNS, RECORD_COLUMNS, Deliveries, decode, file_format
 
-LARGE_FILE_BYTES = 16 * 1_024**2
-MAX_JSON_BYTES = 2**31 - 1
+SPLIT_BYTES = 32 * 1_024**2
 
-# Spark's Avro reader is part of spark-sql; only its short name needs the separate connector.
-AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
-_SOURCES = {"avro": AVRO_SOURCE, "parquet": "parquet"}
-_AVRO_MAGIC, _AVRO_SYNC_BYTES = "Obj\x01", 16
-_FINDINGS = pa.schema({"object_key": pa.string(), "header_fields": pa.list_(pa.string()), "error": pa.string()})
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 64 * 1_024
+_FINDINGS = ("header_fields", "error_type", "error_message")
+_RANGE_COLUMNS = {name: FILE_COLUMNS[name] for name in _FINDINGS} | dict.fromkeys(["begin", "records", "skipped"], "bigint")
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """Files that one scan can read, or that are unreadable for one reason."""
+def open_folder(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> Deliveries:
+    """Open every file below a folder. ``file_id`` is a hash of its path, which is its ``object_key``."""
+    identity = {"file_id": F.xxhash64("uri"), "bucket_name": F.lit(None).cast("string"), "object_key": F.col("full_path")}
+    return open_files(list_folder(spark, folder).withColumns(identity), split_bytes)
 
-    paths: Sequence[str]
-    header: Sequence[str | None] | None = None
-    scan: Callable[[list[str]], DataFrame] | None = None
-    error: str | None = None
 
+def open_files(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> Deliveries:
+    """Open files of ``list_folder`` that were given a ``file_id``, ``bucket_name`` and ``object_key``.
 
-def open_folder(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> Deliveries:
-    """Open every file below a folder. ``file_id`` is a hash of its path, which is its ``object_key``."""
-    objects = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    # Conditions on file metadata are settled in the listing, so no other file is opened.
-    kind, size = F.coalesce(file_format("_metadata.file_name"), F.lit("")), F.col("_metadata.file_size")
-    is_small = size <= large_file_bytes
-    whole = (kind.isin("csv", "parquet") & is_small) | ((kind == "json") & (size <= MAX_JSON_BYTES))
-
-    def listed(condition: Column, *more: Column) -> DataFrame:
-        facts = {
-            "file_id": _file_id(),
-            "bucket_name": F.lit(None).cast("string"),
-            "object_key": F.col("path"),
-            "size_bytes": F.col("length"),
-            "arrived_at": F.col("modificationTime"),
-        }
-        return objects.where(condition).select(*named(facts), *more)
-
-    decoded = open_uploads(listed(whole, F.col("content").alias("body")).withColumnRenamed("file_id", "upload_id"))
-    typed = union_all(
-        [
-            listed((kind == "avro") & is_small, kind.alias("kind"), _avro_header().alias("likeness")),
-            listed(kind.isin(*_SOURCES) & ~is_small, kind.alias("kind"), F.col("path").alias("likeness")),
-        ]
-    )
-    layouts = [*_csv_layouts(listed((kind == "csv") & ~is_small)), *_typed_layouts(typed)]
-    per_path = [
-        {"object_key": path, "header_fields": layout.header, "error": layout.error}
-        for layout in layouts
-        for path in layout.paths
-    ]
-    findings = spark.createDataFrame(pa.Table.from_pylist(per_path, _FINDINGS))
-    unreadable = F.col("header_fields").isNull()
-    errors = {
-        "error_type": F.when(unreadable, "UnreadableFile"),
-        "error_message": F.when(unreadable, F.coalesce("error", F.lit("unsupported file format or size"))),
-    }
-    scanned = listed(~whole).join(findings, "object_key", "left").withColumns(errors).drop("error")
-    scans = [_records(layout) for layout in layouts if layout.scan]
-    return Deliveries(
-        files=union_all([decoded.files, scanned, _empty_files(objects)]),
-        rows=decoded.rows.unionByName(_number_rows(union_all(scans))) if scans else decoded.rows,
+    A file that fails anywhere gives no records at all, and never affects another.
+    """
+    files = files.withColumn("file_format", F.coalesce(file_format("object_key"), F.lit("")))
+    kind, size = F.col("file_format"), F.col("size_bytes")
+    is_large_json = (kind == "json") & (size > split_bytes)
+    work, any_avro, any_large_json = files.agg(
+        F.sum(size + _OPEN_COST_BYTES), F.bool_or(kind == "avro"), F.bool_or(is_large_json)
+    ).first()
+
+    last_begin = F.when(kind.isin("csv", "parquet"), F.greatest(size - 1, F.lit(0))).otherwise(0)
+    tasks = max(math.ceil((work or 0) / SPLIT_BYTES), files.sparkSession.sparkContext.defaultParallelism)
+    ranges = (
+        files.where((kind != "avro") & ~is_large_json)
+        .withColumn("begin", F.explode(F.sequence(F.lit(0), last_begin, F.lit(split_bytes))))
+        .withColumn("end", F.col("begin") + split_bytes)
+        .repartition(tasks, "file_id", "begin")
     )
-
-
-def _empty_files(objects: DataFrame) -> DataFrame:
-    """Files without a single byte, which Spark lists but gives no row for."""
-    addresses = objects.sparkSession.createDataFrame(pa.table({"uri": pa.array(objects.inputFiles(), pa.string())}))
-    uri = F.regexp_replace("uri", r"\A(\w+):///", "$1:/")
-    facts = {
-        "file_id": F.xxhash64(uri),
-        "object_key": F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))),
-        "size_bytes": F.lit(0).cast("long"),
-        "error_type": F.lit("UnreadableFile"),
-        "error_message": F.lit("the file is empty"),
-    }
-    return addresses.select(*named(facts)).join(objects.select(_file_id().alias("file_id")), "file_id", "left_anti")
-
-
-def _csv_layouts(files: DataFrame) -> list[_Layout]:
-    """Look through the files' lines for their headers, for bad bytes and for quoted line breaks."""
-    spark = files.sparkSession
-    paths = dict(files.select("file_id", "object_key").collect())
-    if not paths:
-        return []
-    line, split = F.col("value"), F.col("split")
-    lines = spark.read.text(_literally(paths.values())).select(
-        *_position(),
-        line,
-        (F.regexp_count(line, F.lit('"')) % 2 == 1).alias("open_quote"),
-        (~F.is_valid_utf8(line)).alias("bad_bytes"),
+    decoded = materialize(_decode_ranges(ranges))
+    miscut = decoded.where(F.col("error_type") == CutRecord.__name__).select("file_id").distinct()
+    if any_large_json or not miscut.isEmpty():
+        unsplit = materialize(files.where(is_large_json).unionByName(files.join(miscut, "file_id", "left_semi")))
+        kept = splittable_join(decoded, unsplit.select("file_id"), ["file_id"], "left_anti")
+        decoded = kept.unionByName(_decode_unsplit(unsplit))
+    return _assemble(files, union_all([decoded, decode_avro(files.where(kind == "avro"))]) if any_avro else decoded)
+
+
+def _decode_ranges(ranges: DataFrame) -> DataFrame:
+    return decode(ranges.select("file_id", "uri", "file_format", "begin", "end"), RECORD_COLUMNS | _RANGE_COLUMNS)
+
+
+def _decode_unsplit(files: DataFrame) -> DataFrame:
+    """One task streams each file, and its records are then spread out for the work that follows."""
+    count, total_bytes = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    whole = files.repartition(count).withColumns({"begin": F.lit(0), "end": F.lit(WHOLE_FILE.stop)})
+    return materialize(repartition_by_size(_decode_ranges(whole), total_bytes // count, count))
+
+
+def _assemble(files: DataFrame, decoded: DataFrame) -> Deliveries:
+    """Judge each file by all its ranges, and number its records across them."""
+    in_order = Window.partitionBy("file_id").orderBy("begin")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranges = materialize(
+        decoded.where(F.col("row_no") == FILE_ROW).select(
+            "file_id",
+            "begin",
+            (F.sum("records").over(in_order) - F.col("records") - F.coalesce("skipped", F.lit(0))).alias("offset"),
+            (F.row_number().over(in_order) == 1).alias("opens_file"),
+            *(F.first(name, ignorenulls=True).over(whole_file).alias(name) for name in _FINDINGS),
+        )
     )
-    per_file = (
-        lines.where(((split == 0) & (line != "")) | F.col("open_quote") | F.col("bad_bytes"))
-        .groupBy("file_id")
-        .agg(F.min_by(line, F.struct(split, "position")), F.max("open_quote"), F.max("bad_bytes"))
+    sound = F.col("error_type").isNull()
+    findings = ranges.where("opens_file").withColumn("header_fields", F.when(sound, F.col("header_fields")))
+    offsets = ranges.where(sound).select("file_id", "begin", "offset")
+    records = splittable_join(decoded.where(F.col("row_no") > FILE_ROW), offsets, ["file_id", "begin"], "inner")
+    return Deliveries(
+        files=files.join(findings, "file_id").select(*FILE_COLUMNS),
+        rows=records.withColumn("row_no", F.col("row_no") + F.col("offset")).select(*RECORD_COLUMNS),
     )
-    alike = defaultdict(list)
-    for file_id, first_line, multiline, bad_bytes in per_file.collect():
-        if not bad_bytes:
-            alike[first_line, multiline].append(paths.pop(file_id))
-
-    layouts = [_Layout(list(paths.values()), error="the file is not UTF-8 text with a header")]
-    for (first_line, multiline), members in alike.items():
-        header = [name or None for name in next(csv.reader([first_line]))]
-        schema = ", ".join(f"column_{position} string" for position in range(len(header)))
-        # A file with quoted line breaks has to be read from its start, so only such files are not split.
-        reader = spark.read.schema(schema).options(header=True, escape='"', multiLine=multiline)
-        layouts.append(_Layout(members, header, reader.csv))
-    return layouts
-
-
-def _typed_layouts(files: DataFrame) -> list[_Layout]:
-    """Group Avro and Parquet files by schema, reading it from one file of each ``likeness``."""
-    spark = files.sparkSession
-    alike = defaultdict(list)
-    for path, kind, likeness in files.select("object_key", "kind", "likeness").collect():
-        alike[kind, likeness].append(path)
-
-    def schema_of(kind: str, likeness: str | None) -> StructType | None:
-        try:
-            return likeness and spark.read.format(_SOURCES[kind]).load(_literally(alike[kind, likeness][:1])).schema
-        except (PySparkException, Py4JJavaError):
-            return None
-
-    by_schema = defaultdict(list)
-    for (kind, likeness), schema in zip(alike, run_together(spark, *(partial(schema_of, *key) for key in alike))):
-        by_schema[kind, schema] += alike[kind, likeness]
-    return [
-        _Layout(paths, error=f"the file is not a whole {kind} file")
-        if schema is None
-        else _Layout(paths, schema.names, spark.read.format(_SOURCES[kind]).schema(schema).load)
-        for (kind, schema), paths in by_schema.items()
-    ]
-
-
-def _avro_header() -> Column:
-    """A digest of a container's metadata, which holds its schema; null unless the file is whole.
-
-    The metadata ends at the first zero byte. The marker after it also ends every block of records.
-    """
-    text = F.decode("content", "ISO-8859-1")
-    metadata = F.substring_index(text, "\0", 1)
-    marker = F.substr(text, F.length(metadata) + 2, F.lit(_AVRO_SYNC_BYTES))
-    return F.when(text.startswith(_AVRO_MAGIC) & text.endswith(marker), F.sha2(metadata, 256))
-
-
-def _records(layout: _Layout) -> DataFrame:
-    """A layout's records as text, bound to the claim fields by exact name."""
-    scan = layout.scan(_literally(layout.paths))
-    values: dict[str, Column] = {}
-    for name, column in zip(layout.header, scan.columns):
-        if name is not None:
-            values.setdefault(name, F.col(f"`{column.replace('`', '``')}`").cast("string"))
-    standard = {name: values.pop(name, F.lit(None).cast("string")) for name in RECORD_FIELDS}
-    entries = [part for name, value in values.items() for part in (F.lit(name), value)]
-    extras = F.create_map(*entries) if entries else F.lit(None).cast(RECORD_COLUMNS["extra_fields"])
-    return scan.select(*_position(), *named(standard), extras.alias("extra_fields"))
-
-
-def _number_rows(records: DataFrame) -> DataFrame:
-    """Number records within their file: a record's place in its split plus the earlier splits' sizes."""
-    records = materialize(records)
-    splits = records.groupBy("file_id", "split").agg(F.min("position").alias("first"), F.count("*").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("file_id").orderBy("split")) - F.col("size")
-    offsets = splits.select("file_id", "split", (earlier - F.col("first") + 1).alias("offset"))
-    numbered = lookup_join(records, offsets, ["file_id", "split"])
-    return numbered.withColumn("row_no", F.col("position") + F.col("offset")).select(*RECORD_COLUMNS)
-
-
-def _position() -> list[Column]:
-    """A record's file and split, and a number that counts up by one within the split."""
-    split, position = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
-    return named({"file_id": _file_id(), "split": split, "position": position})
-
-
-def _file_id() -> Column:
-    return F.xxhash64("_metadata.file_path")
-
-
-def _literally(paths: Sequence[str]) -> list[str]:
-    """Escape the characters that Spark would take for a glob pattern."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]

@@ -1,25 +1,36 @@
-"""Read members out of JSON messages that may be null, cut off or of an unexpected shape."""
+"""Read members out of JSON messages that may be null, cut off, of any size or of an unexpected shape."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.functions.logic import holds
 from claimwright.plans.staging import evaluate_once
 
-_END_MARK = "end of message"
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+
+
+def parse_json(text: Column | str, schema: str) -> Column:
+    """The declared members; null where the type differs. ``string`` takes any value, and of repeated names the last."""
+    return F.from_json(text, schema, _STRICT_AND_UNLIMITED)
 
 
 def read_members(messages: DataFrame, text: str, **members: str | tuple[str, str]) -> DataFrame:
-    """Replace a column of JSON text by some of its members and the flag ``is_json``.
+    """Replace a column of JSON text by some of its top-level members and the flag ``is_json``.
 
-    A member is a path such as ``Records[0].Sns.Message``, read as text, or a path with a Spark type.
-    All members are null unless the whole text is one JSON value.
+    A member is a name, read as text, or a name with a Spark type. All members are null unless the
+    whole text is one JSON value.
     """
     # Spark stops reading after the first value. Reaching a mark behind it proves that nothing follows.
-    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    is_json = holds(F.try_variant_get(text, "$[1]", "string") == _END_MARK)
-    columns = {"is_json": is_json}
-    for name, member in members.items():
-        path, data_type = (member, "string") if isinstance(member, str) else member
-        columns[name] = F.when(is_json, F.try_variant_get(text, f"$[0].{path}", data_type))
-    return evaluate_once(messages, {text: F.try_parse_json(marked)}).withColumns(columns).drop(text)
+    mark = F.xxhash64(text).cast("string")
+    marked = parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    parsed = {"is_json": holds(F.get(marked, 1) == mark)}
+    typed = {name: (member, "string") if isinstance(member, str) else member for name, member in members.items()}
+    if typed:
+        parsed[text] = parse_json(text, ", ".join(f"`{member}` {data_type}" for member, data_type in typed.values()))
+    columns = {name: F.when(F.col("is_json"), F.col(text)[member]) for name, (member, _) in typed.items()}
+    return evaluate_once(messages, parsed).withColumns(columns).drop(text)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from claimwright.fields import CLAIM_FIELDS, OPTIONAL_FIELDS
 from claimwright.functions.logic import first_label
+from claimwright.plans.skew import spread_over_cores
 from claimwright.plans.staging import materialize
 from claimwright.sources import decoders
 
@@ -57,7 +58,7 @@ def file_format(key: Column | str) -> Column:
 
 
 def open_uploads(uploads: DataFrame, only: Column | None = None) -> Deliveries:
-    """Decode every body once, without a shuffle. One bad file never affects another.
+    """Decode every body once, on all cores. One bad file never affects another.
 
     ``only`` is a condition on key and size. Uploads that fail it are listed but left unopened.
     """
@@ -72,11 +73,14 @@ def open_uploads(uploads: DataFrame, only: Column | None = None) -> Deliveries:
     )
     if only is not None:
         bodies = bodies.withColumns({name: F.when(only, F.col(name)) for name in ("file_format", "body")})
-    columns = FILE_COLUMNS | RECORD_COLUMNS
-    schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
-    decode = partial(decoders.decode_files, schema=to_arrow_schema(schema), fields=RECORD_FIELDS)
-    decoded = materialize(bodies.mapInArrow(decode, schema))
+    decoded = materialize(decode(spread_over_cores(bodies, ["file_id"]), FILE_COLUMNS | RECORD_COLUMNS))
     return Deliveries(
         files=decoded.where(F.col("row_no") == decoders.FILE_ROW).select(*FILE_COLUMNS),
         rows=decoded.where(F.col("row_no") > decoders.FILE_ROW).select(*RECORD_COLUMNS),
     )
+
+
+def decode(inputs: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Run ``decoders.decode_files`` over the inputs, keeping the columns of the given names and types."""
+    schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
+    return inputs.mapInArrow(partial(decoders.decode_files, schema=to_arrow_schema(schema), fields=RECORD_FIELDS), schema)

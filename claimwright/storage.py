@@ -1,5 +1,6 @@
 """Folder operations on whatever file system a path names, through Spark's Hadoop client."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,11 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def without_globs(paths: list[str]) -> list[str]:
+    """Escape the characters that Spark's readers would take for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -4,12 +4,14 @@ from datetime import date
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from claimwright.jobs.etl import run_folder_etl
 from claimwright.jobs.validation import run_folder_validation
-from claimwright.sources.folders import AVRO_SOURCE, open_folder
+from claimwright.sources.avro import AVRO_SOURCE
+from claimwright.sources.folders import open_folder
 from tests.builders import CONTEXT, claim, csv_body, parquet_body, rows_of
 from tests.compare import assert_same_rows
 
@@ -50,10 +52,9 @@ def folder(tmp_path):
     return str(tmp_path / "in")
 
 
-def test_split_reading_equals_whole_reading(spark, folder, configure):
+def test_split_reading_equals_whole_reading(spark, folder):
     whole = open_folder(spark, folder)
-    configure({"spark.sql.files.maxPartitionBytes": "8k"})
-    split = open_folder(spark, folder, large_file_bytes=0)
+    split = open_folder(spark, folder, split_bytes=2_000)
 
     assert_same_rows(records_by_name(split), records_by_name(whole))
     assert rows_of(split.files, "object_key", "header_fields") == rows_of(whole.files, "object_key", "header_fields")
@@ -67,6 +68,32 @@ def test_split_reading_equals_whole_reading(spark, folder, configure):
     assert rows_of(plain, "row_no", "claim_id") == [(n, claim(n)["claim_id"]) for n in range(1, 1_501)]
 
 
+@pytest.mark.parametrize("split_bytes", [9, 1 << 30])
+def test_size_never_changes_how_a_file_is_parsed(spark, tmp_path, split_bytes):
+    sound = parquet_body(pa.table({"status": ["a", "b"], "STATUS": ["x", "y"]}), row_group_size=1)
+    second_page = pq.ParquetFile(pa.BufferReader(sound)).metadata.row_group(1).column(0).data_page_offset
+    bodies = {
+        "cased.parquet": sound,
+        "corrupt.parquet": sound[:second_page] + b"\xff" * 12 + sound[second_page + 12 :],
+        "returns.csv": b"status\na\rb\n   \n\n5\" disk\nlast",
+        "breaks.csv": b'status\n"a long\nquoted\nvalue"\nnext\n',
+        "late-damage.csv": b"status\n" + b"fine\n" * 9 + b"\xff\n",
+        "array.json": b'[{"status": 1.50}, {"status": "z"}]',
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body)
+    opened = open_folder(spark, str(tmp_path), split_bytes)
+    statuses = {
+        "array.json": ["1.50", "z"],
+        "breaks.csv": ["a long\nquoted\nvalue", "next"],
+        "cased.parquet": ["a", "b"],
+        "returns.csv": ["a\rb", "   ", '5" disk', "last"],
+    }
+    expected = [(name, *record) for name, values in statuses.items() for record in enumerate(values, 1)]
+    assert rows_of(records_by_name(opened), "name", "row_no", "status") == expected
+    assert rows_of(opened.unreadable.select(name_of("object_key"))) == [("corrupt.parquet",), ("late-damage.csv",)]
+
+
 def test_each_avro_file_is_read_by_its_own_schema(spark, tmp_path):
     text = pa.table({"claim_id": ["A", None, ""], "amount": ["abc", " 1", None]})
     record = {"amount": Decimal("87.50"), "service_date": date(2024, 1, 5), "procedure_code": 100, "x": 1}

@@ -30,6 +30,14 @@ def test_a_payload_must_be_one_whole_json_value(spark):
     assert read == [(True, value) for value in whole.values()] + [(False, None)] * len(broken)
 
 
+def test_repeated_names_and_huge_payloads_are_still_json(spark):
+    records = json.dumps([announcement(size=2048.0), 7, announcement(size=1.5)])
+    payloads = [f'{{"x": 1, "x": 2, "Records": {records}}}', f'{{"x": "{"y" * (20 << 20)}", "Records": {records}}}']
+    events = frame(spark, "arrival_events", [{"event_id": n, "payload": text} for n, text in enumerate(payloads)])
+    sizes = rows_of(intake.flatten_arrivals(events), "event_id", "record_no", "size_bytes")
+    assert sizes == [(event, *record) for event in (0, 1) for record in [(1, 2_048), (2, None), (3, None)]]
+
+
 def test_a_broken_record_leaves_its_neighbours_alone(spark):
     records = [None, announcement(size=10**8 + 1), announcement(size="2048"), announcement(key="claims/a.zip")]
     events = frame(spark, "arrival_events", [notification(1, AS_OF, *records), notification(2, AS_OF)])

@@ -14,6 +14,7 @@ import pytest
 from claimwright.fields import CLAIM_FIELDS
 from claimwright.queries import curation, intake, streams
 from claimwright.queries.cross_checks import cross_check_sql
+from claimwright.sources import decoders
 from claimwright.sources.decoders import Sheet, decode_csv, decode_json, decode_parquet
 from claimwright.sources.tables import table_path
 from claimwright.sources.uploads import open_uploads
@@ -24,22 +25,40 @@ READERS = (intake.read_csv_claims, intake.read_json_claims, intake.read_parquet_
 CSV_FIELD = re.compile(r'(?:"((?:[^"]|"")*)"|([^,]*)),')
 
 
+def decoded(decode, body):
+    *_, last = decode(io.BytesIO(body))
+    return Sheet(last.header, {name: column.to_pylist() for name, column in last.columns.items()}, last.records)
+
+
 def test_csv_values_stay_as_written():
     body = '\ufeffa,b,a,\r\n\r\n" x,""y""\nz",007,ignored,,surplus\n\nNA\n"",C:\\n\rx'.encode()
     columns = {"a": [' x,"y"\nz', "NA", None], "b": ["007", None, "C:\\n\rx"]}
-    assert decode_csv(body) == Sheet(["a", "b", "a", None], columns, 3)
+    assert decoded(decode_csv, body) == Sheet(["a", "b", "a", None], columns, 3)
 
 
 def test_a_very_long_csv_field_is_whole():
-    assert decode_csv(b"a\n" + b"x" * 500_000).columns == {"a": ["x" * 500_000]}
+    assert decoded(decode_csv, b"a\n" + b"x" * 500_000).columns == {"a": ["x" * 500_000]}
 
 
 def test_json_numbers_keep_their_text():
     body = b'[{"a": 87.50, "b": true}, {"a": 1E+2, "c": null}, {"a": "", "b": "\\u00fc"}, {}]'
     columns = {"a": ["87.50", "1E+2", "", None], "b": ["true", None, "ü", None], "c": [None] * 4}
-    assert decode_json(body) == Sheet(["a", "b", "c"], columns, 4)
-    assert decode_json(b'{"a": -0}') == Sheet(["a"], {"a": ["-0"]}, 1)
-    assert decode_json(b"[]") == Sheet([], {}, 0)
+    assert decoded(decode_json, body) == Sheet(["a", "b", "c"], columns, 4)
+    assert decoded(decode_json, b'{"a": -0}') == Sheet(["a"], {"a": ["-0"]}, 1)
+    assert decoded(decode_json, b"[]") == Sheet([], {}, 0)
+
+
+@pytest.mark.parametrize("read_chars", [1, 7, 64])
+def test_a_json_array_is_parsed_as_a_stream(monkeypatch, read_chars):
+    monkeypatch.setattr(decoders, "JSON_READ_CHARS", read_chars)
+    monkeypatch.setattr(decoders, "SHEET_RECORDS", 100)
+    records = [{"n": n * 1.5, "text": '🙂"}, ' * (n % 9), "flag": None} for n in range(1_000)]
+    stream = io.BytesIO(body := json.dumps(records, indent=1).encode())
+    sheets = decode_json(stream)
+    first = next(sheets)
+    assert stream.tell() < len(body) / 2
+    read = [record for sheet in (first, *sheets) for record in pa.table(sheet.columns).to_pylist()]
+    assert read == [record | {"n": str(record["n"])} for record in records]
 
 
 def test_parquet_values_become_text():
@@ -52,7 +71,7 @@ def test_parquet_values_become_text():
             "text": pa.array(["", "x"]).dictionary_encode(),
         }
     )
-    assert decode_parquet(parquet_body(table)).columns == {
+    assert decoded(decode_parquet, parquet_body(table)).columns == {
         "day": ["2024-01-05", None],
         "code": ["100", "-1"],
         "cents": ["87.50", "0.00"],
