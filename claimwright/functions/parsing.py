@@ -12,6 +12,8 @@ TOTAL_TYPE = "decimal(20,2)"
 _DATE = r"(?s)\s*+(?!0000)[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?:[T ].*+)?)?)?\s*+"
 _NUMBER = r"\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+"
 _PLAIN_AMOUNT = r"[0-9]{1,8}\.[0-9]{2}"
+# A number with a larger exponent is shown as it was written.
+_MAX_EXPANDED_EXPONENT = 10_000
 
 
 def matches_wholly(text: Column, pattern: str) -> Column:
@@ -67,9 +69,34 @@ def is_positive(text: Column, number: Column) -> Column:
 
 
 def dollars(text: Column, number: Column) -> Column:
-    """A written number to the nearest cent, like $123,456.70."""
-    exact = F.format_number(text.try_cast("decimal(38,2)"), 2)
-    return F.concat(F.lit("$"), F.coalesce(exact, F.format_number(number, 2)))
+    """A written number of a dollar or more to the nearest cent, like $123,456.70, whatever its size."""
+    moderate = F.format_number(text.try_cast("decimal(38,2)"), 2)
+    # Inside a function of an array, each step is worked out once, and only for the rare huge number.
+    huge = F.array(F.regexp_replace(text, r"[\s+]", ""))
+    for step in (_as_mills, _mills_as_cents, _cents_as_dollars):
+        huge = F.transform(huge, step)
+    return F.concat(F.lit("$"), F.when(F.abs(number) < 1e35, moderate).otherwise(F.coalesce(huge[0], F.trim(text))))
+
+
+def _as_mills(numeral: Column) -> Column:
+    """The digits up to the third decimal, after a leading zero; null if an exponent adds too many."""
+    whole, fraction, exponent = (F.regexp_extract(numeral, r"([0-9]*)\.?([0-9]*)[eE]?(.*)", part) for part in (1, 2, 3))
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
+    digits = F.rpad(F.concat(F.lit("0"), whole, fraction), F.length(whole) + shift + 4, "0")
+    return F.when(shift <= _MAX_EXPANDED_EXPONENT, digits)
+
+
+def _mills_as_cents(mills: Column) -> Column:
+    """Round half up, by raising the last digit below 9 and clearing the nines after it."""
+    cents = F.left(mills, F.length(mills) - 1)
+    stem = F.rtrim(cents, F.lit("9"))
+    raised = F.concat(F.left(stem, F.length(stem) - 1), F.translate(F.right(stem, F.lit(1)), "012345678", "123456789"))
+    return F.when(F.right(mills, F.lit(1)) >= "5", F.rpad(raised, F.length(cents), "0")).otherwise(cents)
+
+
+def _cents_as_dollars(cents: Column) -> Column:
+    whole = F.reverse(F.ltrim(F.left(cents, F.length(cents) - 2), F.lit("0")))
+    return F.concat(F.reverse(F.regexp_replace(whole, "...(?=.)", "$0,")), F.lit("."), F.right(cents, F.lit(2)))
 
 
 def _exact(text: Column) -> Column:

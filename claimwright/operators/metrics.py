@@ -5,6 +5,7 @@ bin, however busy a deployment is.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ TIMING_METRICS = ("Duration",)
 
 
 def aggregate_bins(rows: DataFrame, keys: Sequence[str], seconds: int, *aggregates: Column) -> DataFrame:
-    """Aggregate per key and UTC-aligned bin of ``ts``. A stream's watermark expires the old bins."""
+    """Aggregate per key and UTC-aligned bin of ``ts``. Also works on a stream."""
     binned = rows.groupBy(*keys, F.window("ts", f"{seconds} seconds")).agg(*aggregates)
     return binned.withColumn("window", F.col("window.start")).withColumnRenamed("window", "bin_start")
 
@@ -59,27 +60,36 @@ def cost_rollup(points: DataFrame) -> DataFrame:
     return daily.withColumns({"month_to_date": cost.over(month), "monthly_cost": cost.over(whole_month)})
 
 
-def anomaly_bands(points: DataFrame, history: int = 48, min_history: int = 12, width: float = 3.0) -> DataFrame:
+def anomaly_bands(
+    points: DataFrame, until: datetime | None = None, history: int = 48, min_history: int = 12, width: float = 3.0
+) -> DataFrame:
     """Learn each series' normal range from its own past, and flag the bins that leave it.
 
-    Counts are summed and timings averaged per hour; the daily metrics give their maximum per day.
+    Counts are summed and timings averaged per hour; the daily metrics give their maximum per day. A
+    count is 0 in each hour without points, up to ``until`` or else its last point, so outages show.
+
     The band lies ``width`` spreads below the first and above the third quartile of the previous
-    ``history`` bins with data. Quartiles keep an incident from widening the band that should catch
-    the next one. The spread is their distance, but at least 1 and at least 2% of the median, so a
-    flat series does not flag every flicker. ``verdict`` is learning, high, low or normal.
+    ``history`` bins. Quartiles keep an incident from widening the band that should catch the next one.
+    The spread is their distance, but at least 1 and at least 2% of the median, so a flat series does not
+    flag every flicker. After some days, each hour is measured against the same hour of the past week,
+    so a quiet night is normal and a quiet noon is not. ``verdict`` is learning, high, low or normal.
     """
-    observed = (
-        F.when(F.col("metric").isin(*DAILY_METRICS), F.col("maximum").cast("double"))
-        .when(F.col("metric").isin(*TIMING_METRICS), F.col("average"))
-        .otherwise(F.col("total").cast("double"))
-    )
-    bins = metric_rollup(points, HOUR).select(*SERIES, "bin_start", "period_seconds", observed.alias("observed"))
-    past = Window.partitionBy(*SERIES).orderBy("bin_start").rowsBetween(-history, -1)
-    with_past = bins.withColumn("past", F.sort_array(F.collect_list("observed").over(past)))
 
-    known = F.size("past")
+    def quantile(values: str, share: float, least: int) -> Column:
+        return F.when(F.size(values) >= least, F.element_at(values, F.ceil(F.size(values) * share).cast("int")))
+
+    def earlier(value: Column, count: int, *alike: Column) -> Column:
+        past = Window.partitionBy(*SERIES, *alike).orderBy("bin_start").rowsBetween(-count, -1)
+        return F.sort_array(F.collect_list(value).over(past))
+
+    bins, observed = _observed_bins(points, until), F.col("observed")
+    with_past = (
+        bins.withColumn("same_hour", earlier(observed, 7, F.unix_seconds("bin_start") % DAY))
+        .withColumn("usual", F.when(F.col("period_seconds") == HOUR, quantile("same_hour", 0.5, least=3)))
+        .withColumns({"levels": earlier(observed, history), "departures": earlier(observed - F.col("usual"), history)})
+    )
     q1, median, q3 = (
-        F.when(known >= min_history, F.element_at("past", F.ceil(known * share).cast("int")))
+        F.coalesce(F.col("usual") + quantile("departures", share, min_history), quantile("levels", share, min_history))
         for share in (0.25, 0.5, 0.75)
     )
     margin = width * F.greatest(q3 - q1, F.abs(median) * 0.02, F.lit(1.0))
@@ -89,9 +99,29 @@ def anomaly_bands(points: DataFrame, history: int = 48, min_history: int = 12, w
     verdict = first_label(
         {
             "learning": F.col("expected").isNull(),
-            "high": F.col("observed") > F.col("upper_bound"),
-            "low": F.col("observed") < F.col("lower_bound"),
+            "high": observed > F.col("upper_bound"),
+            "low": observed < F.col("lower_bound"),
         },
         "normal",
     )
     return banded.withColumn("verdict", verdict)
+
+
+def _observed_bins(points: DataFrame, until: datetime | None) -> DataFrame:
+    """One figure per series and bin. Each bin of a count is followed by the silent hours up to its next."""
+    metric, start = F.col("metric"), F.unix_seconds("bin_start")
+    observed = (
+        F.when(F.col("hour") > start, 0.0)
+        .when(metric.isin(*DAILY_METRICS), F.col("maximum").cast("double"))
+        .when(metric.isin(*TIMING_METRICS), F.col("average"))
+        .otherwise(F.col("total").cast("double"))
+    )
+    end = F.lit(until and int(until.timestamp())).cast("long")
+    following = F.coalesce(F.lead(start).over(Window.partitionBy(*SERIES).orderBy("bin_start")), end)
+    last_silent = F.when(~metric.isin(*DAILY_METRICS, *TIMING_METRICS), F.least(following, end) - HOUR)
+    return (
+        metric_rollup(points, HOUR)
+        .withColumn("last_hour", F.greatest(last_silent, start))
+        .withColumn("hour", F.explode(F.sequence(start, "last_hour", F.lit(HOUR))))
+        .select(*SERIES, F.timestamp_seconds("hour").alias("bin_start"), "period_seconds", observed.alias("observed"))
+    )

@@ -22,7 +22,7 @@ def near_duplicate_files(claims: DataFrame, threshold: Fraction = Fraction(4, 5)
 
     Files with equal sets are folded into one before anything is compared, and unfolded only to
     list the result. The remaining sets meet through their rarest ids alone (prefix filtering, as in
-    Bayardo, Ma and Srikant, 2007), so placeholder ids that occur everywhere pair nothing up.
+    Bayardo, Ma and Srikant, 2007), so common ids pair up only files that consist of little else.
     """
     ids = materialize(claims.select("file_id", "claim_id").distinct())
     # Two 64-bit hashes of the whole set, which tasks can combine in any order.
@@ -66,22 +66,31 @@ def _shared_ids(elements: DataFrame) -> DataFrame:
 def _candidates(shared: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets of comparable size that have one of their rarest ids in common.
 
-    The rarest id that two similar sets share leaves enough commoner ones in both to reach the threshold.
+    The rarest id that two similar sets share leaves enough commoner ones in both to reach their overlap,
+    which is t / (1 + t) of their two sizes together. That is at least t of the larger set, and at least
+    2t / (1 + t) of the smaller, whose prefix is therefore much shorter.
     """
     commoner_first = Window.partitionBy("set_id").orderBy(F.desc("rarity"))
+    shares = {"as_smaller": 2 * threshold / (1 + threshold), "as_larger": threshold}
     cutoffs = (
         shared.groupBy("set_id", "size", "rarity")
         .count()
         .withColumn("remaining", F.sum("count").over(commoner_first))
-        .where(_reaches(F.col("remaining"), F.col("size"), threshold))
         .groupBy("set_id")
-        .agg(F.max("rarity").alias("cutoff"))
+        .agg(
+            *(
+                F.max(F.when(_reaches(F.col("remaining"), F.col("size"), share), F.col("rarity"))).alias(role)
+                for role, share in shares.items()
+            )
+        )
     )
-    probes = _words(lookup_join(shared, cutoffs, ["set_id"], "inner").where(F.col("rarity") <= F.col("cutoff")))
-    comparable = _reaches(F.least("size", "other_size"), F.greatest("size", "other_size"), threshold)
+    bounded = lookup_join(shared, cutoffs.dropna(subset="as_larger"), ["set_id"], "inner")
+    smaller, larger = (_words(bounded.where(F.col("rarity") <= F.col(role))) for role in shares)
+    size, other_size = F.col("size"), F.col("other_size")
+    in_order = (size < other_size) | ((size == other_size) & (F.col("set_id") < F.col("other_id")))
     return (
-        probes.join(_as_other(probes), "word")
-        .where((F.col("set_id") < F.col("other_id")) & comparable & (_common_bits() > 0))
+        smaller.join(_as_other(larger), "word")
+        .where(in_order & _reaches(size, other_size, threshold) & (_common_bits() > 0))
         .select("set_id", "other_id")
         .distinct()
     )

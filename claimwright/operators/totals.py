@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from claimwright.functions.categories import risk_tier
 from claimwright.functions.logic import mean_of, named
 from claimwright.functions.parsing import TOTAL_TYPE
-from claimwright.plans.skew import Transform, by_group_size, lookup_join
+from claimwright.plans.skew import Transform, by_group_size, lookup_join, splittable_join
+from claimwright.plans.staging import materialize
 
 
 def provider_totals() -> dict[str, Column]:
@@ -81,12 +82,16 @@ def add_totals_within(
         return then(part)
 
     def by_joins(part: DataFrame) -> DataFrame:
+        if not totals:
+            return then(part)
+        # A join key that is never null, since a null id is a group like any other. One pass serves all ids.
+        groups = [F.concat_ws(":", F.lit(key), key) for key in totals]
+        measures = [total for aggregates in totals.values() for total in named(aggregates)]
+        per_group = materialize(part.withColumn("_id", F.explode(F.array(*groups))).groupBy(*scope, "_id").agg(*measures))
         joined = part
-        for key, aggregates in totals.items():
-            # Two join columns that are never null, since a null id is a group like any other.
-            group = {"_id": F.coalesce(key, F.lit("")), "_no_id": F.col(key).isNull()}
-            per_group = part.groupBy(*scope, *named(group)).agg(*named(aggregates))
-            joined = lookup_join(joined.withColumns(group), per_group, [*scope, *group]).drop(*group)
+        for (key, aggregates), group in zip(totals.items(), groups):
+            own = per_group.where(F.col("_id").startswith(key)).select(*scope, "_id", *aggregates)
+            joined = splittable_join(joined.withColumn("_id", group), own, [*scope, "_id"]).drop("_id")
         return then(joined)
 
     return by_group_size(claims, scope, by_windows, by_joins, sized_by)

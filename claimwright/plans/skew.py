@@ -30,19 +30,23 @@ def by_group_size(
     split it. Sizes are counted first, on ``sized_by`` if that is a cheaper superset of the rows.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    # Groups are told apart by a hash, which is short and never null. A collision only sends a small
-    # group the long way.
-    group = F.xxhash64(*keys)
+    # One key is filtered on as it is, which reaches the scan. Several are told apart by a hash, where a
+    # collision only sends a small group the long way.
+    group = F.col(keys[0]) if len(keys) == 1 else F.xxhash64(*keys)
     sizes = (rows if sized_by is None else sized_by).groupBy(group.alias("_group")).count()
     crowded_groups = sizes.where(F.col("count") > limit).select("_group")
     listed = [row[0] for row in crowded_groups.take(MAX_LISTED_GROUPS + 1)]
     if not listed:
         return ordinary(rows)
     if len(listed) <= MAX_LISTED_GROUPS:
-        small, large = rows.where(~group.isin(listed)), rows.where(group.isin(listed))
+        is_listed = group.isin([value for value in listed if value is not None])
+        if None in listed:
+            small, large = rows.where(~is_listed & group.isNotNull()), rows.where(is_listed | group.isNull())
+        else:
+            small, large = rows.where(~is_listed | group.isNull()), rows.where(is_listed)
     else:
-        staged = materialize(crowded_groups)
-        small, large = (rows.join(staged, group == F.col("_group"), how) for how in ("left_anti", "left_semi"))
+        staged, same_group = materialize(crowded_groups), group.eqNullSafe(F.col("_group"))
+        small, large = (rows.join(staged, same_group, how) for how in ("left_anti", "left_semi"))
     return ordinary(small).unionByName(crowded(large))
 
 

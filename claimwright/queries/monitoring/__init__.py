@@ -72,9 +72,9 @@ def cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cost_rollup(read_table(spark, data_dir, "metric_points"))
 
 
-def metric_anomaly_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_anomaly_bands(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Each series' learned normal range per bin, and whether the bin left it."""
-    return metrics.anomaly_bands(read_table(spark, data_dir, "metric_points"))
+    return metrics.anomaly_bands(read_table(spark, data_dir, "metric_points"), context.as_of)
 
 
 def alarm_evaluation_job(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:

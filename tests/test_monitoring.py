@@ -87,3 +87,11 @@ def test_bands_flag_a_spike_and_a_slump_that_no_threshold_would(spark):
         position = 60 - (AS_OF - bin_start) // timedelta(hours=1)
         past = sorted(values[max(0, position - 48) : position])
         assert expected == past[(len(past) - 1) // 2]
+
+
+def test_bands_flag_silence_but_not_the_usual_quiet_of_the_night(spark):
+    busy = [hours for hours in range(1, 169) if hours % 24 < 12 and hours not in (5, 6)]
+    points = [point("Invocations", "trigger", ago(hours=hours), 100) for hours in busy if hours > 1]
+    bands = metrics.anomaly_bands(frame(spark, "metric_points", points), until=AS_OF)
+    flagged = bands.where((F.col("verdict") != "normal") & (F.col("bin_start") >= ago(days=2)))
+    assert by_key(flagged, "bin_start", "verdict") == {ago(hours=hours): "low" for hours in (1, 5, 6)}

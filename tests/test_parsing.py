@@ -72,5 +72,9 @@ def test_dollars(spark):
         "123456.7": "$123,456.70",
         "100000.005": "$100,000.01",
         "123456789012345678901.23": "$123,456,789,012,345,678,901.23",
+        " +" + "123" * 13 + "4.565": "$1," + "231," * 12 + "234.57",
+        "9" * 39 + ".995": "$1" + ",000" * 13 + ".00",
+        "0.1E401": "$10" + ",000" * 133 + ".00",
+        "1e99999999999": "$1e99999999999",
     }
     assert evaluate(spark, with_number(parsing.dollars), expected) == expected

@@ -1,9 +1,12 @@
 """The physical plans that the main queries rely on at scale."""
 
 import re
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from claimwright.operators import similar_files
 from claimwright.operators.curation import curate_claims
 from claimwright.operators.intake import rows_of_files
 from claimwright.queries import analytics, curation, monitoring, validation
@@ -34,6 +37,17 @@ def test_curation_shuffles_records_and_listing_once_each(spark, sample_dir):
     assert shuffle_keys(physical_plan(curate_claims(rows, files, CONTEXT))) == ["file_id", "file_id"]
 
 
+def test_large_files_are_picked_out_in_the_scan(spark, sample_dir, crowded):
+    files, rows = read_deliveries(spark, sample_dir)
+    assert re.search(r"PushedFilters: \[[^\]]*(?<!Not\()In\(file_id", physical_plan(curate_claims(rows, files, CONTEXT)))
+
+
+def test_files_that_share_only_common_ids_are_never_paired(spark):
+    claim_id = F.when(F.col("id") % 10 < 8, F.col("id") % 10).otherwise(F.col("id")).cast("string")
+    sets = spark.range(3_000).select(F.floor(F.col("id") / 10), claim_id, F.lit(10)).toDF("set_id", "claim_id", "size")
+    assert similar_files._candidates(similar_files._shared_ids(sets), Fraction(4, 5)).isEmpty()
+
+
 def test_a_status_history_takes_one_shuffle(spark, sample_dir):
     assert shuffle_keys(physical_plan(curation.claim_status_history(spark, sample_dir))) == ["claim_id"]
 
