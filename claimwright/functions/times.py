@@ -1,5 +1,7 @@
 """UTC time arithmetic that does not depend on the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / 1_000_000
 
 
+def within(instant: str, since: datetime | None, before: datetime | None) -> Column:
+    """Whether the instant lies in a period, which may be open at either end."""
+    from_start = F.lit(True) if since is None else F.col(instant) >= since
+    return from_start if before is None else from_start & (F.col(instant) < before)
+
+
 def iso_text(instant: Column | str) -> Column:
     """The UTC time as yyyy-MM-ddTHH:mm:ss."""
     return F.translate(_utc_text(instant), " ", "T")

@@ -15,7 +15,7 @@ from claimwright.fields import CLAIM_FIELDS, ROW_KEY, SERVICE_MONTH
 from claimwright.functions.categories import LOW_RISK
 from claimwright.functions.identifiers import object_uri
 from claimwright.functions.logic import named
-from claimwright.jobs.outputs import CLAIMS, SUMMARIES, record_events
+from claimwright.jobs.outputs import CLAIMS, SUMMARIES, UNDATED_CLAIMS, record_events
 from claimwright.operators import events
 from claimwright.operators.cleaning import rejected_claims
 from claimwright.operators.curation import curate_claims, curate_partial_claims
@@ -78,7 +78,7 @@ def run_partial_file_etl(spark: SparkSession, input_dir: str, output_dir: str) -
     partitioned, flat = run_together(
         spark,
         partial(write_table, curated.where(~is_flat), f"{output_dir}/processed/partial_claims", SERVICE_MONTH),
-        partial(write_table, curated.where(is_flat), f"{output_dir}/processed/undated_claims"),
+        partial(write_table, curated.where(is_flat), f"{output_dir}/{UNDATED_CLAIMS}"),
     )
     return partitioned.unionByName(flat)
 

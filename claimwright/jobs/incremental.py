@@ -1,128 +1,66 @@
 """Curate only new deliveries, and keep the stored claims and summaries right."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwright import storage
 from claimwright.context import RunContext
 from claimwright.fields import ARRIVAL_ORDER, OBJECT_KEY, SERVICE_MONTH
-from claimwright.jobs.outputs import CLAIMS, SUMMARIES
+from claimwright.functions.logic import first_label
+from claimwright.jobs.outputs import CLAIMS, MONTHLY_SUMMARY
+from claimwright.jobs.resumable import Bookmark, RowsByFile, refresh_summaries
 from claimwright.operators.curation import CURATED_SCHEMA, curate_claims
-from claimwright.operators.intake import admitted_files, rows_of_files
-from claimwright.plans.skew import Transform, lookup_join
-from claimwright.plans.staging import materialize, run_together
-from claimwright.sinks.files import BATCH_ID, read_folders, read_stored, write_batch, write_table
-from claimwright.sinks.partitioned import Partition, PartitionedTable, in_partitions
+from claimwright.operators.intake import admitted_files, rows_of_files, with_landed_records
+from claimwright.operators.summaries import monthly_summary
+from claimwright.plans.skew import last_per_key, lookup_join
+from claimwright.plans.staging import materialize
+from claimwright.sinks.files import read_stored
 from claimwright.sources.tables import read_table
 
-# What a run does with a file: load it, skip it as already outdated, or retire its stored rows.
-LOAD, SKIP, RETIRE = "load", "skip", "retire"
+# What a run does with a file: load it, load it again because more of its records have landed, skip it
+# as already outdated, or retire its stored rows.
+LOAD, RELOAD, SKIP, RETIRE = "load", "reload", "skip", "retire"
 
-_PLAN_SCHEMA = "bucket_name string, object_key string, arrived_at timestamp, file_id bigint, action string"
-_CLAIMS_SCHEMA = f"{CURATED_SCHEMA}, {BATCH_ID} int"
-_PARTITIONS = (*SERVICE_MONTH, BATCH_ID)
+_PLAN_SCHEMA = "bucket_name string, object_key string, arrived_at timestamp, file_id bigint, records bigint, action string"
 
 
 def run_incremental_etl(
     spark: SparkSession, input_dir: str, output_dir: str, context: RunContext, before: datetime | None = None
 ) -> DataFrame:
-    """Merge the admitted files that no earlier run has seen, and return the stored monthly summary.
+    """Merge the admitted files that are new or have grown, and return the stored monthly summary.
 
-    A new version of an object replaces all rows of the earlier ones. A file is read only once, so
-    use ``before`` to leave recent arrivals, whose records may still be landing, to a later run.
+    A new version of an object replaces all rows of the earlier ones. A file whose records are still
+    landing is curated as far as they have, and again when there are more.
     """
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
-    job = IncrementalEtl(spark, output_dir, context)
-    job.run(files if before is None else files.where(F.col("arrived_at") < before), rows)
-    return job.summary_tables()[0].read()
-
-
-class IncrementalEtl:
-    """A claims table that grows run by run.
-
-    Each run first saves its plan in the bookmark and then carries it out in steps that can be
-    repeated, so a stopped run is simply finished by the next one. Its rows go to partitions of their
-    own below the service month. Stored rows are only rewritten where a retired file lies.
-    """
-
-    def __init__(self, spark: SparkSession, output_dir: str, context: RunContext) -> None:
-        self.spark = spark
-        self.output_dir = output_dir
-        self.context = context
-        self.claims = PartitionedTable(spark, f"{output_dir}/{CLAIMS}", _CLAIMS_SCHEMA, _PARTITIONS)
-        self._bookmark = f"{output_dir}/bookmark"
-
-    def run(self, files: DataFrame, rows: DataFrame) -> None:
-        """Finish a stopped run, if there is one, and then take in whatever is new among ``files``."""
-        self.claims.recover()
-        run = len(storage.subfolders(self.spark, self._bookmark))
-        if run and not storage.is_committed(self.spark, self._entry(run - 1, "plan")):
-            run -= 1
-        if run and not storage.exists(self.spark, self._entry(run - 1, "_DONE")):
-            self._carry_out(run - 1, rows)
-
-        plans = read_folders(self.spark, [self._entry(past, "plan") for past in range(run)], _PLAN_SCHEMA)
-        new = admitted_files(files).join(plans, "file_id", "left_anti").select(*OBJECT_KEY, *ARRIVAL_ORDER)
-        if not new.isEmpty():
-            write_table(_plan(new, plans), self._entry(run, "plan"))
-            self._carry_out(run, rows)
-
-    def summary_tables(self) -> list[PartitionedTable]:
-        """The monthly and the provider summary."""
-        no_claims = read_folders(self.spark, [], CURATED_SCHEMA)
-        return [
-            PartitionedTable(self.spark, f"{self.output_dir}/{folder}", summarize(no_claims).schema, SERVICE_MONTH)
-            for folder, summarize in SUMMARIES.items()
-        ]
-
-    def _carry_out(self, run: int, rows: DataFrame) -> None:
-        plan = read_stored(self.spark, self._entry(run, "plan"), _PLAN_SCHEMA)
-        thinned = self._retire(plan.where(F.col("action") == RETIRE), self._entry(run, "thinned_partitions"))
-        loading = plan.where(F.col("action") == LOAD)
-        curated = curate_claims(rows_of_files(rows, loading), loading, self.context)
-        write_batch(curated, self.claims.path, run, SERVICE_MONTH)
-
-        stored = self.claims.read()
-        added = self.claims.partitions_of(stored.where(F.col(BATCH_ID) == run))
-        months = {partition[: len(SERVICE_MONTH)] for partition in added | thinned}
-        # Distinct counts cannot be added up, so a month that changed is summarized afresh.
-        touched = stored.where(in_partitions(SERVICE_MONTH, months))
-
-        def refresh(table: PartitionedTable, summarize: Transform) -> None:
-            table.replace(months, materialize(summarize(touched)))
-
-        refreshes = zip(self.summary_tables(), SUMMARIES.values())
-        run_together(self.spark, *(partial(refresh, table, summarize) for table, summarize in refreshes))
-        storage.touch(self.spark, self._entry(run, "_DONE"))
-
-    def _retire(self, retired: DataFrame, note: str) -> set[Partition]:
-        """Remove the files' rows. Where they lay is noted first, as a restart could no longer tell."""
-        if retired.isEmpty():
-            return set()
-        if not storage.is_committed(self.spark, note):
-            write_table(rows_of_files(self.claims.read(), retired).select(*_PARTITIONS).distinct(), note)
-        partitions = self.claims.partitions_of(self.spark.read.parquet(note))
-        self.claims.rewrite(partitions, self.claims.read(partitions).join(retired, "file_id", "left_anti"))
-        return partitions
-
-    def _entry(self, run: int, name: str) -> str:
-        return f"{self._bookmark}/run-{run:06d}/{name}"
-
-
-def _plan(new: DataFrame, plans: DataFrame) -> DataFrame:
-    """Let the new files compete with the stored version of their objects."""
-    action = F.col("action")
-    stored = plans.where(action == LOAD).join(plans.where(action == RETIRE).select("file_id"), "file_id", "left_anti")
-    rivals = stored.join(new.select(*OBJECT_KEY).distinct(), list(OBJECT_KEY), "left_semi")
-    candidates = new.unionByName(rivals, allowMissingColumns=True)
+    claims = RowsByFile(spark, f"{output_dir}/{CLAIMS}", CURATED_SCHEMA, SERVICE_MONTH)
+
+    def carry_out(run: int, plan: DataFrame) -> None:
+        loading, retired = (plan.where(F.col("action").isin(action, RELOAD)) for action in (LOAD, RETIRE))
+        curated = curate_claims(rows_of_files(rows, loading), loading, context)
+        months = claims.exchange(retired, curated, run, bookmark.entry(run, "thinned_partitions"))
+        refresh_summaries(claims.read(), output_dir, months)
+
+    bookmark = Bookmark(spark, f"{output_dir}/bookmark", _PLAN_SCHEMA, carry_out)
+    bookmark.resume()
+    plan = _plan(files if before is None else files.where(F.col("arrived_at") < before), rows, bookmark.plans())
+    if not plan.isEmpty():
+        bookmark.start(plan)
+    return read_stored(spark, f"{output_dir}/{MONTHLY_SUMMARY}", monthly_summary(claims.read()).schema)
+
+
+def _plan(files: DataFrame, rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Let the new files compete with the stored version of their objects, and see which of those have grown."""
+    identity = [*OBJECT_KEY, *ARRIVAL_ORDER]
+    new = admitted_files(files).join(plans, "file_id", "left_anti").select(*identity)
+    stored = last_per_key(plans, ["file_id"], ["run"]).where(F.col("action").isin(LOAD, RELOAD))
+    known = stored.select(*identity, F.coalesce("records", F.lit(-1)).alias("curated_records"))
+    candidates = materialize(with_landed_records(new.unionByName(known, allowMissingColumns=True), rows))
     newest = candidates.groupBy(*OBJECT_KEY).agg(F.max(F.struct(*ARRIVAL_ORDER))["file_id"].alias("winner"))
 
-    is_new, wins = action.isNull(), F.col("file_id") == F.col("winner")
-    return (
-        lookup_join(candidates, newest, OBJECT_KEY)
-        .where(is_new | ~wins)
-        .select(*new.columns, F.when(wins, LOAD).when(is_new, SKIP).otherwise(RETIRE).alias("action"))
-    )
+    is_new, wins = F.col("curated_records").isNull(), F.col("file_id") == F.col("winner")
+    grown = F.col("records") > F.col("curated_records")
+    action = first_label({LOAD: wins & is_new, SKIP: is_new, RETIRE: ~wins, RELOAD: grown})
+    planned = lookup_join(candidates, newest, OBJECT_KEY).select(*identity, "records", action.alias("action"))
+    return planned.where(F.col("action").isNotNull())

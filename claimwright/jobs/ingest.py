@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 from claimwright.context import RunContext
 from claimwright.functions.logic import first_label
 from claimwright.jobs.etl import write_claims, write_summaries
-from claimwright.jobs.outputs import QUARANTINE, REPORTS, record_events
+from claimwright.jobs.outputs import QUARANTINE, QUARANTINED_FILES, REPORTS, record_events
 from claimwright.operators import events
 from claimwright.operators.curation import curate_claims
 from claimwright.operators.intake import ERROR, SKIPPED, admitted_files, reject_reason, rows_of_files
+from claimwright.operators.lineage import trace_records
 from claimwright.operators.reports import file_reports
+from claimwright.operators.rulebook import STANDARD_RULEBOOK, Rulebook
 from claimwright.operators.runs import SUCCEEDED
 from claimwright.plans.skew import lookup_join
 from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import write_json, write_table
 from claimwright.sources.tables import read_table
 
-QUARANTINED, LOADED = "QUARANTINED", "LOADED"
+QUARANTINED, PARTIAL, LOADED = "QUARANTINED", "PARTIAL", "LOADED"
 
 
 @dataclass(frozen=True)
@@ -30,23 +32,34 @@ class Gate:
     files: DataFrame
     reports: DataFrame
     context: RunContext
+    rulebook: Rulebook
 
     @classmethod
-    def decide(cls, files: DataFrame, reports: DataFrame, context: RunContext) -> "Gate":
-        """Judge all files, given the stored reports on those that are admitted and readable."""
+    def decide(
+        cls, files: DataFrame, reports: DataFrame, context: RunContext, rulebook: Rulebook, salvage: bool = False
+    ) -> "Gate":
+        """Judge all files, given the stored reports on those that are admitted and readable.
+
+        With ``salvage``, a file that fails only the schema check is PARTIAL rather than QUARANTINED.
+        """
+        results = F.col("validation_results")
         verdicts = reports.select(
             "file_id",
             "report_key",
             "validation_results.is_valid",
             "validation_results.summary.total_records",
             "validation_results.summary.error_records",
+            (results["data_quality"]["is_valid"] & results["business_rules"]["is_valid"]).alias("records_valid"),
         )
-        outcome = first_label(
-            {SKIPPED: reject_reason().isNotNull(), ERROR: F.col("header_fields").isNull(), LOADED: F.col("is_valid")},
-            QUARANTINED,
-        )
+        outcomes = {
+            SKIPPED: reject_reason().isNotNull(),
+            ERROR: F.col("header_fields").isNull(),
+            LOADED: F.col("is_valid"),
+            PARTIAL: F.col("records_valid") & F.lit(salvage),
+        }
+        outcome = first_label(outcomes, QUARANTINED)
         judged = files.join(verdicts, "file_id", "left").withColumn("outcome", outcome)
-        return cls(materialize(judged), reports, context)
+        return cls(materialize(judged), reports, context, rulebook)
 
     def with_outcome(self, *outcomes: str) -> DataFrame:
         return self.files.where(F.col("outcome").isin(*outcomes))
@@ -54,13 +67,13 @@ class Gate:
     def curated(self, rows: DataFrame) -> DataFrame:
         """The curated claims of the files that passed."""
         loaded = self.with_outcome(LOADED)
-        return curate_claims(rows_of_files(rows, loaded), loaded, self.context)
+        return curate_claims(self.rulebook.translate(rows_of_files(rows, loaded)), loaded, self.context)
 
     def events(self) -> DataFrame:
         """The validation result of each admitted file, and a status update for each loaded one."""
         now, environment = F.lit(self.context.as_of), self.context.environment
         return events.file_outcomes(self.reports, self.with_outcome(ERROR), self.context).unionByName(
-            events.status_updates(self.with_outcome(LOADED), SUCCEEDED, ["file_id"], now, environment)
+            events.status_updates(self.with_outcome(LOADED, PARTIAL), SUCCEEDED, ["file_id"], now, environment)
         )
 
 
@@ -69,13 +82,16 @@ def loaded_totals(claims: DataFrame) -> DataFrame:
     return claims.groupBy("file_id").agg(F.count("*").alias("loaded_records"), F.sum("amount").alias("loaded_amount"))
 
 
-def run_validated_ingest(spark: SparkSession, input_dir: str, output_dir: str, context: RunContext) -> DataFrame:
+def run_validated_ingest(
+    spark: SparkSession, input_dir: str, output_dir: str, context: RunContext, rulebook: Rulebook = STANDARD_RULEBOOK
+) -> DataFrame:
     """Load only the files that pass validation, quarantine the others, and account for every file."""
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
-    reports = write_json(file_reports(admitted_files(files), rows, context), f"{output_dir}/{REPORTS}")
-    gate = Gate.decide(files, reports, context)
+    reports = write_json(file_reports(admitted_files(files), rows, context, rulebook), f"{output_dir}/{REPORTS}")
+    gate = Gate.decide(files, reports, context, rulebook)
 
-    held = lookup_join(rows, gate.with_outcome(QUARANTINED).select("file_id", "report_key"), ["file_id"], "inner")
+    held_files = gate.with_outcome(QUARANTINED).select(*files.columns, "error_records", "report_key")
+    held = lookup_join(rows, held_files.select("file_id", "report_key"), ["file_id"], "inner")
     claims, quarantine = run_together(
         spark,
         lambda: write_claims(gate.curated(rows), output_dir),
@@ -91,7 +107,18 @@ def run_validated_ingest(spark: SparkSession, input_dir: str, output_dir: str, c
     stored_ledger, *_ = run_together(
         spark,
         partial(write_table, ledger, f"{output_dir}/ingest_outcomes"),
+        partial(write_table, held_files, f"{output_dir}/{QUARANTINED_FILES}"),
         partial(write_summaries, claims, output_dir),
         partial(record_events, output_dir, gate.events()),
     )
     return stored_ledger
+
+
+def run_claim_lineage(
+    spark: SparkSession, input_dir: str, output_dir: str, context: RunContext, rulebook: Rulebook = STANDARD_RULEBOOK
+) -> DataFrame:
+    """Trace every landed record through the gated flow, and count the records of each file by their fate."""
+    files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
+    lineage = write_table(trace_records(files, rows, context.today, rulebook), f"{output_dir}/lineage")
+    write_table(lineage.groupBy("file_id", "fate").agg(F.count("*").alias("records")), f"{output_dir}/lineage_counts")
+    return lineage

@@ -8,13 +8,16 @@ from claimwright.plans.staging import union_all
 from claimwright.sinks.files import append_new, read_stored
 
 CLAIMS = "processed/claims"
+UNDATED_CLAIMS = "processed/undated_claims"
+MONTHLY_SUMMARY = "processed/monthly_aggregations"
 REPORTS = "validation-reports"
 QUARANTINE = "quarantine"
+QUARANTINED_FILES = "quarantined_files"
 EVENTS = "events"
 
 # The summary tables that go with a claims table, each with the operator that computes it.
 SUMMARIES = {
-    "processed/monthly_aggregations": monthly_summary,
+    MONTHLY_SUMMARY: monthly_summary,
     "processed/provider_aggregations": provider_monthly_summary,
 }
 

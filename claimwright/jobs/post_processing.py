@@ -26,8 +26,9 @@ def run_post_processing(spark: SparkSession, input_dir: str, output_dir: str, co
 
     A run is tied to the version of its file that had arrived when the run was first heard of. Its
     ``disposition`` is unknown_file if there is none, empty if no clean claim came out, review if the
-    quality score is low, and otherwise published. The daily analytics table covers the latest
-    published version of each object, and each published run gets an ``analytics_ready`` event.
+    quality score is low, not_accepted if the file misses an acceptance criterion, and otherwise
+    published. The daily analytics table covers the latest published version of each object, and each
+    published run gets an ``analytics_ready`` event.
     """
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
     statuses = runs.status_messages(read_table(spark, input_dir, "topic_messages"))
@@ -44,6 +45,7 @@ def run_post_processing(spark: SparkSession, input_dir: str, output_dir: str, co
             "unknown_file": F.col("file_id").isNull(),
             "empty": F.col("output_records") == 0,
             "review": F.col("quality_score") < MIN_QUALITY_SCORE,
+            "not_accepted": ~F.col("accepted"),
         },
         "published",
     )

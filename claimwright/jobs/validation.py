@@ -11,7 +11,7 @@ from claimwright.jobs.outputs import REPORTS, record_events
 from claimwright.operators import events
 from claimwright.operators.intake import resolve_requests, rows_of_files, with_version_at
 from claimwright.operators.reports import examine_files, file_reports, report_columns
-from claimwright.operators.row_rules import standard_rules
+from claimwright.operators.rulebook import STANDARD_RULEBOOK, Rulebook
 from claimwright.operators.verdicts import FAILED, PASSED
 from claimwright.plans.skew import lookup_join
 from claimwright.plans.staging import materialize
@@ -27,25 +27,31 @@ REQUEST_ERRORS = {
 }
 
 
-def run_file_validation(spark: SparkSession, input_dir: str, output_dir: str, context: RunContext) -> DataFrame:
+def run_file_validation(
+    spark: SparkSession, input_dir: str, output_dir: str, context: RunContext, rulebook: Rulebook = STANDARD_RULEBOOK
+) -> DataFrame:
     """Validate every delivered file and return the stored JSON reports."""
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
-    return _validate(files, rows, output_dir, context)
+    return _validate(files, rows, output_dir, context, rulebook)
 
 
-def run_folder_validation(spark: SparkSession, input_dir: str, output_dir: str, context: RunContext) -> DataFrame:
+def run_folder_validation(
+    spark: SparkSession, input_dir: str, output_dir: str, context: RunContext, rulebook: Rulebook = STANDARD_RULEBOOK
+) -> DataFrame:
     """Validate a folder of CSV, JSON, Parquet and Avro files and return the stored JSON reports."""
     deliveries = open_folder(spark, input_dir)
-    return _validate(deliveries.files, deliveries.rows, output_dir, context)
+    return _validate(deliveries.files, deliveries.rows, output_dir, context, rulebook)
 
 
-def _validate(files: DataFrame, rows: DataFrame, output_dir: str, context: RunContext) -> DataFrame:
-    reports = write_json(file_reports(files, rows, context), f"{output_dir}/{REPORTS}")
+def _validate(files: DataFrame, rows: DataFrame, output_dir: str, context: RunContext, rulebook: Rulebook) -> DataFrame:
+    reports = write_json(file_reports(files, rows, context, rulebook), f"{output_dir}/{REPORTS}")
     record_events(output_dir, events.file_outcomes(reports, files, context))
     return reports
 
 
-def run_requested_validation(spark: SparkSession, input_dir: str, output_dir: str, context: RunContext) -> DataFrame:
+def run_requested_validation(
+    spark: SparkSession, input_dir: str, output_dir: str, context: RunContext, rulebook: Rulebook = STANDARD_RULEBOOK
+) -> DataFrame:
     """Answer each validation request with a report on the file version that it asks for.
 
     Only requested files are validated, each of them once however often it is asked for.
@@ -54,7 +60,7 @@ def run_requested_validation(spark: SparkSession, input_dir: str, output_dir: st
     resolved = materialize(resolve_requests(read_table(spark, input_dir, "validation_requests")))
     requests = materialize(with_version_at(resolved, files, OBJECT_KEY, "sent_at").drop(*OBJECT_KEY))
     wanted = files.join(requests.select("file_id").distinct(), "file_id", "left_semi")
-    examined = examine_files(wanted, rows_of_files(rows, wanted), standard_rules(context.today))
+    examined = examine_files(wanted, rows_of_files(rows, wanted), context.today, rulebook)
     answered = lookup_join(requests, examined, ["file_id"])
 
     sent_at, verdict = F.col("sent_at"), F.col("overall_status")

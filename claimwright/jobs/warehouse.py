@@ -3,18 +3,19 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwright import storage
 from claimwright.fields import CLAIM_FIELDS, LOAD_ORDER, ROW_KEY
+from claimwright.functions.times import within
 from claimwright.operators import providers
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
 from claimwright.plans.skew import last_per_key, lookup_join
 from claimwright.session import fixed_partitions
-from claimwright.sinks.files import append_new, write_table
+from claimwright.sinks.files import append_new, read_folders, write_table
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.sources.tables import SCHEMAS, read_table
 
@@ -23,6 +24,7 @@ WAREHOUSE_SCHEMA = """
     diagnosis_code string, procedure_code string, amount decimal(10,2), status string,
     diagnosis_category string, amount_category string, file_id bigint, row_no bigint,
     first_loaded_at timestamp, last_loaded_at timestamp, versions bigint"""
+_LEDGER_SCHEMA = "file_id bigint, row_no bigint, loaded_micros bigint"
 
 
 def run_warehouse_load(
@@ -35,7 +37,7 @@ def run_warehouse_load(
     buckets: int | None = None,
 ) -> DataFrame:
     """Upsert the clean records that were loaded in a period into a named table of current claims."""
-    rows = read_table(spark, input_dir, "claim_rows").where(_within("loaded_at", since, before))
+    rows = read_table(spark, input_dir, "claim_rows").where(within("loaded_at", since, before))
     return ClaimWarehouse(spark, table, f"{output_dir}/warehouse/{table}", buckets).load(rows)
 
 
@@ -64,7 +66,10 @@ class ClaimWarehouse:
             return self._write_edition(0, _summarize_load(rows, self.buckets), rows)
 
         stored = self._publish(editions[-1])
-        loaded = self.spark.read.parquet(*(f"{edition}/loaded_rows" for edition in editions))
+        loaded = read_folders(self.spark, [f"{edition}/loaded_rows" for edition in editions], _LEDGER_SCHEMA)
+        # A record is always loaded at the same time, so the scan skips what was taken in for other periods.
+        earliest, latest = rows.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
+        loaded = loaded.where(F.col("loaded_micros").between(earliest, latest) | F.col("loaded_micros").isNull())
         # Only the keys are compared at large; the repeats are mostly few enough to broadcast.
         rows = lookup_join(rows, rows.select(*ROW_KEY).join(loaded, list(ROW_KEY)), ROW_KEY, "left_anti")
         if rows.isEmpty():
@@ -78,7 +83,7 @@ class ClaimWarehouse:
         writer = claims.write.bucketBy(self.buckets, "claim_id").option("path", f"{edition}/claims")
         writer.saveAsTable(interim, "parquet", "overwrite")
         self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": interim})
-        write_table(rows.select(*ROW_KEY), f"{edition}/loaded_rows")
+        write_table(rows.select(*ROW_KEY, F.unix_micros("loaded_at").alias("loaded_micros")), f"{edition}/loaded_rows")
         return self._publish(edition)
 
     def _publish(self, edition: str) -> DataFrame:
@@ -121,7 +126,7 @@ def run_provider_load(
     Only the providers that the load mentions are worked out again, back-dated changes included,
     and only rows that differ are written.
     """
-    feed = read_table(spark, input_dir, "provider_feed").where(_within("received_at", since, before))
+    feed = read_table(spark, input_dir, "provider_feed").where(within("received_at", since, before))
     append_new(providers.rejected_changes(feed), f"{output_dir}/rejected_provider_changes", ["change_id"])
 
     schema = f"{SCHEMAS['provider_feed']}, starts_version boolean, valid_to date"
@@ -131,8 +136,3 @@ def run_provider_load(
     settled = providers.settle_changes(changes.union(known.select(*changes.columns)))
     history.upsert(settled.select(*known.columns).subtract(known), history.next_batch_id())
     return providers.versions(history.read())
-
-
-def _within(column: str, since: datetime | None, before: datetime | None) -> Column:
-    from_start = F.lit(True) if since is None else F.col(column) >= since
-    return from_start if before is None else from_start & (F.col(column) < before)

@@ -133,12 +133,17 @@ def transitions(states: DataFrame) -> DataFrame:
     return states.where(F.col("alarm_state") != F.col("previous_state"))
 
 
-def alert_events(states: DataFrame, environment: str) -> DataFrame:
-    """An event for each time that a series enters ALARM."""
-    entered = transitions(states).where(F.col("alarm_state") == ALARM)
-    subject = [*SERIES, F.unix_seconds("bin_start").alias("bin_start")]
-    members = [*SERIES, "statistic", "previous_state", "alarm_state"]
-    return events.to_events(entered, "alarm", subject, F.col("bin_start"), environment, members)
+def alarm_entries(states: DataFrame) -> DataFrame:
+    """The bins in which a series enters ALARM."""
+    return transitions(states).where(F.col("alarm_state") == ALARM)
+
+
+def alert_events(states: DataFrame, environment: str, event_type: str = "alarm", revision: int = 0) -> DataFrame:
+    """An event for each time that a series enters ALARM. Of several about one bin, the highest revision holds."""
+    revised = [F.lit(revision).alias("revision")] if revision else []
+    subject = [*SERIES, F.unix_seconds("bin_start").alias("bin_start"), *revised]
+    members = [*SERIES, "statistic", "previous_state", "alarm_state", *revised]
+    return events.to_events(alarm_entries(states), event_type, subject, F.col("bin_start"), environment, members)
 
 
 def incidents(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimwright.fields import CLAIM_FIELDS, KEY_FIELDS
 from claimwright.functions.logic import first_label
-from claimwright.functions.parsing import parse_amount, parse_date, standard_text
+from claimwright.functions.parsing import matches_wholly, parse_amount, parse_date, standard_text
 from claimwright.operators.headers import MISSING_FIELDS, header_lacks
 from claimwright.plans.staging import evaluate_once
 
@@ -22,9 +22,22 @@ def translate_dialect(raw: DataFrame, date_formats: Sequence[str] = (), null_wor
 
     ``date_formats`` are Spark patterns such as MM/dd/yyyy, and ``null_words`` are texts such as NA.
     """
-    blanked = raw.replace(list(null_words), None, [name for name in CLAIM_FIELDS if name in raw.columns])
-    days = (F.try_to_date("service_date", pattern).cast("string") for pattern in date_formats)
-    return blanked.withColumn("service_date", F.coalesce(*days, "service_date")) if date_formats else blanked
+    if null_words:
+        raw = raw.replace(list(null_words), None, [name for name in CLAIM_FIELDS if name in raw.columns])
+    if date_formats:
+        raw = evaluate_once(raw, {"service_date": F.coalesce(converted_date(date_formats), "service_date")})
+    return raw
+
+
+def converted_date(date_formats: Sequence[str]) -> Column:
+    """``service_date`` as yyyy-MM-dd if it is exactly a real day in one of the formats, and else null."""
+    written, choices = F.col("service_date"), []
+    for pattern in date_formats:
+        day = F.try_to_date(written, pattern)
+        choices.append(F.when((F.date_format(day, pattern) == written) & F.year(day).between(1, 9999), day))
+    # A parser that fails is slow, so dates that are already standard are not shown to any.
+    standard = matches_wholly(written, "[0-9]{4}-[0-9]{2}-[0-9]{2}")
+    return F.when(~standard, F.coalesce(*choices, F.lit(None))).cast("string")
 
 
 def type_claims(raw: DataFrame) -> DataFrame:
@@ -56,6 +69,11 @@ def clean_claims(raw: DataFrame) -> DataFrame:
 
 def rejected_claims(raw: DataFrame) -> DataFrame:
     """The records that ``clean_claims`` drops, unchanged, each with its first ``reason``."""
+    return with_reject_reason(raw).where(F.col("reason").isNotNull())
+
+
+def with_reject_reason(raw: DataFrame) -> DataFrame:
+    """Add the first ``reason`` for which ``clean_claims`` drops a record; null if it keeps it."""
     typed = evaluate_once(
         raw, {"_day": parse_date(F.col("service_date")), "_cents": parse_amount(F.col("amount"))}
     )
@@ -69,4 +87,4 @@ def rejected_claims(raw: DataFrame) -> DataFrame:
             "amount_too_large": F.col("_cents") >= AMOUNT_CEILING,
         }
     )
-    return typed.select(*raw.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return typed.select(*raw.columns, reason.alias("reason"))

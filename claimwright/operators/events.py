@@ -34,6 +34,7 @@ ROUTES = {
     "validation_failure": (ERROR_TOPIC, "medium"),
     "etl_job_failed": (ERROR_TOPIC, "high"),
     "alarm": (ERROR_TOPIC, "high"),
+    "alarm_retracted": (ERROR_TOPIC, "low"),
     "error": (ERROR_TOPIC, "high"),
 }
 

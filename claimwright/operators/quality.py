@@ -103,6 +103,8 @@ def run_metrics(files: DataFrame, rows: DataFrame, claims: DataFrame, today: dat
         or_zero("future_dates"),
         or_zero("very_old_dates"),
         or_zero("quality_score"),
+        or_zero("negative_amounts"),
+        *(f"{name}_completeness" for name in KEY_FIELDS),
     )
 
 

@@ -1,6 +1,6 @@
 """The nested validation report that senders get for each file."""
 
-from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,29 +10,32 @@ from claimwright.fields import CLAIM_FIELDS
 from claimwright.functions.identifiers import object_uri, report_id, report_key
 from claimwright.functions.logic import named
 from claimwright.functions.times import iso_text
-from claimwright.operators.row_rules import ERROR, WARNING, RowRule, first_findings, standard_rules
+from claimwright.operators.row_rules import ERROR, WARNING, first_findings
+from claimwright.operators.rulebook import STANDARD_RULEBOOK, Rulebook
 from claimwright.operators.verdicts import PASSED, add_verdicts, check_business_rules
 
 # The names under which reports list the business rules.
 RULES_CHECKED = ["duplicate_claims", "valid_status", "amount_ranges"]
 
 
-def file_reports(files: DataFrame, rows: DataFrame, context: RunContext) -> DataFrame:
-    """A report on each readable file under the standard rules, with its ``file_id``."""
-    examined = examine_files(files, rows, standard_rules(context.today))
+def file_reports(
+    files: DataFrame, rows: DataFrame, context: RunContext, rulebook: Rulebook = STANDARD_RULEBOOK
+) -> DataFrame:
+    """A report on the raw records of each readable file, with its ``file_id``."""
+    examined = examine_files(files, rows, context.today, rulebook)
     return examined.select("file_id", *report_columns(F.lit(context.as_of), context.environment))
 
 
-def examine_files(files: DataFrame, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+def examine_files(files: DataFrame, rows: DataFrame, today: date, rulebook: Rulebook = STANDARD_RULEBOOK) -> DataFrame:
     """Each readable file's verdict, with its first findings in the arrays ``errors`` and ``warnings``."""
-    per_file = {}
+    rows, per_file = rulebook.translate(rows), {}
     for kind in (ERROR, WARNING):
         of_kind = F.col("kind") == kind
         entry = F.struct(F.col("row_no").alias("row"), F.col("messages").alias(f"{kind}s"))
         per_file[f"{kind}s"] = F.sort_array(F.collect_list(F.when(of_kind, entry)))
         per_file[f"{kind}_records"] = F.max(F.when(of_kind, F.col("total_findings")))
-    findings = first_findings(rows, files, rules).groupBy("file_id").agg(*named(per_file))
-    examined = add_verdicts(check_business_rules(files, rows), findings)
+    findings = first_findings(rows, files, rulebook.row_rules(today)).groupBy("file_id").agg(*named(per_file))
+    examined = add_verdicts(check_business_rules(files, rows, rulebook.statuses), findings)
     return examined.withColumns({name: F.coalesce(name, F.array()) for name in ("errors", "warnings")})
 
 

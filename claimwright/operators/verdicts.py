@@ -44,12 +44,12 @@ RECOMMENDATIONS = {
 }
 
 
-def check_business_rules(files: DataFrame, rows: DataFrame) -> DataFrame:
+def check_business_rules(files: DataFrame, rows: DataFrame, statuses: Sequence[str] = KNOWN_STATUSES) -> DataFrame:
     """Count each readable file's repeated ids, unknown statuses and amounts over the limit."""
     amount = F.col("amount")
     tallies = tally_files(
         evaluate_once(rows, {"number": parse_number(amount)}),
-        invalid_status_rows=F.count_if(~holds(F.col("status").isin(*KNOWN_STATUSES))),
+        invalid_status_rows=F.count_if(~holds(F.col("status").isin(*statuses))),
         large_amount_rows=F.count_if(is_above(amount, F.col("number"), PROCEDURE_AMOUNT_LIMIT)),
     ).withColumnRenamed("repeated_id_rows", "duplicate_rows")
 
@@ -66,9 +66,11 @@ def check_business_rules(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, rows: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+def judge_files(
+    files: DataFrame, rows: DataFrame, rules: Sequence[RowRule], statuses: Sequence[str] = KNOWN_STATUSES
+) -> DataFrame:
     """Add the three checks, the verdict and recommendations to each readable file."""
-    return add_verdicts(check_business_rules(files, rows), count_findings(rows, files, rules))
+    return add_verdicts(check_business_rules(files, rows, statuses), count_findings(rows, files, rules))
 
 
 def add_verdicts(checked: DataFrame, findings: DataFrame) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from claimwright.context import RunContext
 from claimwright.fields import KEY_FIELDS
-from claimwright.jobs.ingest import run_validated_ingest
+from claimwright.jobs.ingest import run_claim_lineage, run_validated_ingest
+from claimwright.jobs.quarantine import run_quarantine_replay
 from claimwright.jobs.validation import run_file_validation, run_requested_validation
 from claimwright.operators import headers, quality, row_rules, verdicts
 from claimwright.operators.cleaning import type_claims
-from claimwright.operators.row_rules import MESSAGE_SEPARATOR, standard_rules
+from claimwright.operators.row_rules import MESSAGE_SEPARATOR, WARNING, RowRule, standard_rules
 from claimwright.operators.rule_profiles import RuleProfile, profile_violations
+from claimwright.operators.rulebook import Rulebook
 from claimwright.plans.staging import work_folder
 from claimwright.queries.common import DEFAULT_CONTEXT, read_claims, read_deliveries
 from claimwright.sources.tables import read_table
@@ -72,7 +74,8 @@ def failed_file_resolution(spark: SparkSession, data_dir: str, context: RunConte
 def etl_run_metrics(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """The profile and score of each file's clean rows."""
     files, rows = read_deliveries(spark, data_dir)
-    return quality.run_metrics(files, rows, read_claims(spark, data_dir), context.today)
+    metrics = quality.run_metrics(files, rows, read_claims(spark, data_dir), context.today)
+    return metrics.drop("negative_amounts", *(f"{name}_completeness" for name in KEY_FIELDS))
 
 
 def raw_quality_scores(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
@@ -122,3 +125,23 @@ def requested_validation_job(spark: SparkSession, data_dir: str, context: RunCon
 def validated_ingest_job(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Run the gated flow and return what became of each file and its records."""
     return run_validated_ingest(spark, data_dir, work_folder(spark, "validated-ingest"), context)
+
+
+def quarantine_replay_job(
+    spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT, rulebook: Rulebook | None = None
+) -> DataFrame:
+    """Run the gated flow, and judge its quarantine again, by default with allowance for common habits of senders."""
+    output_dir = work_folder(spark, "quarantine-replay")
+    lenient = Rulebook(
+        date_formats=("MM/dd/yyyy", "yyyy/MM/dd", "yyyyMMdd"),
+        null_words=("", "NA", "N/A", "NaN", "NULL", "null"),
+        statuses=(*verdicts.KNOWN_STATUSES, "cancelled"),
+        custom_rules=[RowRule("Placeholder patient id", "patient_id", F.col("patient_id") == "PAT000000", severity=WARNING)],
+    )
+    run_validated_ingest(spark, data_dir, output_dir, context)
+    return run_quarantine_replay(spark, output_dir, context, rulebook or lenient)
+
+
+def claim_lineage_job(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Where each landed record stopped in the gated flow, and which record now stands for its claim."""
+    return run_claim_lineage(spark, data_dir, work_folder(spark, "lineage"), context)

@@ -73,7 +73,7 @@ class PartitionedTable:
             return
         journal = storage.ScratchFolder(self.spark, self._journals, "rewrite")
         saved = write_table(rows, f"{journal.path}/rows")
-        targets = F.explode(F.lit([list(partition) for partition in partitions]))
+        targets = F.explode(F.lit([list(partition) for partition in partitions]).cast("array<array<bigint>>"))
         write_table(self.spark.range(1, numPartitions=1).select(targets), f"{journal.path}/partitions")
         self.replace(partitions, saved, arrange)
         storage.touch(self.spark, f"{journal.path}{_SETTLED_MARKER}")

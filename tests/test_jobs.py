@@ -56,6 +56,7 @@ def test_a_rerun_of_the_main_job_replaces_its_three_tables(spark, deliveries, tm
     assert "claims/service_year=2023/service_month=12" in data_folders(f"{out}/processed")
     completions = {event["metrics"]["file_id"]: event["metrics"] for event in events_in(spark, out)}
     assert {file_id: metrics["output_records"] for file_id, metrics in completions.items()} == {1: 2, 2: 1, 3: 0, 4: 1}
+    assert (completions[1]["claim_id_completeness"], completions[1]["negative_amounts"]) == (100, 0)
 
     poor = [claim(n, 5, claim_id="SAME", service_date="2025-01-18") for n in (1, 2)]
     later = write_tables(tmp_path / "later", claim_files=[file(5)], claim_rows=poor)
@@ -121,8 +122,10 @@ def test_the_gate_quarantines_raw_rows_and_a_rerun_adds_nothing(spark, deliverie
 
 def test_post_processing_publishes_only_sound_output(spark, tmp_path, out):
     files = [file(1), file(2), file(3), file(4, object_key="claims/lot-1.csv", arrived_at=ago(days=2)), file(5)]
+    files.append(file(6, arrived_at=ago(days=20)))
     rows = [claim(1), claim(1, 2, service_date="2030"), claim(1, 3, amount="0"), claim(1, 4, amount="5"), claim(1, 5)]
-    messages = [status(n, ago(days=5), f"run-{n}", "SUCCEEDED", f"claims/lot-{n}.csv") for n in (1, 2, 3, 9)]
+    rows.append(claim(1, 6))
+    messages = [status(n, ago(days=5), f"run-{n}", "SUCCEEDED", f"claims/lot-{n}.csv") for n in (1, 2, 3, 6, 9)]
     messages += [
         status(10, ago(days=1), "run-4", "SUCCEEDED", "claims/lot-1.csv"),
         status(11, ago(days=1), "run-5", "FAILED", "claims/lot-5.csv"),
@@ -133,6 +136,7 @@ def test_post_processing_publishes_only_sound_output(spark, tmp_path, out):
         ("run-2", 2, "review"),
         ("run-3", 3, "empty"),
         ("run-4", 4, "published"),
+        ("run-6", 6, "not_accepted"),
         ("run-9", None, "unknown_file"),
     ]
     assert rows_of(spark.read.parquet(f"{out}/analytics/daily_summary"), "total_amount") == [(Decimal(5),)]

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from claimwright.jobs import incremental, maintenance
+from claimwright.jobs import maintenance, resumable
 from claimwright.jobs.incremental import run_incremental_etl
 from claimwright.sinks import partitioned
 from tests.builders import CONTEXT, ago, claim, file, frame, rows_of, stop, write_tables
@@ -18,7 +18,7 @@ def listing(folder):
 
 
 @pytest.mark.parametrize(
-    "stopped_at", [(partitioned, "overwrite_partitions"), (incremental, "in_partitions")], ids=["claims", "summaries"]
+    "stopped_at", [(partitioned, "overwrite_partitions"), (resumable, "in_partitions")], ids=["claims", "summaries"]
 )
 def test_a_new_version_replaces_the_old_one_even_after_a_stop(spark, tmp_path, out, monkeypatch, stopped_at):
     first = [claim(1, service_date="2024-01-05"), claim(2), claim(1, 2, amount="1")]
@@ -40,6 +40,15 @@ def test_a_new_version_replaces_the_old_one_even_after_a_stop(spark, tmp_path, o
     assert listing(out) == settled
 
 
+def test_a_file_is_curated_again_when_more_of_its_records_land(spark, tmp_path, out):
+    folder = write_tables(tmp_path / "in", claim_files=[file(1), file(2)], claim_rows=[claim(1, 2, service_date="2023")])
+    for row_no in (1, 2, 3):
+        summary = run_incremental_etl(spark, write_tables(folder, claim_rows=[claim(row_no)]), out, CONTEXT)
+    assert rows_of(summary, "service_year", "claim_count") == [(2023, 1), (2024, 3)]
+    claims = spark.read.parquet(f"{out}/processed/claims")
+    assert rows_of(claims, "file_id", "patient_total_claims", "batch_id") == [*[(1, 3, 2)] * 3, (2, 1, 0)]
+
+
 def test_compaction_sizes_files_by_month_and_survives_a_stop(spark, out, monkeypatch):
     for load in range(4):
         rows = [claim(n, load) for n in range(3_000)] + [claim(9_000, load, service_date="2024-02-01")]
