@@ -15,7 +15,7 @@ from claimwright.streaming.claims import ClaimUpsert, DailySummary, PatientRisk
 from claimwright.streaming.dashboards import LogDashboard, MetricDashboard
 from claimwright.streaming.ingest import ClaimsIngest, ValidatedIngest
 from claimwright.streaming.monitoring import ALLOWED_DELAY, AlarmMonitor, LogMetrics
-from claimwright.streaming.replay import lossless_lateness, replay
+from claimwright.streaming.replay import replay
 from claimwright.streaming.runs import ArrivalTrigger, RunStatus, UnstartedArrivals
 
 
@@ -49,21 +49,17 @@ def stream_log_metrics(
     spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT, allowed_delay: timedelta = ALLOWED_DELAY
 ) -> DataFrame:
     """The five-minute series of the log-derived metrics, over the records that were not late."""
-    # A replay goes in order of receipt, so forgetting old ids cannot drop a record.
-    job = LogMetrics(spark, work_folder(spark, "log-metrics"), context, allowed_delay, max_disorder="1 hour")
-    return replay(job, data_dir)
+    return replay(LogMetrics(spark, work_folder(spark, "log-metrics"), context, allowed_delay), data_dir)
 
 
 def stream_log_dashboard(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """Error counts, invocation times, volumes and run times per log source, one row per bin and figure."""
-    lateness = lossless_lateness(read_table(spark, data_dir, "log_records"))
-    return replay(LogDashboard(spark, work_folder(spark, "log-dashboard"), context, lateness), data_dir)
+    return replay(LogDashboard(spark, work_folder(spark, "log-dashboard"), context), data_dir)
 
 
 def stream_metric_dashboard(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:
     """The dashboard series of all metrics."""
-    lateness = lossless_lateness(read_table(spark, data_dir, "metric_points"))
-    return replay(MetricDashboard(spark, work_folder(spark, "metric-dashboard"), context, lateness), data_dir)
+    return replay(MetricDashboard(spark, work_folder(spark, "metric-dashboard"), context), data_dir)
 
 
 def stream_alarm_transitions(spark: SparkSession, data_dir: str, context: RunContext = DEFAULT_CONTEXT) -> DataFrame:

@@ -14,8 +14,10 @@ class KeyedTable:
     """A table with one current row per key, fed by numbered batches.
 
     A batch writes only its own rows, to ``changes/batch_id=<n>``, and the newest row of a key wins.
-    After every ``snapshot_every`` batches the whole table is written to ``snapshots``, which bounds
-    the work of a read. Unfinished folders are never read, and a replayed batch replaces itself.
+    Every ``snapshot_every`` batches are merged into one folder of ``snapshots``, and snapshots of equal
+    span are merged with it, like the carries of a binary counter. A row is so rewritten, and a read
+    opens folders, in the logarithm of the number of batches. Unfinished folders are never read, and a
+    replayed batch replaces itself.
     """
 
     def __init__(
@@ -31,9 +33,11 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace one row per key, and return those rows as stored."""
         stored = write_table(rows.to(StructType.fromDDL(self.schema)), self._folder("changes", batch_id))
-        snapshot, changes = self._parts(before=batch_id)
+        snapshots, changes = self._parts(before=batch_id)
         if len(changes) + 1 >= self.snapshot_every:
-            write_table(self._merge(snapshot, [*changes, batch_id]), self._folder("snapshots", batch_id))
+            spared = _in_force([*snapshots, batch_id])
+            absorbed = [snapshot for snapshot in _in_force(snapshots) if snapshot not in spared]
+            write_table(self._merge(absorbed, [*changes, batch_id]), self._folder("snapshots", batch_id))
         return stored
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -41,23 +45,19 @@ class KeyedTable:
 
         ``matching`` holds some or all key columns; other keys are dropped ahead of the merge.
         """
-        return self._merge(*self._parts(before), matching)
-
-    def keys_seen(self) -> DataFrame:
-        """Every key at least once. This takes no shuffle, unlike ``read``."""
-        snapshot, changes = self._parts(before=None)
-        return self._scan("snapshots", snapshot).union(self._scan("changes", changes)).select(*self.keys)
+        snapshots, changes = self._parts(before)
+        return self._merge(_in_force(snapshots), changes, matching)
 
     def next_batch_id(self) -> int:
         """The number after the last finished batch."""
-        snapshot, changes = self._parts(before=None)
-        return max([*snapshot, *changes], default=-1) + 1
-
-    def _merge(self, snapshot: list[int], changes: list[int], matching: DataFrame | None = None) -> DataFrame:
-        changed = self._scan("changes", changes, matching)
-        newest = last_per_key(changed, self.keys, [BATCH_ID]) if len(changes) > 1 else changed
-        if snapshot:
-            older = self._scan("snapshots", snapshot, matching)
+        snapshots, changes = self._parts(before=None)
+        return max([*snapshots, *changes], default=-1) + 1
+
+    def _merge(self, snapshots: list[int], changes: list[int], matching: DataFrame | None = None) -> DataFrame:
+        changed = self._scan("changes", changes, matching).union(self._scan("snapshots", snapshots[1:], matching))
+        newest = last_per_key(changed, self.keys, [BATCH_ID]) if len(changes + snapshots[1:]) > 1 else changed
+        if snapshots:
+            older = self._scan("snapshots", snapshots[:1], matching)
             replaced = [older[key].eqNullSafe(changed[key]) for key in self.keys]
             newest = newest.unionByName(older.join(changed, replaced, "left_anti"))
         return newest.select(*self.columns)
@@ -68,7 +68,7 @@ class KeyedTable:
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest finished snapshot, if there is one, and the finished batches after it."""
+        """The finished snapshots, and the finished batches after the last of them."""
 
         def finished(kind: str, after: int) -> list[int]:
             names = storage.subfolders(self.spark, f"{self.path}/{kind}")
@@ -80,8 +80,14 @@ class KeyedTable:
                 and storage.is_committed(self.spark, self._folder(kind, batch_id))
             ]
 
-        snapshot = finished("snapshots", after=-1)[-1:]
-        return snapshot, finished("changes", after=max(snapshot, default=-1))
+        snapshots = finished("snapshots", after=-1)
+        return snapshots, finished("changes", after=max(snapshots, default=-1))
 
     def _folder(self, kind: str, batch_id: int) -> str:
         return f"{self.path}/{kind}/{BATCH_ID}={batch_id}"
+
+
+def _in_force(snapshots: list[int]) -> list[int]:
+    """The snapshots that no later one has absorbed, oldest first: one for each bit set in their number."""
+    count = len(snapshots)
+    return [snapshots[(count >> bit << bit) - 1] for bit in reversed(range(count.bit_length())) if count >> bit & 1]

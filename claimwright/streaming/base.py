@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from threading import Lock
 from typing import ClassVar
 
@@ -31,6 +31,7 @@ class StreamJob(ABC):
 
     A job takes streaming DataFrames with the columns of its ``inputs`` tables, from any source.
     ``clock`` is a fixed context or, for a job that keeps running, a function that gives the current one.
+    ``state_partitions`` is fixed by a job's first start, so choose it for the size that the state will reach.
     """
 
     inputs: ClassVar[tuple[str, ...]]
@@ -38,6 +39,7 @@ class StreamJob(ABC):
     spark: SparkSession
     output_dir: str
     clock: RunContext | Callable[[], RunContext]
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     @property
     def context(self) -> RunContext:
@@ -76,7 +78,7 @@ class StreamJob(ABC):
     def _settings(self) -> dict[str, str]:
         """What the session is changed to for a moment, since a query copies its settings when it starts."""
         unset = {name: value for name, value in STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
-        return {**unset, SHUFFLE_PARTITIONS: str(fixed_partitions(self.spark))}
+        return {**unset, SHUFFLE_PARTITIONS: str(self.state_partitions or fixed_partitions(self.spark))}
 
     def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)

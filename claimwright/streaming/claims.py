@@ -83,8 +83,9 @@ class PatientRisk(StreamJob):
 class DailySummary(StreamJob):
     """Keep the summary per service day and category, with distinct counts that are exact across batches.
 
-    A patient or provider passes a deduplication only on its first claim in a group, so counting
-    those first sightings needs no set per group, however large the group is.
+    The state has one small row per group for its totals, and one per patient or provider in it, which
+    tells whether the present batch is the first to see them. So no group needs a set, and a provider
+    with very many claims is reduced in every task before the shuffle.
     """
 
     inputs = ("claim_rows",)
@@ -99,16 +100,32 @@ class DailySummary(StreamJob):
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
         claims = classify_claims(clean_claims(rows))
-        parties = claims.select(*self.GROUP, F.posexplode(F.array("patient_id", "provider_id")).alias("role", "id"))
-        facts = claims.select(*self.GROUP, "amount").unionByName(parties.dropDuplicates(), allowMissingColumns=True)
-        summary = facts.groupBy(*self.GROUP).agg(
-            F.count("amount").alias("claim_count"),
-            F.sum("amount").alias("total_amount"),
-            mean_of(F.sum("amount"), F.count("amount")).alias("avg_amount"),
-            F.count_if(F.col("role") == 0).alias("unique_patients"),
-            F.count_if(F.col("role") == 1).alias("unique_providers"),
+        # Role 0 stands for the claim itself. Within a stream, the current time is that of the batch.
+        parties = F.posexplode(F.array(F.lit(""), "patient_id", "provider_id")).alias("role", "id")
+        sightings = (
+            claims.select(*self.GROUP, "amount", parties, F.current_timestamp().alias("batch_time"))
+            .groupBy(*self.GROUP, "role", "id")
+            .agg(
+                F.count("*").alias("claims"),
+                F.sum("amount").alias("amount"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_first"),
+            )
         )
-        return {"summary": self._per_batch(summary, self.summary.upsert)}
+        return {"summary": self._per_batch(sightings, self._apply)}
 
     def result(self) -> DataFrame:
         return self.summary.read()
+
+    def _apply(self, sightings: DataFrame, batch_id: int) -> None:
+        role, roles = F.col("role"), {"unique_patients": 1, "unique_providers": 2}
+        changes = materialize(
+            sightings.groupBy(*self.GROUP).agg(
+                F.max(F.when(role == 0, F.col("claims"))).alias("claim_count"),
+                F.max(F.when(role == 0, F.col("amount"))).alias("total_amount"),
+                *(F.count_if((role == number) & F.col("is_first")).alias(f"new_{name}") for name, number in roles.items()),
+            )
+        )
+        standing = self.summary.read(before=batch_id).select(*self.GROUP, *roles)
+        updated = {name: F.coalesce(name, F.lit(0)) + F.col(f"new_{name}") for name in roles}
+        updated["avg_amount"] = mean_of(F.col("total_amount"), F.col("claim_count"))
+        self.summary.upsert(changes.join(standing, list(self.GROUP), "left").withColumns(updated), batch_id)

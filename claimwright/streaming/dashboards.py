@@ -1,10 +1,12 @@
-"""Dashboard series that are kept up to date, with windowed aggregations behind a watermark.
+"""Dashboard series that are kept up to date, with windowed aggregations.
 
-Open bins are stored too, and corrected as rows come in. A bin leaves the state once the newest
-``ts`` is ``max_lateness`` past its end, and rows that come later than that are not counted.
+Open bins are stored too, and any bin is corrected when a row for it comes in. There is no watermark,
+which one row from the future would push past all sound ones. With an ``allowed_delay``, each row is
+judged by its own time of receipt, and the late ones are set aside in ``late_rows``.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -17,8 +19,7 @@ from claimwright.operators.metrics import DAILY_METRICS, SERIES, aggregate_bins,
 from claimwright.plans.staging import union_all
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.streaming.base import StreamJob
-
-MAX_LATENESS = "3 days"
+from claimwright.streaming.monitoring import is_late
 
 # The log statistics, each under the name of its table.
 LOG_STATISTICS = {
@@ -30,23 +31,31 @@ LOG_STATISTICS = {
 
 
 @dataclass
-class LogDashboard(StreamJob):
+class _Dashboard(StreamJob):
+    allowed_delay: timedelta | None = None
+
+    def _set_late_aside(self, rows: DataFrame) -> tuple[DataFrame, dict[str, DataStreamWriter]]:
+        """The rows that count, and the query that stores the others."""
+        if self.allowed_delay is None:
+            return rows, {}
+        late = is_late(self.allowed_delay)
+        return rows.where(~late), {"late": self._to_folder(rows.where(late), "late_rows")}
+
+
+class LogDashboard(_Dashboard):
     """Keep errors, invocation times, volumes and run times per log source, one row per bin and figure."""
 
     inputs = ("log_records",)
     SCHEMA = "deployment string, component string, bin_start timestamp, figure string, value double"
 
-    max_lateness: str = MAX_LATENESS
-
     @cached_property
     def tables(self) -> dict[str, KeyedTable]:
         return {name: self._table(name, self.SCHEMA, [*logs.SOURCE, "bin_start", "figure"]) for name in LOG_STATISTICS}
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
-        recent = records.withWatermark("ts", self.max_lateness)
-        writers = {}
+        on_time, writers = self._set_late_aside(records)
         for name, summarize in LOG_STATISTICS.items():
-            bins = summarize(recent).withColumnRenamed("hour_start", "bin_start")
+            bins = summarize(on_time).withColumnRenamed("hour_start", "bin_start")
             figures = bins.unpivot([*logs.SOURCE, "bin_start"], None, "figure", "value")
             as_doubles = figures.withColumn("value", F.col("value").cast("double"))
             writers[name] = self._per_batch(as_doubles, self.tables[name].upsert)
@@ -56,8 +65,7 @@ class LogDashboard(StreamJob):
         return union_all(table.read() for table in self.tables.values())
 
 
-@dataclass
-class MetricDashboard(StreamJob):
+class MetricDashboard(_Dashboard):
     """Keep every statistic per metric series and five minutes, or per day for the daily metrics."""
 
     inputs = ("metric_points",)
@@ -65,18 +73,15 @@ class MetricDashboard(StreamJob):
         deployment string, metric string, dimension string, bin_start timestamp, period_seconds int, samples bigint,
         total decimal(28,2), minimum decimal(18,2), maximum decimal(18,2), average double"""
 
-    max_lateness: str = MAX_LATENESS
-
     @cached_property
     def tables(self) -> dict[int, KeyedTable]:
         keys = [*SERIES, "bin_start"]
         return {period: self._table(f"series_{period}s", self.SCHEMA, keys) for period in (FIVE_MINUTES, DAY)}
 
     def writers(self, points: DataFrame) -> dict[str, DataStreamWriter]:
-        recent = points.where(F.col("metric_value").isNotNull()).withWatermark("ts", self.max_lateness)
-        writers = {}
+        on_time, writers = self._set_late_aside(points.where(F.col("metric_value").isNotNull()))
         for period, table in self.tables.items():
-            chosen = recent.where(F.col("metric").isin(*DAILY_METRICS) == (period == DAY))
+            chosen = on_time.where(F.col("metric").isin(*DAILY_METRICS) == (period == DAY))
             bins = aggregate_bins(chosen, SERIES, period, F.lit(period).alias("period_seconds"), *bin_statistics())
             writers[f"series_{period}s"] = self._per_batch(bins, table.upsert)
         return writers

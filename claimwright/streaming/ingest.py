@@ -1,19 +1,24 @@
-"""Curate files as they arrive. A file is one row of the stream, so it always lies within one batch."""
+"""Curate files as they arrive."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimwright.fields import SERVICE_MONTH
+from claimwright.fields import OBJECT_KEY, SERVICE_MONTH
 from claimwright.jobs.ingest import QUARANTINED, Gate, loaded_totals
 from claimwright.jobs.outputs import CLAIMS, EVENTS, QUARANTINE, REPORTS
+from claimwright.jobs.resumable import RowsByFile
 from claimwright.operators.curation import CURATED_SCHEMA, curate_claims
-from claimwright.operators.intake import ERROR, admitted_files, reject_reason, rows_of_files
+from claimwright.operators.intake import ERROR, admitted_files, reject_reason, rows_of_files, with_landed_records
 from claimwright.operators.reports import file_reports
-from claimwright.plans.staging import materialize, run_together
+from claimwright.operators.rulebook import STANDARD_RULEBOOK, Rulebook
+from claimwright.plans.staging import materialize, run_together, union_all, work_folder
 from claimwright.sinks.files import BATCH_ID, read_stored, write_batch, write_json
+from claimwright.sinks.keyed import KeyedTable
 from claimwright.sources.uploads import open_uploads
 from claimwright.streaming.base import StreamJob
 
@@ -22,31 +27,56 @@ from claimwright.streaming.base import StreamJob
 class ClaimsIngest(StreamJob):
     """Curate each admitted file of a stream of arrivals, without validation, and append its claims.
 
-    ``read_rows`` is called for every batch and must by then hold all records of the batch's files.
+    Records may land before their file is listed, or long after. A file is curated again whenever more of
+    them have landed, so its totals always cover all of them. The stream of records only says which files
+    to look at; ``read_rows`` is called for every batch and gives all records landed so far.
     """
 
-    inputs = ("claim_files",)
+    inputs = ("claim_files", "claim_rows")
 
     read_rows: Callable[[], DataFrame]
 
-    def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"claims": self._per_batch(admitted_files(files), self._ingest)}
+    @cached_property
+    def files(self) -> KeyedTable:
+        """The admitted files, each with the number of records that it had when it was last curated."""
+        return self._table("admitted_files", "file_id bigint, bucket_name string, object_key string, records bigint", ["file_id"])
+
+    @cached_property
+    def claims(self) -> RowsByFile:
+        return RowsByFile(self.spark, f"{self.output_dir}/{CLAIMS}", CURATED_SCHEMA, SERVICE_MONTH)
+
+    def writers(self, files: DataFrame, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        news = union_all([admitted_files(files).select("file_id", *OBJECT_KEY), rows.select("file_id")])
+        return {"claims": self._per_batch(news, self._ingest)}
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, f"{self.output_dir}/{CLAIMS}", CURATED_SCHEMA)
+        return self.claims.read().drop(BATCH_ID)
 
     def _ingest(self, batch: DataFrame, batch_id: int) -> None:
-        files = materialize(batch)
-        rows = rows_of_files(self.read_rows(), files)
-        write_batch(curate_claims(rows, files, self.context), f"{self.output_dir}/{CLAIMS}", batch_id, SERVICE_MONTH)
+        news = materialize(batch.distinct())
+        known = self.files.read(before=batch_id, matching=news.select("file_id"))
+        touched = materialize(
+            union_all([news.dropna(subset="object_key"), known])
+            .groupBy("file_id", *OBJECT_KEY)
+            .agg(F.max("records").alias("curated_records"))
+        )
+        rows = self.read_rows()
+        counted = with_landed_records(touched, rows_of_files(rows, touched))
+        due = materialize(counted.where(F.col("records") > F.coalesce("curated_records", F.lit(-1))))
+        curated = curate_claims(rows_of_files(rows, due), due, self.context)
+        self.claims.exchange(due.where(F.col("curated_records").isNotNull()), curated, batch_id, work_folder(self.spark, "note"))
+        self.files.upsert(due, batch_id)
 
 
+@dataclass
 class ValidatedIngest(StreamJob):
     """Open and validate each raw upload, then either append its claims or quarantine it whole."""
 
     inputs = ("claim_uploads",)
     OUTCOME_SCHEMA = "file_id bigint, outcome string, total_records bigint, error_records bigint"
 
+    rulebook: Rulebook = STANDARD_RULEBOOK
+
     def writers(self, uploads: DataFrame) -> dict[str, DataStreamWriter]:
         return {"uploads": self._per_batch(uploads, self._ingest)}
 
@@ -64,8 +94,8 @@ class ValidatedIngest(StreamJob):
 
         opened = open_uploads(uploads, only=reject_reason().isNull())
         context, reports_path = self.context, f"{self.output_dir}/{REPORTS}/{BATCH_ID}={batch_id}"
-        reports = write_json(file_reports(opened.files, opened.rows, context), reports_path)
-        gate = Gate.decide(opened.files, reports, context)
+        reports = write_json(file_reports(opened.files, opened.rows, context, self.rulebook), reports_path)
+        gate = Gate.decide(opened.files, reports, context, self.rulebook)
         held = gate.with_outcome(QUARANTINED, ERROR).withColumnRenamed("file_id", "upload_id")
         outcomes = gate.files.select("file_id", "outcome", "total_records", "error_records")
         run_together(

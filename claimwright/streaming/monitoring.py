@@ -16,6 +16,7 @@ from claimwright.operators.alarms import (
     SERIES,
     STANDARD_ALARMS,
     Alarm,
+    alarm_entries,
     alert_events,
     bin_of,
     bin_points,
@@ -38,16 +39,14 @@ def is_late(allowed_delay: timedelta) -> Column:
 class LogMetrics(StreamJob):
     """Keep the five-minute series of the log-derived metrics, open bins included.
 
-    Late records go to ``late_log_records``. Copies are recognized by ``log_id``. If the source
-    delivers roughly in order of receipt, ``max_disorder`` lets the job forget older ids and so
-    bounds its state; records that are further out of order than that are then dropped.
+    Late records go to ``late_log_records``, and all others count, in whatever order they come. Copies
+    are recognized by ``log_id``, so the state store holds every id.
     """
 
     inputs = ("log_records",)
     SCHEMA = "deployment string, metric string, bin_start timestamp, samples bigint, total double, maximum double"
 
     allowed_delay: timedelta = ALLOWED_DELAY
-    max_disorder: str | None = None
 
     @cached_property
     def series(self) -> KeyedTable:
@@ -55,20 +54,15 @@ class LogMetrics(StreamJob):
 
     def writers(self, records: DataFrame) -> dict[str, DataStreamWriter]:
         late = is_late(self.allowed_delay)
-        points = self._once(logs.metric_points(records.where(~late)))
+        points = logs.metric_points(records.where(~late)).dropDuplicates(["log_id"])
         return {
             "series": self._per_batch(points, self._add_points),
-            "late": self._to_folder(self._once(records.where(late)), "late_log_records"),
+            "late": self._to_folder(records.where(late).dropDuplicates(["log_id"]), "late_log_records"),
         }
 
     def result(self) -> DataFrame:
         return self.series.read()
 
-    def _once(self, records: DataFrame) -> DataFrame:
-        if self.max_disorder is None:
-            return records.dropDuplicates(["log_id"])
-        return records.withWatermark("received_at", self.max_disorder).dropDuplicates(["log_id", "received_at"])
-
     def _add_points(self, points: DataFrame, batch_id: int) -> None:
         _add_to_bins(self.series, logs.metric_series(points), batch_id)
 
@@ -81,6 +75,9 @@ class AlarmMonitor(StreamJob):
     evaluated from where it was left, or from the earliest bin that the batch changed. Without input
     there are no batches, so it takes a regular ``tick`` to notice that everything has gone silent.
     ``until`` ends the evaluation at that instant, as a backfill needs.
+
+    A point that was received in time but reaches the job after its bin closed still counts. If that
+    undoes an entry into ALARM, an ``alarm_retracted`` event withdraws the alert.
     """
 
     inputs = ("metric_points",)
@@ -103,6 +100,11 @@ class AlarmMonitor(StreamJob):
     def states(self) -> KeyedTable:
         return self._table("alarm_states", self.STATE_SCHEMA, [*SERIES, "bin_start"])
 
+    @cached_property
+    def progress(self) -> KeyedTable:
+        """Each series' first bin and the last one evaluated."""
+        return self._table("alarm_progress", "deployment string, alarm string, first_bin bigint, done bigint", SERIES)
+
     def writers(self, points: DataFrame) -> dict[str, DataStreamWriter]:
         on_time = points.where(~is_late(self.allowed_delay))
         wanted = on_time if self.until is None else on_time.where(F.col("ts") < self.until)
@@ -118,7 +120,7 @@ class AlarmMonitor(StreamJob):
     def evaluate_until(self, instant: datetime) -> None:
         """Evaluate all bins that have ended by the instant, whether or not points have come for them."""
         with self._writing:
-            self._evaluate(instant, changed=self.bins.keys_seen().limit(0))
+            self._evaluate(instant, changed=self.bins.read(before=0))
 
     def _add_points(self, points: DataFrame, batch_id: int) -> None:
         newest = points.agg(F.unix_seconds(F.max("received_at"))).first()[0]
@@ -129,29 +131,35 @@ class AlarmMonitor(StreamJob):
 
     def _evaluate(self, instant: datetime, changed: DataFrame) -> None:
         last_bin = bin_of(F.lit(min(instant, self.until or instant)), self.alarms) - 1
-        # Bounds need no merging of versions: the keys of these tables never go away.
-        marks = [
-            self.bins.keys_seen().select(*SERIES, F.col("bin").alias("first_bin")),
-            self.states.keys_seen().select(*SERIES, bin_of(F.col("bin_start"), self.alarms).alias("done")),
-            changed.select(*SERIES, F.col("bin").alias("changed")),
-        ]
+        first_bin = F.least(F.min("first_bin"), F.min("changed"))
         spans = materialize(
-            union_all(marks)
+            union_all([self.progress.read(), changed.select(*SERIES, F.col("bin").alias("changed"))])
             .groupBy(*SERIES)
             .agg(
-                F.min("first_bin").alias("first_bin"),
-                F.least(F.coalesce(F.max("done") + 1, F.min("first_bin")), F.min("changed")).alias("from_bin"),
+                first_bin.alias("first_bin"),
+                F.least(F.greatest(F.max("done") + 1, first_bin), F.min("changed")).alias("from_bin"),
                 F.greatest(F.max("done"), last_bin).alias("to_bin"),
             )
         )
-        # One bound per alarm, which reaches the scan of the stored bins.
-        lookback, needed = max(alarm.periods for alarm in self.alarms), F.lit(False)
+        # One bound per alarm, which reaches the scans of the stored bins and states.
+        lookback, needed, revised = max(alarm.periods for alarm in self.alarms), F.lit(False), F.lit(False)
+        seconds = {alarm.name: alarm.period_seconds for alarm in self.alarms}
         for name, from_bin in spans.groupBy("alarm").agg(F.min("from_bin")).collect():
             needed |= (F.col("alarm") == name) & (F.col("bin") >= from_bin - lookback)
+            revised |= (F.col("alarm") == name) & (F.col("bin_start") >= F.timestamp_seconds(F.lit(from_bin * seconds[name])))
         states = materialize(evaluate_spans(self.bins.read().where(needed), spans, self.alarms))
-        # Alerts go first: once the states are stored, a restart would not look at these bins again.
-        record_events(self.output_dir, alert_events(states, self.context.environment))
-        self.states.upsert(states, self.states.next_batch_id())
+
+        # Alerts go first: once the states are stored, a restart would find nothing changed.
+        revision, keys = self.states.next_batch_id(), self.states.keys
+        standing, entered = alarm_entries(self.states.read().where(revised)), alarm_entries(states)
+        undone = standing.join(states, keys, "left_semi").join(entered, keys, "left_anti")
+        record_events(
+            self.output_dir,
+            alert_events(entered.join(standing, keys, "left_anti"), self.context.environment, revision=revision),
+            alert_events(undone, self.context.environment, "alarm_retracted", revision),
+        )
+        self.states.upsert(states, revision)
+        self.progress.upsert(spans.withColumnRenamed("to_bin", "done"), self.progress.next_batch_id())
 
 
 def _add_to_bins(table: KeyedTable, bins: DataFrame, batch_id: int) -> DataFrame:

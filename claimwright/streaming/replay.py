@@ -43,11 +43,3 @@ def replay(job: StreamJob, input_dir: str, instalments: int = 3) -> DataFrame:
             append_rows(rows, table_path(inbox, name))
         job.catch_up(*(stream_table(spark, inbox, name) for name in tables))
     return job.result()
-
-
-def lossless_lateness(rows: DataFrame) -> str:
-    """A watermark delay on ``ts`` that drops none of these rows when they come in order of receipt."""
-    delay = F.unix_seconds("received_at") - F.unix_seconds("ts")
-    (spread,) = rows.agg(F.max(delay) - F.min(delay)).first()
-    # Two more seconds cover the fractions that were cut off.
-    return f"{(spread or 0) + 2} seconds"

@@ -48,6 +48,14 @@ def test_upserts_across_snapshots(spark, out):
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {f"batch_id={n}" for n in (2, 3, 4)}
 
 
+def test_most_snapshots_leave_older_rows_where_they_are(spark, out):
+    table = KeyedTable(spark, out, SCHEMA, ["key"], snapshot_every=1)
+    for batch_id in range(4):
+        table.upsert(pairs(spark, {batch_id: "own", 9: f"batch {batch_id}"}), batch_id)
+    assert [spark.read.parquet(f"{out}/snapshots/batch_id={n}").count() for n in range(4)] == [2, 3, 2, 5]
+    assert rows_of(table.read(before=3)) == [(0, "own"), (1, "own"), (2, "own"), (9, "batch 2")]
+
+
 def test_an_unfinished_upsert_is_not_read(spark, out):
     table = KeyedTable(spark, out, SCHEMA, ["key"])
     table.upsert(pairs(spark, {1: "a"}), 0)

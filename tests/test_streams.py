@@ -1,6 +1,7 @@
 """Streams under disorder: shuffled input, a stop after every batch, and a batch that is run twice."""
 
 import json
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -24,6 +25,7 @@ from tests.builders import (
     announcement,
     claim,
     csv_body,
+    file,
     notification,
     point,
     rows_of,
@@ -122,12 +124,32 @@ def test_late_log_records_are_set_aside(jobs, odd_dir):
     assert_same_rows(side_output(jobs[LogMetrics], "late_log_records"), run_sql(late, odd_dir))
 
 
-def test_a_dashboard_corrects_open_bins_and_leaves_closed_ones(spark, inbox, out):
-    job = MetricDashboard(spark, out, CONTEXT, max_lateness="1 hour")
-    points = [point("Errors", None, ago(minutes=minutes), 1) for minutes in (300, 30, 0)]
-    feed(job, inbox, metric_points=points)
-    feed(job, inbox, metric_points=points[:2])
-    assert rows_of(job.result(), "bin_start", "samples") == [(ago(minutes=300), 1), (ago(minutes=30), 2), (AS_OF, 1)]
+def test_a_dashboard_judges_each_row_by_its_own_delay(spark, inbox, out):
+    job = MetricDashboard(spark, out, CONTEXT, allowed_delay=timedelta(hours=1))
+    old, from_the_future = (point("Errors", None, ago(days=days), 1) for days in (9, -900))
+    feed(job, inbox, metric_points=[old, from_the_future])
+    feed(job, inbox, metric_points=[old, old | {"received_at": AS_OF}])
+    assert rows_of(job.result(), "bin_start", "samples") == [(ago(days=9), 2), (ago(days=-900), 1)]
+    assert rows_of(side_output(job, "late_rows"), "received_at") == [(AS_OF,)]
+
+
+def test_a_file_whose_records_land_in_three_batches_ends_up_whole(spark, inbox, out):
+    job = ClaimsIngest(spark, out, CONTEXT, partial(read_table, spark, inbox, "claim_rows"))
+    feed(job, inbox, claim_rows=[claim(1), claim(1, 2)], claim_files=[file(2)])
+    feed(job, inbox, claim_rows=[claim(2)], claim_files=[file(1)])
+    feed(job, inbox, claim_rows=[claim(3)])
+    repeat_last_batch(job, inbox)
+    assert rows_of(job.result(), "file_id", "row_no", "patient_total_claims") == [(1, 1, 3), (1, 2, 3), (1, 3, 3), (2, 1, 1)]
+
+
+def test_an_alert_that_unsorted_points_undo_is_retracted(spark, inbox, out):
+    job = AlarmMonitor(spark, out, CONTEXT)
+    hourly = [point("Invocations", "trigger", ago(hours=hours), 50) for hours in range(6, 0, -1)]
+    feed(job, inbox, metric_points=[hourly[0], hourly[-1]])
+    feed(job, inbox, metric_points=hourly[1:-1])
+    assert rows_of(job.result(), "alarm_state") == [("OK",)]
+    events = rows_of(read_events(spark, out), "event_type", "sent_at")
+    assert events == [("alarm", ago(hours=4)), ("alarm_retracted", ago(hours=4))]
 
 
 def test_an_alert_waits_for_its_bin_to_close_and_is_not_repeated(spark, inbox, out):
