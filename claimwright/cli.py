@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -18,15 +18,19 @@ from claimwright.jobs.etl import (
     run_reject_export,
     run_upload_etl,
 )
+from claimwright.jobs.folder_ingest import run_folder_ingest
 from claimwright.jobs.incremental import run_incremental_etl
-from claimwright.jobs.ingest import run_validated_ingest
+from claimwright.jobs.ingest import run_claim_lineage, run_validated_ingest
 from claimwright.jobs.intake import run_arrival_trigger, run_error_routing, run_schema_merge
 from claimwright.jobs.maintenance import run_compaction, run_erasure
 from claimwright.jobs.monitoring import run_alarm_evaluation, run_log_metrics
 from claimwright.jobs.post_processing import run_post_processing
 from claimwright.jobs.privacy import run_claim_sanitizing, run_encryption, run_key_rotation, run_log_sanitizing
+from claimwright.jobs.quarantine import run_quarantine_replay
+from claimwright.jobs.scoring import run_claim_scoring, run_model_training
 from claimwright.jobs.validation import run_file_validation, run_folder_validation, run_requested_validation
 from claimwright.jobs.warehouse import run_provider_load, run_warehouse_load
+from claimwright.operators.rulebook import Rulebook
 from claimwright.plans.staging import work_scope
 from claimwright.queries import analytics, curation, intake, monitoring, parties, predictions, streams, validation
 from claimwright.session import build_session
@@ -53,6 +57,11 @@ JOBS = {
     "folder-validation": run_folder_validation,
     "requested-validation": run_requested_validation,
     "validated-ingest": run_validated_ingest,
+    "folder-ingest": run_folder_ingest,
+    "quarantine-replay": run_quarantine_replay,
+    "claim-lineage": run_claim_lineage,
+    "model-training": run_model_training,
+    "claim-scoring": run_claim_scoring,
     "post-processing": run_post_processing,
     "warehouse-load": run_warehouse_load,
     "provider-load": run_provider_load,
@@ -96,6 +105,10 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def file_bytes(path: str) -> bytes:
     """Keys come from files, because a command line is visible to other users."""
     return Path(path).read_bytes()
@@ -114,8 +127,10 @@ OPTIONS = {
     "buckets": ("--buckets", int, "number of buckets of a new table"),
     "profile_path": ("--profile", str, "TOML file with the rule set"),
     "salt": ("--salt", str, "text that determines the draw"),
-    "max_lateness": ("--max-lateness", str, "how long a bin stays open, e.g. '3 days'"),
-    "max_disorder": ("--max-disorder", str, "how long log ids are remembered, e.g. '1 hour' (default: for ever)"),
+    "rulebook": ("--rules", str, "TOML file with date formats, null words, statuses and custom rules"),
+    "model_dir": ("--models", str, "folder of the saved models"),
+    "allowed_delay": ("--allowed-delay", minutes, "minutes within which a row must be received to count"),
+    "state_partitions": ("--state-partitions", int, "number of partitions of a new stream's state"),
     "key": ("--key-file", file_bytes, "file with the 32 bytes of the AES key"),
     "new_key": ("--new-key-file", file_bytes, "file with the 32 bytes of the next AES key"),
     "secret": ("--secret-file", file_bytes, "file with the secret for tokens"),
@@ -129,6 +144,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments.clock = lambda: RunContext(arguments.as_of or datetime.now(UTC), arguments.environment)
     arguments.context = arguments.clock()
     spark = build_session(f"claimwright {arguments.name}")
+    # Custom rules are Spark expressions, so they can only be read once there is a session.
+    if getattr(arguments, "rulebook", None):
+        arguments.rulebook = Rulebook.load(arguments.rulebook)
     with work_scope():
         arguments.run(spark, arguments)
 

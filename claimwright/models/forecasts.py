@@ -9,25 +9,28 @@ from claimwright.plans.staging import materialize
 
 # The weights that the newest week may get in a category's level.
 SMOOTHING_CHOICES = [0.15, 0.25, 0.4, 0.6, 0.8, 1.0]
-WEEKDAY_HISTORY_WEEKS = 12
+# A week counts this much of the next one towards the shares of the weekdays.
+WEEKDAY_DECAY = 0.9
 
 
-def forecast_volume(claims: DataFrame, start: date, days: int = 28, history_weeks: int = 26) -> DataFrame:
+def forecast_volume(claims: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Forecast each category's claims per day from ``start``, beside the count that really came.
 
-    The forecast is the category's weekly level times the weekday's share of recent claims. The level
-    is an exponentially smoothed weekly count, with the smoothing that would have predicted the
-    history best. Claims are counted per day first, so the fit itself works on little data.
+    The forecast is the category's weekly level times the weekday's share of claims. Both weigh all earlier
+    weeks, the older the less. The level is an exponentially smoothed weekly count, with the smoothing
+    that would have predicted the history best. A week without a single claim is taken for a gap in the
+    deliveries and skipped. Claims are counted per day first, so the fit itself works on little data.
     """
     daily = materialize(claims.groupBy("diagnosis_category", "service_date").agg(F.count("*").alias("actual_claims")))
     weeks_back = F.floor((F.datediff(F.lit(start), "service_date") - 1) / 7)
     history = daily.where(F.col("service_date") < start).withColumn("weeks_back", weeks_back)
 
-    recent = history.where(F.col("weeks_back") < WEEKDAY_HISTORY_WEEKS)
-    weekdays = recent.groupBy(F.weekday("service_date").alias("weekday")).agg(F.sum("actual_claims").alias("claims"))
-    share = F.coalesce(F.col("claims") / recent.agg(F.sum("actual_claims")).scalar(), F.lit(0.0))
+    age = F.col("weeks_back") - history.agg(F.min("weeks_back")).scalar()
+    weighted = history.withColumn("claims", F.col("actual_claims") * F.pow(F.lit(WEEKDAY_DECAY), age))
+    weekdays = materialize(weighted.groupBy(F.weekday("service_date").alias("weekday")).agg(F.sum("claims").alias("claims")))
+    share = F.coalesce(F.col("claims") / weekdays.agg(F.sum("claims")).scalar(), F.lit(0.0))
     return (
-        _weekly_levels(history, history_weeks)
+        _weekly_levels(history)
         .withColumn("service_date", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))))
         .join(weekdays, F.weekday("service_date") == F.col("weekday"), "left")
         .join(daily, ["diagnosis_category", "service_date"], "left")
@@ -40,7 +43,7 @@ def forecast_volume(claims: DataFrame, start: date, days: int = 28, history_week
     )
 
 
-def _weekly_levels(history: DataFrame, weeks: int) -> DataFrame:
+def _weekly_levels(history: DataFrame) -> DataFrame:
     """Each category's ``level`` under the smoothing with the least error over all categories."""
 
     def learn(state: Column, count: Column) -> Column:
@@ -50,10 +53,10 @@ def _weekly_levels(history: DataFrame, weeks: int) -> DataFrame:
         return F.struct((level + F.col("weight") * miss).alias("level"), (state["error"] + F.abs(miss)).alias("error"))
 
     weekly = history.groupBy("diagnosis_category", "weeks_back").agg(F.sum("actual_claims").alias("claims"))
-    by_week = F.map_from_entries(F.collect_list(F.when(F.col("weeks_back") < weeks, F.struct("weeks_back", "claims"))))
-    oldest_first = F.transform(
-        F.sequence(F.lit(weeks - 1), F.lit(0)), lambda week: F.coalesce(F.try_element_at("by_week", week), F.lit(0))
-    )
+    by_week = F.map_from_entries(F.collect_list(F.struct("weeks_back", "claims")))
+    active_weeks = history.agg(F.sort_array(F.collect_set("weeks_back"), asc=False)).first()[0]
+    weeks = F.from_json(F.lit(str(active_weeks)), "array<bigint>")
+    oldest_first = F.transform(weeks, lambda week: F.coalesce(F.try_element_at("by_week", week), F.lit(0)))
     fit = F.aggregate(oldest_first, F.struct(F.lit(0.0).alias("level"), F.lit(0.0).alias("error")), learn)
     fits = (
         weekly.groupBy("diagnosis_category")

@@ -18,13 +18,15 @@ from claimwright.plans.staging import materialize, run_together
 # Each signal with the least spread that is assumed among peers, so that uniform peers flag nobody.
 SIGNALS = {"price": 0.02, "mix": 0.05, "repeat": 0.01}
 REVIEW_SCORE = 3.5
+# The square of a z-score counts for half at this many claims.
+HALF_EVIDENCE_CLAIMS = 20
 
 # The interquartile range of a normal distribution, in standard deviations.
 _IQR_SIGMAS = 1.349
 
 
-def provider_anomaly_scores(claims: DataFrame, history: DataFrame, today: date, min_claims: int = 10) -> DataFrame:
-    """Score and rank providers against the peers in their current specialty.
+def provider_anomaly_scores(claims: DataFrame, history: DataFrame, today: date) -> DataFrame:
+    """Score and rank all providers with claims against the peers in their current specialty.
 
     Three signals are taken over each provider's current claims:
 
@@ -35,16 +37,16 @@ def provider_anomaly_scores(claims: DataFrame, history: DataFrame, today: date,
     Each becomes a robust z-score among the peers, damped for providers with few claims. The
     ``anomaly_score`` is the Euclidean length of the positive ones, and ``peer_rank`` 1 has the highest.
     """
-    signals = materialize(_signals(claims, history, today).where(F.col("claim_count") >= min_claims))
+    signals = materialize(_signals(claims, history, today))
     peers = signals.groupBy("specialty").agg(
         *(rounded_percentile(F.col(name), [0.25, 0.5, 0.75]).alias(f"{name}_quartiles") for name in SIGNALS)
     )
-    evidence = F.sqrt(F.col("claim_count") / (F.col("claim_count") + 2 * min_claims))
+    evidence = F.sqrt(F.col("claim_count") / (F.col("claim_count") + HALF_EVIDENCE_CLAIMS))
     z_scores = {}
     for name, least_spread in SIGNALS.items():
         q1, median, q3 = (F.col(f"{name}_quartiles")[position] for position in range(3))
         spread = F.greatest((q3 - q1) / _IQR_SIGMAS, F.lit(least_spread))
-        z_scores[f"{name}_z"] = evidence * (to_thousandths(F.col(name)) - median) / spread
+        z_scores[f"{name}_z"] = F.coalesce(evidence * (to_thousandths(F.col(name)) - median) / spread, F.lit(0.0))
 
     score = F.sqrt(reduce(add, (F.pow(F.greatest(name, F.lit(0.0)), 2) for name in z_scores)))
     scored = (
@@ -69,7 +71,9 @@ def provider_anomaly_scores(claims: DataFrame, history: DataFrame, today: date,
 
 def _signals(claims: DataFrame, history: DataFrame, today: date) -> DataFrame:
     in_force = history.where((F.col("valid_from") <= today) & F.coalesce(F.col("valid_to") > today, F.lit(True)))
-    latest = latest_versions(claims, "provider_id", "procedure_code", "amount").where(F.col("procedure_code") != "")
+    latest = latest_versions(claims, "provider_id", "procedure_code", "amount")
+    # A claim without a procedure counts, but says nothing about price or mix.
+    latest = latest.withColumn("procedure_code", F.nullif("procedure_code", F.lit("")))
     specialties, current, repeats = run_together(
         claims.sparkSession,
         lambda: materialize(in_force.select("provider_id", "specialty")),
@@ -79,14 +83,14 @@ def _signals(claims: DataFrame, history: DataFrame, today: date) -> DataFrame:
     billed = current.join(specialties, "provider_id", "left").fillna({"specialty": UNKNOWN})
 
     prices = current.groupBy("procedure_code").agg(rounded_percentile(F.col("log_amount"), 0.5).alias("usual"))
-    volumes = materialize(billed.groupBy("specialty", "procedure_code").count())
+    volumes = materialize(billed.dropna().groupBy("specialty", "procedure_code").count())
     totals = volumes.groupBy("specialty").agg(F.sum("count").alias("total"))
     rarities = lookup_join(volumes, totals, ["specialty"]).select(
         "specialty", "procedure_code", F.log(F.col("total") / F.col("count")).alias("rarity")
     )
     return (
         lookup_join(billed, prices, ["procedure_code"])
-        .join(rarities, ["specialty", "procedure_code"])
+        .join(rarities, ["specialty", "procedure_code"], "left")
         .groupBy("provider_id", "specialty")
         .agg(
             F.count("*").alias("claim_count"),

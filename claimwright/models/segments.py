@@ -1,6 +1,7 @@
 """Peer groups of providers, by k-means over their mix of diagnoses."""
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from claimwright.plans.staging import materialize
 
 Centre = list[float]
 
+_log = logging.getLogger(__name__)
+
 
 def provider_profiles(claims: DataFrame, min_claims: int = 20) -> DataFrame:
     """Per provider with enough claims, the ``profile``: its shares of the diagnosis categories."""
@@ -37,6 +40,8 @@ def segment_providers(profiles: DataFrame, max_passes: int = 50, settled: float
         if sum(row.moved for row in summary) <= settled * sum(row.providers for row in summary):
             break
         previous, segment = segment, F.array_min(_distances(centres))["segment"]
+    else:
+        _log.warning("The segments had not settled after %d passes", max_passes)
 
     own = F.filter(_distances(centres), lambda centre: centre["segment"] == F.col("segment"))[0]
     numbered = F.array_position(F.lit(sorted(centres)).cast("array<int>"), F.col("segment")) - 1

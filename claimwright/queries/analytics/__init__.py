@@ -68,10 +68,11 @@ def procedure_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.amount_outliers(read_claims(spark, data_dir).select(*ROW_KEY, "procedure_code", "amount"))
 
 
-def approx_unique_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct patients per month, quarter and year, estimated from stored daily sketches."""
+def approx_unique_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Distinct patients per month, quarter and year, estimated from daily sketches that ``output_dir`` keeps."""
     sketches = distributions.daily_patient_sketches(read_claims(spark, data_dir))
-    return distributions.estimate_unique_patients(write_table(sketches, work_folder(spark, "patient-sketches")))
+    path = f"{output_dir or work_folder(spark, 'sketches')}/patient_sketches"
+    return distributions.estimate_unique_patients(write_table(sketches, path))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Providers, patients and the protection of their data."""
 
-import logging
 import secrets
 from datetime import datetime
 
@@ -18,11 +17,6 @@ from claimwright.plans.staging import work_folder
 from claimwright.queries.common import DEFAULT_CONTEXT, DEFAULT_CUTOVER, read_claims
 from claimwright.sources.tables import read_table
 
-# Made up and public: it gives repeatable tokens on invented data and protects nothing.
-TRIAL_SECRET = b"for trying out only, not a secret"
-
-_log = logging.getLogger(__name__)
-
 
 def provider_history(spark: SparkSession, data_dir: str, cutover: datetime = DEFAULT_CUTOVER) -> DataFrame:
     """The stored provider history after a load up to the cutover and one for the rest."""
@@ -60,10 +54,8 @@ def encrypt_claim_fields(
     return decrypt_fields(shown, new_key).select(*ROW_KEY, *SENSITIVE_FIELDS, "patient_id_cipher")
 
 
-def sanitize_claims(spark: SparkSession, data_dir: str, secret: bytes = TRIAL_SECRET) -> DataFrame:
+def sanitize_claims(spark: SparkSession, data_dir: str, secret: bytes) -> DataFrame:
     """A stored copy of the claims in which ids are tokens under the secret."""
-    if secret == TRIAL_SECRET:
-        _log.warning("Sanitizing with the public trial secret; pass your own for real data")
     return privacy.run_claim_sanitizing(spark, data_dir, work_folder(spark, "sanitized-claims"), secret)
 
 

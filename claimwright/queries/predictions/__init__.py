@@ -1,11 +1,15 @@
-"""Models that are trained on the earlier claims and applied to the later ones, and peer comparisons."""
+"""Models that are trained on the earlier claims and applied to the later ones, and peer comparisons.
 
-from datetime import date
+What a query learns is saved in the folder that it is given, and without one in a work folder.
+"""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwright.context import RunContext
+from claimwright.jobs.scoring import run_claim_scoring, run_model_training
 from claimwright.models import classifiers, provider_anomalies, segments
 from claimwright.models.amounts import AmountModel
 from claimwright.models.forecasts import forecast_volume
@@ -22,22 +26,36 @@ RISK_CUTOFF = date(2024, 2, 1)
 _BILLED = ("provider_id", "service_date", "diagnosis_code", "procedure_code", "amount")
 
 
-def denial_prediction(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
+def denial_prediction(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END, model_dir: str | None = None
+) -> DataFrame:
     """How likely each claim from the cutoff on is to be denied, by a saved model of the earlier ones."""
     claims = materialize(read_current_claims(spark, data_dir, *_BILLED, "status", "payer_code"))
     model = classifiers.train_denial_model(claims.where(F.col("service_date") < cutoff))
-    model.save(work_folder(spark, "denial-model"))
+    model.write().overwrite().save(f"{model_dir or work_folder(spark, 'models')}/denials")
     scored = classifiers.score_denials(model, claims.where(F.col("service_date") >= cutoff))
     return scored.select("claim_id", classifiers.is_denied().alias("denied"), "denial_probability")
 
 
-def expected_amount_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END) -> DataFrame:
+def expected_amount_model(
+    spark: SparkSession, data_dir: str, cutoff: date = TRAINING_END, model_dir: str | None = None
+) -> DataFrame:
     """What each claim from the cutoff on should cost, by a saved model of the earlier ones."""
     claims = materialize(read_current_claims(spark, data_dir, *_BILLED))
-    model = AmountModel.train(claims.where(F.col("service_date") < cutoff), work_folder(spark, "amount-model"))
+    path = f"{model_dir or work_folder(spark, 'models')}/amounts"
+    model = AmountModel.train(claims.where(F.col("service_date") < cutoff), path)
     return model.score(claims.where(F.col("service_date") >= cutoff)).select("claim_id", "amount", "expected_amount")
 
 
+def claim_scoring_job(
+    spark: SparkSession, data_dir: str, cutover: datetime = DEFAULT_CUTOVER, model_dir: str | None = None
+) -> DataFrame:
+    """The scores of the records loaded from the cutover on, by saved models of those loaded before."""
+    model_dir = model_dir or work_folder(spark, "models")
+    run_model_training(spark, data_dir, model_dir, before=cutover)
+    return run_claim_scoring(spark, data_dir, model_dir, work_folder(spark, "scores"), since=cutover).drop("loaded_at")
+
+
 def patient_risk_prediction(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """How likely each patient is to reach a raised risk tier in the 90 days from the cutoff."""
     claims = read_current_claims(spark, data_dir, "patient_id", "service_date", "amount")
@@ -49,10 +67,10 @@ def claim_volume_forecast(spark: SparkSession, data_dir: str, cutoff: date = TRA
     return forecast_volume(read_current_claims(spark, data_dir, "service_date", "diagnosis_code"), cutoff)
 
 
-def provider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Each provider's peer group by its mix of diagnoses; the groups' sizes and profiles are stored."""
     assigned = segments.segment_providers(segments.provider_profiles(read_claims(spark, data_dir)))
-    write_table(segments.segment_summary(assigned), work_folder(spark, "provider-segments"))
+    write_table(segments.segment_summary(assigned), f"{model_dir or work_folder(spark, 'models')}/segments")
     return assigned.drop("profile")
 
 

@@ -22,12 +22,28 @@ def test_a_secret_is_required_and_comes_from_a_file(spark, folder, tmp_path, out
     command = ["job", "claim-sanitizing", "--input", folder, "--output", out]
     with pytest.raises(SystemExit):
         cli.main(command)
+    with pytest.raises(SystemExit):
+        cli.main(["query", "sanitize_claims", "--input", folder])
     # Made up for the test.
     (tmp_path / "secret").write_bytes(b"s" * 20)
     cli.main([*command, "--secret-file", str(tmp_path / "secret")])
     assert spark.read.parquet(f"{out}/sanitized_claims").count() == 1
 
 
+def test_a_rulebook_reaches_the_stored_report(spark, folder, tmp_path, out):
+    write_tables(folder, claim_rows=[claim(2, service_date="01/15/2024", status="void", amount="7.00")])
+    (tmp_path / "rules.toml").write_text(
+        """
+        date_formats = ["MM/dd/yyyy"]
+        statuses = ["approved", "void"]
+        custom_rules = [{name = "Tiny", field = "amount", violated = "parsed_amount < 10", severity = "warning"}]
+        """
+    )
+    cli.main(["job", "file-validation", "--input", folder, "--output", out, "--rules", str(tmp_path / "rules.toml")])
+    results = spark.read.json(f"{out}/validation-reports").first().validation_results
+    assert results.is_valid and results.data_quality.warnings == [(2, ["Tiny"])]
+
+
 def test_a_query_is_shown_or_saved(spark, folder, out, capsys):
     cli.main(["query", "monthly_summary", "--input", folder])
     assert "Respiratory" in capsys.readouterr().out

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
+from claimwright.jobs.scoring import run_claim_scoring, run_model_training
 from claimwright.models import classifiers
 from claimwright.models.amounts import AmountModel
 from claimwright.models.forecasts import forecast_volume
@@ -167,6 +168,25 @@ def test_the_forecast_follows_weekdays_and_a_change_of_level(spark):
         assert claims == pytest.approx(6 if day.weekday() < 5 else 0)
 
 
+def test_the_forecast_survives_a_quiet_spell(spark):
+    served = [str(TRAINING_END - timedelta(back)) for back in range(92, 292)]
+    forecast = forecast_volume(classified(spark, claims_with("service_date", served)), TRAINING_END)
+    assert list(by_key(forecast, "service_date", "forecast_claims").values()) == pytest.approx([1] * 28, abs=0.02)
+
+
+def test_a_later_delivery_is_scored_once_by_saved_models(spark, tmp_path, out):
+    habits = [("11111", "100", "denied"), ("22222", "400", "approved")] * 20
+    history = [claim(n, procedure_code=code, amount=amount, status=status) for n, (code, amount, status) in enumerate(habits)]
+    models = str(tmp_path / "models")
+    run_model_training(spark, write_tables(tmp_path / "history", claim_rows=history), models)
+
+    later = write_tables(tmp_path / "later", claim_rows=claims_with("procedure_code", ["11111", "22222"], file_id=2))
+    for _ in range(2):
+        scores = run_claim_scoring(spark, later, models, out)
+    (cheap, risky), (dear, safe) = rows_of(scores, "expected_amount", "denial_probability")
+    assert (cheap, dear) == pytest.approx((100, 400), rel=0.01) and risky > 0.7 > 0.3 > safe
+
+
 def test_planted_providers_lead_their_peers(spark, tmp_path):
     random = Random(8)
     rows, feed = [], []
@@ -186,5 +206,5 @@ def test_planted_providers_lead_their_peers(spark, tmp_path):
     flagged = by_key(scores.dropna(), "provider_id", "review_reason")
     assert flagged == {"DEAR": "price", "EXOTIC": "mix", "TWICE": "repeat"}
     ranking = rows_of(scores, "specialty", "peer_rank", "anomaly_score")
-    assert [row[:2] for row in ranking] == [*(("general", rank) for rank in range(1, 29)), ("unknown", 1)]
+    assert [row[:2] for row in ranking] == [*(("general", rank) for rank in range(1, 29)), ("unknown", 1), ("unknown", 2)]
     assert [row[2] for row in ranking] == sorted((row[2] for row in ranking), reverse=True)
