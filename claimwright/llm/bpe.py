@@ -3,13 +3,14 @@
 Spark splits the texts into words, and the tokenizer sees each distinct word of the corpus once. A row
 for every occurrence would make the join several times as large as the corpus and pile frequent words
 onto one task. So texts are gathered into blocks, each with a list of its distinct words, and a text
-is kept as positions in that list. The lists are joined with the word table, and the ids are put back
-by position.
+is kept as positions in that list. The lists are shuffled by word into the corpus-wide word table, and
+its ids are joined back to the blocks and put in place by position.
 """
 
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
@@ -17,21 +18,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimwright.llm.shards import pack, unpack
+from claimwright.llm.packing import join_strings, pack, split_strings, unpack
+from claimwright.llm.shards import SHARD_BYTES, Shards, join_shards, per_shard, received, stack
 from claimwright.llm.words import bounds_of
 
-BLOCK_WORDS = 8_000_000
+BLOCK_WORDS = 3_000_000
 
 # Words end only where the tokenizer's own split is sure to, whichever Unicode version it knows: before a
 # run of white space, and between a letter and a full stop or comma. It makes the finer cuts itself.
 _WORD = r"(?U)\s*+(?:\p{L}++(?![^ .,])|\S++)|\s++"
-_BLOCKS = "block long, doc_ids array<long>, positions binary, words binary"
+_BLOCKS = "shard int, block long, doc_ids array<long>, positions binary, words binary"
 _DOCS_PER_BATCH = 256
+_WORDS_PER_CALL = 2_048
 
 
 class BytePairCodec:
@@ -43,66 +46,124 @@ class BytePairCodec:
 
     def __init__(self, tokenizer_file: str | Path) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        _check_splits_at_words(json.loads(self._definition))
+        parsed = json.loads(self._definition)
+        _check_splits_at_words(parsed)
+        self._pieces = _piece_table(parsed)
 
-    def encode(self, docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    def encode(self, docs: DataFrame, block_words: int = BLOCK_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
         """``(doc_id, ids)`` for each row with ``doc_id`` and ``text``.
 
         Null and empty texts have no ids. Null and repeated ids pass through, one row for each input
         row. A block takes whole texts, so it exceeds ``block_words`` if a text is longer than that.
         Other columns are ignored, and no rows give no rows.
         """
+        definition = docs.sparkSession.sparkContext.broadcast(self._definition)
+        shards = Shards.for_texts(docs, shard_bytes)
+        table = _WordTable(shards, definition, np.min_scalar_type(len(self._pieces)), block_words)
         texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
         # A task that runs again has to form the same blocks.
         split = texts.sortWithinPartitions("doc_id", "text").select(
             "doc_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
         )
-        # Both uses of the blocks read this one shuffle, so the texts are split once.
-        blocks = split.mapInArrow(lambda batches: _blocks(batches, block_words), _BLOCKS).repartition("block")
-        listed = blocks.mapInArrow(_listed_words, "block long, position int, word string")
-        encoded = listed.join(self.word_table(listed), "word", "left").drop("word")
-        both = blocks.groupBy("block").cogroup(encoded.groupBy("block"))
-        return both.applyInArrow(_ids_by_position, "doc_id long, ids array<int>")
-
-    def word_table(self, words: DataFrame) -> DataFrame:
-        """``(word, ids)`` for each distinct value of ``word`` but null."""
-        definition = words.sparkSession.sparkContext.broadcast(self._definition)
-
-        @F.arrow_udf("array<int>")
-        def ids_of(batch: pa.Array) -> pa.Array:
-            tokenizer = _tokenizer(definition.value)
-            encoding = tokenizer.encode(batch.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(bounds, pa.array(encoding.ids, pa.int32()))
-
-        return words.select("word").dropna().distinct().withColumn("ids", ids_of("word"))
-
-    def piece_table(self, spark: SparkSession) -> DataFrame:
-        """``(id, piece)``: the bytes that each id stands for."""
-        definition, byte_of = json.loads(self._definition), _byte_alphabet()
-        pieces = {number: token for token, number in definition["model"]["vocab"].items()}
-        pieces |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-        spelled = [
-            bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode()
-            for token in pieces.values()
-        ]
-        return spark.createDataFrame(pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": spelled}))
+        # Both uses of the blocks read one shuffle, so the texts are split once.
+        blocks = split.mapInArrow(table.form_blocks, _BLOCKS)
+        encoded = shards.deliver(per_shard(shards.deliver(per_shard(blocks, table.send_words)), table.encode_words))
+        return join_shards(blocks, encoded, table.place_ids, "doc_id long, ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Replace the column ``ids`` by ``text``, row for row, keeping all other columns.
 
         Null and empty lists give the empty text, null and unknown ids are skipped, and bytes that are
-        not UTF-8 become U+FFFD. The piece table is as large as the vocabulary, so it is broadcast and
-        nothing is shuffled: the pieces of a text leave the join one after another.
+        not UTF-8 become U+FFFD. The id-to-piece table is as large as the vocabulary, so it is broadcast
+        and joined with a whole batch of ids at a time, without a shuffle or a row per token.
         """
-        others = encoded.drop("ids", "text").schema
-        carried = F.struct(F.lit(0), *(F.col(f"`{name}`").alias(f"_{i}") for i, name in enumerate(others.names)))
-        tokens = encoded.select(carried.alias("row"), "ids").select("row", F.posexplode_outer("ids").alias("at", "id"))
-        pieces = tokens.join(F.broadcast(self.piece_table(encoded.sparkSession)), "id", "left").select(
-            F.when(F.coalesce("at", F.lit(0)) == 0, F.array("row")).alias("opens"), "piece"
+        piece_table = encoded.sparkSession.sparkContext.broadcast(self._pieces)
+
+        @F.arrow_udf("string")
+        def text_of(lists: pa.Array) -> pa.Array:
+            ids, unknown = pc.fill_null(lists.flatten(), -1).to_numpy(), len(piece_table.value) - 1
+            lengths, data = split_strings(piece_table.value.take(np.minimum(ids.view(np.uint32), unknown)))
+            ends = bounds_of(lengths)[bounds_of(pc.fill_null(lists.value_lengths(), 0).to_numpy())]
+            return pa.array([str(text, "utf-8", "replace") for text in np.split(data, ends[1:-1])], pa.string())
+
+        return encoded.withColumn("text", text_of("ids")).drop("ids")
+
+
+@dataclass(frozen=True)
+class _WordTable:
+    """What a task does at each step of encoding."""
+
+    shards: Shards
+    definition: Broadcast
+    id_type: np.dtype
+    block_words: int
+
+    def form_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_ids, lengths, words = [], [], []
+        for batch in batches:
+            for start in range(0, len(batch), _DOCS_PER_BATCH):
+                part = batch.slice(start, _DOCS_PER_BATCH)
+                doc_ids += part["doc_id"].to_pylist()
+                lengths += part["words"].value_lengths().to_pylist()
+                words.append(part["words"].flatten().cast(pa.binary()).dictionary_encode())
+                if len(doc_ids) + sum(map(len, words)) >= self.block_words:
+                    yield self._block(doc_ids, lengths, words)
+                    doc_ids, lengths, words = [], [], []
+        if doc_ids:
+            yield self._block(doc_ids, lengths, words)
+
+    def send_words(self, shard: int, blocks: pa.Table) -> pa.Table:
+        bundles = []
+        for block, packed in dict(zip(blocks["block"].to_pylist(), blocks["words"].to_pylist())).items():
+            words = unpack(packed)["words"]
+            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64)
+            address = dict(block=np.full(len(words), block), position=np.arange(len(words), dtype=np.int32))
+            bundles.append(self.shards.send("word", shard, self.shards.of_hash(hashes), word=words, **address))
+        return stack(*bundles)
+
+    def encode_words(self, shard: int, bundles: pa.Table) -> pa.Table:
+        """Encode this shard of the word table, and answer every block that has one of its words."""
+        asked, tokenizer = received(bundles, "word"), _tokenizer(self.definition.value)
+        distinct, ids, counts = asked["word"].dictionary_encode(), [], []
+        for start in range(0, len(distinct.dictionary), _WORDS_PER_CALL):
+            words = distinct.dictionary.slice(start, _WORDS_PER_CALL).view(pa.string()).to_numpy(zero_copy_only=False)
+            encoding = tokenizer.encode(words.tolist(), is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            counts.append(np.bincount(encoding.word_ids, minlength=len(words)))
+        table = join_strings(np.concatenate(counts) * self.id_type.itemsize, np.array(ids, self.id_type))
+        answer = dict(block=asked["block"], position=asked["position"], ids=table.take(distinct.indices))
+        return self.shards.send("ids", shard, asked["block"] % self.shards.count, **answer)
+
+    def place_ids(self, _shard: int, blocks: pa.Table, bundles: pa.Table) -> pa.Table:
+        answer, batches = received(bundles, "ids"), []
+        for name, doc_ids, packed in zip(blocks["block"].to_pylist(), blocks["doc_ids"], blocks["positions"]):
+            block, own = unpack(packed.as_py()), np.flatnonzero(answer["block"] == name)
+            ids_of_word = pa.array(answer["ids"] if len(own) else [], pa.binary()).take(own[np.argsort(answer["position"][own])])
+            word_bounds = bounds_of(block["lengths"])
+            for start in range(0, len(doc_ids), _DOCS_PER_BATCH):
+                bounds = word_bounds[start : start + _DOCS_PER_BATCH + 1]
+                lengths, data = split_strings(ids_of_word.take(block["positions"][bounds[0] : bounds[-1]]))
+                offsets = (bounds_of(lengths)[bounds - bounds[0]] // self.id_type.itemsize).astype(np.int32)
+                ids = pa.ListArray.from_arrays(offsets, data.view(self.id_type).astype(np.int32))
+                batches.append(pa.record_batch({"doc_id": doc_ids.values.slice(start, len(ids)), "ids": ids}))
+        return pa.Table.from_batches(batches)
+
+    def _block(self, doc_ids: list[int | None], lengths: list[int], words: list[pa.DictionaryArray]) -> pa.RecordBatch:
+        """One row. Frequent words come first in its list, so that positions compress well, and the list names it."""
+        coded = pa.chunked_array(words).unify_dictionaries()
+        listed, codes = coded.chunk(0).dictionary, np.concatenate([part.indices for part in coded.chunks])
+        order = np.argsort(-np.bincount(codes, minlength=len(listed)), kind="stable")
+        packed_words = pack({"words": listed.take(order)})
+        name = xxhash.xxh3_64_intdigest(packed_words) >> 1
+        return pa.record_batch(
+            {
+                "shard": pa.array([name % self.shards.count], pa.int32()),
+                "block": [name],
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                "positions": [pack({"positions": np.argsort(order).astype(np.int32)[codes], "lengths": np.array(lengths)})],
+                "words": [packed_words],
+            }
         )
-        schema = others.toNullable().add("text", "string")
-        return pieces.mapInArrow(lambda batches: _concatenate(batches, schema.names), schema)
 
 
 def _check_splits_at_words(definition: dict) -> None:
@@ -130,78 +191,10 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(0x100 + rank): byte for rank, byte in enumerate(hidden)}
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
-    doc_ids, lengths, words = [], [], []
-    for batch in batches:
-        for start in range(0, len(batch), _DOCS_PER_BATCH):
-            part = batch.slice(start, _DOCS_PER_BATCH)
-            doc_ids += part["doc_id"].to_pylist()
-            lengths += part["words"].value_lengths().to_pylist()
-            words.append(part["words"].flatten().dictionary_encode())
-            if len(doc_ids) + sum(map(len, words)) >= block_words:
-                yield _block(doc_ids, lengths, words)
-                doc_ids, lengths, words = [], [], []
-    if doc_ids:
-        yield _block(doc_ids, lengths, words)
-
-
-def _block(doc_ids: list[int | None], lengths: list[int], words: list[pa.DictionaryArray]) -> pa.RecordBatch:
-    """One row. Frequent words come first in its list, so that positions compress well, and the list names it."""
-    coded = pa.chunked_array(words).unify_dictionaries().combine_chunks()
-    codes = coded.indices.to_numpy()
-    order = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
-    listed = json.dumps(coded.dictionary.take(order).to_numpy(zero_copy_only=False).tolist(), ensure_ascii=False)
-    positions = pack({"positions": np.argsort(order).astype(np.int32)[codes], "lengths": np.array(lengths)})
-    return pa.record_batch(
-        {
-            "block": [xxhash.xxh3_64_intdigest(listed.encode()) >> 1],
-            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-            "positions": [positions],
-            "words": [zstandard.compress(listed.encode())],
-        }
-    )
-
-
-def _listed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, packed in zip(batch["block"], batch["words"]):
-            words = pa.array(json.loads(zstandard.decompress(packed.as_py())), pa.string())
-            positions = np.arange(len(words), dtype=np.int32)
-            yield pa.record_batch({"block": pa.repeat(block, len(words)), "position": positions, "word": words})
-
-
-def _ids_by_position(blocks: pa.Table, encoded: pa.Table) -> pa.Table:
-    """Blocks with the same list share their name, and then every position comes more than once."""
-    _, firsts = np.unique(encoded["position"].to_numpy(), return_index=True)
-    ids_of_word = encoded["ids"].take(firsts).combine_chunks()
-    batches = []
-    for doc_ids, packed in zip(blocks["doc_ids"], blocks["positions"]):
-        block = unpack(packed.as_py())
-        word_bounds = bounds_of(block["lengths"])
-        for start in range(0, len(doc_ids), _DOCS_PER_BATCH):
-            bounds = word_bounds[start : start + _DOCS_PER_BATCH + 1]
-            by_word = ids_of_word.take(block["positions"][bounds[0] : bounds[-1]])
-            ids = pa.ListArray.from_arrays(by_word.offsets.take(bounds - bounds[0]), by_word.values)
-            batches.append(pa.record_batch({"doc_id": doc_ids.values.slice(start, len(ids)), "ids": ids}))
-    return pa.Table.from_batches(batches)
-
-
-def _concatenate(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """Glue consecutive pieces together. The first piece of a text brings the rest of its row in ``opens``."""
-
-    def finished(rows: pa.StructArray, texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch([*rows.flatten()[1:], decoded], names=names)
-
-    open_rows, open_text = [], bytearray()
-    for batch in batches:
-        firsts = np.flatnonzero(batch["opens"].is_valid().to_numpy(zero_copy_only=False))
-        runs = pa.ListArray.from_arrays([0, *firsts, len(batch)], pc.fill_null(batch["piece"], b""))
-        continued, *begun = pc.binary_join(runs, b"").to_pylist()
-        open_text += continued
-        if begun:
-            rows = pa.concat_arrays([*open_rows, batch["opens"].flatten()])
-            yield finished(rows[:-1], [open_text] * len(open_rows) + begun[:-1])
-            open_rows, open_text = [rows[-1:]], bytearray(begun[-1])
-    if open_rows:
-        yield finished(open_rows[0], [open_text])
+def _piece_table(definition: dict) -> pa.BinaryArray:
+    """The bytes that each id stands for, followed by an empty piece for unknown ids."""
+    tokens = {number: token for token, number in definition["model"]["vocab"].items()}
+    tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
+    byte_of, in_order = _byte_alphabet(), (tokens.get(number, "") for number in range(max(tokens) + 2))
+    pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in in_order]
+    return pa.array(pieces, pa.binary())

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.llm.partenum import ShingleSets, Signatures
-from claimwright.llm.shards import SHARD_BYTES, Shards, join_shards, per_shard
+from claimwright.llm.shards import ROW_BYTES, SHARD_BYTES, Shards, join_shards, per_shard
 from claimwright.llm.staging import stage, stage_result
 from claimwright.llm.tally import Tally, add_up
 from claimwright.llm.words import bounds_of
@@ -28,8 +28,6 @@ from claimwright.plans.graphs import connected_components
 from claimwright.plans.skew import splittable_join
 
 _NODES = "digest binary, node long, n_shingles long, signatures array<long>, shingles array<long>"
-# What a row weighs besides its text, so that many tiny texts also make many shards.
-_ROW_BYTES = 64
 # Tiny sets count as this large, which bounds the number of nodes in a tile.
 _LEAST_TILE_WEIGHT = 128
 _SHINGLES_PER_PRODUCT = 4_096
@@ -78,7 +76,7 @@ class JaccardJoin:
             rows.groupBy("digest").agg(
                 F.min("doc_id").alias("first_id"),
                 F.count("*").alias("copies"),
-                F.sum(F.col("bytes") + _ROW_BYTES).alias("bytes"),
+                F.sum(F.col("bytes") + ROW_BYTES).alias("bytes"),
             )
         )
         nodes = stage(self._sign(texts, copies))

@@ -4,7 +4,6 @@ A Spark row for every window or signature would cost several times the text itse
 entries that one shard has for another travel through Spark's shuffle as one compressed row.
 """
 
-import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping
@@ -14,15 +13,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwright.llm.packing import pack, unpack
+
 BUNDLES = "shard int, kind string, payload binary"
 SHARD_BYTES = 4 << 20
+# What a row weighs besides its text, so that many tiny texts also make many shards.
+ROW_BYTES = 64
 MAX_FAN_OUT = 512
 
-Columns = Mapping[str, np.ndarray]
+# Numbers are NumPy arrays, with one entry per row. Byte strings are Arrow arrays.
+Columns = Mapping[str, np.ndarray | pa.BinaryArray]
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,11 @@ class Shards:
     def holding(cls, total: int, each: int) -> "Shards":
         return cls(max(1, math.ceil(total / each)), MAX_FAN_OUT)
 
+    @classmethod
+    def for_texts(cls, docs: DataFrame, shard_bytes: int) -> "Shards":
+        size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
+        return cls.holding(docs.agg(F.sum(size)).first()[0] or 0, shard_bytes)
+
     def of_row(self, *columns: Column | str) -> Column:
         """The ``shard`` column, from a hash of other columns."""
         return F.pmod(F.xxhash64(*columns), F.lit(self.count)).cast("int").alias("shard")
@@ -48,7 +56,7 @@ class Shards:
         """The shard whose range holds each unsigned 64-bit hash."""
         return ((hashes >> 32) * self.count >> 32).astype(np.int32)
 
-    def send(self, kind: str, shard: int, to: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    def send(self, kind: str, shard: int, to: np.ndarray, **columns: np.ndarray | pa.BinaryArray) -> pa.Table:
         """Bundles that take entry ``i`` of the columns from this shard to shard ``to[i]``."""
         return _bundle(kind, shard, self._strides()[0], {"to": to.astype(np.int32, copy=False), **columns})
 
@@ -95,37 +103,29 @@ def received(bundles: pa.Table, kind: str) -> Columns:
     opened = [unpack(payload) for payload in of_kind(bundles, kind)["payload"].to_pylist()]
     if not opened:
         return defaultdict(lambda: np.empty(0, np.int64))
-    return {name: np.concatenate([columns[name] for columns in opened]) for name in opened[0]}
-
+    return {
+        name: (pa.concat_arrays if isinstance(first, pa.Array) else np.concatenate)([part[name] for part in opened])
+        for name, first in opened[0].items()
+    }
 
-def pack(arrays: Columns) -> bytes:
-    """Compress arrays. Storing all first bytes, then all second bytes and so on makes unused ones free."""
-    layout = json.dumps([(name, array.dtype.str, array.shape) for name, array in arrays.items()])
-    planes = [array.ravel().view(np.uint8).reshape(-1, array.itemsize).T.tobytes() for array in arrays.values()]
-    return zstandard.compress(b"".join([layout.encode(), b"\n", *planes]), 1)
 
-
-def unpack(payload: bytes) -> Columns:
-    """The arrays that ``pack`` was given."""
-    raw = zstandard.decompress(payload)
-    offset = raw.index(b"\n") + 1
-    arrays = {}
-    for name, dtype, shape in json.loads(raw[:offset]):
-        array = arrays[name] = np.empty(shape, dtype)
-        for plane in array.reshape(-1).view(np.uint8).reshape(-1, array.itemsize).T:
-            plane[:] = np.frombuffer(raw, np.uint8, array.size, offset)
-            offset += array.size
-    return arrays
+def stack(*bundles: pa.Table) -> pa.Table:
+    """Several tables of bundles as one."""
+    return pa.concat_tables(bundles, promote_options="default")
 
 
 def _bundle(kind: str, shard: int, stride: int, columns: Columns) -> pa.Table:
     stops = columns["to"] if stride == 1 else columns["to"] // stride * stride + shard % stride
     order = np.argsort(stops.astype(np.min_scalar_type(stops.max(initial=0))), kind="stable")
     parts = np.split(order, np.flatnonzero(np.diff(stops[order])) + 1) if len(order) else []
-    payloads = [pack({name: column[part] for name, column in columns.items()}) for part in parts]
+    payloads = [pack({name: _take(column, part) for name, column in columns.items()}) for part in parts]
     return _rows(kind, [int(stops[part[0]]) for part in parts], payloads)
 
 
+def _take(column: np.ndarray | pa.Array, rows: np.ndarray) -> np.ndarray | pa.Array:
+    return column.take(rows) if isinstance(column, pa.Array) else column.take(rows, axis=0)
+
+
 def _regroup(stride: int, shard: int, bundles: pa.Table) -> pa.Table:
     onward = []
     for kind in bundles["kind"].unique().to_pylist():
@@ -134,11 +134,6 @@ def _regroup(stride: int, shard: int, bundles: pa.Table) -> pa.Table:
     return stack(*onward)
 
 
-def stack(*bundles: pa.Table) -> pa.Table:
-    """Several tables of bundles as one."""
-    return pa.concat_tables(bundles, promote_options="default")
-
-
 def _rows(kind: str, shards: list[int], payloads: list[bytes]) -> pa.Table:
     kinds = pa.array([kind] * len(shards), pa.string())
     return pa.table({"shard": pa.array(shards, pa.int32()), "kind": kinds, "payload": pa.array(payloads, pa.binary())})

@@ -22,8 +22,6 @@ from claimwright.llm.words import Words, combine, over_runs, sums_between
 
 _RESULT = """doc_id long, n_words long, n_removed long,
     removed_spans array<struct<first_word long, n_words long>>, text string"""
-# What a row weighs besides its text, so that many empty texts also make many shards.
-_ROW_BYTES = 32
 
 
 def remove_repeated_passages(
@@ -41,8 +39,7 @@ def remove_repeated_passages(
     """
     if min(window_words, min_seed_words) < 1:
         raise ValueError("Windows and seeds need at least one word")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
-    shards = Shards.holding(docs.agg(F.sum(size)).first()[0] or 0, shard_bytes)
+    shards = Shards.for_texts(docs, shard_bytes)
     texts = docs.select(shards.of_row("doc_id", "text"), F.col("doc_id").cast("long"), "text")
     levels = _Levels(shards, level_lengths(window_words, min_seed_words))
 

@@ -32,7 +32,7 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec, library):
     chance = random.Random(0)
     texts = [*ODD_TEXTS, prose(1, 100_000), "x" * 20_000, " " * 20_000]
     texts += ["".join(chance.choices(FRAGMENTS, k=chance.randrange(25))) for _ in range(4_000)]
-    encoded = codec.encode(with_clashing_columns(documents(spark, texts)), block_words=500)
+    encoded = codec.encode(with_clashing_columns(documents(spark, texts)), block_words=500, shard_bytes=200_000)
     rows = sorted(codec.decode(encoded.withColumn("tokens", encoded.ids)).collect())
     assert [row.tokens for row in rows] == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
     assert [row.text for row in rows] == [text or "" for text in texts]
