@@ -138,7 +138,8 @@ class _WordTable:
         answer, batches = received(bundles, "ids"), []
         for name, doc_ids, packed in zip(blocks["block"].to_pylist(), blocks["doc_ids"], blocks["positions"]):
             block, own = unpack(packed.as_py()), np.flatnonzero(answer["block"] == name)
-            ids_of_word = pa.array(answer["ids"] if len(own) else [], pa.binary()).take(own[np.argsort(answer["position"][own])])
+            in_order = own[np.argsort(answer["position"][own])]
+            ids_of_word = answer["ids"].take(in_order) if len(own) else pa.array([], pa.binary())
             word_bounds = bounds_of(block["lengths"])
             for start in range(0, len(doc_ids), _DOCS_PER_BATCH):
                 bounds = word_bounds[start : start + _DOCS_PER_BATCH + 1]
@@ -153,6 +154,7 @@ class _WordTable:
         coded = pa.chunked_array(words).unify_dictionaries()
         listed, codes = coded.chunk(0).dictionary, np.concatenate([part.indices for part in coded.chunks])
         order = np.argsort(-np.bincount(codes, minlength=len(listed)), kind="stable")
+        positions = np.argsort(order).astype(np.int32)[codes]
         packed_words = pack({"words": listed.take(order)})
         name = xxhash.xxh3_64_intdigest(packed_words) >> 1
         return pa.record_batch(
@@ -160,7 +162,7 @@ class _WordTable:
                 "shard": pa.array([name % self.shards.count], pa.int32()),
                 "block": [name],
                 "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-                "positions": [pack({"positions": np.argsort(order).astype(np.int32)[codes], "lengths": np.array(lengths)})],
+                "positions": [pack({"positions": positions, "lengths": np.array(lengths)})],
                 "words": [packed_words],
             }
         )

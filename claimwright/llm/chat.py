@@ -128,7 +128,8 @@ class ChatTemplate:
 
     def _emit(self, turn: Column) -> Column:
         def segments(opening: Column, role: Role) -> Column:
-            parts = ((opening, False), (self.escape(turn["text"]), role.loss), (F.lit(role.closing), role.loss_on_closing))
+            texts = (opening, self.escape(turn["text"]), F.lit(role.closing))
+            parts = zip(texts, (False, role.loss, role.loss_on_closing))
             return F.array(*(F.struct(text.alias("text"), F.lit(loss).alias("loss")) for text, loss in parts))
 
         begin_name, end_name, closing = self.other_role

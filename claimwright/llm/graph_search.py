@@ -45,7 +45,8 @@ class BeamSearch:
 
         def search() -> DataFrame:
             rounds, routes = Rounds(), self._routes
-            state = rounds.stage(per_shard(queries.withColumn("shard", self._query_shards.of_row("vec_id")), self._enter))
+            sharded = queries.withColumn("shard", self._query_shards.of_row("vec_id"))
+            state = rounds.stage(per_shard(sharded, self._enter))
             while True:
                 beams, visits = state.where(F.col("kind") == "beams"), state.where(F.col("kind") != "beams")
                 if visits.isEmpty():
@@ -122,7 +123,8 @@ class BeamSearch:
         known = len(beams["nodes"])
         owners, nodes, scores = (np.concatenate([beams[f"{name}s"], hits[name]]) for name in ("owner", "node", "score"))
         best, _ = best_pairs(owners, nodes, scores, self.width, preferred=known)
-        beams, new = {**beams, "owners": owners[best], "nodes": nodes[best], "scores": scores[best]}, best[best >= known]
+        beams = {**beams, "owners": owners[best], "nodes": nodes[best], "scores": scores[best]}
+        new = best[best >= known]
         if len(new) < _SETTLED_SHARE * len(best):
             return keep("beams", shard, **beams)
         by_node = np.argsort(links["node"])

@@ -99,7 +99,8 @@ class IMatch:
 
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The share of equal hashes, among the places that either fingerprint fills: 1 for equal fingerprints."""
-    equal = F.zip_with(F.split(fingerprint, ":"), F.split(other, ":"), lambda a, b: F.when(F.concat(a, b) != "", a == b))
+    places = F.split(fingerprint, ":"), F.split(other, ":")
+    equal = F.zip_with(*places, lambda ours, theirs: F.when(F.concat(ours, theirs) != "", ours == theirs))
     filled = F.array_compact(equal)
     return F.array_size(F.array_remove(filled, False)) / F.array_size(filled)
 

@@ -144,7 +144,8 @@ class JaccardJoin:
         entries = _entries(candidates)
         leaders = entries.groupBy("signature").agg(F.min("node").alias("home"), F.count("*").alias("holders"))
         leaders = stage(leaders.where(F.col("holders") > 1).drop("holders"))
-        homes = splittable_join(entries, leaders, ["signature"], "inner").groupBy("node").agg(F.min("home").alias("home"))
+        led = splittable_join(entries, leaders, ["signature"], "inner")
+        homes = led.groupBy("node").agg(F.min("home").alias("home"))
         at_home = candidates.select(F.col("node").alias("home"), F.col("shingles").alias("home_shingles"))
         pairs = splittable_join(homes.join(candidates, "node"), at_home, ["home"], "inner")
         shared = F.size(F.array_intersect("shingles", "home_shingles")).cast("long")

@@ -60,7 +60,8 @@ def _dropped_lines(keyed: DataFrame, max_share: float, min_pages: int) -> DataFr
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
-    boilerplate = splittable_join(frequent, site_sizes, ["site"]).where(F.col("pages") / F.col("site_pages") > max_share)
+    share = F.col("pages") / F.col("site_pages")
+    boilerplate = splittable_join(frequent, site_sizes, ["site"]).where(share > max_share)
     numbered = hashed.select("site", "page", "content", F.posexplode("lines").alias("number", "line"))
     return (
         splittable_join(numbered, stage(boilerplate.select("site", "line")), ["site", "line"], "left_semi")

@@ -61,11 +61,12 @@ class Curriculum:
         """A row of ``docs`` for each draw, with ``epoch`` and ``position`` set, range-sorted by position."""
         drawn = self._plan(docs, schedules).where(F.size("positions") > 0)
         keyed = docs.select(F.xxhash64("doc_id").alias("id"), self._draw(), F.struct("*").alias("row"))
+        placed = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
         return (
             keyed.join(drawn.select(F.xxhash64("doc_id").alias("id"), "draw", "positions"), ["id", "draw"])
             .dropDuplicates(["id", "draw"])
             .select("row", F.posexplode("positions").alias("epoch", "position"))
-            .select(F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position")).alias("row"))
+            .select(placed.alias("row"))
             .select("row.*")
             .orderBy("position", "doc_id", "epoch")
         )
@@ -123,7 +124,10 @@ def _integrate(schedules: DataFrame) -> DataFrame:
     pieces = (
         schedules.select(_source_key(), F.inline("schedule"))
         .withColumns(
-            {"slope": F.try_divide(next_weight - F.col("weight"), width), "area": (F.col("weight") + next_weight) / 2 * width}
+            {
+                "slope": F.try_divide(next_weight - F.col("weight"), width),
+                "area": (F.col("weight") + next_weight) / 2 * width,
+            }
         )
         .where(F.col("area") > 0)
         .withColumn("before", F.sum("area").over(along) - F.col("area"))

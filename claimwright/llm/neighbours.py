@@ -26,7 +26,9 @@ class NeighbourIndex:
     short vector is padded with zeros. Other columns are ignored, and no rows give no results.
     """
 
-    def __init__(self, embeddings: DataFrame, degree: int = 32, tolerance: float = 0.15, shard_nodes: int = 2_048) -> None:
+    def __init__(
+        self, embeddings: DataFrame, degree: int = 32, tolerance: float = 0.15, shard_nodes: int = 2_048
+    ) -> None:
         self._rows = stage(usable_vectors(embeddings))
         nodes = stage(self._rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id")))
         self._node_count, dimensions, largest = nodes.agg(
@@ -46,7 +48,8 @@ class NeighbourIndex:
         queries = stage(usable_vectors(queries))
         query_count, width = queries.count(), max(beam, 2 * (k + 1))
         probes = queries.orderBy(F.xxhash64("vec_id")).limit(RECALL_QUERIES).toArrow()
-        truth = stage(self._brute_force(probes, k).groupBy("query_id").agg(F.min("score").alias("kth"), F.count("*").alias("due")))
+        nearest = self._brute_force(probes, k).groupBy("query_id")
+        truth = stage(nearest.agg(F.min("score").alias("kth"), F.count("*").alias("due")))
         while True:
             search = BeamSearch(self._shards, self._dimensions, self._entry_points, width, query_count)
             found = stage(self._rank_exactly(search.run(self._graph, queries, 2 * (k + 1)), queries, k))

@@ -40,7 +40,8 @@ class Descent:
 
         def descend() -> DataFrame:
             groups, rounds = Shards.holding(node_count, 8 * self.degree), Rounds()
-            dealt = nodes.withColumn("deal", F.explode(F.lit([0, 1]))).withColumn("shard", groups.of_row("vec_id", "deal"))
+            twice = nodes.withColumn("deal", F.explode(F.lit([0, 1])))
+            dealt = twice.withColumn("shard", groups.of_row("vec_id", "deal"))
             state = rounds.stage(per_shard(self.shards.deliver(per_shard(dealt, self._meet_at_random)), self._settle))
             while True:
                 held, wanted, moving = (state.where(F.col("kind") == kind) for kind in ("nodes", "wanted", "moving"))
@@ -65,7 +66,8 @@ class Descent:
         shortcuts = np.random.default_rng(group).choice(ids, (first.sum(), SHORTCUTS))
         homes = home_shard(self.shards, ids[first])
         return stack(
-            proposals, self.shards.send("node", sender, homes, id=ids[first], vector=vectors[first], shortcuts=shortcuts)
+            proposals,
+            self.shards.send("node", sender, homes, id=ids[first], vector=vectors[first], shortcuts=shortcuts),
         )
 
     def _settle(self, shard: int, bundles: pa.Table) -> pa.Table:
@@ -123,7 +125,9 @@ class Descent:
         apart = ours != theirs
         return self._propose(shard, ids, ours[apart], theirs[apart], scores[apart])
 
-    def _propose(self, shard: int, ids: np.ndarray, ours: np.ndarray, theirs: np.ndarray, scores: np.ndarray) -> pa.Table:
+    def _propose(
+        self, shard: int, ids: np.ndarray, ours: np.ndarray, theirs: np.ndarray, scores: np.ndarray
+    ) -> pa.Table:
         best, _ = best_pairs(ours, ids[theirs], scores, self.degree)
         targets = ids[ours[best]]
         homes = home_shard(self.shards, targets)
@@ -148,7 +152,8 @@ def _no_edges(ids: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _merge_edges(nodes: Columns, offered: Columns, width: int) -> tuple[np.ndarray, np.ndarray, int]:
     """The best of each node's own and offered edges, their scores, and how many offers were taken."""
     own = nodes["neighbours"]
-    owners = np.concatenate([np.repeat(np.arange(len(own)), own.shape[1]), np.searchsorted(nodes["ids"], offered["id"])])
+    offered_to = np.searchsorted(nodes["ids"], offered["id"])
+    owners = np.concatenate([np.repeat(np.arange(len(own)), own.shape[1]), offered_to])
     others = np.concatenate([own.ravel(), offered["other"]])
     all_scores = np.concatenate([nodes["scores"].ravel(), offered["score"]])
     best, ranks = best_pairs(owners, others, all_scores, width, preferred=own.size)

@@ -77,7 +77,8 @@ class QualityModel:
                 text_features(F.col("text")).alias("features"),
             )
             evidence = sum((F.col("features")[i] * weight for i, weight in enumerate(self.weights)), F.lit(self.bias))
-            judged = measured.withColumns({"evidence": evidence, "text_score": _sigmoid(evidence + self.label_log_odds)})
+            text_score = _sigmoid(evidence + self.label_log_odds)
+            judged = measured.withColumns({"evidence": evidence, "text_score": text_score})
             rated = _with_priors(stage(judged.drop("features")))
             prior_log_odds = F.log("path_prior") - F.log(1 - F.col("path_prior"))
             score = F.coalesce(_sigmoid(F.col("evidence") + prior_log_odds), F.lit(0.0))

@@ -96,7 +96,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def write_and_read() -> DataFrame:
         pages, folder = read_table(spark, data_dir, "pages"), work_folder(spark, "archives")
-        records, chunks = warc.split_payloads(pages.select("page_id", "url", "html").toDF("record_no", "uri", "payload"))
+        captures = pages.withColumnsRenamed({"page_id": "record_no", "url": "uri", "html": "payload"})
+        records, chunks = warc.split_payloads(captures)
         warc.ArchiveWriter("pages", CAPTURED_AT).write(records, chunks, folder)
         return warc.record_index(warc.read_chunks(spark, folder)).select(
             page_id("record_id").alias("page_id"),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwright.session import share_package
 from claimwright.sources.tables import table_path
 
 SCHEMAS = {
@@ -15,12 +16,18 @@ SCHEMAS = {
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
+def prepare_session(spark: SparkSession) -> None:
+    """Make a session fit for the corpus operators, whose tasks import this package.
 
-    Rows that hold whole texts are wide, so this also makes the batches that Spark hands to Python
-    small, unless the session has chosen a size for them.
+    Rows that hold whole texts are wide, so the batches that Spark hands to Python are made small,
+    unless the session has chosen a size for them.
     """
+    share_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Prepare the session, and read a table with its declared schema."""
+    prepare_session(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from claimwright.llm.words import Words, distinct_between, sums_between
 
 # Unicode general categories, or their first letter, by the class that they count for.
-_CHARACTER_CLASSES = {"Lu": "capitals", "L": "letters", "M": "letters", "N": "digits", "P": "punctuation", "S": "symbols"}
+_CHARACTER_CLASSES = {
+    "Lu": "capitals",
+    "L": "letters",
+    "M": "letters",
+    "N": "digits",
+    "P": "punctuation",
+    "S": "symbols",
+}
 _CLASSES = ("capitals", "letters", "digits", "punctuation", "symbols", "spaces_and_controls")
 
 FEATURES = (*_CLASSES, "words_per_character", "distinct_words", "doubled_words", "shortness")

@@ -33,7 +33,8 @@ def test_the_machine_finds_the_first_turn_out_of_order(spark):
 
 def test_the_template_sets_markers_and_loss_flags(spark):
     roles = {"user": Role("<|user|>\n", "<|end|>\n"), "assistant": Role("<|bot|>\n", "<|end|>\n", True, True)}
-    chat = formatted(spark, [(1, 0, "user", "Q <|end|>"), (1, 1, "assistant", "A")], replace(INSTRUCT_TEMPLATE, roles=roles))[1]
+    turns = [(1, 0, "user", "Q <|end|>"), (1, 1, "assistant", "A")]
+    chat = formatted(spark, turns, replace(INSTRUCT_TEMPLATE, roles=roles))[1]
     assert chat.formatted == "<|user|>\nQ <\\|end|><|end|>\n<|bot|>\nA<|end|>\n"
     assert [segment.text for segment in chat.segments if segment.loss] == ["A", "<|end|>\n"]
     assert chat.turns == [("user", "Q <|end|>"), ("assistant", "A")]
@@ -41,7 +42,7 @@ def test_the_template_sets_markers_and_loss_flags(spark):
 
 def test_no_text_can_forge_a_turn(spark):
     chance, controls = random.Random(0), INSTRUCT_TEMPLATE.control_strings
-    fragments = [*controls, *(control[:-1] for control in controls), *(control[1:] for control in controls), *"\\\n<[$a🙂"]
+    fragments = [part for control in controls for part in (control, control[:-1], control[1:])] + [*"\\\n<[$a🙂"]
     texts = [*ODD_TEXTS, prose(1, 200_000), *("".join(chance.choices(fragments, k=n % 9)) for n in range(900))]
     turns = [(chance.choice([*INSTRUCT_TEMPLATE.roles, None, "x[/ROLE]\\"]), text) for text in texts]
     chats = formatted(spark, [(number // 5, number, *turn) for number, turn in enumerate(turns)])

@@ -21,7 +21,8 @@ def test_texts_agree_exactly_if_their_terms_within_the_band_do(spark, monkeypatc
     counts = Counter(term for text in BACKGROUND for term in set(text.split()))
     lexicon = {term for term, count in counts.items() if 1 <= math.log(len(BACKGROUND) / count) <= 4.5}
     base = prose(1, 200)
-    texts = [base, ", ".join(reversed(base.upper().split())), f"the {base} {base} tpyo", prose(1, 150), prose(2, 200_000)]
+    reordered = ", ".join(reversed(base.upper().split()))
+    texts = [base, reordered, f"the {base} {base} tpyo", prose(1, 150), prose(2, 200_000)]
     in_band = [set(re.findall(r"\w+", text.lower())) & lexicon for text in texts]
     rows = fingerprints(spark, texts)
     assert [row.n_terms for row in rows] == [len(terms) for terms in in_band]
@@ -34,7 +35,8 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     base = prose(1, 400)
     rows = fingerprints(spark, [base, edited(base, 1, 6), edited(base, 2, 120), prose(999, 400)])
     prints = spark.createDataFrame([row.fingerprint for row in rows], "string")
-    same, slight, heavy, unrelated = (row[0] for row in prints.select(likeness(prints.value, F.lit(rows[0].fingerprint))).collect())
+    compared = prints.select(likeness(prints.value, F.lit(rows[0].fingerprint)))
+    same, slight, heavy, unrelated = (row[0] for row in compared.collect())
     assert same == 1 > slight > heavy > 0.05 > unrelated
 
 

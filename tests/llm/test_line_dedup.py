@@ -36,7 +36,8 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
 
 def test_nulls_repeated_rows_long_texts_and_empty_tables(spark):
     body = [f"line {number}" for number in range(50_000)]
-    rows = [(None, None, "x\na"), (1, None, "b\nx"), (1, None, "b\nx"), (1, "junk", "x\nc"), (2, None, None), (3, None, "")]
+    rows = [(None, None, "x\na"), (1, None, "b\nx"), (1, None, "b\nx"), (1, "junk", "x\nc")]
+    rows += [(2, None, None), (3, None, "")]
     assert clean(spark, [*rows, (4, None, "\nx\n".join(body))], max_share=0.5, min_pages=2) == [
         (None, "a", 2, 1),
         (1, "b", 2, 1),

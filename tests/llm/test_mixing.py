@@ -51,7 +51,8 @@ def test_each_stretch_of_the_order_follows_the_schedules(spark):
 
 
 def test_nulls_repeated_rows_long_texts_and_empty_tables(spark):
-    rows = [(1, None, "a b"), (1, None, "a b"), (None, "", "c"), (2, "x", None), (3, "x", " "), (4, "y", prose(1, 99_999))]
+    rows = [(1, None, "a b"), (1, None, "a b"), (None, "", "c"), (2, "x", None), (3, "x", " ")]
+    rows.append((4, "y", prose(1, 99_999)))
     docs = spark.createDataFrame(rows, DOCS)
     drawn = Curriculum(budget=5).arrange(docs, queries.standard_schedules(docs)).select("doc_id").collect()
     assert Counter(row.doc_id for row in drawn) == {1: 2, None: 2, 4: 2}

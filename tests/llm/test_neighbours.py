@@ -37,7 +37,8 @@ def test_recall_against_brute_force_with_uneven_norms_and_many_copies(spark):
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
-    rows = embeddings(spark, [0, 3, 2, 2, 5, None, *range(10, 16)], [[1.0, 0.0], [2.0, 9.0], [2.0], [2.0], [-1e30, 0.0], [5.0, 5.0], *odd])
+    sound = [[1.0, 0.0], [2.0, 9.0], [2.0], [2.0], [-1e30, 0.0], [5.0, 5.0]]
+    rows = embeddings(spark, [0, 3, 2, 2, 5, None, *range(10, 16)], sound + odd)
     found = NeighbourIndex(rows).search(rows.where("vec_id = 0 OR vec_id >= 10")).drop("recall").sort("rank")
     assert found.collect() == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 5, -1e30)]
 

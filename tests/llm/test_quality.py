@@ -27,9 +27,11 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, data_root):
 
 
 def test_the_site_decides_doubtful_texts_and_sparse_sites_shrink(spark):
-    sites = {("good", "a"): (40, 0), ("good", "b"): (40, 1), ("good", "spam"): (0, 30), ("bad", "a"): (1, 40), ("new", "a"): (0, 1)}
+    sites = {("good", "a"): (40, 0), ("good", "b"): (40, 1), ("good", "spam"): (0, 30)}
+    sites |= {("bad", "a"): (1, 40), ("new", "a"): (0, 1)}
     texts = [(*site, text) for site, (good, bad) in sites.items() for text in ["ab"] * good + ["AB"] * bad + ["Abcd"]]
-    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, h string, p string, text string")
+    rows = [(doc_id, *row) for doc_id, row in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, h string, p string, text string")
     rated = {texts[row.doc_id]: row for row in SHOUTING.score(docs, F.col("h"), F.col("p")).collect()}
     assert [rated[(*site, "Abcd")].keep for site in list(sites)[:4]] == [True, True, False, False]
     assert rated["bad", "a", "ab"].keep and not rated["good", "b", "AB"].keep

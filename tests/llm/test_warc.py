@@ -40,7 +40,8 @@ def test_payloads_come_back_in_chunks_with_running_digests(spark, tmp_path):
 
 
 def test_equal_payloads_revisit_the_largest_number_unless_they_are_small(spark, out):
-    rows = [(1, None, "same"), (1, None, "same"), (9, "u", "same"), (-2, "u", "same"), (3, "u", None), (4, "u", ""), (None, "u", "x")]
+    rows = [(1, None, "same"), (1, None, "same"), (9, "u", "same"), (-2, "u", "same")]
+    rows += [(3, "u", None), (4, "u", ""), (None, "u", "x")]
     write(spark, rows, out, min_revisit_bytes=4)
     index = warc.record_index(warc.read_chunks(spark, out)).drop("uri").collect()
     assert sorted(map(tuple, index)) == [
