@@ -108,7 +108,8 @@ class FolderIngest:
         if not storage.is_committed(self.spark, listing):
             opened = open_files(admitted_files(plan))
             write_table(opened.rows.withColumn("loaded_at", F.lit(self.context.as_of)), records)
-            write_table(union_all([opened.files, plan.where(reject_reason().isNotNull())]).select(*FILE_COLUMNS), listing)
+            unopened = plan.where(reject_reason().isNotNull())
+            write_table(union_all([opened.files, unopened]).select(*FILE_COLUMNS), listing)
         return self.spark.read.parquet(listing), self.spark.read.parquet(records)
 
     def _carry_out(self, run: int, plan: DataFrame) -> None:
@@ -119,8 +120,9 @@ class FolderIngest:
 
         incomplete = gate.with_outcome(PARTIAL)
         salvaged = curate_partial_claims(self.rulebook.translate(rows_of_files(raw, incomplete)), incomplete)
-        salvaged = materialize(salvaged.join(incomplete.select("file_id", object_uri().alias("source_file")), "file_id"))
-        dated, undated = (salvaged.where(F.col("layout") == layout).drop("layout") for layout in ("partitioned", "flat"))
+        sources = incomplete.select("file_id", object_uri().alias("source_file"))
+        salvaged, is_flat = materialize(salvaged.join(sources, "file_id")), F.col("layout") == "flat"
+        dated, undated = salvaged.where(~is_flat).drop("layout"), salvaged.where(is_flat).drop("layout")
         failed = gate.with_outcome(QUARANTINED).select("file_id", "report_key")
         set_aside = plan.join(gate.with_outcome(QUARANTINED, ERROR), "file_id", "left_semi")
         outcomes = gate.files.select("file_id", "outcome", "total_records", "error_records")

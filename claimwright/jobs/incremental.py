@@ -22,7 +22,8 @@ from claimwright.sources.tables import read_table
 # as already outdated, or retire its stored rows.
 LOAD, RELOAD, SKIP, RETIRE = "load", "reload", "skip", "retire"
 
-_PLAN_SCHEMA = "bucket_name string, object_key string, arrived_at timestamp, file_id bigint, records bigint, action string"
+_PLAN_SCHEMA = """
+    bucket_name string, object_key string, arrived_at timestamp, file_id bigint, records bigint, action string"""
 
 
 def run_incremental_etl(

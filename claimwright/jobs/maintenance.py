@@ -1,6 +1,7 @@
 """Upkeep of a stored claims table: compact its files and carry out erasure requests."""
 
 import math
+from collections import Counter
 from functools import partial
 from itertools import accumulate
 
@@ -16,8 +17,8 @@ from claimwright.operators.enrichment import classify_claims
 from claimwright.operators.patients import erasure_requests
 from claimwright.plans.skew import splittable_join
 from claimwright.plans.staging import materialize
-from claimwright.sinks.files import append_new, append_rows
-from claimwright.sinks.partitioned import Partition, PartitionedTable
+from claimwright.sinks.files import BATCH_ID, append_new, append_rows
+from claimwright.sinks.partitioned import Partition, PartitionedTable, in_partitions
 from claimwright.sources.tables import read_table
 
 TARGET_FILE_BYTES = 256 * 1_024**2
@@ -52,21 +53,35 @@ def file_layout(table: PartitionedTable) -> DataFrame:
 def compact(table: PartitionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition that has more files than its size calls for, without changing a row.
 
-    Returns ``files_before`` and ``files_after`` per partition.
+    Returns ``files_before`` and ``files_after`` per partition. In a table that grew batch by batch, the
+    folders of a month's batches are merged into that of batch 0. Only the newest batch stays apart, as
+    it may yet be replayed.
     """
     table.recover()
     before = materialize(file_layout(table))
-    wanted = {
-        tuple(partition): math.ceil(size / target_bytes)
-        for *partition, files, size in before.collect()
-        if files > math.ceil(size / target_bytes)
-    }
-    table.rewrite(wanted, table.read(wanted), partial(_one_task_per_file, table.partition_by, wanted))
+    outer, folders = [name for name in table.partition_by if name != BATCH_ID], before.collect()
+    newest = max((folder.asDict().get(BATCH_ID, 0) for folder in folders), default=0)
+
+    sizes, surplus = Counter(), Counter()
+    for *partition, files, size in folders:
+        month, batch = tuple(partition[: len(outer)]), partition[len(outer) :]
+        sizes[(*month, *(number if number == newest else 0 for number in batch))] += size
+        surplus[month] += files
+    wanted = {partition: math.ceil(size / target_bytes) for partition, size in sizes.items()}
+    for partition, files in wanted.items():
+        surplus[partition[: len(outer)]] -= files
+
+    fragmented = {month for month, files in surplus.items() if files > 0}
+    rows = table.read().where(in_partitions(outer, fragmented))
+    if BATCH_ID in table.partition_by:
+        rows = rows.withColumn(BATCH_ID, F.when(F.col(BATCH_ID) == newest, newest).otherwise(0))
+    wanted = {partition: files for partition, files in wanted.items() if partition[: len(outer)] in fragmented}
+    table.rewrite(fragmented, rows, partial(_one_task_per_file, table.partition_by, wanted))
     counts = [
-        layout.select(*table.partition_by, F.col("files").alias(name))
+        layout.groupBy(*outer).agg(F.sum("files").alias(name))
         for name, layout in {"files_before": before, "files_after": file_layout(table)}.items()
     ]
-    return counts[0].join(counts[1], table.partition_by)
+    return counts[0].join(counts[1], outer)
 
 
 def _one_task_per_file(partition_by: list[str], wanted: dict[Partition, int], rows: DataFrame) -> DataFrame:

@@ -72,7 +72,11 @@ class QuarantineReplay:
         now = F.lit(self.context.as_of)
         stamped = reports.withColumn("replayed_at", F.unix_seconds(now))
         announced = events.validation_outcomes(stamped, ["file_id", "replayed_at"], now, self.context.environment)
-        run_together(self.spark, partial(write_table, released, saved("claims")), partial(write_table, announced, saved("events")))
+        run_together(
+            self.spark,
+            partial(write_table, released, saved("claims")),
+            partial(write_table, announced, saved("events")),
+        )
 
         quality = F.col("validation_results.data_quality")
         self.bookmark.start(
@@ -91,7 +95,8 @@ class QuarantineReplay:
     def ledger(self) -> DataFrame:
         held = self.held_records.read().groupBy("file_id").agg(F.count("*").alias("quarantined_records"))
         verdicts = last_per_key(self.bookmark.plans(), ["file_id"], ["run"]).drop("run")
-        return verdicts.join(held, "file_id", "left").join(loaded_totals(self.claims.read()), "file_id", "left").fillna(0)
+        loaded = loaded_totals(self.claims.read())
+        return verdicts.join(held, "file_id", "left").join(loaded, "file_id", "left").fillna(0)
 
     def _carry_out(self, run: int, verdicts: DataFrame) -> None:
         released = verdicts.where(F.col("outcome") == RELEASED).select("file_id")
@@ -110,7 +115,8 @@ class QuarantineReplay:
 
         announced = read_stored(self.spark, self.bookmark.entry(run, "events"), events.EVENT_SCHEMA)
         steps = [add_claims, partial(let_go, self.held_records), partial(let_go, self.held_files)]
-        run_together(self.spark, partial(record_events, self.output_dir, announced), *([] if released.isEmpty() else steps))
+        announce = partial(record_events, self.output_dir, announced)
+        run_together(self.spark, announce, *([] if released.isEmpty() else steps))
 
 
 def _translation_counts(raw: DataFrame, rulebook: Rulebook) -> DataFrame:

@@ -23,7 +23,9 @@ class Bookmark:
     is simply finished by the next one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, carry_out: Callable[[int, DataFrame], None]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, carry_out: Callable[[int, DataFrame], None]
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = f"{schema}, run int"
@@ -76,11 +78,13 @@ class RowsByFile:
         table, batch, thinned = self._table, F.col(BATCH_ID), set()
         table.recover()
         if not retired.isEmpty():
+            earlier = rows_of_files(table.read().where(batch < batch_id), retired)
+            places = earlier.select(*table.partition_by).distinct()
             if not storage.is_committed(table.spark, note):
-                earlier = rows_of_files(table.read().where(batch < batch_id), retired)
-                write_table(earlier.select(*table.partition_by).distinct(), note)
-            thinned = table.partitions_of(table.spark.read.parquet(note))
-            table.rewrite(thinned, table.read(thinned).join(retired.select("file_id"), "file_id", "left_anti"))
+                places = write_table(places, note)
+            # After a stop, the rows may have gone already, or have been moved by a compaction.
+            holding, thinned = (table.partitions_of(rows) for rows in (places, table.spark.read.parquet(note)))
+            table.rewrite(holding, table.read(holding).join(retired.select("file_id"), "file_id", "left_anti"))
         write_batch(added, table.path, batch_id, table.partition_by[:-1])
         return {partition[:-1] for partition in thinned | table.partitions_of(table.read().where(batch == batch_id))}
 
@@ -92,6 +96,7 @@ def refresh_summaries(
 
     def refresh(folder: str, summarize: Transform) -> None:
         summary = materialize(summarize(claims.where(in_partitions(partition_by, touched))))
-        PartitionedTable(claims.sparkSession, f"{output_dir}/{folder}", summary.schema, partition_by).replace(touched, summary)
+        table = PartitionedTable(claims.sparkSession, f"{output_dir}/{folder}", summary.schema, partition_by)
+        table.replace(touched, summary)
 
     run_together(claims.sparkSession, *(partial(refresh, *summary) for summary in SUMMARIES.items()))

@@ -37,7 +37,8 @@ def run_claim_scoring(
     """
     period, path = within("loaded_at", since, None), f"{output_dir}/claim_scores"
     claims = classify_claims(clean_claims(read_table(spark, input_dir, "claim_rows").where(period)))
-    scored = AmountModel(spark, f"{model_dir}/amounts").score(score_denials(PipelineModel.load(f"{model_dir}/denials"), claims))
+    denials, amounts = PipelineModel.load(f"{model_dir}/denials"), AmountModel(spark, f"{model_dir}/amounts")
+    scored = amounts.score(score_denials(denials, claims))
     scores = scored.select(*ROW_KEY, "claim_id", "amount", "denial_probability", "expected_amount", "loaded_at")
     known = read_stored(spark, path, scores.schema).where(period).select(*ROW_KEY)
     append_rows(scores.join(known, list(ROW_KEY), "left_anti"), path)

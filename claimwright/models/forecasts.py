@@ -27,7 +27,8 @@ def forecast_volume(claims: DataFrame, start: date, days: int = 28) -> DataFrame
 
     age = F.col("weeks_back") - history.agg(F.min("weeks_back")).scalar()
     weighted = history.withColumn("claims", F.col("actual_claims") * F.pow(F.lit(WEEKDAY_DECAY), age))
-    weekdays = materialize(weighted.groupBy(F.weekday("service_date").alias("weekday")).agg(F.sum("claims").alias("claims")))
+    by_weekday = weighted.groupBy(F.weekday("service_date").alias("weekday"))
+    weekdays = materialize(by_weekday.agg(F.sum("claims").alias("claims")))
     share = F.coalesce(F.col("claims") / weekdays.agg(F.sum("claims")).scalar(), F.lit(0.0))
     return (
         _weekly_levels(history)

@@ -95,15 +95,17 @@ def flatten_arrivals(events: DataFrame) -> DataFrame:
     records = parsed.select("event_id", "sent_at", F.posexplode_outer("records").alias("position", "record"))
 
     def storage_facts(size_type: str) -> Column:
-        return parse_json("record", f"s3 struct<bucket struct<name string>, object struct<key string, size {size_type}>>")
+        schema = f"s3 struct<bucket struct<name string>, object struct<key string, size {size_type}>>"
+        return parse_json("record", schema)
 
     # A whole number may also be written like 2048.0, which only a double takes.
     fractional = storage_facts("double")["s3"]["object"]["size"]
+    written_whole = F.when(fractional % 1 == 0, fractional.try_cast("bigint"))
     announced = evaluate_once(records, {"facts": storage_facts("bigint")}).withColumns(
         {
             "bucket_name": F.col("facts.s3.bucket.name"),
             "object_key": F.col("facts.s3.object.key"),
-            "size_bytes": F.coalesce("facts.s3.object.size", F.when(fractional % 1 == 0, fractional.try_cast("bigint"))),
+            "size_bytes": F.coalesce("facts.s3.object.size", written_whole),
         }
     )
     facts = [*OBJECT_KEY, "size_bytes"]

@@ -49,7 +49,8 @@ def trace_records(files: DataFrame, rows: DataFrame, today: date, rulebook: Rule
         )
     )
 
-    latest = last_per_key(traced.where(F.col("fate").isNull()).select("claim_id", *LOAD_ORDER), ["claim_id"], LOAD_ORDER)
+    got_through = traced.where(F.col("fate").isNull()).select("claim_id", *LOAD_ORDER)
+    latest = last_per_key(got_through, ["claim_id"], LOAD_ORDER)
     current = latest.select("claim_id", *(F.col(name).alias(f"current_{name}") for name in ROW_KEY))
     is_current = (F.col("file_id") == F.col("current_file_id")) & (F.col("row_no") == F.col("current_row_no"))
     return lookup_join(traced, current, ["claim_id"]).select(

@@ -87,7 +87,8 @@ def add_totals_within(
         # A join key that is never null, since a null id is a group like any other. One pass serves all ids.
         groups = [F.concat_ws(":", F.lit(key), key) for key in totals]
         measures = [total for aggregates in totals.values() for total in named(aggregates)]
-        per_group = materialize(part.withColumn("_id", F.explode(F.array(*groups))).groupBy(*scope, "_id").agg(*measures))
+        per_id = part.withColumn("_id", F.explode(F.array(*groups)))
+        per_group = materialize(per_id.groupBy(*scope, "_id").agg(*measures))
         joined = part
         for (key, aggregates), group in zip(totals.items(), groups):
             own = per_group.where(F.col("_id").startswith(key)).select(*scope, "_id", *aggregates)

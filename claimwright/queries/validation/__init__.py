@@ -132,11 +132,12 @@ def quarantine_replay_job(
 ) -> DataFrame:
     """Run the gated flow, and judge its quarantine again, by default with allowance for common habits of senders."""
     output_dir = work_folder(spark, "quarantine-replay")
+    is_placeholder = F.col("patient_id") == "PAT000000"
     lenient = Rulebook(
         date_formats=("MM/dd/yyyy", "yyyy/MM/dd", "yyyyMMdd"),
         null_words=("", "NA", "N/A", "NaN", "NULL", "null"),
         statuses=(*verdicts.KNOWN_STATUSES, "cancelled"),
-        custom_rules=[RowRule("Placeholder patient id", "patient_id", F.col("patient_id") == "PAT000000", severity=WARNING)],
+        custom_rules=[RowRule("Placeholder patient id", "patient_id", is_placeholder, severity=WARNING)],
     )
     run_validated_ingest(spark, data_dir, output_dir, context)
     return run_quarantine_replay(spark, output_dir, context, rulebook or lenient)

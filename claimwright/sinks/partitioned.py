@@ -58,12 +58,20 @@ class PartitionedTable:
     ) -> None:
         """Make ``rows``, which must not read this table, the whole content of the partitions.
 
-        ``arrange`` may lay the rows out over tasks, and so over files.
+        A partition given by its first values stands for all that lie below it. ``arrange`` may lay the
+        rows out over tasks, and so over files.
         """
-        emptied = set(partitions) - self.partitions_of(rows)
+
+        def empty(partition: Partition) -> None:
+            outer, inner = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
+            write_table(rows.drop(*outer).limit(0), self._folder(partition), inner)
+
+        parents = {partition for partition in partitions if len(partition) < len(self.partition_by)}
+        emptied = set(partitions) - parents - self.partitions_of(rows)
+        for parent in parents:
+            empty(parent)
         overwrite_partitions(arrange(rows) if arrange else rows, self.path, self.partition_by, not arrange)
-        nothing = rows.drop(*self.partition_by).limit(0)
-        run_together(self.spark, *(partial(write_table, nothing, self._folder(one)) for one in emptied))
+        run_together(self.spark, *(partial(empty, partition) for partition in emptied))
 
     def rewrite(
         self, partitions: Collection[Partition], rows: DataFrame, arrange: Transform | None = None

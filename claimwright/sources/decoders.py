@@ -70,7 +70,8 @@ def decode_json(stream: BinaryIO, part: range = WHOLE_FILE) -> Iterator[Sheet]:
         # An escape may name half a character. Fail here, for this file alone, not for a whole batch.
         "".join(names).encode()
         header |= names
-        yield Sheet(list(header), {name: _json_texts([item.get(name) for item in objects]) for name in names}, len(objects))
+        columns = {name: _json_texts([item.get(name) for item in objects]) for name in names}
+        yield Sheet(list(header), columns, len(objects))
 
 
 def decode_parquet(stream: BinaryIO, part: range = WHOLE_FILE) -> Iterator[Sheet]:
@@ -92,7 +93,9 @@ def open_file(uri: str) -> BinaryIO:
     return io.BufferedReader(file_system.open_input_file(path), 1 << 20)
 
 
-def decode_files(batches: Iterable[pa.RecordBatch], schema: pa.Schema, fields: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def decode_files(
+    batches: Iterable[pa.RecordBatch], schema: pa.Schema, fields: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Turn each input row into one row per record, and then one about the input, numbered ``FILE_ROW``.
 
     An input is a ``body``, or the bytes from ``begin`` to ``end`` of the file at ``uri``. A body that

@@ -24,12 +24,16 @@ SPLIT_BYTES = 32 * 1_024**2
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 64 * 1_024
 _FINDINGS = ("header_fields", "error_type", "error_message")
-_RANGE_COLUMNS = {name: FILE_COLUMNS[name] for name in _FINDINGS} | dict.fromkeys(["begin", "records", "skipped"], "bigint")
+_RANGE_COLUMNS = {
+    **{name: FILE_COLUMNS[name] for name in _FINDINGS},
+    **dict.fromkeys(["begin", "records", "skipped"], "bigint"),
+}
 
 
 def open_folder(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> Deliveries:
     """Open every file below a folder. ``file_id`` is a hash of its path, which is its ``object_key``."""
-    identity = {"file_id": F.xxhash64("uri"), "bucket_name": F.lit(None).cast("string"), "object_key": F.col("full_path")}
+    no_bucket = F.lit(None).cast("string")
+    identity = {"file_id": F.xxhash64("uri"), "bucket_name": no_bucket, "object_key": F.col("full_path")}
     return open_files(list_folder(spark, folder).withColumns(identity), split_bytes)
 
 

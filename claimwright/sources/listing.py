@@ -66,7 +66,11 @@ def _expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.R
         for uri in (entry["uri"] for entry in entries if entry.get("size_bytes") is None):
             file_system, path = FileSystem.from_uri(uri)
             inside = [
-                {"uri": uri + quote(info.path.removeprefix(path)), "size_bytes": info.size, "modified": (info.mtime_ns or 0) // 1_000}
+                {
+                    "uri": uri + quote(info.path.removeprefix(path)),
+                    "size_bytes": info.size,
+                    "modified": (info.mtime_ns or 0) // 1_000,
+                }
                 for info in file_system.get_file_info(FileSelector(path, allow_not_found=True, recursive=recursive))
                 if info.type in (FileType.File, FileType.Directory)
             ]

@@ -83,4 +83,5 @@ def open_uploads(uploads: DataFrame, only: Column | None = None) -> Deliveries:
 def decode(inputs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Run ``decoders.decode_files`` over the inputs, keeping the columns of the given names and types."""
     schema = StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in columns.items()))
-    return inputs.mapInArrow(partial(decoders.decode_files, schema=to_arrow_schema(schema), fields=RECORD_FIELDS), schema)
+    decode_batches = partial(decoders.decode_files, schema=to_arrow_schema(schema), fields=RECORD_FIELDS)
+    return inputs.mapInArrow(decode_batches, schema)

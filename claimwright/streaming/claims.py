@@ -122,7 +122,7 @@ class DailySummary(StreamJob):
             sightings.groupBy(*self.GROUP).agg(
                 F.max(F.when(role == 0, F.col("claims"))).alias("claim_count"),
                 F.max(F.when(role == 0, F.col("amount"))).alias("total_amount"),
-                *(F.count_if((role == number) & F.col("is_first")).alias(f"new_{name}") for name, number in roles.items()),
+                *(F.count_if((role == code) & F.col("is_first")).alias(f"new_{name}") for name, code in roles.items()),
             )
         )
         standing = self.summary.read(before=batch_id).select(*self.GROUP, *roles)

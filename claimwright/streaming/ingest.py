@@ -39,7 +39,8 @@ class ClaimsIngest(StreamJob):
     @cached_property
     def files(self) -> KeyedTable:
         """The admitted files, each with the number of records that it had when it was last curated."""
-        return self._table("admitted_files", "file_id bigint, bucket_name string, object_key string, records bigint", ["file_id"])
+        schema = "file_id bigint, bucket_name string, object_key string, records bigint"
+        return self._table("admitted_files", schema, ["file_id"])
 
     @cached_property
     def claims(self) -> RowsByFile:
@@ -64,7 +65,8 @@ class ClaimsIngest(StreamJob):
         counted = with_landed_records(touched, rows_of_files(rows, touched))
         due = materialize(counted.where(F.col("records") > F.coalesce("curated_records", F.lit(-1))))
         curated = curate_claims(rows_of_files(rows, due), due, self.context)
-        self.claims.exchange(due.where(F.col("curated_records").isNotNull()), curated, batch_id, work_folder(self.spark, "note"))
+        grown = due.where(F.col("curated_records").isNotNull())
+        self.claims.exchange(grown, curated, batch_id, work_folder(self.spark, "note"))
         self.files.upsert(due, batch_id)
 
 

@@ -146,7 +146,8 @@ class AlarmMonitor(StreamJob):
         seconds = {alarm.name: alarm.period_seconds for alarm in self.alarms}
         for name, from_bin in spans.groupBy("alarm").agg(F.min("from_bin")).collect():
             needed |= (F.col("alarm") == name) & (F.col("bin") >= from_bin - lookback)
-            revised |= (F.col("alarm") == name) & (F.col("bin_start") >= F.timestamp_seconds(F.lit(from_bin * seconds[name])))
+            from_start = F.timestamp_seconds(F.lit(from_bin * seconds[name]))
+            revised |= (F.col("alarm") == name) & (F.col("bin_start") >= from_start)
         states = materialize(evaluate_spans(self.bins.read().where(needed), spans, self.alarms))
 
         # Alerts go first: once the states are stored, a restart would find nothing changed.

@@ -20,7 +20,8 @@ def test_a_folder_run_takes_only_new_and_changed_files_even_after_a_stop(spark,
             (tmp_path / f"in/clinic/claims/{name}.csv").write_bytes(body)
 
     def run():
-        return folder_ingest.run_folder_ingest(spark, str(tmp_path / "in"), out, CONTEXT, Rulebook(load_partial_files=True))
+        rulebook = Rulebook(load_partial_files=True)
+        return folder_ingest.run_folder_ingest(spark, str(tmp_path / "in"), out, CONTEXT, rulebook)
 
     records = [claim(n) for n in range(20)]
     sound, garbled = csv_body(records), b"\xff" * 2_000
@@ -32,7 +33,8 @@ def test_a_folder_run_takes_only_new_and_changed_files_even_after_a_stop(spark,
         patch.setattr(folder_ingest, "refresh_summaries", stop)
         run()
 
-    assert rows_of(run(), "object_key", "run_no", "outcome", "quarantined_records", "loaded_records", "flat_records") == [
+    counts = ("quarantined_records", "loaded_records", "flat_records")
+    assert rows_of(run(), "object_key", "run_no", "outcome", *counts) == [
         ("claims/empty.csv", 1, "SKIPPED", 0, 0, 0),
         ("claims/garbled.csv", 1, "ERROR", 0, 0, 0),
         ("claims/mended.csv", 2, "LOADED", 0, 19, 0),
@@ -46,7 +48,8 @@ def test_a_folder_run_takes_only_new_and_changed_files_even_after_a_stop(spark,
 
 def test_a_stopped_replay_releases_each_row_once(spark, tmp_path, out, monkeypatch):
     rows = [claim(1), claim(1, 2, service_date="03/15/2024", amount="1.00"), claim(1, 3, status="NA")]
-    run_validated_ingest(spark, write_tables(tmp_path / "in", claim_files=[*map(file, (1, 2, 3))], claim_rows=rows), out, CONTEXT)
+    folder = write_tables(tmp_path / "in", claim_files=[file(1), file(2), file(3)], claim_rows=rows)
+    run_validated_ingest(spark, folder, out, CONTEXT)
     rulebook = Rulebook(date_formats=["MM/dd/yyyy"], null_words=["NA"])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(quarantine, "refresh_summaries", stop)
@@ -58,6 +61,7 @@ def test_a_stopped_replay_releases_each_row_once(spark, tmp_path, out, monkeypat
         (3, "HELD", 1, 0, 0),
     ]
     assert rows_of(spark.read.parquet(f"{out}/quarantine"), "file_id", "status") == [(3, "NA")]
-    assert rows_of(spark.read.parquet(f"{out}/processed/monthly_aggregations"), "total_amount") == [(Decimal("311.40"),)]
+    summary = spark.read.parquet(f"{out}/processed/monthly_aggregations")
+    assert rows_of(summary, "total_amount") == [(Decimal("311.40"),)]
     replayed = read_events(spark, out).where(F.col("payload").contains("replayed_at"))
     assert rows_of(replayed, "event_type") == [("validation_failure",), ("validation_success",)]

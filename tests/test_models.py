@@ -176,7 +176,8 @@ def test_the_forecast_survives_a_quiet_spell(spark):
 
 def test_a_later_delivery_is_scored_once_by_saved_models(spark, tmp_path, out):
     habits = [("11111", "100", "denied"), ("22222", "400", "approved")] * 20
-    history = [claim(n, procedure_code=code, amount=amount, status=status) for n, (code, amount, status) in enumerate(habits)]
+    fields = ("procedure_code", "amount", "status")
+    history = [claim(n, **dict(zip(fields, habit))) for n, habit in enumerate(habits)]
     models = str(tmp_path / "models")
     run_model_training(spark, write_tables(tmp_path / "history", claim_rows=history), models)
 
@@ -206,5 +207,6 @@ def test_planted_providers_lead_their_peers(spark, tmp_path):
     flagged = by_key(scores.dropna(), "provider_id", "review_reason")
     assert flagged == {"DEAR": "price", "EXOTIC": "mix", "TWICE": "repeat"}
     ranking = rows_of(scores, "specialty", "peer_rank", "anomaly_score")
-    assert [row[:2] for row in ranking] == [*(("general", rank) for rank in range(1, 29)), ("unknown", 1), ("unknown", 2)]
+    unlisted = [("unknown", 1), ("unknown", 2)]
+    assert [row[:2] for row in ranking] == [("general", rank) for rank in range(1, 29)] + unlisted
     assert [row[2] for row in ranking] == sorted((row[2] for row in ranking), reverse=True)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql.classic.dataframe import DataFrame
 
 from claimwright.plans.staging import run_together, work_scope
 from claimwright.queries import analytics, curation, intake, monitoring, parties, streams, validation
@@ -46,6 +47,20 @@ CALENDAR_AWARE = [
 UNSCALABLE_STEPS = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|windowspecdefinition\([^,]* (ASC|DESC)")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes():
+    """A job returns a mere read of its output, so the plan of everything that it writes is checked as well."""
+    writer_of = DataFrame.write.fget
+
+    def guarded(frame):
+        assert not UNSCALABLE_STEPS.search(frame._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(guarded))
+        yield
+
+
 @work_scope()
 def check(spark, query, data_dir):
     expected = run_sql(cross_check_sql(query.__name__), data_dir)

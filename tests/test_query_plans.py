@@ -39,7 +39,8 @@ def test_curation_shuffles_records_and_listing_once_each(spark, sample_dir):
 
 def test_large_files_are_picked_out_in_the_scan(spark, sample_dir, crowded):
     files, rows = read_deliveries(spark, sample_dir)
-    assert re.search(r"PushedFilters: \[[^\]]*(?<!Not\()In\(file_id", physical_plan(curate_claims(rows, files, CONTEXT)))
+    plan = physical_plan(curate_claims(rows, files, CONTEXT))
+    assert re.search(r"PushedFilters: \[[^\]]*(?<!Not\()In\(file_id", plan)
 
 
 def test_files_that_share_only_common_ids_are_never_paired(spark):

@@ -9,6 +9,7 @@ import pytest
 from claimwright.jobs import maintenance, resumable
 from claimwright.jobs.incremental import run_incremental_etl
 from claimwright.sinks import partitioned
+from claimwright.sinks.files import write_batch
 from tests.builders import CONTEXT, ago, claim, file, frame, rows_of, stop, write_tables
 from tests.compare import assert_same_rows
 
@@ -41,7 +42,8 @@ def test_a_new_version_replaces_the_old_one_even_after_a_stop(spark, tmp_path, o
 
 
 def test_a_file_is_curated_again_when_more_of_its_records_land(spark, tmp_path, out):
-    folder = write_tables(tmp_path / "in", claim_files=[file(1), file(2)], claim_rows=[claim(1, 2, service_date="2023")])
+    other = claim(1, 2, service_date="2023")
+    folder = write_tables(tmp_path / "in", claim_files=[file(1), file(2)], claim_rows=[other])
     for row_no in (1, 2, 3):
         summary = run_incremental_etl(spark, write_tables(folder, claim_rows=[claim(row_no)]), out, CONTEXT)
     assert rows_of(summary, "service_year", "claim_count") == [(2023, 1), (2024, 3)]
@@ -67,6 +69,18 @@ def test_compaction_sizes_files_by_month_and_survives_a_stop(spark, out, monkeyp
     assert listing(f"{table.path}/service_year=2024/service_month=1") == january
 
 
+def test_compaction_merges_all_batch_folders_but_the_newest(spark, out, monkeypatch):
+    for batch_id in range(4):
+        rows = spark.sql(f"SELECT {batch_id}L AS file_id, 1L AS row_no, 2024 AS service_year, 3 AS service_month")
+        write_batch(rows, f"{out}/processed/claims", batch_id, ["service_year", "service_month"])
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(partitioned, "overwrite_partitions", stop)
+        maintenance.run_compaction(spark, out)
+    assert rows_of(maintenance.run_compaction(spark, out), "files_after") == [(2,)]
+    stored = spark.read.parquet(f"{out}/processed/claims")
+    assert rows_of(stored, "file_id", "batch_id") == [(0, 0), (1, 0), (2, 0), (3, 3)] and len(stored.inputFiles()) == 2
+
+
 def test_erasure_leaves_no_trace_in_any_file_even_after_a_stop(spark, tmp_path, out, monkeypatch):
     rows = [
         claim(1, patient_id="GONE", service_date="2024-01-05"),

@@ -139,7 +139,8 @@ def test_a_file_whose_records_land_in_three_batches_ends_up_whole(spark, inbox,
     feed(job, inbox, claim_rows=[claim(2)], claim_files=[file(1)])
     feed(job, inbox, claim_rows=[claim(3)])
     repeat_last_batch(job, inbox)
-    assert rows_of(job.result(), "file_id", "row_no", "patient_total_claims") == [(1, 1, 3), (1, 2, 3), (1, 3, 3), (2, 1, 1)]
+    stored = rows_of(job.result(), "file_id", "row_no", "patient_total_claims")
+    assert stored == [(1, 1, 3), (1, 2, 3), (1, 3, 3), (2, 1, 1)]
 
 
 def test_an_alert_that_unsorted_points_undo_is_retracted(spark, inbox, out):
