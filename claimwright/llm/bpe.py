@@ -9,7 +9,7 @@ its ids are joined back to the blocks and put in place by position.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -21,6 +21,7 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 from claimwright.llm.packing import join_strings, pack, split_strings, unpack
@@ -32,7 +33,7 @@ BLOCK_WORDS = 3_000_000
 # Words end only where the tokenizer's own split is sure to, whichever Unicode version it knows: before a
 # run of white space, and between a letter and a full stop or comma. It makes the finer cuts itself.
 _WORD = r"(?U)\s*+(?:\p{L}++(?![^ .,])|\S++)|\s++"
-_BLOCKS = "shard int, block long, doc_ids array<long>, positions binary, words binary"
+_BLOCKS = "shard int, block long, positions binary, words binary"
 _DOCS_PER_BATCH = 256
 _WORDS_PER_CALL = 2_048
 
@@ -50,25 +51,32 @@ class BytePairCodec:
         _check_splits_at_words(parsed)
         self._pieces = _piece_table(parsed)
 
-    def encode(self, docs: DataFrame, block_words: int = BLOCK_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-        """``(doc_id, ids)`` for each row with ``doc_id`` and ``text``.
-
-        Null and empty texts have no ids. Null and repeated ids pass through, one row for each input
-        row. A block takes whole texts, so it exceeds ``block_words`` if a text is longer than that.
-        Other columns are ignored, and no rows give no rows.
+    def encode(
+        self,
+        docs: DataFrame,
+        keep: Sequence[str] = ("doc_id",),
+        block_words: int = BLOCK_WORDS,
+        shard_bytes: int = SHARD_BYTES,
+    ) -> DataFrame:
+        """The columns to ``keep`` and the ``ids`` of ``text``, for each row, in no particular order.
+
+        Null and empty texts have no ids. Nulls and repeats in the kept columns pass through, one row for
+        each input row. A block takes whole texts, so it exceeds ``block_words`` if a text is longer than
+        that. Other columns are ignored, and no rows give no rows.
         """
         definition = docs.sparkSession.sparkContext.broadcast(self._definition)
         shards = Shards.for_texts(docs, shard_bytes)
         table = _WordTable(shards, definition, np.min_scalar_type(len(self._pieces)), block_words)
-        texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+        texts = docs.select(F.struct(*keep).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
         # A task that runs again has to form the same blocks.
-        split = texts.sortWithinPartitions("doc_id", "text").select(
-            "doc_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
+        split = texts.sortWithinPartitions(F.xxhash64("row"), "text").select(
+            "row", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words")
         )
         # Both uses of the blocks read one shuffle, so the texts are split once.
-        blocks = split.mapInArrow(table.form_blocks, _BLOCKS)
+        kept = texts.schema["row"].dataType
+        blocks = split.mapInArrow(table.form_blocks, StructType.fromDDL(_BLOCKS).add("rows", ArrayType(kept)))
         encoded = shards.deliver(per_shard(shards.deliver(per_shard(blocks, table.send_words)), table.encode_words))
-        return join_shards(blocks, encoded, table.place_ids, "doc_id long, ids array<int>")
+        return join_shards(blocks, encoded, table.place_ids, kept.toNullable().add("ids", ArrayType(IntegerType())))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Replace the column ``ids`` by ``text``, row for row, keeping all other columns.
@@ -99,18 +107,19 @@ class _WordTable:
     block_words: int
 
     def form_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        doc_ids, lengths, words = [], [], []
+        rows, lengths, words = [], [], []
         for batch in batches:
             for start in range(0, len(batch), _DOCS_PER_BATCH):
                 part = batch.slice(start, _DOCS_PER_BATCH)
-                doc_ids += part["doc_id"].to_pylist()
+                # A copy, since a slice would hold on to the whole batch.
+                rows.append(part["row"].take(np.arange(len(part))))
                 lengths += part["words"].value_lengths().to_pylist()
                 words.append(part["words"].flatten().cast(pa.binary()).dictionary_encode())
-                if len(doc_ids) + sum(map(len, words)) >= self.block_words:
-                    yield self._block(doc_ids, lengths, words)
-                    doc_ids, lengths, words = [], [], []
-        if doc_ids:
-            yield self._block(doc_ids, lengths, words)
+                if len(lengths) + sum(map(len, words)) >= self.block_words:
+                    yield self._block(rows, lengths, words)
+                    rows, lengths, words = [], [], []
+        if rows:
+            yield self._block(rows, lengths, words)
 
     def send_words(self, shard: int, blocks: pa.Table) -> pa.Table:
         bundles = []
@@ -136,20 +145,21 @@ class _WordTable:
 
     def place_ids(self, _shard: int, blocks: pa.Table, bundles: pa.Table) -> pa.Table:
         answer, batches = received(bundles, "ids"), []
-        for name, doc_ids, packed in zip(blocks["block"].to_pylist(), blocks["doc_ids"], blocks["positions"]):
+        for name, rows, packed in zip(blocks["block"].to_pylist(), blocks["rows"], blocks["positions"]):
             block, own = unpack(packed.as_py()), np.flatnonzero(answer["block"] == name)
             in_order = own[np.argsort(answer["position"][own])]
             ids_of_word = answer["ids"].take(in_order) if len(own) else pa.array([], pa.binary())
             word_bounds = bounds_of(block["lengths"])
-            for start in range(0, len(doc_ids), _DOCS_PER_BATCH):
+            for start in range(0, len(rows), _DOCS_PER_BATCH):
                 bounds = word_bounds[start : start + _DOCS_PER_BATCH + 1]
                 lengths, data = split_strings(ids_of_word.take(block["positions"][bounds[0] : bounds[-1]]))
                 offsets = (bounds_of(lengths)[bounds - bounds[0]] // self.id_type.itemsize).astype(np.int32)
                 ids = pa.ListArray.from_arrays(offsets, data.view(self.id_type).astype(np.int32))
-                batches.append(pa.record_batch({"doc_id": doc_ids.values.slice(start, len(ids)), "ids": ids}))
+                kept = pa.RecordBatch.from_struct_array(rows.values.slice(start, len(ids)))
+                batches.append(kept.append_column("ids", ids))
         return pa.Table.from_batches(batches)
 
-    def _block(self, doc_ids: list[int | None], lengths: list[int], words: list[pa.DictionaryArray]) -> pa.RecordBatch:
+    def _block(self, rows: list[pa.Array], lengths: list[int], words: list[pa.DictionaryArray]) -> pa.RecordBatch:
         """One row. Frequent words come first in its list, so that positions compress well, and the list names it."""
         coded = pa.chunked_array(words).unify_dictionaries()
         listed, codes = coded.chunk(0).dictionary, np.concatenate([part.indices for part in coded.chunks])
@@ -161,9 +171,9 @@ class _WordTable:
             {
                 "shard": pa.array([name % self.shards.count], pa.int32()),
                 "block": [name],
-                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
                 "positions": [pack({"positions": positions, "lengths": np.array(lengths)})],
                 "words": [packed_words],
+                "rows": pa.ListArray.from_arrays([0, len(lengths)], pa.concat_arrays(rows)),
             }
         )
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.llm.shards import Columns, Shards, join_shards, keep, per_shard, received, stack
-from claimwright.llm.staging import Rounds, stage_result
+from claimwright.llm.staging import LoopState, stage_result
 from claimwright.llm.vectors import as_matrix, best_pairs, distinct_pairs, home_shard
 
 # The beams that one task handles hold about this many nodes together.
@@ -44,15 +44,15 @@ class BeamSearch:
             return pa.table({"query_id": beams["ids"][beams["owners"][best]], "node": beams["nodes"][best]})
 
         def search() -> DataFrame:
-            rounds, routes = Rounds(), self._routes
+            loop, routes = LoopState(), self._routes
             sharded = queries.withColumn("shard", self._query_shards.of_row("vec_id"))
-            state = rounds.stage(per_shard(sharded, self._enter))
+            state = loop.stage(per_shard(sharded, self._enter))
             while True:
                 beams, visits = state.where(F.col("kind") == "beams"), state.where(F.col("kind") != "beams")
                 if visits.isEmpty():
                     return per_shard(beams, best_nodes, "query_id long, node long")
                 hits = join_shards(graph, routes.deliver(visits), self._score)
-                state = rounds.stage(join_shards(beams, routes.deliver(hits), self._advance))
+                state = loop.stage(join_shards(beams, routes.deliver(hits), self._advance))
 
         return stage_result(queries.sparkSession, search)
 

@@ -11,6 +11,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,6 +113,24 @@ class Curriculum:
         return F.transform(drawn, lambda words: _invert(words / F.col("target") * F.col("area"))).alias("positions")
 
 
+def number_stored_mix(mix: DataFrame) -> DataFrame:
+    """Add ``draw_no``: the place, from 0, of each row of a mix that was written in order and read back.
+
+    A row's number is its place in its Parquet file plus the sizes of the earlier files, so the texts need
+    no second sort. A mix that does not come straight from its files is written first.
+    """
+    try:
+        mix.metadataColumn("_metadata")
+    except AnalysisException:
+        mix = stage(mix)
+    placed = mix.select(F.struct("*").alias("row"), "_metadata.file_name", "_metadata.row_index")
+    files = placed.groupBy("file_name").agg((F.max("row_index") + 1).alias("size"))
+    earlier = F.sum("size").over(Window.orderBy("file_name")) - F.col("size")
+    offsets = stage(files.select("file_name", earlier.alias("offset")))
+    numbered = F.col("row").withField("draw_no", F.col("row_index") + F.col("offset"))
+    return placed.join(offsets, "file_name").select(numbered.alias("row")).select("row.*")
+
+
 def _source_key() -> Column:
     """The source as a join key that is never null."""
     return F.concat_ws(":", F.lit("source"), "source").alias("source_key")

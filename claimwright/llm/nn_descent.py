@@ -1,7 +1,7 @@
 """Build a nearest-neighbour graph by NN-descent (Dong, Charikar and Li, WWW 2011).
 
 A neighbour of a neighbour is likely to be a neighbour. Every node starts with the best of a few random
-others. Each round then joins the nodes with the vectors of their neighbours in both directions,
+others. Each iteration then joins the nodes with the vectors of their neighbours in both directions,
 compares those neighbours with each other, and joins the resulting proposals back to the nodes.
 
 Nodes are joined a shard at a time, so a vector travels once to each shard that needs it rather than
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.llm.shards import Columns, Shards, join_shards, keep, per_shard, received, stack
-from claimwright.llm.staging import Rounds, stage_result
+from claimwright.llm.staging import LoopState, stage_result
 from claimwright.llm.vectors import as_matrix, best_pairs, distinct_pairs, home_shard
 
 # Random links that each node keeps, so that a search can leave a tight cluster.
@@ -39,16 +39,16 @@ class Descent:
         """From ``(vec_id, vector)`` to one bundle per shard, with its ``ids``, ``vectors`` and ``links``."""
 
         def descend() -> DataFrame:
-            groups, rounds = Shards.holding(node_count, 8 * self.degree), Rounds()
+            groups, loop = Shards.holding(node_count, 8 * self.degree), LoopState()
             twice = nodes.withColumn("deal", F.explode(F.lit([0, 1])))
             dealt = twice.withColumn("shard", groups.of_row("vec_id", "deal"))
-            state = rounds.stage(per_shard(self.shards.deliver(per_shard(dealt, self._meet_at_random)), self._settle))
+            state = loop.stage(per_shard(self.shards.deliver(per_shard(dealt, self._meet_at_random)), self._settle))
             while True:
                 held, wanted, moving = (state.where(F.col("kind") == kind) for kind in ("nodes", "wanted", "moving"))
                 if moving.isEmpty():
                     return self._join(held, per_shard(held, self._reverse_edges), self._finish)
                 proposals = self._join(held, self._join(held, wanted, self._introduce), self._compare_neighbours)
-                state = rounds.stage(self._join(held, proposals, self._improve))
+                state = loop.stage(self._join(held, proposals, self._improve))
 
         return stage_result(nodes.sparkSession, descend)
 

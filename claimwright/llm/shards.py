@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimwright.llm.packing import pack, unpack
 
@@ -33,7 +34,7 @@ class Shards:
     """A number of shards, which grows with the data so that each of them fits one task.
 
     With more than ``fan_out`` shards, bundles would shrink to single entries. They are then regrouped
-    in several rounds, like the levels of a tree aggregation, each with a bounded number of receivers.
+    at several levels, as in a tree aggregation, each with a bounded number of receivers.
     """
 
     count: int
@@ -67,11 +68,11 @@ class Shards:
         return bundles
 
     def _strides(self) -> list[int]:
-        rounds = 1
-        while self.fan_out**rounds < self.count:
-            rounds += 1
-        radix = math.ceil(self.count ** (1 / rounds))
-        return [radix**power for power in reversed(range(rounds))]
+        levels = 1
+        while self.fan_out**levels < self.count:
+            levels += 1
+        radix = math.ceil(self.count ** (1 / levels))
+        return [radix**power for power in reversed(range(levels))]
 
 
 def per_shard(rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str = BUNDLES) -> DataFrame:
@@ -80,7 +81,10 @@ def per_shard(rows: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema
 
 
 def join_shards(
-    left: DataFrame, right: DataFrame, work: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str = BUNDLES
+    left: DataFrame,
+    right: DataFrame,
+    work: Callable[[int, pa.Table, pa.Table], pa.Table],
+    schema: StructType | str = BUNDLES,
 ) -> DataFrame:
     """Call ``work(shard, left rows, right rows)`` for each shard that either side has."""
     # Where both sides come from one table, Spark prunes the right one's columns away unless they are named anew.

@@ -20,10 +20,10 @@ def stage(frame: DataFrame) -> DataFrame:
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Stage what ``build`` returns, and remove whatever it staged on the way."""
-    return Rounds().stage_result(spark, build)
+    return LoopState().stage_result(spark, build)
 
 
-class Rounds:
+class LoopState:
     """Stages the successive states of a loop, keeping only the latest."""
 
     def __init__(self) -> None:

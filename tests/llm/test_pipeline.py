@@ -1,11 +1,15 @@
 import os
 from collections import Counter
+from functools import partial
 
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from claimwright.llm.queries import TOKENIZER_FILE
-from tests.llm.corpus import stored_rows
+from claimwright.llm.mixing import Curriculum
+from claimwright.llm.queries import TOKENIZER_FILE, standard_schedules
+from claimwright.llm.tables import SCHEMAS
+from claimwright.plans.staging import run_together
+from tests.llm.corpus import stored_rows, with_clashing_columns
 from tests.llm.test_jaccard_join import groups_by_brute_force
 
 
@@ -38,3 +42,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypa
 
     library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}")
     assert [(row.doc_id, row.ids) for row in encoded] == [(doc.doc_id, library.encode(doc.text).ids) for doc in mixed]
+
+    survivors = spark.createDataFrame(unique, SCHEMAS["documents"])
+    curriculum = Curriculum().arrange(survivors, standard_schedules(survivors)).collect()
+    assert sorted((row.draw_no, row.doc_id) for row in encoded) == list(enumerate(doc.doc_id for doc in curriculum))
+
+
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir):
+    good = {label["doc_id"] for label in stored_rows(sample_dir, "labels") if label["quality"]}
+    texts = [doc["text"] for doc in stored_rows(sample_dir, "documents") if doc["doc_id"] in good]
+    repeated = (3, texts[0], "en", "a", 1)
+    rows = [(1, None, None, None, None), (2, "", "en", "a", 0), repeated, repeated]
+    rows += [(4, "\n".join(texts), None, "b", None), (None, texts[1], "en", None, 1)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["documents"]))
+
+    def ids_after(apply_stage, table):
+        return Counter(row.doc_id for row in apply_stage(spark, table, sample_dir).collect())
+
+    runs = [partial(ids_after, stage, table) for table in (docs, docs.limit(0)) for _, stage in corpus_pipeline.STAGES]
+    filtered, stripped, unique, mixed, encoded, *of_nothing = run_together(spark, *runs)
+    assert filtered == {3: 2, 4: 1, None: 1}
+    assert stripped == encoded == Counter(row[0] for row in rows)
+    assert unique == {1: 1, 2: 1, 3: 1, 4: 1}
+    assert mixed == {3: 2, 4: 1, None: 2}
+    assert not any(of_nothing)
