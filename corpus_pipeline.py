@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from claimwright.llm.jaccard_join import JaccardJoin
 from claimwright.llm.line_dedup import drop_boilerplate_lines
-from claimwright.llm.mixing import Curriculum
+from claimwright.llm.mixing import Curriculum, number_stored_mix
 from claimwright.llm.quality import QualityModel
 from claimwright.llm.queries import standard_codec, standard_schedules
-from claimwright.llm.staging import Rounds
-from claimwright.llm.tables import read_table
+from claimwright.llm.staging import LoopState
+from claimwright.llm.tables import prepare_session, read_table
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -35,6 +35,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that five-word shingles link at 80% similarity."""
+    prepare_session(spark)
     return JaccardJoin().deduplicate(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -44,8 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids)`` for each row of the mix."""
-    return standard_codec().encode(docs).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """``(doc_id, draw_no, n_tokens, ids)`` for each row of the mix. ``draw_no`` is its place in the training order."""
+    prepare_session(spark)
+    encoded = standard_codec().encode(number_stored_mix(docs.select("doc_id", "text")), keep=["doc_id", "draw_no"])
+    return encoded.select("doc_id", "draw_no", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
@@ -59,7 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each is written as Parquet in the shared folder and read by the next."""
-    docs, rounds = read_table(spark, sf_dir, "documents"), Rounds()
+    docs, loop = read_table(spark, sf_dir, "documents"), LoopState()
     for _, apply_stage in STAGES:
-        docs = rounds.stage_result(spark, partial(apply_stage, spark, docs, sf_dir))
+        docs = loop.stage_result(spark, partial(apply_stage, spark, docs, sf_dir))
     return docs
