@@ -38,6 +38,7 @@ class PartitionedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PartitionedTable":
         """An existing table, with the schema and the partition columns that its folder shows."""
+        cls(spark, path, StructType(), []).recover()
         folder, partition_by = path, []
         while inner := [name for name in storage.subfolders(spark, folder) if "=" in name]:
             folder = f"{folder}/{inner[0]}"
@@ -82,7 +83,8 @@ class PartitionedTable:
         journal = storage.ScratchFolder(self.spark, self._journals, "rewrite")
         saved = write_table(rows, f"{journal.path}/rows")
         targets = F.explode(F.lit([list(partition) for partition in partitions]).cast("array<array<bigint>>"))
-        write_table(self.spark.range(1, numPartitions=1).select(targets), f"{journal.path}/partitions")
+        names = F.lit(self.partition_by).cast("array<string>").alias("names")
+        write_table(self.spark.range(1, numPartitions=1).select(targets, names), f"{journal.path}/partitions")
         self.replace(partitions, saved, arrange)
         storage.touch(self.spark, f"{journal.path}{_SETTLED_MARKER}")
         journal.remove()
@@ -91,7 +93,10 @@ class PartitionedTable:
         """Finish a stopped rewrite. Call this before reading the table in order to change it."""
         for journal in self._pending_journals():
             targets = self.spark.read.parquet(f"{journal}/partitions").collect()
-            self.replace([tuple(row[0]) for row in targets], self.spark.read.parquet(f"{journal}/rows"))
+            rows = self.spark.read.parquet(f"{journal}/rows")
+            # The journal knows the layout, which a table that was stopped while empty no longer shows.
+            table = PartitionedTable(self.spark, self.path, rows.schema, targets[0].names)
+            table.replace([tuple(row[0]) for row in targets], rows)
             storage.touch(self.spark, f"{journal}{_SETTLED_MARKER}")
 
     def replace_all(self, rows: DataFrame) -> DataFrame:

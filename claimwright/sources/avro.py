@@ -2,7 +2,7 @@
 
 Tasks first walk the frames of every file, for its schema and its number of records. There is then one
 scan per distinct schema. A file that does not give all its records is unreadable, and fails alone.
-Spark's reader takes its paths from the driver, so those of the Avro files pass through it.
+Spark's reader has to be given its paths, so those of the Avro files are collected.
 """
 
 import io

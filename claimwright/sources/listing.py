@@ -1,4 +1,4 @@
-"""List a folder's files, and copy out their bytes, from inside tasks. The driver never holds a row per file."""
+"""List a folder's files, and copy out their bytes, from inside tasks. No row per file is ever collected."""
 
 import sys
 from collections.abc import Iterator
