@@ -3,12 +3,13 @@
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwright import storage
 from claimwright.fields import CLAIM_FIELDS, LOAD_ORDER, ROW_KEY
+from claimwright.functions.parsing import standard_text
 from claimwright.functions.times import within
 from claimwright.operators import providers
 from claimwright.operators.cleaning import clean_claims
@@ -24,6 +25,11 @@ WAREHOUSE_SCHEMA = """
     diagnosis_code string, procedure_code string, amount decimal(10,2), status string,
     diagnosis_category string, amount_category string, file_id bigint, row_no bigint,
     first_loaded_at timestamp, last_loaded_at timestamp, versions bigint"""
+
+# Claims are numbered as they are billed, so a load's claims mostly fall in a few runs of this many ids.
+IDS_PER_RUN = 1_000_000
+PART = "id_part"
+
 _LEDGER_SCHEMA = "file_id bigint, row_no bigint, loaded_micros bigint"
 
 
@@ -44,14 +50,14 @@ def run_warehouse_load(
 class ClaimWarehouse:
     """A catalog table with the current version of each claim, over plain Parquet.
 
-    The table is bucketed by claim id, so a load shuffles only its own rows, never the stored ones.
-    It writes the next edition beside the current one and then points the catalog at it, so readers
-    never see half a load. Its last write lists the rows that it took in. Those are skipped from
-    then on, however later loads repeat or overlap this one.
+    The table is split into parts by runs of claim numbers, and each part is bucketed by claim id. A load
+    reads and rewrites only the parts that it touches, and shuffles only its own rows. It writes them as
+    the next edition, lists the rows that it took in, and then points the catalog at each new part. Those
+    rows are skipped from then on, however later loads repeat or overlap this one.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None) -> None:
-        """The first load fixes the number of ``buckets``, by default at that of the shuffle partitions."""
+        """The first load fixes the number of ``buckets`` and parts, by default at that of shuffle partitions."""
         self.spark = spark
         self.name = name
         layouts = storage.subfolders(spark, location)
@@ -63,37 +69,50 @@ class ClaimWarehouse:
         folders = (f"{self.location}/{name}" for name in storage.subfolders(self.spark, self.location))
         editions = [folder for folder in folders if storage.is_committed(self.spark, f"{folder}/loaded_rows")]
         if not editions:
-            return self._write_edition(0, _summarize_load(rows, self.buckets), rows)
+            return self._write_edition(editions, _summarize_load(rows, self.buckets), rows)
 
-        stored = self._publish(editions[-1])
+        stored = self._publish(editions)
         loaded = read_folders(self.spark, [f"{edition}/loaded_rows" for edition in editions], _LEDGER_SCHEMA)
         # A record is always loaded at the same time, so the scan skips what was taken in for other periods.
         earliest, latest = rows.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
         loaded = loaded.where(F.col("loaded_micros").between(earliest, latest) | F.col("loaded_micros").isNull())
         # Only the keys are compared at large; the repeats are mostly few enough to broadcast.
         rows = lookup_join(rows, rows.select(*ROW_KEY).join(loaded, list(ROW_KEY)), ROW_KEY, "left_anti")
-        if rows.isEmpty():
-            return stored
-        return self._write_edition(len(editions), _merge(stored, _summarize_load(rows, self.buckets)), rows)
-
-    def _write_edition(self, number: int, claims: DataFrame, rows: DataFrame) -> DataFrame:
-        edition = f"{self.location}/edition-{number:06d}"
+        touched = [part for (part,) in rows.select(self._part()).distinct().collect()]
+        if not touched:
+            return stored.drop(PART)
+        affected = stored.where(F.col(PART).isin(touched)).drop(PART)
+        return self._write_edition(editions, _merge(affected, _summarize_load(rows, self.buckets)), rows)
+
+    def _part(self) -> Column:
+        number = F.regexp_substr("claim_id", F.lit("[0-9]{1,15}")).cast("long")
+        return F.pmod(F.coalesce(F.floor(number / IDS_PER_RUN), F.xxhash64(standard_text("claim_id"))), self.buckets)
+
+    def _write_edition(self, earlier: list[str], claims: DataFrame, rows: DataFrame) -> DataFrame:
+        edition = f"{self.location}/edition-{len(earlier):06d}"
         # Buckets can only be written through the catalog. Dropping an external table leaves its files.
         interim = f"{self.name}_{uuid.uuid4().hex}"
-        writer = claims.write.bucketBy(self.buckets, "claim_id").option("path", f"{edition}/claims")
-        writer.saveAsTable(interim, "parquet", "overwrite")
+        writer = claims.withColumn(PART, self._part()).write.bucketBy(self.buckets, "claim_id")
+        writer.option("path", f"{edition}/claims").saveAsTable(interim, "parquet", "overwrite", PART)
         self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": interim})
         write_table(rows.select(*ROW_KEY, F.unix_micros("loaded_at").alias("loaded_micros")), f"{edition}/loaded_rows")
-        return self._publish(edition)
-
-    def _publish(self, edition: str) -> DataFrame:
-        statement = (
-            "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder"
-            if self.spark.catalog.tableExists(self.name)
-            else f"""CREATE TABLE IDENTIFIER(:name) ({WAREHOUSE_SCHEMA}) USING parquet
-                CLUSTERED BY (claim_id) INTO {self.buckets} BUCKETS LOCATION :folder"""
-        )
-        self.spark.sql(statement, {"name": self.name, "folder": f"{edition}/claims"})
+        return self._publish([*earlier, edition]).drop(PART)
+
+    def _publish(self, editions: list[str]) -> DataFrame:
+        """Point each part at its latest edition. A table that exists can only be behind by the last one."""
+
+        def run(statement: str, folder: str) -> None:
+            self.spark.sql(f"{statement} LOCATION :folder", {"name": self.name, "folder": folder})
+
+        if self.spark.catalog.tableExists(self.name):
+            editions = editions[-1:]
+        else:
+            layout = f"USING parquet PARTITIONED BY ({PART}) CLUSTERED BY (claim_id) INTO {self.buckets} BUCKETS"
+            run(f"CREATE TABLE IDENTIFIER(:name) ({WAREHOUSE_SCHEMA}, {PART} bigint) {layout}", self.location)
+        latest = {part: edition for edition in editions for part in storage.subfolders(self.spark, f"{edition}/claims")}
+        for part, edition in latest.items():
+            for change in (f"ADD IF NOT EXISTS PARTITION ({part})", f"PARTITION ({part}) SET"):
+                run(f"ALTER TABLE IDENTIFIER(:name) {change}", f"{edition}/claims/{part}")
         return self.spark.table(self.name)
 
 

@@ -123,8 +123,8 @@ def test_the_gate_quarantines_raw_rows_and_a_rerun_adds_nothing(spark, deliverie
 def test_post_processing_publishes_only_sound_output(spark, tmp_path, out):
     files = [file(1), file(2), file(3), file(4, object_key="claims/lot-1.csv", arrived_at=ago(days=2)), file(5)]
     files.append(file(6, arrived_at=ago(days=20)))
-    rows = [claim(1), claim(1, 2, service_date="2030"), claim(1, 3, amount="0"), claim(1, 4, amount="5"), claim(1, 5)]
-    rows.append(claim(1, 6))
+    rows = [claim(1), claim(1, 2, service_date="2030"), claim(1, 3, amount="0"), claim(1, 4, amount="5.00")]
+    rows += [claim(1, 5), claim(1, 6)]
     messages = [status(n, ago(days=5), f"run-{n}", "SUCCEEDED", f"claims/lot-{n}.csv") for n in (1, 2, 3, 6, 9)]
     messages += [
         status(10, ago(days=1), "run-4", "SUCCEEDED", "claims/lot-1.csv"),
@@ -190,6 +190,19 @@ def test_a_warehouse_load_does_not_shuffle_the_stored_claims(spark, out):
     assert "Bucketed: true" in plan and "Exchange" not in plan
 
 
+def test_a_small_warehouse_load_neither_reads_nor_rewrites_other_parts(spark, out):
+    rows = frame(spark, "claim_rows", [claim(n, claim_id=f"CLM{n % 2 * 10**6:08d}") for n in range(3)])
+    table = warehouse.ClaimWarehouse(spark, "parted_in_test", out, buckets=2)
+    (other,) = (name for name in table.load(rows.where("row_no < 2")).inputFiles() if "id_part=1" in name)
+    # Corrupted on purpose for the length of the load, which would fail if it read the file.
+    path = Path(other.removeprefix("file:"))
+    content = path.read_bytes()
+    path.write_bytes(bytes(len(content)))
+    stored = table.load(rows)
+    path.write_bytes(content)
+    assert other in stored.inputFiles() and rows_of(stored, "row_no", "versions") == [(1, 1), (2, 2)]
+
+
 def test_a_back_dated_provider_change_revives_a_record_that_changed_nothing(spark, tmp_path, out):
     def change(change_id, days_ago, month, specialty):
         facts = {"provider_id": "prv1 ", "effective_date": month and date(2024, month, 1), "specialty": specialty}
