@@ -1,10 +1,9 @@
-import duckdb
 from pyspark.sql import functions as F
 
 from claimwright.llm import queries
 from claimwright.llm.line_dedup import drop_boilerplate_lines
 from claimwright.llm.urls import host_of, section_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.llm.corpus import with_clashing_columns
 
 PAGES = "doc_id long, url string, text string"
@@ -58,8 +57,6 @@ def test_hosts_and_sections_of_urls(spark):
 
 
 def test_the_query_matches_its_sql(spark, data_root):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_root}/sf0.01/documents.parquet").create_view("documents")
-        expected = connection.sql(queries.LINE_DEDUP_SQL).arrow().read_all()
+    expected = run_sql(queries.LINE_DEDUP_SQL, f"{data_root}/sf0.01")
     assert sum(expected["n_dropped"].to_pylist()) > 100
     assert_same_rows(queries.line_dedup(spark, f"{data_root}/sf0.01"), expected)
