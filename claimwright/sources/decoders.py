@@ -10,7 +10,7 @@ import io
 import json
 import re
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice, zip_longest
 from typing import BinaryIO
@@ -38,6 +38,10 @@ class CutRecord(ValueError):
     """A range of a CSV file ends inside quotes, so the next one did not begin at a record."""
 
 
+class StorageFailure(Exception):
+    """The store failed, which is no fault of the file. The task fails, and Spark runs it again."""
+
+
 @dataclass
 class Sheet:
     """The field names of a file as far as it was read, and the text values of some records under each name."""
@@ -89,8 +93,36 @@ DECODERS = {"csv": decode_csv, "json": decode_json, "parquet": decode_parquet}
 
 
 def open_file(uri: str) -> BinaryIO:
-    file_system, path = FileSystem.from_uri(uri)
-    return io.BufferedReader(file_system.open_input_file(path), 1 << 20)
+    return io.BufferedReader(_StoredFile(uri), 1 << 20)
+
+
+class _StoredFile(io.RawIOBase):
+    """Keeps the store's errors apart from those of a parser, which can be an ``OSError`` too."""
+
+    def __init__(self, uri: str) -> None:
+        file_system, path = FileSystem.from_uri(uri)
+        self._file = self._ask_store(file_system.open_input_file, path)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._ask_store(self._file.readinto, buffer)
+
+    @staticmethod
+    def _ask_store(request: Callable, argument: object):
+        try:
+            return request(argument)
+        except (FileNotFoundError, PermissionError):
+            raise
+        except OSError as error:
+            raise StorageFailure(error) from error
 
 
 def decode_files(

@@ -101,6 +101,17 @@ def test_unreadable_files_give_no_rows_and_spare_the_others(spark):
     assert rows_of(opened.unreadable.dropna(), "object_key") == [(key,) for key in sorted(broken)]
 
 
+def test_a_failure_of_the_store_is_not_blamed_on_the_file(tmp_path):
+    def error_of(path):
+        request = {"file_id": 1, "uri": path.as_uri(), "file_format": "csv", "begin": 0, "end": 9}
+        (batch,) = decoders.decode_files([pa.RecordBatch.from_pylist([request])], pa.schema({"error_type": "str"}), [])
+        return batch["error_type"][0].as_py()
+
+    assert error_of(tmp_path / "gone.csv") == "FileNotFoundError"
+    with pytest.raises(decoders.StorageFailure):
+        error_of(tmp_path)
+
+
 def read_plainly(key: str, body: bytes) -> tuple[list[str], list[dict]]:
     """A second, simple-minded reader to hold the real one against."""
     suffix = key.lower().rpartition(".")[2]
