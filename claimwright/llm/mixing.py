@@ -125,7 +125,7 @@ def number_stored_mix(mix: DataFrame) -> DataFrame:
         mix = stage(mix)
     placed = mix.select(F.struct("*").alias("row"), "_metadata.file_name", "_metadata.row_index")
     files = placed.groupBy("file_name").agg((F.max("row_index") + 1).alias("size"))
-    earlier = F.sum("size").over(Window.orderBy("file_name")) - F.col("size")
+    earlier = F.sum("size").over(Window.orderBy(F.length("file_name"), "file_name")) - F.col("size")
     offsets = stage(files.select("file_name", earlier.alias("offset")))
     numbered = F.col("row").withField("draw_no", F.col("row_index") + F.col("offset"))
     return placed.join(offsets, "file_name").select(numbered.alias("row")).select("row.*")

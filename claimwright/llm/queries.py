@@ -38,7 +38,10 @@ def standard_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
 
 
 def standard_schedules(docs: DataFrame) -> DataFrame:
-    """Deal ``SCHEDULE_CYCLE`` out to the sources in the order of their names, null last."""
+    """Deal ``SCHEDULE_CYCLE`` out to the sources in the order of their names, null last.
+
+    The window sees one row per source, and a schedule per source is configuration, so there are few.
+    """
     turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(SCHEDULE_CYCLE)
     schedules = F.array(*map(weight_schedule, SCHEDULE_CYCLE))
     return docs.select("source").distinct().withColumn("schedule", F.get(schedules, turn))

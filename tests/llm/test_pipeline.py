@@ -48,6 +48,13 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, monkeypa
     assert sorted((row.draw_no, row.doc_id) for row in encoded) == list(enumerate(doc.doc_id for doc in curriculum))
 
 
+def test_a_document_of_nothing_but_boilerplate_goes(spark, sample_dir):
+    texts = [*(f"menu\ntext {number}" for number in range(4)), "menu"]
+    docs = spark.createDataFrame([(i, text, "en", "a", 0) for i, text in enumerate(texts)], SCHEMAS["documents"])
+    stripped = corpus_pipeline.strip_boilerplate(spark, docs, sample_dir)
+    assert sorted(stripped.collect()) == [(i, f"text {i}", "en", "a", 6) for i in range(4)]
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir):
     good = {label["doc_id"] for label in stored_rows(sample_dir, "labels") if label["quality"]}
     texts = [doc["text"] for doc in stored_rows(sample_dir, "documents") if doc["doc_id"] in good]
