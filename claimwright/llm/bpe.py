@@ -16,7 +16,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -49,7 +48,7 @@ class BytePairCodec:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         parsed = json.loads(self._definition)
         _check_splits_at_words(parsed)
-        self._pieces = _piece_table(parsed)
+        self._pieces = _pieces_by_id(parsed)
 
     def encode(
         self,
@@ -82,19 +81,14 @@ class BytePairCodec:
         """Replace the column ``ids`` by ``text``, row for row, keeping all other columns.
 
         Null and empty lists give the empty text, null and unknown ids are skipped, and bytes that are
-        not UTF-8 become U+FFFD. The id-to-piece table is as large as the vocabulary, so it is broadcast
-        and joined with a whole batch of ids at a time, without a shuffle or a row per token.
+        not UTF-8 become U+FFFD. The id-to-piece table is only as large as the vocabulary, so every task
+        gets all of it and joins the ids where they are, without a shuffle or a row per token.
         """
-        piece_table = encoded.sparkSession.sparkContext.broadcast(self._pieces)
-
-        @F.arrow_udf("string")
-        def text_of(lists: pa.Array) -> pa.Array:
-            ids, unknown = pc.fill_null(lists.flatten(), -1).to_numpy(), len(piece_table.value) - 1
-            lengths, data = split_strings(piece_table.value.take(np.minimum(ids.view(np.uint32), unknown)))
-            ends = bounds_of(lengths)[bounds_of(pc.fill_null(lists.value_lengths(), 0).to_numpy())]
-            return pa.array([str(text, "utf-8", "replace") for text in np.split(data, ends[1:-1])], pa.string())
-
-        return encoded.withColumn("text", text_of("ids")).drop("ids")
+        # A piece can be part of a character. Spark's strings hold any bytes, and only the whole text is checked.
+        piece_table = encoded.sparkSession.createDataFrame(pa.table({"pieces": [self._pieces]}))
+        joined = encoded.withColumn("text", piece_table.select(F.col("pieces").cast("array<string>")).scalar())
+        pieces = F.transform("ids", lambda token_id: F.get("text", token_id))
+        return joined.withColumn("text", F.make_valid_utf8(F.concat_ws("", pieces))).drop("ids")
 
 
 @dataclass(frozen=True)
@@ -203,10 +197,9 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(0x100 + rank): byte for rank, byte in enumerate(hidden)}
 
 
-def _piece_table(definition: dict) -> pa.BinaryArray:
-    """The bytes that each id stands for, followed by an empty piece for unknown ids."""
+def _pieces_by_id(definition: dict) -> list[bytes]:
+    """The bytes that each id stands for."""
     tokens = {number: token for token, number in definition["model"]["vocab"].items()}
     tokens |= {token["id"]: token["content"] for token in definition["added_tokens"]}
-    byte_of, in_order = _byte_alphabet(), (tokens.get(number, "") for number in range(max(tokens) + 2))
-    pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in in_order]
-    return pa.array(pieces, pa.binary())
+    byte_of, in_order = _byte_alphabet(), (tokens.get(number, "") for number in range(max(tokens) + 1))
+    return [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in in_order]

@@ -49,6 +49,9 @@ def test_any_ids_decode_as_in_the_library(spark, codec, library):
     chance = random.Random(1)
     lists = [None, [], [None, 64], [50_256, 99_999, 65]]
     lists += [chance.choices(range(300), k=chance.randrange(12)) for _ in range(300)]
+    # Deliberately broken UTF-8: surrogates, overlong forms, code points out of range and cut-off characters.
+    byte_ids = [library.token_to_id(character) for character in "aÀÃàíðôõ¡¿ĢĲ"]
+    lists += [chance.choices(byte_ids, k=6) for _ in range(2_000)]
     encoded = spark.createDataFrame([(ids, "old") for ids in lists], "ids array<int>, text string")
     expected = [library.decode([i for i in ids or [] if i is not None], skip_special_tokens=False) for ids in lists]
     assert [row.text for row in codec.decode(encoded).collect()] == expected
@@ -69,4 +72,4 @@ def test_the_query_matches_the_library_and_splits_the_texts_once(spark, sample_d
         expected.append((doc["doc_id"], len(ids), digest(",".join(map(str, ids))), digest(doc["text"])))
     result = queries.bpe_round_trip(spark, sample_dir)
     assert sorted(map(tuple, result.collect())) == sorted(expected)
-    assert physical_plan(result).split("== Initial Plan ==")[0].count("FileScan") == 1
+    assert physical_plan(result).split("\n+- == Initial Plan ==")[0].count("FileScan") == 1
