@@ -94,7 +94,9 @@ class _Windows:
 
     def _hashes(self, level: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         seed, length = self._lengths[0], self._lengths[level]
-        keys = routes = self._seed_hashes[starts + (length - seed)]
+        keys = self._seed_hashes[starts + (length - seed)]
+        # Seeds were picked for their small hashes, which would route them all to the first shards.
+        routes = combine(keys, length)
         for offset in range(0, length - seed, seed):
             part = self._seed_hashes[starts + offset]
             keys, routes = combine(keys, part), combine(part, routes)
