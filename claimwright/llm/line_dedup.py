@@ -2,7 +2,7 @@
 
 The ratio is relative to the site, so a footer goes from the site that repeats it and stays in a page
 elsewhere that quotes it. Lines are counted as hashes, with partial sums before the shuffle, and a
-text moves at most once, to meet the numbers of the lines that it loses.
+text moves once, to meet the numbers of the lines that it loses.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +35,9 @@ def drop_boilerplate_lines(
         F.xxhash64(host, "text").alias("content"),
     )
     dropped = stage_result(pages.sparkSession, lambda: _dropped_lines(keyed, max_share, min_pages))
-    marked = keyed.join(dropped, ["page", "content"], "left").withColumn("lines", _lines(F.col("row.text")))
+    # That table has a row per page and grows with the corpus, so it is never broadcast.
+    marked = keyed.join(dropped.hint("merge"), ["page", "content"], "left")
+    marked = marked.withColumn("lines", _lines(F.col("row.text")))
 
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept_text = F.array_join(F.transform(kept_numbers, lambda number: F.get("lines", number)), "\n")
