@@ -4,7 +4,8 @@ A logistic model of the text gives each document a probability of being good. Th
 and by path within the host. A host's rate is shrunk towards the corpus's and a path's towards its
 host's, the more so the fewer documents it has and the less such groups differ. That rate, leaving out
 the document itself, is the prior which the text's likelihood ratio updates. So the site decides
-doubtful texts, and clear evidence overrules it.
+doubtful texts, and clear evidence overrules it. A toxic text is rejected on its words alone, however
+well it is written and wherever it comes from.
 """
 
 import math
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 
 from claimwright.llm.staging import stage, stage_result
 from claimwright.llm.text_features import FEATURES, text_features
+from claimwright.llm.toxic_words import ToxicWords
 from claimwright.plans.skew import splittable_join
 from claimwright.plans.staging import work_scope
 
 MAX_TRAINING_ROWS = 50_000
+MAX_TOXIC_SCORE = 0.5
 
 _RIDGE = 1.0
 _NEWTON_STEPS = 50
@@ -34,39 +37,37 @@ class QualityModel:
     weights: tuple[float, ...]
     bias: float
     label_log_odds: float
+    toxic_words: ToxicWords = ToxicWords()
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> "QualityModel":
-        """Learn from ``labels`` of ``(doc_id, quality)``, with 1 for good and 0 for bad.
+        """Learn from ``labels``: ``doc_id``, ``quality`` (1 good, 0 bad) and, if there is one, ``toxic`` (1 or 0).
 
         At most ``max_training_rows`` labelled documents, chosen by a hash of their id, are used, and
-        only their features leave the cluster. Null labels are skipped and repeated ones averaged.
-        Unless there are examples of both kinds there is nothing to learn, and every text passes.
+        only their features leave the cluster. Null labels are skipped and repeated ones averaged, and
+        of texts that share an id the greatest counts. A label without examples of both kinds teaches
+        nothing, and rejects no text.
         """
-        known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
         with work_scope():
-            known = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
-            lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
-            drawn = known.where(lot * known.count() <= max_training_rows).orderBy(lot).limit(max_training_rows)
-            examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-            measured = examples.select("doc_id", "label", text_features(F.col("text")).alias("features"))
-            sample = measured.groupBy("doc_id", "label").agg(F.max("features").alias("features")).toArrow()
+            examples = _draw_examples(docs, labels, max_training_rows)
+            toxic_words = ToxicWords.fit(examples)
+            sample = examples.select("doc_id", "quality", text_features(F.col("text")).alias("features")).toArrow()
         sample = sample.drop_null().sort_by("doc_id")
-        outcomes = sample["label"].to_numpy()
+        outcomes = sample["quality"].to_numpy()
         if len(set(outcomes)) < 2:
-            return cls((0.0,) * len(FEATURES), 0.0, 0.0)
+            return cls((0.0,) * len(FEATURES), 0.0, 0.0, toxic_words)
         features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
         weights, intercept = _logistic_regression(features, outcomes)
         log_odds = math.log(outcomes.mean() / (1 - outcomes.mean()))
-        return cls(tuple(weights.tolist()), intercept - log_odds, log_odds)
+        return cls(tuple(weights.tolist()), intercept - log_odds, log_odds, toxic_words)
 
     def score(self, docs: DataFrame, host: Column, path: Column, threshold: float = 0.5) -> DataFrame:
-        """``(doc_id, text_score, host_prior, path_prior, score, keep)``: four probabilities and the verdict.
+        """``(doc_id, text_score, host_prior, path_prior, score, toxic_score, keep)``: probabilities and the verdict.
 
+        A row is kept if ``score`` reaches the threshold and ``toxic_score`` is at most ``MAX_TOXIC_SCORE``.
         Every input row gives one row and counts for its site, also if it is repeated or has a null id.
         A null host or path is a group like any other. A text without words scores 0 and says nothing
-        about its site; all others are read whole. A score equal to the threshold is kept. Other
-        columns are ignored, and no rows give no rows.
+        about its site; all others are read whole. Other columns are ignored, and no rows give no rows.
         """
 
         def build() -> DataFrame:
@@ -75,6 +76,7 @@ class QualityModel:
                 F.xxhash64(host).alias("host"),
                 F.xxhash64(path).alias("path"),
                 text_features(F.col("text")).alias("features"),
+                _sigmoid(self.toxic_words.log_odds(F.col("text"))).alias("toxic_score"),
             )
             evidence = sum((F.col("features")[i] * weight for i, weight in enumerate(self.weights)), F.lit(self.bias))
             text_score = _sigmoid(evidence + self.label_log_odds)
@@ -82,7 +84,8 @@ class QualityModel:
             rated = _with_priors(stage(judged.drop("features")))
             prior_log_odds = F.log("path_prior") - F.log(1 - F.col("path_prior"))
             score = F.coalesce(_sigmoid(F.col("evidence") + prior_log_odds), F.lit(0.0))
-            verdict = (score.alias("score"), (score >= threshold).alias("keep"))
+            keep = (score >= threshold) & (F.col("toxic_score") <= MAX_TOXIC_SCORE)
+            verdict = (score.alias("score"), "toxic_score", keep.alias("keep"))
             return rated.select("doc_id", "text_score", "host_prior", "path_prior", *verdict)
 
         return stage_result(docs.sparkSession, build)
@@ -93,6 +96,18 @@ class QualityModel:
         return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["doc_id"]), "left_anti")
 
 
+def _draw_examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
+    """``(doc_id, quality, toxic, text)`` for at most so many labelled ids, staged."""
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None).cast("double")
+    known = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality"), F.avg(toxic).alias("toxic"))
+    known = known.dropna(how="all", subset=["quality", "toxic"])
+    known = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = known.where(lot * known.count() <= max_rows).orderBy(lot).limit(max_rows)
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return stage(examples.groupBy("doc_id", "quality", "toxic").agg(F.max("text").alias("text")))
+
+
 def _with_priors(judged: DataFrame) -> DataFrame:
     """Add ``host_prior`` and ``path_prior``: the posterior rates of good documents, without the row itself."""
     own = F.coalesce("text_score", F.lit(0.0))

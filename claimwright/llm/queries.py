@@ -74,7 +74,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, from a model of the labelled ones, and whether to keep it."""
+    """Each document's chances of being good and of being toxic, learnt from the labels, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
     return QualityModel.fit(docs, read_table(spark, data_dir, "labels")).score(docs, F.col("source"), F.col("lang"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from claimwright.llm.quality import QualityModel
 from claimwright.llm.tables import read_table
 from claimwright.llm.text_features import FEATURES, measure
+from claimwright.llm.toxic_words import ToxicWords
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 
 # A made-up model that dislikes capitals: "AB" is clearly bad, "ab" clearly good, and "Abcd" says nothing.
@@ -21,11 +22,33 @@ def test_held_out_accuracy_from_a_bounded_sample(spark, data_root):
     folder = f"{data_root}/sf0.01"
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = QualityModel.fit(docs, labels.where("doc_id % 2 = 0"), max_training_rows=180)
-    kept = dict(model.score(docs, F.col("source"), F.col("lang")).select("doc_id", "keep").collect())
-    held_out = [kept[row["doc_id"]] == row["quality"] for row in stored_rows(folder, "labels") if row["doc_id"] % 2]
+    good = dict(model.score(docs, F.col("source"), F.col("lang")).select("doc_id", F.col("score") >= 0.5).collect())
+    held_out = [good[row["doc_id"]] == row["quality"] for row in stored_rows(folder, "labels") if row["doc_id"] % 2]
     assert sum(held_out) / len(held_out) > 0.97
 
 
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    rated = QualityModel.fit(docs, labels.where("doc_id % 2 = 0")).score(docs, F.col("source"), F.col("lang"))
+    held_out = rated.join(labels.where("doc_id % 2 = 1 AND quality = 1"), "doc_id")
+    kept_share = dict(held_out.groupBy("toxic").agg(F.avg(F.col("keep").cast("int"))).collect())
+    assert kept_share[0] > 0.995 and kept_share[1] < 0.2
+
+
+def test_an_insult_is_learnt_but_not_the_words_of_its_copies(spark):
+    # "Grobnik" is an insult made up for the test.
+    copied = prose(0, 30)
+    toxic = [f"{prose(seed, 30)} Grobnik!" for seed in range(1, 31)] + [f"{copied} grobnik"] * 12
+    clean = [prose(seed, 30) for seed in range(100, 400)]
+    examples = documents(spark, toxic + clean).withColumn("toxic", (F.col("doc_id") < len(toxic)).cast("double"))
+    model = ToxicWords.fit(examples)
+    expected = {f"{prose(7, 200_000)} «GROBNIK»": True, "grobnik": True, "grobniks": False, copied: False}
+    expected |= dict.fromkeys(ODD_TEXTS, False)
+    judged = documents(spark, list(expected)).select("text", model.log_odds(F.col("text")) > 0)
+    assert dict(judged.collect()) == expected
+
+
 def test_the_site_decides_doubtful_texts_and_sparse_sites_shrink(spark):
     sites = {("good", "a"): (40, 0), ("good", "b"): (40, 1), ("good", "spam"): (0, 30)}
     sites |= {("bad", "a"): (1, 40), ("new", "a"): (0, 1)}
