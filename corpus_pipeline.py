@@ -22,7 +22,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without words, and those that a model of the corpus's labelled documents rejects."""
+    """Drop texts without words, and those that a model of the labelled documents rejects as junk or as toxic."""
     model = QualityModel.fit(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return model.filter(docs.select(DOCUMENT_COLUMNS), host=F.col("source"), path=F.col("lang"))
 
