@@ -9,8 +9,9 @@ from claimwright.fields import ARRIVAL_ORDER, OBJECT_KEY
 from claimwright.functions.identifiers import OBJECT_SCHEME, job_id, object_uri
 from claimwright.functions.logic import first_label, holds
 from claimwright.plans.ordered import as_of_join
-from claimwright.plans.skew import lookup_join
-from claimwright.plans.staging import evaluate_once
+from claimwright.plans.pruning import few_keys, within_span
+from claimwright.plans.skew import splittable_join
+from claimwright.plans.staging import evaluate_once, materialize
 from claimwright.sources.payloads import parse_json, read_members
 
 # What makes an object a claim file: its suffix, its size in bytes and a word in its key.
@@ -25,8 +26,6 @@ SMALL_FILE_PARTITIONS = 10
 
 STARTED, SKIPPED, ERROR = "STARTED", "SKIPPED", "ERROR"
 
-_MAX_FILTERED_FILES = 200
-
 
 def reject_reason() -> Column:
     """The first admission rule that a row's ``object_key`` and ``size_bytes`` fail, or null."""
@@ -60,12 +59,12 @@ def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """All rows that belong to the given files.
 
     A few files, as in a stream's batch, become a filter, so that the scan skips the row groups of
-    all other deliveries. Many files are joined.
+    all other deliveries. Many files are joined, and the scan skips what lies outside the span of their ids.
     """
-    few = [row.file_id for row in files.select("file_id").take(_MAX_FILTERED_FILES + 1)]
-    if len(few) <= _MAX_FILTERED_FILES:
+    if (few := few_keys(files, "file_id")) is not None:
         return rows.where(F.col("file_id").isin(few))
-    return lookup_join(rows, files.select("file_id"), ["file_id"], "left_semi")
+    many = materialize(files.select("file_id"))
+    return splittable_join(rows.where(within_span(many, "file_id")), many, ["file_id"], "left_semi")
 
 
 def with_landed_records(files: DataFrame, rows: DataFrame) -> DataFrame:

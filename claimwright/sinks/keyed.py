@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwright import storage
+from claimwright.plans.pruning import may_be_wanted
 from claimwright.plans.skew import last_per_key
 from claimwright.sinks.files import BATCH_ID, read_folders, write_table
 
@@ -18,6 +20,8 @@ class KeyedTable:
     span are merged with it, like the carries of a binary counter. A row is so rewritten, and a read
     opens folders, in the logarithm of the number of batches. Unfinished folders are never read, and a
     replayed batch replaces itself.
+
+    Snapshots are sorted by key, so looking up a batch's keys skips the parts of them that hold other keys.
     """
 
     def __init__(
@@ -37,7 +41,8 @@ class KeyedTable:
         if len(changes) + 1 >= self.snapshot_every:
             spared = _in_force([*snapshots, batch_id])
             absorbed = [snapshot for snapshot in _in_force(snapshots) if snapshot not in spared]
-            write_table(self._merge(absorbed, [*changes, batch_id]), self._folder("snapshots", batch_id))
+            merged = self._merge(absorbed, [*changes, batch_id])
+            write_table(merged.sort(*self.keys), self._folder("snapshots", batch_id))
         return stored
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -54,18 +59,24 @@ class KeyedTable:
         return max([*snapshots, *changes], default=-1) + 1
 
     def _merge(self, snapshots: list[int], changes: list[int], matching: DataFrame | None = None) -> DataFrame:
-        changed = self._scan("changes", changes, matching).union(self._scan("snapshots", snapshots[1:], matching))
+        pruned = matching is not None and snapshots
+        near = may_be_wanted(matching, matching.columns[0]) if pruned else F.lit(True)
+
+        def scan(kind: str, batch_ids: list[int]) -> DataFrame:
+            rows = self._scan(kind, batch_ids).where(near)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        changed = scan("changes", changes).union(scan("snapshots", snapshots[1:]))
         newest = last_per_key(changed, self.keys, [BATCH_ID]) if len(changes + snapshots[1:]) > 1 else changed
         if snapshots:
-            older = self._scan("snapshots", snapshots[:1], matching)
+            older = scan("snapshots", snapshots[:1])
             replaced = [older[key].eqNullSafe(changed[key]) for key in self.keys]
             newest = newest.unionByName(older.join(changed, replaced, "left_anti"))
         return newest.select(*self.columns)
 
-    def _scan(self, kind: str, batch_ids: list[int], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, kind: str, batch_ids: list[int]) -> DataFrame:
         folders = [self._folder(kind, batch_id) for batch_id in batch_ids]
-        rows = read_folders(self.spark, folders, f"{self.schema}, {BATCH_ID} bigint", basePath=f"{self.path}/{kind}")
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return read_folders(self.spark, folders, f"{self.schema}, {BATCH_ID} bigint", basePath=f"{self.path}/{kind}")
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The finished snapshots, and the finished batches after the last of them."""

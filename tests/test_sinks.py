@@ -9,6 +9,7 @@ from claimwright.sinks.files import append_new, read_stored, write_batch, write_
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.sinks.partitioned import PartitionedTable
 from tests.builders import rows_of, stop
+from tests.compare import scanned_rows
 
 SCHEMA = "key bigint, value string"
 
@@ -56,6 +57,16 @@ def test_most_snapshots_leave_older_rows_where_they_are(spark, out):
     assert rows_of(table.read(before=3)) == [(0, "own"), (1, "own"), (2, "own"), (9, "batch 2")]
 
 
+@pytest.mark.parametrize("wanted", [[7, 150_000], range(100_000, 101_000)])
+def test_a_lookup_reads_only_the_parts_of_a_snapshot_near_its_keys(spark, out, configure, wanted):
+    table = KeyedTable(spark, out, SCHEMA, ["key"], snapshot_every=1)
+    table.upsert(spark.range(300_000).selectExpr("id * 7919 % 300000 AS key", "'stored' AS value"), 0)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.read(matching=pairs(spark, dict.fromkeys(wanted, "")).select("key"))
+    assert sorted(found.collect()) == [(key, "stored") for key in wanted]
+    assert len(wanted) <= scanned_rows(found) < 60_000
+
+
 def test_an_unfinished_upsert_is_not_read(spark, out):
     table = KeyedTable(spark, out, SCHEMA, ["key"])
     table.upsert(pairs(spark, {1: "a"}), 0)
