@@ -40,7 +40,8 @@ class RowRule:
     """A check on one field, skipped for files whose header lacks that field.
 
     Besides the raw fields, ``violated`` may use ``parsed_amount`` and ``parsed_date``. The ``name``
-    holds no claim data; ``detail`` may, and follows it in the message.
+    holds no claim data. ``detail`` follows it in the message, and may show the rule's own field, the
+    required fields and the two parsed values.
     """
 
     name: str
@@ -55,10 +56,9 @@ class RowRule:
         return holds(self.violated) & ~header_lacks(self.field)
 
     @cached_property
-    def message(self) -> Column:
-        """The finding's text where the rule fires, else null."""
-        text = F.lit(self.name) if self.detail is None else F.concat(F.lit(f"{self.name}: "), self.detail)
-        return F.when(self.fires, text)
+    def text(self) -> Column:
+        """What a sender is told about a row that breaks the rule."""
+        return F.lit(self.name) if self.detail is None else F.concat(F.lit(f"{self.name}: "), self.detail)
 
 
 def standard_rules(today: date) -> list[RowRule]:
@@ -120,20 +120,28 @@ def count_findings(rows: DataFrame, files: DataFrame, rules: Sequence[RowRule])
 def first_findings(
     rows: DataFrame, files: DataFrame, rules: Sequence[RowRule], listed: int = LISTED_FINDINGS
 ) -> DataFrame:
-    """Each file's first rows with errors and first rows with warnings, and how many there are in all."""
-    kinds = all_labels({kind: any_finding(rules, kind) for kind in (ERROR, WARNING)})
-    messages = F.when(F.col("kind") == ERROR, F.array(*_messages(rules, ERROR))).otherwise(
-        F.array(*_messages(rules, WARNING))
-    )
-    flagged = suspect_rows(rows, files, rules).withColumn("kind", F.explode(kinds))
-    findings = materialize(flagged.select(*ROW_KEY, "kind", F.array_compact(messages).alias("messages")))
+    """Each file's first rows with errors and first rows with warnings, and how many there are in all.
+
+    Bad rows are staged with a flag per rule. They are ranked first, and only the listed ones get messages.
+    """
+    flags = {f"_fired{position}": rule for position, rule in enumerate(rules)}
+    by_kind = {kind: [flag for flag, rule in flags.items() if rule.severity == kind] for kind in (ERROR, WARNING)}
+    shown = dict.fromkeys([*ROW_KEY, *CLAIM_FIELDS, *(rule.field for rule in rules if rule.detail is not None)])
+    fired = named({flag: rule.fires for flag, rule in flags.items()})
+    flagged = materialize(suspect_rows(rows, files, rules).select(*shown, *fired))
+    kinds = all_labels({kind: reduce(or_, map(F.col, names), F.lit(False)) for kind, names in by_kind.items()})
+    findings = flagged.withColumn("kind", F.explode(kinds))
+
+    def messages_of(kind: str) -> Column:
+        return F.array(*(F.when(F.col(flag), flags[flag].text) for flag in by_kind[kind]))
 
     totals = findings.groupBy("file_id", "kind").agg(F.count("*").alias("total_findings"))
     # Spark applies a limit on a rank inside every task, so a huge bad file never meets in one.
     in_file_order = Window.partitionBy("file_id", "kind").orderBy("row_no")
     first = findings.withColumn("finding_no", F.row_number().over(in_file_order)).where(F.col("finding_no") <= listed)
-    return first.join(totals, ["file_id", "kind"]).select(
-        "file_id", "kind", "finding_no", "row_no", "messages", "total_findings"
+    messages = F.array_compact(F.when(F.col("kind") == ERROR, messages_of(ERROR)).otherwise(messages_of(WARNING)))
+    return with_parsed_values(first.join(totals, ["file_id", "kind"])).select(
+        "file_id", "kind", "finding_no", "row_no", messages.alias("messages"), "total_findings"
     )
 
 
@@ -162,4 +170,4 @@ def rule_failure_trend(rows: DataFrame, files: DataFrame, rules: Sequence[RowRul
 
 
 def _messages(rules: Sequence[RowRule], severity: str) -> list[Column]:
-    return [rule.message for rule in rules if rule.severity == severity]
+    return [F.when(rule.fires, rule.text) for rule in rules if rule.severity == severity]

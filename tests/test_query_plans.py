@@ -66,3 +66,15 @@ def test_time_ranges_and_few_files_reach_the_scan(spark, sample_dir):
     files, rows = read_deliveries(spark, sample_dir)
     assert "GreaterThanOrEqual(ts," in physical_plan(monitoring.duration_in_range(spark, sample_dir))
     assert "PushedFilters: [In(file_id" in physical_plan(rows_of_files(rows, files))
+
+
+def test_the_span_of_many_files_reaches_the_scan(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    _, rows = read_deliveries(spark, sample_dir)
+    plan = physical_plan(rows_of_files(rows, spark.range(500, 900).toDF("file_id")))
+    assert "GreaterThanOrEqual(file_id,500), LessThanOrEqual(file_id,899)" in plan
+
+
+def test_messages_are_built_only_for_listed_findings(spark, sample_dir):
+    after_rank, _, before_rank = physical_plan(validation.first_row_findings(spark, sample_dir)).partition("Window")
+    assert "Missing required field" in after_rank and "Missing required field" not in before_rank
