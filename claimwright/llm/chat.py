@@ -3,10 +3,14 @@
 A template says how each role's turns are marked, which of them the loss covers, and, as a finite-state
 machine, in which order roles may speak. One pass of the machine over a conversation's turns finds the
 first turn out of order, and each turn emits its segments.
+
+``format`` gives a row per conversation. Where one may be too long for a row, ``segments`` and
+``check_order`` give the same answers without ever gathering it.
 """
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,6 +21,8 @@ from claimwright.functions.logic import look_up
 
 # The state after a turn out of order. No transition leaves it.
 _REJECTED = ""
+# A stretch spans 2**12 turn numbers, and 2**16 stretches are chained at a time.
+_STRETCH_BITS, _CHAIN_BITS = 12, 16
 
 
 @dataclass(frozen=True)
@@ -82,8 +88,6 @@ class ChatTemplate:
         role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
         ordered = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
         start = F.struct(F.lit(self.start_state).alias("state"), F.lit(0).alias("steps"))
-        rejected = F.col("run.state") == _REJECTED
-        status = F.when(rejected, "out_of_order").when(F.col("run.state").isin(*self.final_states), "complete")
         return (
             turns.groupBy("conv_id")
             .agg(ordered.alias("turns"))
@@ -92,15 +96,42 @@ class ChatTemplate:
                 F.flatten(F.transform("turns", self._emit)).alias("segments"),
                 F.aggregate("turns", start, self._step).alias("run"),
             )
-            .select(
-                "conv_id",
-                "segments",
-                F.array_join("segments.text", "").alias("formatted"),
-                F.when(rejected, F.col("run.steps")).alias("first_bad_turn"),
-                status.otherwise("unfinished").alias("status"),
-            )
+            .select("conv_id", "segments", F.array_join("segments.text", "").alias("formatted"), *self._verdict())
         )
 
+    def segments(self, turns: DataFrame) -> DataFrame:
+        """``(conv_id, turn, role, text, segments)`` for each row, with nulls as in ``format``. Nothing is shuffled."""
+        role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+        return turns.select("conv_id", "turn", role, text, self._emit(F.struct(role, text)).alias("segments"))
+
+    def check_order(self, turns: DataFrame) -> DataFrame:
+        """``(conv_id, first_bad_turn, status)`` as in ``format``, for conversations with any number of rows.
+
+        Equal turns are counted before the shuffle. The machine runs over each stretch of turn numbers
+        from every state, and only those outcomes are chained, so no task sees more than a stretch.
+        """
+        states = F.lit(self._states)
+        starts = F.transform(states, lambda state: F.struct(state.alias("state"), F.lit(0).cast("long").alias("steps")))
+
+        def outcome(runs: Column, state: Column) -> Column:
+            return F.element_at(runs, F.array_position(states, state).cast("int"))
+
+        def chain(run: Column, stretch: Column) -> Column:
+            onward = outcome(stretch["runs"], run["state"])
+            return F.struct(onward["state"].alias("state"), (run["steps"] + onward["steps"]).alias("steps"))
+
+        def fold(rows: DataFrame, stretch: Column, advance: Callable[[Column, Column], Column]) -> DataFrame:
+            in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), *rows.columns[1:])))
+            gathered = rows.groupBy("conv_id", stretch.alias("stretch")).agg(in_order.alias("parts"))
+            runs = F.transform(starts, lambda start: F.aggregate("parts", start, advance))
+            return gathered.select("conv_id", F.col("stretch").alias("turn"), runs.alias("runs"))
+
+        counted = turns.groupBy("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role")).count()
+        stretches = fold(counted, F.shiftright("turn", _STRETCH_BITS), self._step_repeatedly)
+        whole = fold(fold(stretches, F.shiftright("turn", _CHAIN_BITS), chain), F.lit(None), chain)
+        run = outcome(F.col("runs"), F.lit(self.start_state))
+        return whole.withColumn("run", run).select("conv_id", *self._verdict())
+
     def parse(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn, read back from formatted text alone."""
         begin_name, end_name, other_closing = self.other_role
@@ -116,6 +147,43 @@ class ChatTemplate:
 
         return F.transform(F.regexp_extract_all(formatted, F.lit(pattern), 0), read)
 
+    @property
+    def _states(self) -> list[str]:
+        targets = (target for moves in self.transitions.values() for target in moves.values())
+        return sorted({_REJECTED, self.start_state, *self.transitions, *targets})
+
+    @property
+    def _period(self) -> int:
+        """A multiple of the length of every cycle of states that one role can keep going round."""
+        period = 1
+        for start, moves in self.transitions.items():
+            for role, state in moves.items():
+                passed = []
+                while state not in (start, *passed):
+                    passed.append(state)
+                    state = self.transitions.get(state, {}).get(role, _REJECTED)
+                if state == start:
+                    period = math.lcm(period, len(passed) + 1)
+        return period
+
+    def _verdict(self) -> tuple[Column, Column]:
+        """``first_bad_turn`` and ``status``, from the column ``run``."""
+        rejected = F.col("run.state") == _REJECTED
+        status = F.when(rejected, "out_of_order").when(F.col("run.state").isin(*self.final_states), "complete")
+        first_bad_turn = F.when(rejected, F.col("run.steps"))
+        return first_bad_turn.alias("first_bad_turn"), status.otherwise("unfinished").alias("status")
+
+    def _step_repeatedly(self, run: Column, turn: Column) -> Column:
+        """``count`` transitions by one role. Once there were as many as states, whole cycles are left out."""
+        count, lead_in = turn["count"], len(self._states)
+        needed = F.least(count, lead_in + F.pmod(count - lead_in, F.lit(self._period)))
+
+        def count_all(end: Column) -> Column:
+            steps = F.when(end["state"] == _REJECTED, end["steps"]).otherwise(run["steps"] + count)
+            return F.struct(end["state"].alias("state"), steps.alias("steps"))
+
+        return F.aggregate(F.array_repeat(turn, needed.cast("int")), run, self._step, count_all)
+
     def _step(self, run: Column, turn: Column) -> Column:
         """One transition, counting the turns that were in order."""
         moves = (
