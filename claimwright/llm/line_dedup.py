@@ -3,6 +3,9 @@
 The ratio is relative to the site, so a footer goes from the site that repeats it and stays in a page
 elsewhere that quotes it. Lines are counted as hashes, with partial sums before the shuffle, and a
 text moves once, to meet the numbers of the lines that it loses.
+
+A text that is copied often is not boilerplate, so its copies count once. Near copies are recognized by
+the two ends of their lines, of which an edit within a long line leaves at least one as it was.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +16,8 @@ from claimwright.plans.skew import splittable_join
 
 MAX_SHARE = 0.01
 MIN_PAGES = 5
+COPY_PERCENT = 80
+END_CHARS = 24
 
 
 def drop_boilerplate_lines(
@@ -24,9 +29,14 @@ def drop_boilerplate_lines(
     feeds and are compared without the white space around them. A line counts once per page, and needs
     ``min_pages`` pages, or a small site would lose everything. A share equal to the limit stays.
 
-    Blank lines stay, null texts stay null, and a page of nothing but boilerplate becomes empty. Null
-    and empty texts have no lines but count as pages, as does each copy of a repeated row. Null hosts
-    form one site. A text of any length is handled by one task, and no rows give no rows.
+    Equal texts of a host are one page. A page is a near copy if ``COPY_PERCENT`` of its characters or
+    more lie in lines whose first or last ``END_CHARS`` characters pass the same limits. All near copies
+    together add one page to a line's count, so they keep their body and lose only what other pages
+    repeat as well. A template that fills that much of every page it is on is thus taken for a body.
+
+    Blank lines stay, null texts stay null, and a page of nothing but boilerplate becomes empty. The null
+    and the empty text have no lines but count as a page each. Null hosts form one site. A text of any
+    length is handled by one task, and no rows give no rows.
     """
     keyed = pages.select(
         F.struct("*").alias("row"),
@@ -52,29 +62,58 @@ def drop_boilerplate_lines(
 
 def _dropped_lines(keyed: DataFrame, max_share: float, min_pages: int) -> DataFrame:
     """``(page, content, dropped)``: the numbers of the boilerplate lines of each page that has any."""
-    hashes = F.transform(_lines(F.col("row.text")), _line_hash)
-    hashed = stage(keyed.select("site", "page", "content", hashes.alias("lines")))
-    site_sizes = stage(hashed.groupBy("site").agg(F.count("*").alias("site_pages")))
-    frequent = (
-        hashed.select("site", F.explode(F.array_distinct("lines")).alias("line"))
-        .where(F.col("line") != _line_hash(F.lit("")))
-        .groupBy("site", "line")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+    described = F.transform(F.transform(_lines(F.col("row.text")), _bare), _describe)
+    hashed = stage(keyed.select("site", "page", "content", described.alias("lines")))
+    filled = F.filter("lines", lambda line: line["chars"] > 0)
+    texts = stage(hashed.select("site", "content", filled.alias("lines")).dropDuplicates(["content"]))
+    site_sizes = stage(texts.groupBy("site").agg(F.count("*").alias("site_pages")))
+
+    def frequent(occurrences: DataFrame, key: str, pages: Column) -> DataFrame:
+        counts = occurrences.groupBy("site", key).agg(pages.alias("pages")).where(F.col("pages") >= min_pages)
+        share = F.col("pages") / F.col("site_pages")
+        return stage(splittable_join(counts, site_sizes, ["site"]).where(share > max_share).select("site", key))
+
+    ends = texts.select("site", F.explode(F.array_union("lines.head", "lines.tail")).alias("end"))
+    copies = _near_copies(texts, frequent(ends, "end", F.count("*")))
+    lines = (
+        texts.select("site", "content", F.array_distinct("lines.line").alias("lines"))
+        .join(copies.hint("merge"), "content", "left")
+        .select("site", F.col("is_copy").eqNullSafe(True).alias("is_copy"), F.explode("lines").alias("line"))
     )
-    share = F.col("pages") / F.col("site_pages")
-    boilerplate = splittable_join(frequent, site_sizes, ["site"]).where(share > max_share)
-    numbered = hashed.select("site", "page", "content", F.posexplode("lines").alias("number", "line"))
+    boilerplate = frequent(lines, "line", F.count_if(~F.col("is_copy")) + F.bool_or("is_copy").cast("long"))
+    numbered = hashed.select("site", "page", "content", F.posexplode("lines.line").alias("number", "line"))
     return (
-        splittable_join(numbered, stage(boilerplate.select("site", "line")), ["site", "line"], "left_semi")
+        splittable_join(numbered, boilerplate, ["site", "line"], "left_semi")
         .groupBy("page", "content")
         .agg(F.collect_set("number").alias("dropped"))
     )
 
 
+def _near_copies(texts: DataFrame, frequent_ends: DataFrame) -> DataFrame:
+    """``(content, is_copy)`` for each text that has a line with one of its site's frequent ends."""
+    total = F.aggregate("lines.chars", F.lit(0), lambda so_far, chars: so_far + chars)
+    ends = (
+        texts.withColumn("total", total)
+        .select("site", "content", "total", F.posexplode("lines").alias("number", "line"))
+        .withColumn("end", F.explode(F.array("line.head", "line.tail")))
+        .select("site", "content", "total", "number", "line.chars", "end")
+    )
+    shared = splittable_join(ends, frequent_ends, ["site", "end"], "left_semi").drop("site", "end").distinct()
+    return shared.groupBy("content").agg((100 * F.sum("chars") / F.max("total") >= COPY_PERCENT).alias("is_copy"))
+
+
 def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
+def _bare(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\x0b\x0c"))
+
+
+def _describe(line: Column) -> Column:
+    return F.struct(
+        F.xxhash64(line).alias("line"),
+        F.xxhash64(F.substring(line, 1, END_CHARS)).alias("head"),
+        F.xxhash64(F.substring(line, -END_CHARS, END_CHARS)).alias("tail"),
+        F.length(line).alias("chars"),
+    )

@@ -61,7 +61,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that more than 1% of its source's documents have."""
+    """Each document without the lines that more than 1% of its source's documents have, copies counted once."""
     cleaned = drop_boilerplate_lines(read_table(spark, data_dir, "documents"), F.col("source"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", "text")
 

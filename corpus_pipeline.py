@@ -28,7 +28,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that more than 1% of a source's documents have, and the documents made only of them."""
+    """Remove the lines that more than 1% of a source's documents have, and the documents made only of them.
+
+    Copies and near copies count once, so they reach the next stage with their body, however many they are.
+    """
     cleaned = drop_boilerplate_lines(docs.select(DOCUMENT_COLUMNS), host=F.col("source"))
     remaining = cleaned.where((F.col("n_dropped") == 0) | (F.col("n_dropped") < F.col("n_lines")))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)

@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +38,12 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def near_copies(text: str, count: int) -> list[str]:
+    """Distinct versions of the text, each with one word replaced and the line breaks in place."""
+    words = random.Random(count).choices(list(re.finditer(r"\S+", text)), k=count)
+    return [f"{text[: word.start()]}e{number}{text[word.end() :]}" for number, word in enumerate(words)]
+
+
 def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None) -> DataFrame:
     ids = range(len(texts)) if ids is None else ids
     table = pa.table({"doc_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string())})

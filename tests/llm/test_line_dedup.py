@@ -4,7 +4,7 @@ from claimwright.llm import queries
 from claimwright.llm.line_dedup import drop_boilerplate_lines
 from claimwright.llm.urls import host_of, section_of
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import near_copies, prose, with_clashing_columns
 
 PAGES = "doc_id long, url string, text string"
 
@@ -49,6 +49,13 @@ def test_nulls_repeated_rows_long_texts_and_empty_tables(spark):
     assert clean(spark, []) == []
 
 
+def test_copies_keep_their_body_and_lose_a_footer_that_outweighs_other_pages(spark):
+    bodies = [*["short\nnotice"] * 10, *near_copies(f"{prose(100, 150)}\n{prose(101, 40)}", 10)]
+    bodies += [prose(seed, 20) for seed in range(10)]
+    rows = [(i, "https://shop.example/", f"{body}\n{prose(102, 50)}") for i, body in enumerate(bodies)]
+    assert [(text, n_dropped) for _, text, _, n_dropped in clean(spark, rows)] == [(body, 1) for body in bodies]
+
+
 def test_hosts_and_sections_of_urls(spark):
     urls = ["https://me@WWW.A.example:8080/en/1.html?x=/y/", "//b.example", "http://[::1]/top", "no url", None]
     url = F.col("value")

@@ -9,7 +9,7 @@ from claimwright.llm.mixing import Curriculum
 from claimwright.llm.queries import TOKENIZER_FILE, standard_schedules
 from claimwright.llm.tables import SCHEMAS
 from claimwright.plans.staging import run_together
-from tests.llm.corpus import stored_rows, with_clashing_columns
+from tests.llm.corpus import near_copies, prose, stored_rows, with_clashing_columns
 from tests.llm.test_jaccard_join import groups_by_brute_force
 
 
@@ -59,6 +59,23 @@ def test_a_document_of_nothing_but_boilerplate_goes(spark, sample_dir):
     assert sorted(stripped.collect()) == [(i, f"text {i}", "en", "a", 6) for i in range(4)]
 
 
+def test_large_groups_of_copies_each_leave_one_whole_document(spark, sample_dir):
+    def body(seed, *line_words):
+        return "\n".join(prose(seed + number, words) for number, words in enumerate(line_words))
+
+    groups = [
+        [body(100, 40, 40, 40)] * 60,
+        near_copies(body(200, 40, 40, 40, 40, 40, 40), 60),
+        near_copies(body(300, 200, 30), 60),
+        *([prose(seed, 50)] for seed in range(20)),
+    ]
+    texts = [text for group in groups for text in group]
+    rows = [(i, f"{text}\nall rights reserved", "en", "ab"[i % 2], 0) for i, text in enumerate(texts)]
+    stripped = corpus_pipeline.strip_boilerplate(spark, spark.createDataFrame(rows, SCHEMAS["documents"]), sample_dir)
+    unique = corpus_pipeline.drop_near_duplicates(spark, stripped, sample_dir)
+    assert [doc.text for doc in sorted(unique.collect())] == [group[0] for group in groups]
+
+
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, sample_dir):
     good = {label["doc_id"] for label in stored_rows(sample_dir, "labels") if label["quality"] and not label["toxic"]}
     texts = [doc["text"] for doc in stored_rows(sample_dir, "documents") if doc["doc_id"] in good]
