@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwright.llm.staging import stage
+from claimwright.llm.staging import stage, stage_result
 from claimwright.plans.skew import splittable_join
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # A lexicon of up to this many 8-byte terms is broadcast, and a larger one is joined by a shuffle.
 MAX_BROADCAST_TERMS = 2_000_000
+COPY_SHARE = 0.8
 
 
 @dataclass(frozen=True)
@@ -36,39 +37,62 @@ class IMatch:
     seed: int = 0
 
     def lexicon(self, docs: DataFrame) -> DataFrame:
-        """``(term)``, as 64-bit hashes, counted over all rows of ``text``; a repeated row counts again.
+        """``(term)``, as 64-bit hashes, counted over the distinct values of ``text``.
+
+        A large group of near copies makes all terms of its text too common for the band. So the terms
+        that are too common are judged again, with all texts that have ``COPY_SHARE`` or more of their
+        terms among them counted as one. Those that now reach ``min_idf`` are kept; function words do not.
 
         However large the corpus, there are at most e**max_idf times as many as an average text has terms.
         """
-        counts = docs.select(F.explode(_terms()).alias("term")).groupBy(F.xxhash64("term").alias("term")).count()
-        idf = F.log(F.lit(docs.count()) / F.col("count"))
-        return stage(counts.where(idf.between(self.min_idf, self.max_idf)).select("term"))
+        return stage_result(docs.sparkSession, lambda: self._choose_terms(docs))
+
+    def _choose_terms(self, docs: DataFrame) -> DataFrame:
+        distinct = docs.select(F.coalesce("text", F.lit("")).alias("text")).distinct()
+        hashes = F.transform(_terms(), lambda term: F.xxhash64(term))
+        texts = stage(distinct.select(F.xxhash64("text").alias("content"), hashes.alias("terms")))
+        counts, n_texts = stage(_count_terms(texts)), texts.count()
+        idf = F.log(F.lit(n_texts) / F.col("count"))
+        common = stage(counts.where(idf < self.min_idf))
+
+        copies = stage(_made_of(texts, common.select("term")))
+        in_copies = _count_terms(texts.join(copies, "content", "left_semi")).toDF("term", "copies")
+        n_apart = n_texts - copies.count() + 1
+        idf_apart = F.log(F.lit(n_apart) / (F.col("count") - F.col("copies") + 1))
+        regained = common.join(in_copies, "term").where(idf_apart >= self.min_idf)
+        return counts.where(idf.between(self.min_idf, self.max_idf)).select("term").union(regained.select("term"))
 
     def fingerprints(self, docs: DataFrame, lexicon: DataFrame) -> DataFrame:
         """``(doc_id, n_terms, fingerprint)``: the whole lexicon's hash and each subset's, joined by colons.
 
         A subset that has no term of the text leaves its place empty. With fewer than ``min_terms``
         lexicon terms, the first hash covers the text itself, so unrelated short texts do not look like
-        copies. A null text is the empty text, and a text of any length is read whole. Rows that share
-        an id, null included, are one document with all their terms. Other columns are ignored, and no
-        rows give no rows.
+        copies, and the subsets are drawn from all its terms, so its near copies still look alike. A null
+        text is the empty text, and a text of any length is read whole. Rows that share an id, null
+        included, are one document with all their terms. Other columns are ignored, and no rows give no rows.
         """
         whole_text = F.xxhash64(F.coalesce("text", F.lit(""))).alias("whole_text")
         terms = docs.select("doc_id", whole_text, "text").select(
             "doc_id", "whole_text", F.posexplode_outer(_terms()).alias("place", "term")
         )
-        coded = lexicon.select("term", F.hash(F.lit(self.seed), "term").alias("code"))
+        listed = lexicon.select("term", F.lit(True).alias("listed"))
         terms = terms.withColumn("term", F.xxhash64("term"))
         if lexicon.count() <= MAX_BROADCAST_TERMS:
-            looked_up = terms.join(F.broadcast(coded), "term", "left")
+            looked_up = terms.join(F.broadcast(listed), "term", "left")
         else:
-            looked_up = splittable_join(terms, coded, ["term"])
-        # A text's first row stays in any case, so that a text without lexicon terms is not lost.
+            looked_up = splittable_join(terms, listed, ["term"])
+        # A text without terms has one row, which has no place.
+        code = F.when(F.col("place").isNotNull(), F.hash(F.lit(self.seed), "term"))
+        chosen = F.when(F.col("n_terms") >= self.min_terms, F.col("codes")).otherwise(F.array_union("codes", "others"))
         per_document = (
-            looked_up.where(F.col("code").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
-            .groupBy("doc_id")
-            .agg(F.min("whole_text").alias("whole_text"), F.collect_list("code").alias("codes"))
-            .withColumn("tier0", F.sort_array(F.array_distinct("codes")))
+            looked_up.groupBy("doc_id")
+            .agg(
+                F.min("whole_text").alias("whole_text"),
+                F.array_distinct(F.collect_list(F.when(F.col("listed"), code))).alias("codes"),
+                F.collect_list(F.when(F.col("listed").isNull(), code)).alias("others"),
+            )
+            .withColumn("n_terms", F.size("codes").cast("long"))
+            .withColumn("tier0", F.sort_array(chosen))
         )
         return self._hash_subsets(per_document)
 
@@ -90,11 +114,8 @@ class IMatch:
         documents = documents.withColumns({f"numbers{tier}": subset_numbers(tier) for tier in range(self.tiers)})
         subsets = F.array(*(subset(tier, n) for tier in range(self.tiers) for n in range(self.subsets_per_tier)))
         hashes = F.transform(subsets, short_hash)
-        n_terms = F.size("tier0").cast("long")
-        first = F.when(n_terms >= self.min_terms, F.xxhash64("tier0")).otherwise(F.col("whole_text"))
-        return documents.select(
-            "doc_id", n_terms.alias("n_terms"), F.concat_ws(":", F.hex(first), hashes).alias("fingerprint")
-        )
+        first = F.when(F.col("n_terms") >= self.min_terms, F.xxhash64("tier0")).otherwise(F.col("whole_text"))
+        return documents.select("doc_id", "n_terms", F.concat_ws(":", F.hex(first), hashes).alias("fingerprint"))
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
@@ -105,5 +126,16 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     return F.array_size(F.array_remove(filled, False)) / F.array_size(filled)
 
 
+def _count_terms(texts: DataFrame) -> DataFrame:
+    return texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+
+
+def _made_of(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """``(content)`` of the texts that have ``COPY_SHARE`` or more of their terms in ``common``."""
+    terms = texts.withColumn("size", F.size("terms")).select("content", "size", F.explode("terms").alias("term"))
+    found = splittable_join(terms, common, ["term"], "left_semi").groupBy("content", "size").count()
+    return found.where(F.col("count") / F.col("size") >= COPY_SHARE).select("content")
+
+
 def _terms() -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0))

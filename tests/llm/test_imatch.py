@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwright.llm import imatch
@@ -17,6 +18,14 @@ def fingerprints(spark, texts, ids=None):
     return MATCHER.fingerprints(with_clashing_columns(documents(spark, texts, ids)), lexicon).sort("doc_id").collect()
 
 
+def likeness_to_first(spark, corpus, texts):
+    matcher = IMatch()
+    prints = matcher.fingerprints(documents(spark, texts), matcher.lexicon(documents(spark, corpus)))
+    first, *others = (row.fingerprint for row in sorted(prints.collect()))
+    compared = spark.createDataFrame(others, "string").select(likeness(F.col("value"), F.lit(first)))
+    return [row[0] for row in compared.collect()]
+
+
 def test_texts_agree_exactly_if_their_terms_within_the_band_do(spark, monkeypatch):
     counts = Counter(term for text in BACKGROUND for term in set(text.split()))
     lexicon = {term for term, count in counts.items() if 1 <= math.log(len(BACKGROUND) / count) <= 4.5}
@@ -40,6 +49,21 @@ def test_likeness_falls_with_the_size_of_an_edit(spark):
     assert same == 1 > slight > heavy > 0.05 > unrelated
 
 
+@pytest.mark.parametrize("edits", [0, 4])
+def test_likeness_stays_graded_when_copies_of_a_text_are_a_third_of_the_rows(spark, edits):
+    base = f"the {prose(500, 200)}"
+    corpus = [*BACKGROUND, *(edited(base, seed, edits) for seed in range(len(BACKGROUND) // 2))]
+    texts = [base, f"the {prose(500, 199)} tpyo", f"the {prose(500, 150)} {prose(1, 50)}", BACKGROUND[2]]
+    one_word, new_ending, unrelated = likeness_to_first(spark, corpus, texts)
+    assert one_word > 0.8 > new_ending > 0.1 > unrelated
+
+
+def test_texts_without_lexicon_terms_are_compared_by_all_their_terms(spark):
+    texts = [prose(1, 200), f"{prose(1, 199)} tpyo", prose(2, 200), ""]
+    one_word, unrelated, empty = likeness_to_first(spark, texts, texts)
+    assert 1 > one_word > 0.8 and unrelated < 0.05 and empty == 0
+
+
 def test_short_texts_nulls_repeated_rows_and_empty_tables(spark):
     rows = fingerprints(spark, [*ODD_TEXTS, "w1 w2", "w1 w2", "w1 w2"], [*range(len(ODD_TEXTS)), 99, 99, None])
     prints = {row.doc_id: row.fingerprint for row in rows}
