@@ -54,21 +54,19 @@ def provider_monthly_summary(claims: DataFrame) -> DataFrame:
 def spend_rollup(claims: DataFrame) -> DataFrame:
     """Spend, patients and denials by month, quarter, year and overall, per category and in all.
 
-    Claims are first reduced to one row per patient, month and category. Those rows are gathered by
-    patient before they fan out to their eight subtotals, so the copies are never shuffled.
+    Only tables whose size depends on the calendar fan out to the subtotals, never claims or patients.
     """
-    measures = ("claim_count", "total_amount", "denied", "decided")
-    sums = [F.sum(name).alias(name) for name in measures]
-    monthly = claims.groupBy("patient_id", F.trunc("service_date", "month").alias("month"), "diagnosis_category").agg(
+    monthly = claims.groupBy(F.trunc("service_date", "month").alias("month"), "diagnosis_category").agg(
         *_spend(),
         F.count_if(F.col("status") == "DENIED").alias("denied"),
         F.count_if(F.col("status").isin("APPROVED", "DENIED")).alias("decided"),
     )
-    levels = with_subtotals(monthly.repartition("patient_id"), [*period_labels(F.col("month")), F.lit(ALL)])
-    per_patient = levels.groupBy("patient_id", "period_label", "diagnosis_category").agg(*sums)
+    levels = with_subtotals(monthly, [*period_labels(F.col("month")), F.lit(ALL)])
+    measures = ("claim_count", "total_amount", "denied", "decided", "unique_patients")
     return (
-        per_patient.groupBy("period_label", "diagnosis_category")
-        .agg(*sums, F.count("*").alias("unique_patients"))
+        levels.unionByName(_patients_by_period(claims), allowMissingColumns=True)
+        .groupBy("period_label", "diagnosis_category")
+        .agg(*(F.sum(name).alias(name) for name in measures))
         .select(
             "period_label",
             "diagnosis_category",
@@ -80,6 +78,43 @@ def spend_rollup(claims: DataFrame) -> DataFrame:
     )
 
 
+def _patients_by_period(claims: DataFrame) -> DataFrame:
+    """Counts that add up to the exact ``unique_patients`` of each period and category, subtotals included.
+
+    A patient's year is one row, with a bit for each month and category. Patients who were seen in the
+    same months are counted together, and towards the period All in their first year only.
+    """
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("service_date"))
+    months = [
+        F.bit_or(F.when(F.col("diagnosis_category") == name, month_bit)).alias(name)
+        for name in ALL_DIAGNOSIS_CATEGORIES
+    ]
+    years = claims.groupBy("patient_id", F.year("service_date").alias("year")).agg(
+        *months, F.bit_or(month_bit).alias(ALL)
+    )
+    # Ids agree in their first bytes, so a leading hash speeds up the sort.
+    patient = Window.partitionBy(F.xxhash64("patient_id"), "patient_id")
+    sightings = [
+        F.struct(
+            F.lit(name).alias("diagnosis_category"),
+            F.col(name).alias("months"),
+            (F.min(F.when(F.col(name).isNotNull(), F.col("year"))).over(patient) == F.col("year")).alias("is_first"),
+        )
+        for name in (*ALL_DIAGNOSIS_CATEGORIES, ALL)
+    ]
+    patterns = (
+        years.withColumn("sightings", F.array(*sightings))
+        .select("year", F.inline("sightings"))
+        .where(F.col("months").isNotNull())
+        .groupBy("year", "diagnosis_category", "months", "is_first")
+        .agg(F.count("*").alias("unique_patients"))
+    )
+    seen = F.filter(F.sequence(F.lit(1), F.lit(12)), lambda month: F.getbit("months", month) == 1)
+    labels = F.flatten(F.transform(seen, lambda month: F.array(*period_labels(F.make_date("year", month, F.lit(1))))))
+    overall = F.when(F.col("is_first"), F.array(F.lit(ALL))).otherwise(F.array())
+    return patterns.withColumn("period_label", F.explode(F.array_union(labels, overall)))
+
+
 def period_labels(day: Column) -> list[Column]:
     """A day's month, quarter and year, like 2024-03, 2024-Q1 and 2024."""
     year = F.substring(day.cast("string"), 1, 4)
