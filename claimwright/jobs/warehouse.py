@@ -1,5 +1,6 @@
 """Keep warehouse tables current: the version of each claim, and the history of each provider."""
 
+import re
 import uuid
 from datetime import datetime
 
@@ -9,13 +10,14 @@ from pyspark.sql.types import StructType
 
 from claimwright import storage
 from claimwright.fields import CLAIM_FIELDS, LOAD_ORDER, ROW_KEY
+from claimwright.functions.logic import named
 from claimwright.functions.parsing import standard_text
 from claimwright.functions.times import within
 from claimwright.operators import providers
 from claimwright.operators.cleaning import clean_claims
 from claimwright.operators.enrichment import classify_claims
-from claimwright.plans.skew import last_per_key, lookup_join
-from claimwright.session import fixed_partitions
+from claimwright.plans.skew import last_per_key, lookup_join, spreads_evenly
+from claimwright.session import fine_splits, fixed_partitions
 from claimwright.sinks.files import append_new, read_folders, write_table
 from claimwright.sinks.keyed import KeyedTable
 from claimwright.sources.tables import SCHEMAS, read_table
@@ -29,6 +31,8 @@ WAREHOUSE_SCHEMA = """
 # Claims are numbered as they are billed, so a load's claims mostly fall in a few runs of this many ids.
 IDS_PER_RUN = 1_000_000
 PART = "id_part"
+# A load writes a file per part and bucket, so the parts must not multiply along with the buckets.
+DEFAULT_PARTS = 8
 
 _LEDGER_SCHEMA = "file_id bigint, row_no bigint, loaded_micros bigint"
 
@@ -44,7 +48,8 @@ def run_warehouse_load(
 ) -> DataFrame:
     """Upsert the clean records that were loaded in a period into a named table of current claims."""
     rows = read_table(spark, input_dir, "claim_rows").where(within("loaded_at", since, before))
-    return ClaimWarehouse(spark, table, f"{output_dir}/warehouse/{table}", buckets).load(rows)
+    with fine_splits(spark):
+        return ClaimWarehouse(spark, table, f"{output_dir}/warehouse/{table}", buckets).load(rows)
 
 
 class ClaimWarehouse:
@@ -56,13 +61,19 @@ class ClaimWarehouse:
     rows are skipped from then on, however later loads repeat or overlap this one.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, buckets: int | None = None) -> None:
-        """The first load fixes the number of ``buckets`` and parts, by default at that of shuffle partitions."""
+    def __init__(
+        self, spark: SparkSession, name: str, location: str, buckets: int | None = None, parts: int | None = None
+    ) -> None:
+        """The first load fixes the number of ``parts`` and of ``buckets``, by default that of shuffle partitions."""
         self.spark = spark
         self.name = name
-        layouts = storage.subfolders(spark, location)
-        self.buckets = int(layouts[0].removesuffix("-buckets")) if layouts else buckets or fixed_partitions(spark)
-        self.location = storage.qualified(spark, f"{location}/{self.buckets}-buckets")
+        buckets = buckets or fixed_partitions(spark)
+        wanted = f"{buckets}-buckets-{parts or min(buckets, DEFAULT_PARTS)}-parts"
+        layout = next(iter(storage.subfolders(spark, location)), wanted)
+        # A layout that names only its buckets has as many parts.
+        numbers = re.findall("[0-9]+", layout)
+        self.buckets, self.parts = int(numbers[0]), int(numbers[-1])
+        self.location = storage.qualified(spark, f"{location}/{layout}")
 
     def load(self, rows: DataFrame) -> DataFrame:
         """Clean raw records, insert the new claims among them and update the known ones."""
@@ -77,7 +88,8 @@ class ClaimWarehouse:
         earliest, latest = rows.agg(F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))).first()
         loaded = loaded.where(F.col("loaded_micros").between(earliest, latest) | F.col("loaded_micros").isNull())
         # Only the keys are compared at large; the repeats are mostly few enough to broadcast.
-        rows = lookup_join(rows, rows.select(*ROW_KEY).join(loaded, list(ROW_KEY)), ROW_KEY, "left_anti")
+        if not loaded.isEmpty():
+            rows = lookup_join(rows, rows.select(*ROW_KEY).join(loaded, list(ROW_KEY)), ROW_KEY, "left_anti")
         touched = [part for (part,) in rows.select(self._part()).distinct().collect()]
         if not touched:
             return stored.drop(PART)
@@ -86,7 +98,7 @@ class ClaimWarehouse:
 
     def _part(self) -> Column:
         number = F.regexp_substr("claim_id", F.lit("[0-9]{1,15}")).cast("long")
-        return F.pmod(F.coalesce(F.floor(number / IDS_PER_RUN), F.xxhash64(standard_text("claim_id"))), self.buckets)
+        return F.pmod(F.coalesce(F.floor(number / IDS_PER_RUN), F.xxhash64(standard_text("claim_id"))), self.parts)
 
     def _write_edition(self, earlier: list[str], claims: DataFrame, rows: DataFrame) -> DataFrame:
         edition = f"{self.location}/edition-{len(earlier):06d}"
@@ -117,24 +129,32 @@ class ClaimWarehouse:
 
 
 def _summarize_load(rows: DataFrame, buckets: int) -> DataFrame:
-    """The warehouse rows that these raw records would give on their own, one bucket to a task."""
+    """The warehouse rows that these raw records would give on their own, one bucket to a task.
+
+    The records go straight to their buckets, unless the repeats of some claim would swamp one. Those
+    are reduced where they are read, which takes a second shuffle.
+    """
     claims = clean_claims(rows).select(*CLAIM_FIELDS, *LOAD_ORDER)
-    latest = last_per_key(claims, ["claim_id"], LOAD_ORDER, first_loaded_at=F.min("loaded_at"), versions=F.count("*"))
+    history = {"first_loaded_at": F.min("loaded_at"), "versions": F.count("*")}
+    if spreads_evenly(rows, standard_text("claim_id"), buckets):
+        latest = last_per_key(claims.repartition(buckets, "claim_id"), ["claim_id"], LOAD_ORDER, **history)
+    else:
+        latest = last_per_key(claims, ["claim_id"], LOAD_ORDER, **history).repartition(buckets, "claim_id")
     classified = classify_claims(latest).withColumnRenamed("loaded_at", "last_loaded_at")
-    return classified.select(*StructType.fromDDL(WAREHOUSE_SCHEMA).names).repartition(buckets, "claim_id")
+    return classified.select(*StructType.fromDDL(WAREHOUSE_SCHEMA).names)
 
 
 def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Take each claim's fields from the side that saw it last, and add up the history of both."""
-    order = ["last_loaded_at", *ROW_KEY]
-    version = F.struct(*order, *(name for name in stored.columns if name not in ("claim_id", *order)))
-    old, new = stored.select("claim_id", version.alias("old")), incoming.select("claim_id", version.alias("new"))
-    current = (
-        F.greatest("old", "new")
-        .withField("first_loaded_at", F.least("old.first_loaded_at", "new.first_loaded_at"))
-        .withField("versions", F.zeroifnull("old.versions") + F.zeroifnull("new.versions"))
-    )
-    return old.join(new, "claim_id", "full").select("claim_id", F.inline(F.array(current))).select(*stored.columns)
+    old, new = (F.struct(*(f"{side}.{name}" for name in ("last_loaded_at", *ROW_KEY))) for side in ("old", "new"))
+    is_newer = F.col("new.versions").isNotNull() & (F.col("old.versions").isNull() | (new > old))
+    current = {name: F.when(is_newer, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")) for name in stored.columns}
+    current |= {
+        "claim_id": F.col("claim_id"),
+        "first_loaded_at": F.least("old.first_loaded_at", "new.first_loaded_at"),
+        "versions": F.zeroifnull("old.versions") + F.zeroifnull("new.versions"),
+    }
+    return stored.alias("old").join(incoming.alias("new"), "claim_id", "full").select(*named(current))
 
 
 def run_provider_load(

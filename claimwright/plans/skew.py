@@ -14,6 +14,9 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 # Up to this many crowded groups are picked out by a filter, and more than that by a join.
 MAX_LISTED_GROUPS = 10_000
 
+# A task with up to this many times the mean number of rows is no straggler.
+MAX_TASK_SHARE = 1.5
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -50,6 +53,14 @@ def by_group_size(
     return ordinary(small).unionByName(crowded(large))
 
 
+def spreads_evenly(rows: DataFrame, key: Column, partitions: int) -> bool:
+    """Whether a shuffle by the key would give no task far more than its share of the rows that have one."""
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    sizes = rows.where(key.isNotNull()).groupBy(F.pmod(F.hash(key), partitions)).count()
+    counts = [count for _, count in sizes.collect()]
+    return max(counts, default=0) <= max(limit, MAX_TASK_SHARE * sum(counts) / partitions)
+
+
 def lookup_join(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows whose keys may be hot to one computed row per key.
 

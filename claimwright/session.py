@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark import SparkConf, SparkContext
@@ -25,6 +25,8 @@ DEFAULTS = {
 # Adaptive execution merges shuffle partitions that are too small, but never splits an aggregation's.
 CLUSTER_INITIAL_PARTITIONS = 8_192
 
+SPLITS_PER_CORE = 4
+
 
 def build_session(app_name: str = "claimwright", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. ``settings`` and whatever ``spark-submit`` was given win over the defaults."""
@@ -81,3 +83,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, give a value to those settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def fine_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut scans into several splits per core, so that rows which lie together, as a period's do, busy all cores."""
+    splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return session_defaults(spark, {"spark.sql.files.minPartitionNum": str(splits)})
