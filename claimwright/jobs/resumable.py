@@ -15,6 +15,8 @@ from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import BATCH_ID, read_folders, write_batch, write_table
 from claimwright.sinks.partitioned import Partition, PartitionedTable, in_partitions
 
+MAX_BROADCAST_FILE_IDS = 1_000_000
+
 
 class Bookmark:
     """The numbered runs of a job.
@@ -77,14 +79,19 @@ class RowsByFile:
         """
         table, batch, thinned = self._table, F.col(BATCH_ID), set()
         table.recover()
-        if not retired.isEmpty():
+        if retired_files := retired.count():
             earlier = rows_of_files(table.read().where(batch < batch_id), retired)
             places = earlier.select(*table.partition_by).distinct()
             if not storage.is_committed(table.spark, note):
                 places = write_table(places, note)
             # After a stop, the rows may have gone already, or have been moved by a compaction.
             holding, thinned = (table.partitions_of(rows) for rows in (places, table.spark.read.parquet(note)))
-            table.rewrite(holding, table.read(holding).join(retired.select("file_id"), "file_id", "left_anti"))
+            stored, gone = table.read(holding), retired.select("file_id")
+            if retired_files <= MAX_BROADCAST_FILE_IDS:
+                # The rows that stay are still grouped by partition, so they need no shuffle at all.
+                table.rewrite(holding, stored.join(F.broadcast(gone), "file_id", "left_anti"), lambda rows: rows)
+            else:
+                table.rewrite(holding, stored.join(gone, "file_id", "left_anti"))
         write_batch(added, table.path, batch_id, table.partition_by[:-1])
         return {partition[:-1] for partition in thinned | table.partitions_of(table.read().where(batch == batch_id))}
 

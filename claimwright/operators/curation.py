@@ -68,7 +68,7 @@ def curate_claims(rows: DataFrame, files: DataFrame, context: RunContext) -> Dat
         per_id["patient_id"] = totals.patient_totals()
         scores["risk_score"] = totals.patient_risk()
 
-    sources = files.select("file_id", object_uri().alias("source_file"))
+    sources = files.select("file_id", object_uri().alias("source_file"), file_run_id(context).alias("_run_id"))
     counted = totals.add_totals_within(
         clean_claims(rows), ["file_id"], per_id, sized_by=rows, then=lambda part: part.join(sources, "file_id", "left")
     )
@@ -76,7 +76,8 @@ def curate_claims(rows: DataFrame, files: DataFrame, context: RunContext) -> Dat
         {
             **scores,
             "processed_date": F.lit(context.as_of),
-            "job_run_id": file_run_id(context),
+            # A digest is costly, so it is taken per row only for files that are not listed.
+            "job_run_id": F.coalesce("_run_id", file_run_id(context)),
             "is_summary": F.lit(False),
             "etl_version": F.lit(ETL_VERSION),
             "data_source": F.lit(DATA_SOURCE),
