@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 AES_KEY_BYTES = 32
 MIN_SECRET_BYTES = 16
 
+# A GCM message is a nonce, one encrypted byte for each plain one, and a tag.
+NONCE_BYTES, TAG_BYTES = 12, 16
+
 # Block size of SHA-256 and the two paddings of HMAC (RFC 2104).
 _BLOCK_BYTES = 64
 _INNER_PAD, _OUTER_PAD = 0x36, 0x5C
@@ -27,7 +30,10 @@ class Cipher:
         return F.aes_encrypt(text.cast("binary"), self._key, F.lit("GCM"), aad=bound_to.cast("binary"))
 
     def decrypt(self, ciphertext: Column, bound_to: Column) -> Column:
-        return F.aes_decrypt(ciphertext, self._key, F.lit("GCM"), aad=bound_to.cast("binary")).cast("string")
+        return self.decrypt_bytes(ciphertext, bound_to).cast("string")
+
+    def decrypt_bytes(self, ciphertext: Column, bound_to: Column) -> Column:
+        return F.aes_decrypt(ciphertext, self._key, F.lit("GCM"), aad=bound_to.cast("binary"))
 
 
 class Signer:

@@ -1,33 +1,62 @@
 """Encrypt sensitive fields, and make copies of claims that no longer identify anyone."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.fields import ROW_KEY
 from claimwright.functions.categories import diagnosis_category
-from claimwright.functions.crypto import Cipher, Signer
+from claimwright.functions.crypto import NONCE_BYTES, TAG_BYTES, Cipher, Signer
+from claimwright.plans.staging import evaluate_once
 
 SENSITIVE_FIELDS = ("patient_id", "diagnosis_code", "note")
 
+# The column with a row's nonce and tag is named after the fields that it covers: seal__patient_id__note.
+_SEAL, _JOINT = "seal__", "__"
+
 
 def encrypt_fields(claims: DataFrame, key: bytes, fields: Sequence[str] = SENSITIVE_FIELDS) -> DataFrame:
-    """Replace text fields by their ciphertext. Each is bound to its row and column."""
+    """Replace text fields by their ciphertext. Each is bound to its row and column.
+
+    Setting up a cipher costs far more than encrypting a short value, so a row's fields are one message.
+    Each field keeps the nonce and its own stretch of that message, and a seal column gets the tag.
+    Fields that are to be stored apart or under keys of their own take a call each.
+    """
     cipher = Cipher(claims.sparkSession, key)
-    return claims.withColumns({name: cipher.encrypt(F.col(name), _place(name)) for name in fields})
+    seal = _SEAL + _JOINT.join(fields)
+    if len(fields) < 2 or _covered_by(seal) != list(fields):
+        return claims.withColumns({name: cipher.encrypt(F.col(name), _place(name)) for name in fields})
+
+    plain = [F.col(name).cast("binary") for name in fields]
+    sizes = [F.length(value) for value in plain]
+    # Each evaluation would draw another nonce.
+    sealed = evaluate_once(claims, {seal: cipher.encrypt(_end_to_end(plain), _layout(seal, sizes))})
+    nonce, tag = F.substring(seal, 1, NONCE_BYTES), F.substring(seal, -TAG_BYTES, TAG_BYTES)
+    values = {name: F.concat(nonce, piece) for name, piece in zip(fields, _pieces(seal, sizes, NONCE_BYTES))}
+    return sealed.withColumns({**values, seal: F.concat(nonce, tag)})
 
 
 def decrypt_fields(claims: DataFrame, key: bytes, fields: Sequence[str] = SENSITIVE_FIELDS) -> DataFrame:
-    """Undo ``encrypt_fields``. The job fails on a wrong key or a value that was altered or moved."""
-    cipher = Cipher(claims.sparkSession, key)
-    return claims.withColumns({name: cipher.decrypt(F.col(name), _place(name)) for name in fields})
+    """Undo ``encrypt_fields``. The job fails on a wrong key or a value that was altered or moved.
+
+    A field needs its seal and the other fields under it, even if those are left encrypted.
+    """
+    cipher, seals = Cipher(claims.sparkSession, key), _seals(claims, fields)
+    for seal in seals:
+        claims = _unseal(claims, cipher, seal, fields)
+    single = [name for name in fields if not any(name in _covered_by(seal) for seal in seals)]
+    return claims.withColumns({name: cipher.decrypt(F.col(name), _place(name)) for name in single})
 
 
 def rotate_key(
     claims: DataFrame, old_key: bytes, new_key: bytes, fields: Sequence[str] = SENSITIVE_FIELDS
 ) -> DataFrame:
-    """Re-encrypt in one projection, so plain values are neither shuffled nor stored."""
+    """Re-encrypt row by row within one stage, so plain values are neither shuffled nor stored."""
+    for seal in _seals(claims, fields):
+        if not set(_covered_by(seal)) <= set(fields):
+            raise ValueError(f"{', '.join(_covered_by(seal))} were encrypted together and share one key")
     return encrypt_fields(decrypt_fields(claims, old_key, fields), new_key, fields)
 
 
@@ -52,5 +81,44 @@ def sanitize_claims(claims: DataFrame, secret: bytes) -> DataFrame:
     )
 
 
+def _unseal(claims: DataFrame, cipher: Cipher, seal: str, wanted: Sequence[str]) -> DataFrame:
+    """Decrypt the wanted fields under a seal, and drop the seal if it covers no others."""
+    fields = _covered_by(seal)
+    nonce, after_nonce = F.substring(seal, 1, NONCE_BYTES), F.lit(NONCE_BYTES + 1)
+    # A value with another nonce gets a size that no value has, so the tag does not match.
+    sizes = [
+        F.when(F.substring(name, 1, NONCE_BYTES) != nonce, -1).otherwise(F.length(name) - NONCE_BYTES)
+        for name in fields
+    ]
+    message = _end_to_end([nonce, *(F.substr(name, after_nonce) for name in (*fields, seal))])
+    opened = evaluate_once(claims, {"_plain": cipher.decrypt_bytes(message, _layout(seal, sizes))})
+    values = {name: piece.cast("string") for name, piece in zip(fields, _pieces("_plain", sizes)) if name in wanted}
+    opened = opened.withColumns(values).drop("_plain")
+    return opened.drop(seal) if set(fields) <= set(wanted) else opened
+
+
+def _seals(claims: DataFrame, fields: Sequence[str]) -> list[str]:
+    return [name for name in claims.columns if name.startswith(_SEAL) and set(_covered_by(name)) & set(fields)]
+
+
+def _covered_by(seal: str) -> list[str]:
+    return seal.removeprefix(_SEAL).split(_JOINT)
+
+
+def _end_to_end(values: Sequence[Column]) -> Column:
+    return F.concat(*(F.coalesce(value, F.lit(b"")) for value in values))
+
+
+def _pieces(message: str, sizes: Sequence[Column], skipped: int = 0) -> list[Column]:
+    """Cut bytes into pieces of the given sizes; a null size gives null."""
+    starts = accumulate(map(F.zeroifnull, sizes), initial=F.lit(skipped + 1))
+    return [F.substring(message, start, size) for start, size in zip(starts, sizes)]
+
+
+def _layout(seal: str, sizes: Sequence[Column]) -> Column:
+    """What a message is bound to: its row, its fields, and where each of them ends or that it is null."""
+    return F.concat_ws("/", _place(seal), *(F.coalesce(size.cast("string"), F.lit("null")) for size in sizes))
+
+
 def _place(field: str) -> Column:
     return F.concat_ws(":", F.lit(field), *(F.col(name).cast("string") for name in ROW_KEY))
