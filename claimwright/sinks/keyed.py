@@ -22,16 +22,25 @@ class KeyedTable:
     replayed batch replaces itself.
 
     Snapshots are sorted by key, so looking up a batch's keys skips the parts of them that hold other keys.
+
+    The newest row is that with the greatest ``version`` columns, if any are named, and then of the last batch.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 20,
+        version: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.version = list(version)
         self.columns = StructType.fromDDL(schema).names
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -66,10 +75,12 @@ class KeyedTable:
             rows = self._scan(kind, batch_ids).where(near)
             return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
-        changed = scan("changes", changes).union(scan("snapshots", snapshots[1:]))
-        newest = last_per_key(changed, self.keys, [BATCH_ID]) if len(changes + snapshots[1:]) > 1 else changed
-        if snapshots:
-            older = scan("snapshots", snapshots[:1])
+        # Without versions, a row of the first snapshot loses to any other and need not be compared.
+        base, rivals = ([], snapshots) if self.version else (snapshots[:1], snapshots[1:])
+        changed = scan("changes", changes).union(scan("snapshots", rivals))
+        newest = last_per_key(changed, self.keys, [*self.version, BATCH_ID]) if len(changes + rivals) > 1 else changed
+        if base:
+            older = scan("snapshots", base)
             replaced = [older[key].eqNullSafe(changed[key]) for key in self.keys]
             newest = newest.unionByName(older.join(changed, replaced, "left_anti"))
         return newest.select(*self.columns)

@@ -80,8 +80,8 @@ class StreamJob(ABC):
         unset = {name: value for name, value in STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
         return {**unset, SHUFFLE_PARTITIONS: str(self.state_partitions or fixed_partitions(self.spark))}
 
-    def _table(self, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, keys: Sequence[str], version: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output_dir}/{name}", schema, keys, version=version)
 
     def _to_folder(self, stream: DataFrame, name: str) -> DataStreamWriter:
         return stream.writeStream.format("parquet").option("path", f"{self.output_dir}/{name}")

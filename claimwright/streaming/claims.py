@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimwright.fields import CLAIM_FIELDS
+from claimwright import storage
+from claimwright.fields import CLAIM_FIELDS, LOAD_ORDER
 from claimwright.functions.categories import risk_tier
 from claimwright.functions.logic import mean_of
 from claimwright.operators.cleaning import clean_claims
@@ -22,7 +23,10 @@ from claimwright.streaming.base import StreamJob
 
 
 class ClaimUpsert(StreamJob):
-    """Keep each claim's current version; an older one that comes in later never replaces it."""
+    """Keep each claim's current version; an older one that comes in later never replaces it.
+
+    The table itself ranks a claim's versions, so the stream needs no second copy of every claim as state.
+    """
 
     inputs = ("claim_rows",)
     SCHEMA = """
@@ -32,14 +36,21 @@ class ClaimUpsert(StreamJob):
 
     @cached_property
     def claims(self) -> KeyedTable:
-        return self._table("current_claims", self.SCHEMA, ["claim_id"])
+        return self._table("current_claims", self.SCHEMA, ["claim_id"], version=LOAD_ORDER)
 
     def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"claims": self._per_batch(latest_versions(clean_claims(rows), *CLAIM_FIELDS), self.claims.upsert)}
+        claims = clean_claims(rows).select(*CLAIM_FIELDS, *LOAD_ORDER)
+        # Spark resumes progress that was saved with state only for a query that still has that state.
+        if storage.exists(self.spark, f"{self.output_dir}/progress/claims/state/0"):
+            return {"claims": self._per_batch(latest_versions(claims, *CLAIM_FIELDS), self.claims.upsert)}
+        return {"claims": self._per_batch(claims, self._apply)}
 
     def result(self) -> DataFrame:
         return self.claims.read()
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.claims.upsert(latest_versions(batch, *CLAIM_FIELDS), batch_id)
+
 
 class PatientRisk(StreamJob):
     """Keep each patient's risk tier over the current version of every claim.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwright.plans.staging import work_folder
+from claimwright.session import fine_splits
 from claimwright.sinks.files import append_rows
 from claimwright.sources.tables import read_table, stream_table, table_path
 from claimwright.streaming.base import StreamJob
@@ -40,6 +41,7 @@ def replay(job: StreamJob, input_dir: str, instalments: int = 3) -> DataFrame:
             received = F.col(RECEIPT_TIMES[name])
             rows = rows if start is None else rows.where(received >= start)
             rows = rows if end is None else rows.where(received < end)
-            append_rows(rows, table_path(inbox, name))
+            with fine_splits(spark):
+                append_rows(rows, table_path(inbox, name))
         job.catch_up(*(stream_table(spark, inbox, name) for name in tables))
     return job.result()
