@@ -12,11 +12,19 @@ from claimwright.jobs.etl import write_claims, write_summaries
 from claimwright.jobs.outputs import QUARANTINE, QUARANTINED_FILES, REPORTS, record_events
 from claimwright.operators import events
 from claimwright.operators.curation import curate_claims
-from claimwright.operators.intake import ERROR, SKIPPED, admitted_files, reject_reason, rows_of_files
+from claimwright.operators.intake import (
+    ERROR,
+    SKIPPED,
+    admitted_files,
+    reject_reason,
+    rows_of_crowded_files,
+    rows_of_files,
+)
 from claimwright.operators.lineage import trace_records
 from claimwright.operators.reports import file_reports
 from claimwright.operators.rulebook import STANDARD_RULEBOOK, Rulebook
 from claimwright.operators.runs import SUCCEEDED
+from claimwright.operators.verdicts import tally_business_rules
 from claimwright.plans.skew import lookup_join
 from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import write_json, write_table
@@ -67,7 +75,8 @@ class Gate:
     def curated(self, rows: DataFrame) -> DataFrame:
         """The curated claims of the files that passed."""
         loaded = self.with_outcome(LOADED)
-        return curate_claims(self.rulebook.translate(rows_of_files(rows, loaded)), loaded, self.context)
+        translated = self.rulebook.translate(rows_of_files(rows, loaded))
+        return curate_claims(translated, loaded, self.context, sized_by=rows_of_crowded_files(rows, loaded))
 
     def events(self) -> DataFrame:
         """The validation result of each admitted file, and a status update for each loaded one."""
@@ -87,8 +96,9 @@ def run_validated_ingest(
 ) -> DataFrame:
     """Load only the files that pass validation, quarantine the others, and account for every file."""
     files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
-    reports = write_json(file_reports(admitted_files(files), rows, context, rulebook), f"{output_dir}/{REPORTS}")
-    gate = Gate.decide(files, reports, context, rulebook)
+    tallies = materialize(tally_business_rules(rulebook.translate_nulls(rows), rulebook.statuses))
+    reports = file_reports(admitted_files(files), rows, context, rulebook, tallies)
+    gate = Gate.decide(files, write_json(reports, f"{output_dir}/{REPORTS}"), context, rulebook)
 
     held_files = gate.with_outcome(QUARANTINED).select(*files.columns, "error_records", "report_key")
     held = lookup_join(rows, held_files.select("file_id", "report_key"), ["file_id"], "inner")
@@ -99,7 +109,7 @@ def run_validated_ingest(
     )
     ledger = (
         gate.files.select("file_id", "outcome")
-        .join(rows.groupBy("file_id").agg(F.count("*").alias("input_records")), "file_id", "left")
+        .join(tallies.select("file_id", F.col("total_records").alias("input_records")), "file_id", "left")
         .join(quarantine.groupBy("file_id").agg(F.count("*").alias("quarantined_records")), "file_id", "left")
         .join(loaded_totals(claims), "file_id", "left")
         .fillna(0)

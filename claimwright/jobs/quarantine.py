@@ -15,11 +15,11 @@ from claimwright.jobs.resumable import Bookmark, refresh_summaries
 from claimwright.operators import events
 from claimwright.operators.cleaning import converted_date
 from claimwright.operators.curation import CURATED_SCHEMA, curate_claims
-from claimwright.operators.intake import rows_of_files
+from claimwright.operators.intake import rows_of_crowded_files, rows_of_files
 from claimwright.operators.reports import file_reports
 from claimwright.operators.rulebook import STANDARD_RULEBOOK, Rulebook
 from claimwright.plans.skew import last_per_key, splittable_join
-from claimwright.plans.staging import run_together
+from claimwright.plans.staging import materialize, run_together
 from claimwright.sinks.files import append_rows, read_stored, write_json, write_table
 from claimwright.sinks.partitioned import PartitionedTable
 from claimwright.sources.tables import SCHEMAS
@@ -67,8 +67,10 @@ class QuarantineReplay:
         listing = files.drop("error_records", "report_key")
         reports = write_json(file_reports(listing, raw, self.context, rulebook), saved("validation-reports"))
 
-        passes = F.col("validation_results.is_valid")
-        released = curate_claims(rulebook.translate(rows_of_files(raw, reports.where(passes))), listing, self.context)
+        verdicts = materialize(_verdicts(reports, files, _translation_counts(raw, rulebook)))
+        passed = verdicts.where(F.col("outcome") == RELEASED)
+        translated = rulebook.translate(rows_of_files(raw, passed))
+        released = curate_claims(translated, listing, self.context, sized_by=rows_of_crowded_files(raw, passed))
         now = F.lit(self.context.as_of)
         stamped = reports.withColumn("replayed_at", F.unix_seconds(now))
         announced = events.validation_outcomes(stamped, ["file_id", "replayed_at"], now, self.context.environment)
@@ -77,20 +79,7 @@ class QuarantineReplay:
             partial(write_table, released, saved("claims")),
             partial(write_table, announced, saved("events")),
         )
-
-        quality = F.col("validation_results.data_quality")
-        self.bookmark.start(
-            reports.join(files.select("file_id", F.col("error_records").alias("errors_before")), "file_id")
-            .join(_translation_counts(raw, rulebook), "file_id", "left")
-            .select(
-                "file_id",
-                F.when(passes, RELEASED).otherwise(HELD).alias("outcome"),
-                *(F.coalesce(name, F.lit(0)).alias(name) for name in ("nulled_values", "converted_dates")),
-                "errors_before",
-                *(quality[name].alias(name) for name in ("total_records", "error_records", "warning_records")),
-                F.col("validation_results.business_rules.is_valid").alias("rules_valid"),
-            )
-        )
+        self.bookmark.start(verdicts)
 
     def ledger(self) -> DataFrame:
         held = self.held_records.read().groupBy("file_id").agg(F.count("*").alias("quarantined_records"))
@@ -119,6 +108,23 @@ class QuarantineReplay:
         run_together(self.spark, announce, *([] if released.isEmpty() else steps))
 
 
+def _verdicts(reports: DataFrame, files: DataFrame, translation_counts: DataFrame) -> DataFrame:
+    """What the new reports mean for the quarantined files."""
+    quality = F.col("validation_results.data_quality")
+    return (
+        reports.join(files.select("file_id", F.col("error_records").alias("errors_before")), "file_id")
+        .join(translation_counts, "file_id", "left")
+        .select(
+            "file_id",
+            F.when(F.col("validation_results.is_valid"), RELEASED).otherwise(HELD).alias("outcome"),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in ("nulled_values", "converted_dates")),
+            "errors_before",
+            *(quality[name].alias(name) for name in ("total_records", "error_records", "warning_records")),
+            F.col("validation_results.business_rules.is_valid").alias("rules_valid"),
+        )
+    )
+
+
 def _translation_counts(raw: DataFrame, rulebook: Rulebook) -> DataFrame:
     """How many values of each file the rulebook takes for null, and how many of its dates it rewrites."""
     nulled = {name: holds(F.col(name).isin(list(rulebook.null_words))) for name in CLAIM_FIELDS}

@@ -54,11 +54,16 @@ CURATED_COLUMNS = {
 CURATED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in CURATED_COLUMNS.items())
 
 
-def curate_claims(rows: DataFrame, files: DataFrame, context: RunContext) -> DataFrame:
+def curate_claims(
+    rows: DataFrame, files: DataFrame, context: RunContext, sized_by: DataFrame | None = None
+) -> DataFrame:
     """Clean, enrich, risk-score and stamp the records of many files at once.
 
     Provider and patient totals cover one file each. A step that needs a column which ``rows`` lacks
     is skipped, and columns beyond the standard ones pass through, except for ``loaded_at``.
+
+    The rows are counted first, to find the files that are too large for one task. A caller that knows
+    which files those may be passes just their rows as ``sized_by``.
     """
     per_id, scores = {}, {}
     if {"provider_id", "amount"} <= set(rows.columns):
@@ -70,7 +75,11 @@ def curate_claims(rows: DataFrame, files: DataFrame, context: RunContext) -> Dat
 
     sources = files.select("file_id", object_uri().alias("source_file"), file_run_id(context).alias("_run_id"))
     counted = totals.add_totals_within(
-        clean_claims(rows), ["file_id"], per_id, sized_by=rows, then=lambda part: part.join(sources, "file_id", "left")
+        clean_claims(rows),
+        ["file_id"],
+        per_id,
+        sized_by=rows if sized_by is None else sized_by,
+        then=lambda part: part.join(sources, "file_id", "left"),
     )
     stamped = enrich_claims(counted, context.today).withColumns(
         {

@@ -10,7 +10,7 @@ from claimwright.functions.identifiers import OBJECT_SCHEME, job_id, object_uri
 from claimwright.functions.logic import first_label, holds
 from claimwright.plans.ordered import as_of_join
 from claimwright.plans.pruning import few_keys, within_span
-from claimwright.plans.skew import splittable_join
+from claimwright.plans.skew import DEFAULT_MAX_GROUP_ROWS, MAX_GROUP_ROWS_SETTING, splittable_join
 from claimwright.plans.staging import evaluate_once, materialize
 from claimwright.sources.payloads import parse_json, read_members
 
@@ -67,6 +67,12 @@ def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return splittable_join(rows.where(within_span(many, "file_id")), many, ["file_id"], "left_semi")
 
 
+def rows_of_crowded_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the files whose ``total_records`` are too many for one task. If there are none, nothing is read."""
+    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    return rows_of_files(rows, files.where(F.col("total_records") > limit))
+
+
 def with_landed_records(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``records``: how many rows of each file have landed. Only their ``file_id`` is read."""
     counts = rows.groupBy("file_id").agg(F.count("*").alias("records"))

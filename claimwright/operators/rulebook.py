@@ -46,5 +46,9 @@ class Rulebook:
     def translate(self, rows: DataFrame) -> DataFrame:
         return translate_dialect(rows, self.date_formats, self.null_words)
 
+    def translate_nulls(self, rows: DataFrame) -> DataFrame:
+        """``translate`` for work that never looks at dates, which Spark would convert all the same."""
+        return translate_dialect(rows, null_words=self.null_words)
+
 
 STANDARD_RULEBOOK = Rulebook()

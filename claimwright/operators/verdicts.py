@@ -44,15 +44,25 @@ RECOMMENDATIONS = {
 }
 
 
-def check_business_rules(files: DataFrame, rows: DataFrame, statuses: Sequence[str] = KNOWN_STATUSES) -> DataFrame:
-    """Count each readable file's repeated ids, unknown statuses and amounts over the limit."""
+def tally_business_rules(rows: DataFrame, statuses: Sequence[str] = KNOWN_STATUSES) -> DataFrame:
+    """``total_records`` and the rows that break each business rule, for every file that has rows."""
     amount = F.col("amount")
-    tallies = tally_files(
+    return tally_files(
         evaluate_once(rows, {"number": parse_number(amount)}),
         invalid_status_rows=F.count_if(~holds(F.col("status").isin(*statuses))),
         large_amount_rows=F.count_if(is_above(amount, F.col("number"), PROCEDURE_AMOUNT_LIMIT)),
     ).withColumnRenamed("repeated_id_rows", "duplicate_rows")
 
+
+def check_business_rules(
+    files: DataFrame, rows: DataFrame, statuses: Sequence[str] = KNOWN_STATUSES, tallies: DataFrame | None = None
+) -> DataFrame:
+    """Count each readable file's repeated ids, unknown statuses and amounts over the limit.
+
+    A caller that has ``tally_business_rules`` of the rows passes it as ``tallies``, which saves a scan.
+    """
+    if tallies is None:
+        tallies = tally_business_rules(rows, statuses)
     counts = {name: F.coalesce(name, F.lit(0)) for name in ("total_records", *BUSINESS_RULES)}
     violations = []
     for name, (needed, message) in BUSINESS_RULES.items():

@@ -52,6 +52,8 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that the rows fall in: one tuple per folder, however many rows there are."""
+        if not self.partition_by:
+            return set() if rows.isEmpty() else {()}
         return {tuple(row) for row in rows.select(*self.partition_by).distinct().collect()}
 
     def replace(
