incremental_etl_job: hold fewer rows in each task

Symptom: The memory of the largest task grew with the input, from 38 MB on 0.3 million records to 193 MB on 3.0 million, so larger loads spill.
Evidence: On 3.0 million records, tasks held 193 MB and 55 MB to sort full claim rows that were already grouped by month before writing them. The windows held 151 MB in a shuffle whose number of partitions did not follow the load.
Fix: The job works in a copy of the session that keeps a few files open instead of sorting, with smaller splits to bound their buffers, and sizes the shuffles of its windows and summaries by the record counts in its bookmark. The caller's session is not changed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1527 -> 1533 s, shuffle 7.42 -> 7.56 GB, spill 1.37 -> 0.00 GB, read 3.87 -> 3.84 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 1174 -> 184 MB; at 6 GB of input CPU 6968 -> 6831 s, shuffle 47.18 -> 48.14 GB, spill 8.94 -> 0.00 GB, read 23.75 -> 23.55 GB, longest task 35 -> 6 s, peak JVM execution memory of a task 1208 -> 386 MB; with hot keys, at 1 GB of input CPU 1471 -> 1569 s, shuffle 7.56 -> 7.68 GB, spill 2.16 -> 0.00 GB, read 3.91 -> 3.88 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 906 -> 185 MB.

@@ -13,6 +13,7 @@ from claimwright.jobs.resumable import Bookmark, RowsByFile, refresh_summaries
 from claimwright.operators.curation import CURATED_SCHEMA, curate_claims
 from claimwright.operators.intake import admitted_files, rows_of_files, with_landed_records
 from claimwright.operators.summaries import monthly_summary
+from claimwright.plans.sizing import sized_for_distinct_counts, window_partitions, without_write_sorts
 from claimwright.plans.skew import last_per_key, lookup_join
 from claimwright.plans.staging import materialize
 from claimwright.sinks.files import read_stored
@@ -34,16 +35,21 @@ def run_incremental_etl(
     A new version of an object replaces all rows of the earlier ones. A file whose records are still
     landing is curated as far as they have, and again when there are more.
     """
-    files, rows = read_table(spark, input_dir, "claim_files"), read_table(spark, input_dir, "claim_rows")
-    claims = RowsByFile(spark, f"{output_dir}/{CLAIMS}", CURATED_SCHEMA, SERVICE_MONTH)
+    # Rows reach every write of this job already grouped by partition, so a task meets only a few of those.
+    session = without_write_sorts(spark)
+    files, rows = read_table(session, input_dir, "claim_files"), read_table(session, input_dir, "claim_rows")
+    claims = RowsByFile(session, f"{output_dir}/{CLAIMS}", CURATED_SCHEMA, SERVICE_MONTH)
 
     def carry_out(run: int, plan: DataFrame) -> None:
         loading, retired = (plan.where(F.col("action").isin(action, RELOAD)) for action in (LOAD, RETIRE))
-        curated = curate_claims(rows_of_files(rows, loading), loading, context)
+        added, ever_added = _loaded_records(bookmark.plans(), run)
+        partitions = window_partitions(session, added)
+        curated = curate_claims(rows_of_files(rows, loading), loading, context, partitions=partitions)
         months = claims.exchange(retired, curated, run, bookmark.entry(run, "thinned_partitions"))
-        refresh_summaries(claims.read(), output_dir, months)
+        with sized_for_distinct_counts(session, ever_added):
+            refresh_summaries(claims.read(), output_dir, months)
 
-    bookmark = Bookmark(spark, f"{output_dir}/bookmark", _PLAN_SCHEMA, carry_out)
+    bookmark = Bookmark(session, f"{output_dir}/bookmark", _PLAN_SCHEMA, carry_out)
     bookmark.resume()
     plan = _plan(files if before is None else files.where(F.col("arrived_at") < before), rows, bookmark.plans())
     if not plan.isEmpty():
@@ -51,6 +57,13 @@ def run_incremental_etl(
     return read_stored(spark, f"{output_dir}/{MONTHLY_SUMMARY}", monthly_summary(claims.read()).schema)
 
 
+def _loaded_records(plans: DataFrame, run: int) -> tuple[int, int]:
+    """How many records this run loads, and how many all runs do, which is at least as many as are stored."""
+    loads = plans.where(F.col("action").isin(LOAD, RELOAD))
+    now, ever = loads.agg(F.sum(F.when(F.col("run") == run, F.col("records"))), F.sum("records")).first()
+    return now or 0, ever or 0
+
+
 def _plan(files: DataFrame, rows: DataFrame, plans: DataFrame) -> DataFrame:
     """Let the new files compete with the stored version of their objects, and see which of those have grown."""
     identity = [*OBJECT_KEY, *ARRIVAL_ORDER]

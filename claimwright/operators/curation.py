@@ -55,7 +55,11 @@ CURATED_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in CURATED_
 
 
 def curate_claims(
-    rows: DataFrame, files: DataFrame, context: RunContext, sized_by: DataFrame | None = None
+    rows: DataFrame,
+    files: DataFrame,
+    context: RunContext,
+    sized_by: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Clean, enrich, risk-score and stamp the records of many files at once.
 
@@ -63,7 +67,8 @@ def curate_claims(
     is skipped, and columns beyond the standard ones pass through, except for ``loaded_at``.
 
     The rows are counted first, to find the files that are too large for one task. A caller that knows
-    which files those may be passes just their rows as ``sized_by``.
+    which files those may be passes just their rows as ``sized_by``. One that knows how many rows there
+    are passes ``window_partitions`` of them as ``partitions``.
     """
     per_id, scores = {}, {}
     if {"provider_id", "amount"} <= set(rows.columns):
@@ -80,6 +85,7 @@ def curate_claims(
         per_id,
         sized_by=rows if sized_by is None else sized_by,
         then=lambda part: part.join(sources, "file_id", "left"),
+        partitions=partitions,
     )
     stamped = enrich_claims(counted, context.today).withColumns(
         {

@@ -67,15 +67,17 @@ def add_totals_within(
     totals: Mapping[str, Mapping[str, Column]],
     sized_by: DataFrame | None = None,
     then: Transform = lambda part: part,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Attach aggregates per id column, as in ``{"patient_id": patient_totals()}``, within a scope.
 
     A scope, usually a file, that fits one task is shuffled once for all of its windows and for any
     join on the scope that ``then`` adds. A larger one is pre-aggregated and joined back instead.
+    Without ``partitions``, the session's settings decide how many tasks share the windows.
     """
 
     def by_windows(part: DataFrame) -> DataFrame:
-        part = part.repartition(*scope)
+        part = part.repartition(partitions, *scope) if partitions else part.repartition(*scope)
         for key, aggregates in totals.items():
             group = Window.partitionBy(*scope, key)
             part = part.withColumns({name: total.over(group) for name, total in aggregates.items()})
